@@ -5,6 +5,8 @@ and suits any number of users. The snapshot forms put all ids into one record, b
 message their consumers expect, and refuse a roster that a record cannot hold.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,12 @@ def first_seen(readings: DataFrame, *extras: Column) -> DataFrame:
 
 
 def with_roster_size(newcomers: DataFrame, n_known: int = 0) -> DataFrame:
-    """Number `first_seen` rows in order of appearance, counting on from `n_known`."""
+    """Number `first_seen` rows in order of appearance, counting on from `n_known`.
+
+    `newcomers` is read several times, so pass it checkpointed or cached.
+    """
     ranked = with_preceding(
-        checkpointed(newcomers),
+        newcomers,
         keys=[],
         order=_FIRST_ORDER,
         folds={"roster_size": (F.sum, F.lit(1))},
@@ -47,18 +52,19 @@ def with_roster_size(newcomers: DataFrame, n_known: int = 0) -> DataFrame:
 
 def roster_snapshots(readings: DataFrame) -> DataFrame:
     """One `ROSTER` record per user, listing everyone seen up to and including them."""
-    return snapshots_after(checkpointed(with_roster_size(first_seen(readings))), 0)
+    users = checkpointed(first_seen(readings))
+    return snapshots_between(with_roster_size(users), 0, users.count())
 
 
-def snapshots_after(members: DataFrame, n_published: int) -> DataFrame:
+def snapshots_between(members: DataFrame, n_published: int, n_members: int) -> DataFrame:
     """The snapshots that follow the first `n_published`, given all users with their roster_size.
 
     Snapshots are built in parallel blocks. A block gathers the ids of its largest snapshot once
     and filters them for the others, so the shuffle is a small fraction of the output.
     """
+    _check_size(n_members)
     size = F.col("roster_size")
-    n_new = _checked_size(members) - n_published
-    n_blocks = max(1, -(-n_new // _SNAPSHOTS_PER_BLOCK))
+    n_blocks = max(1, math.ceil((n_members - n_published) / _SNAPSHOTS_PER_BLOCK))
 
     def block_of(roster_size: Column) -> Column:
         return floor_div(roster_size - (n_published + 1), _SNAPSHOTS_PER_BLOCK)
@@ -84,7 +90,7 @@ def whole_roster(sightings: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max("arrival_ms").alias("last_ms"))
     )
-    _checked_size(users)
+    _check_size(users.count())
     return users.agg(
         _roster_key(),
         F.zeroifnull(F.max("last_ms")).alias("time_ms"),
@@ -166,8 +172,6 @@ def _roster_key() -> Column:
     return F.lit(ROSTER_KEY).cast("long").alias("roster_key")
 
 
-def _checked_size(users: DataFrame) -> int:
-    n_users = users.count()
+def _check_size(n_users: int) -> None:
     if n_users > MAX_IDS_PER_RECORD:
         raise ValueError(f"{n_users} ids do not fit one roster record; publish first_seen instead")
-    return n_users

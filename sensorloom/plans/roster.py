@@ -96,7 +96,7 @@ def resume_user_roster(spark: SparkSession, data_dir: str, out_dir: str | None =
     entry = checkpointed(roster.last_entry(read_input(spark, data_dir, "roster_changelog")))
     known = roster.saved_users(entry)
     unknown = roster.first_seen(read_readings(spark, data_dir)).join(known, "user_id", "left_anti")
-    newcomers = roster.with_roster_size(unknown, known.count())
+    newcomers = roster.with_roster_size(checkpointed(unknown), known.count())
     save(roster.next_entry(entry, newcomers), outputs(spark, out_dir) / "roster_changelog")
     return newcomers.select("user_id", F.col("first_ms").alias("time_ms"), "roster_size")
 

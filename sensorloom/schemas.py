@@ -88,6 +88,9 @@ ROUNDED = _struct(
 )
 FIRST_SEEN = _struct(user_id=_TEXT, first_ms=_LONG, first_sensor=_TEXT, first_seq=_LONG)
 ROSTER = _struct(roster_size=_LONG, roster_key=_LONG, time_ms=_LONG, ids=_TEXTS)
+ACTIVITIES = _struct(
+    user_id=_TEXT, session_id=_TEXT, window_ms=_LONG, n_samples=_LONG, activity=_TEXT
+)
 
 OUTPUTS = {
     "all_sensors": READINGS,

@@ -1,7 +1,9 @@
 """A named place and format for rows, always read under a declared schema."""
 
+import posixpath
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
@@ -48,10 +50,16 @@ class Dataset:
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write `rows` as a new folder that appears whole or not at all."""
-        parent = self.location.rpartition("/")[0]
-        draft = replace(self, location=f"{parent}/_drafts/{uuid.uuid4().hex}")
-        draft.append(rows, partition_by)
-        files.publish(rows.sparkSession, draft.location, self.location)
+        with self.drafted(rows.sparkSession) as draft:
+            draft.append(rows, partition_by)
+
+    @contextmanager
+    def drafted(self, spark: SparkSession) -> Iterator["Dataset"]:
+        """A hidden folder to write to, which takes this location if the block succeeds."""
+        parent = posixpath.dirname(self.location.rstrip("/"))
+        draft = replace(self, location=posixpath.join(parent, "_drafts", uuid.uuid4().hex))
+        yield draft
+        files.publish(spark, draft.location, self.location)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add `rows` to the folder as new files."""

@@ -1,0 +1,95 @@
+"""Playing stored history through streaming flows, to backfill their state or to rehearse them."""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sensorloom.operators.feeds import consolidate
+from sensorloom.schemas import SENSORS
+from sensorloom.sources import files
+from sensorloom.sources.datasets import Dataset
+from sensorloom.sources.inputs import read_input
+
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 100_000_000
+
+Starter = Callable[[], StreamingQuery]
+
+
+class Replay:
+    """Stored feeds of one layout, delivered unchanged to an inbox in consecutive ranges of a clock.
+
+    All feeds advance together, and each delivery becomes one micro-batch. A replay that is
+    created again on the same `folder` goes on where the earlier one stopped.
+    """
+
+    def __init__(self, feeds: Mapping[str, DataFrame], clock: Column, folder: Dataset):
+        first = next(iter(feeds.values()))
+        self._spark, self._schema, self._names = first.sparkSession, first.schema, list(feeds)
+        self._pending, self._inbox = folder / "pending", folder / "inbox"
+        if not files.exists(self._spark, self._pending.location):
+            named = (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+            numbered = _with_delivery(reduce(DataFrame.unionByName, named), clock)
+            self._pending.create(numbered, ["delivery", "feed"])
+
+    def inbox(self, feed: str) -> Dataset:
+        """Where the delivered rows of one feed appear."""
+        return self._inbox / f"*/feed={feed}"
+
+    def stream(self, feed: str) -> DataFrame:
+        """One feed as a streaming DataFrame."""
+        return self.inbox(feed).read_stream(self._spark, self._schema)
+
+    def readings(self, *sensors: str) -> DataFrame:
+        """Replayed sensor feeds, by default all, as one stream in the `READINGS` layout."""
+        return consolidate({sensor: self.stream(sensor) for sensor in sensors or self._names})
+
+    def run(self, *waves: Sequence[Starter]) -> None:
+        """After each delivery, start the flows of each wave together and wait until they stop.
+
+        A flow must stop once it has caught up. It belongs in a later wave than those it reads.
+        """
+        names = files.children(self._spark, self._pending.location)
+        numbers = sorted(int(n.partition("=")[2]) for n in names if n.startswith("delivery="))
+        for number in numbers:
+            delivery = self._pending / f"delivery={number}"
+            files.publish(self._spark, delivery.location, (self._inbox / str(number)).location)
+            _catch_up(waves)
+        if not numbers:
+            _catch_up(waves)
+
+
+def replay_feeds(
+    spark: SparkSession, data_dir: str, folder: Dataset, sensors: Sequence[str] = SENSORS
+) -> Replay:
+    """A replay of the sensor feeds in `data_dir`, in order of arrival."""
+    feeds = {sensor: read_input(spark, data_dir, sensor) for sensor in sensors}
+    return Replay(feeds, F.col("arrival_ms"), folder)
+
+
+def _with_delivery(rows: DataFrame, clock: Column) -> DataFrame:
+    """Number ranges of the clock that hold about equally many rows."""
+    timed = rows.withColumn("_clock", clock.cast("double"))
+    n = max(MIN_DELIVERIES, math.ceil(rows.count() / ROWS_PER_DELIVERY))
+    cuts = timed.approxQuantile("_clock", [step / n for step in range(1, n)], 0.1 / n) or [0.0]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol="_clock", outputCol="delivery").transform(timed)
+    return numbered.select(*rows.columns, F.col("delivery").cast("int"))
+
+
+def _catch_up(waves: Sequence[Sequence[Starter]]) -> None:
+    for wave in waves:
+        queries = []
+        try:
+            for start in wave:
+                queries.append(start())
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()

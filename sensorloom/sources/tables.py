@@ -45,7 +45,7 @@ class SnapshotTable:
 
     def version(self, spark: SparkSession) -> int | None:
         """The number of the current version, or None before the first write."""
-        return _highest_number(spark, self.dataset, "v")
+        return highest_number(spark, self.dataset, "v")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current content. The result stays valid when the table is replaced later."""
@@ -111,7 +111,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows, or those that the batch `before` started from."""
-        last = _highest_number(spark, self.dataset, "b") if before is None else before - 1
+        last = highest_number(spark, self.dataset, "b") if before is None else before - 1
         if last is None or last < 0:
             return empty_frame(spark, self.schema)
         parts = [f"b{number}" for number in range(self._last_full_batch(last), last + 1)]
@@ -130,7 +130,8 @@ class KeyedTable:
         return batch_id - batch_id % self.compact_every if self.compact_every else 0
 
 
-def _highest_number(spark: SparkSession, dataset: Dataset, prefix: str) -> int | None:
+def highest_number(spark: SparkSession, dataset: Dataset, prefix: str) -> int | None:
+    """The highest N among the subfolders named <prefix><N>, if there is one."""
     matches = (re.fullmatch(prefix + r"(\d+)", n) for n in files.children(spark, dataset.location))
     return max((int(match[1]) for match in matches if match), default=None)
 
