@@ -28,7 +28,7 @@ def round_float32(value: Column, decimals: int) -> Column:
     scale = F.lit(10**decimals).cast("float")
     nearest = F.floor((value.cast("float") * scale).cast("double") + 0.5)
     clamped = F.greatest(F.least(nearest, F.lit(INT32_MAX)), F.lit(INT32_MIN))
-    return (clamped.cast("float") / scale).cast("float")
+    return F.when(value.isNotNull(), (clamped.cast("float") / scale).cast("float"))
 
 
 def format_reading(value: Column) -> Column:
