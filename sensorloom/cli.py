@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from sensorloom import plans, service
 from sensorloom.config import ConfigError, ServiceConfig
-from sensorloom.session import build_session, output_folder
-from sensorloom.sources.datasets import Dataset, DatasetError
+from sensorloom.session import build_session
+from sensorloom.sources.datasets import DatasetError
 from sensorloom.sources.registry import RegistryError
-from sensorloom.sources.tables import save
+from sensorloom.sources.tables import job_folder, save
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,13 +69,13 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job, store its result and show the first rows."""
     spark, job = build_session(), jobs()[arguments.job]
-    out_dir = output_folder(spark, arguments.out)
+    out = job_folder(spark, arguments.out)
     if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, arguments.data_dir, out_dir)
+        result = job(spark, arguments.data_dir, out.location)
     else:
-        result = save(job(spark, arguments.data_dir), Dataset(out_dir) / arguments.job)
+        result = save(job(spark, arguments.data_dir), out / arguments.job)
     result.show()
-    print(f"The tables are in {out_dir}")
+    print(f"The tables are in {out.location}")
 
 
 def _rebuild(arguments: argparse.Namespace) -> None:
@@ -87,15 +87,12 @@ def _rebuild(arguments: argparse.Namespace) -> None:
 
 def _serve(arguments: argparse.Namespace) -> None:
     """Run the service's flows until one of them fails or the process is stopped."""
-    spark, interval = build_session(), None if arguments.once else arguments.interval
-    live = service.LiveService(spark, ServiceConfig.load(arguments.config), interval)
-    flows = [name for wave in live.waves for name in wave]
-    chosen = arguments.flow or flows
-    if not set(chosen) <= set(flows):
-        raise ConfigError(f"the flows are: {', '.join(flows)}")
-    for wave in live.waves:
-        for query in [live.start(name) for name in wave if name in chosen]:
-            if arguments.once:
-                query.awaitTermination()
-    if not arguments.once:
-        spark.streams.awaitAnyTermination()
+    config, spark = ServiceConfig.load(arguments.config), build_session()
+    live = service.LiveService(spark, config)
+    names = arguments.flow or live.names
+    if arguments.once:
+        live.catch_up(names)
+        return
+    for name in names:
+        live.start(name, arguments.interval)
+    spark.streams.awaitAnyTermination()

@@ -2,14 +2,28 @@
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
+from sensorloom.functions.times import MINUTE_MS
 from sensorloom.operators.counters import BURST_GAP_MS
 from sensorloom.schemas import OUTPUTS, SENSORS
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.kafka import is_topic
 
+# Further tables that the live service can keep. `streaming.outputs` describes each of them.
+MONITORS = (
+    "activities",
+    "clean_readings",
+    "closed_bursts",
+    "feed_rates",
+    "first_seen",
+    "latest_stats",
+    "mistimed_readings",
+    "motion_pairs",
+    "motion_windows",
+)
+
 
 class ConfigError(ValueError):
     """The configuration is incomplete or contradicts itself."""
@@ -17,45 +31,60 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class ServiceConfig:
-    """The four feeds and four outputs by name, and the settings of the counters.
+    """What the service reads and writes.
 
-    `state_dir` holds the checkpoints and state of the live service. `registry` is the table of
-    schema ids, which is needed if any dataset is a Kafka topic.
+    feeds, outputs: the four datasets of each kind, by name.
+    monitors: those of `MONITORS` that the live service should keep, as files.
+    state_dir: the folder for the checkpoints and state of the live service.
+    registry: the table of schema ids, which is needed if any dataset is a Kafka topic.
+    model_dir: the saved activity model, which is needed for the monitor activities.
+    gap_ms: the silence after which a user's counters start again.
+    zone: the time zone of the clock in stats records.
+    disorder_ms: how far one feed may lag behind another before monitors miss its rows.
     """
 
     feeds: Mapping[str, Dataset]
     outputs: Mapping[str, Dataset]
+    monitors: Mapping[str, Dataset] = field(default_factory=dict)
     state_dir: str | None = None
     registry: Dataset | None = None
+    model_dir: str | None = None
     gap_ms: int = BURST_GAP_MS
     zone: str = "UTC"
+    disorder_ms: int = MINUTE_MS
 
     def __post_init__(self) -> None:
         for section, names in (("feeds", SENSORS), ("outputs", OUTPUTS)):
             if set(getattr(self, section)) != set(names):
                 raise ConfigError(f"{section} must be exactly: {', '.join(names)}")
-        if len({dataset.location for dataset in self.datasets}) < len(self.datasets):
+        if not set(self.monitors) <= set(MONITORS):
+            raise ConfigError(f"monitors must be among: {', '.join(MONITORS)}")
+        if len({dataset.location.rstrip("/") for dataset in self.datasets}) < len(self.datasets):
             raise ConfigError("two datasets have the same location")
+        if any(map(is_topic, self.monitors.values())):
+            raise ConfigError("monitors are written to files, not to Kafka topics")
         if self.registry is None and any(map(is_topic, self.datasets)):
             raise ConfigError("Kafka topics need a registry table for their schema ids")
-        if self.gap_ms < 1:
-            raise ConfigError("gap_ms must be positive")
+        if "activities" in self.monitors and not self.model_dir:
+            raise ConfigError("the monitor activities needs a model_dir")
+        if self.gap_ms < 1 or self.disorder_ms < 0:
+            raise ConfigError("gap_ms must be positive, and disorder_ms not negative")
 
     @property
     def datasets(self) -> list[Dataset]:
-        """All feeds and outputs."""
-        return [*self.feeds.values(), *self.outputs.values()]
+        """All feeds, outputs and monitors."""
+        return [*self.feeds.values(), *self.outputs.values(), *self.monitors.values()]
 
     @classmethod
     def load(cls, path: str | Path) -> "ServiceConfig":
         """Read a TOML file laid out like those in the examples folder."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         try:
-            for section in ("feeds", "outputs"):
+            settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+            for section in ("feeds", "outputs", "monitors"):
                 tables = settings.get(section, {})
                 settings[section] = {name: Dataset(**table) for name, table in tables.items()}
             if "registry" in settings:
                 settings["registry"] = Dataset(**settings["registry"])
             return cls(**settings)
-        except TypeError as error:
+        except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
             raise ConfigError(f"{path}: {error}") from error

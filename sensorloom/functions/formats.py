@@ -33,15 +33,16 @@ def round_float32(value: Column, decimals: int) -> Column:
 
 def format_reading(value: Column) -> Column:
     """A sensor value in ten characters, such as ' 01.500000', clamped to +-21.474836."""
-    rounded = round_float32(value, 8)
-    digits = F.lpad(_scaled(F.abs(rounded), 6).cast("string"), 8, "0")
-    return F.concat(_sign(rounded < 0), F.overlay(digits, F.lit("."), 3, 0))
+    millionths = _scaled(F.abs(round_float32(value, 8)), 6)
+    digits = F.lpad(millionths.cast("string"), 8, "0")
+    return F.concat(_sign(value), F.overlay(digits, F.lit("."), 3, 0))
 
 
 def format_unclamped(value: Column) -> Column:
     """A sensor value at its true size, such as '-1,234.500000'; null unless it is finite."""
     size = F.abs(value).cast("double")
     millionths = _scaled(size, 6)
+    # Spark prints only the first 17 digits of a double, so large values go through decimals.
     text = (
         F.when(size < 1000, _fixed_point(millionths, 2, 6))
         .when(size < 2.0**40, F.format_number(millionths * F.lit(Decimal("0.000001")), 6))
@@ -49,7 +50,7 @@ def format_unclamped(value: Column) -> Column:
         .when(size < 2.0**100, _format_integral(size, 38))
         .otherwise(_format_integral(size, 76))
     )
-    return F.when(is_finite(value), F.concat(_sign(value < -5e-9), text))
+    return F.when(is_finite(value), F.concat(_sign(value), text))
 
 
 def format_hundredths(hundredths: Column) -> Column:
@@ -85,8 +86,9 @@ def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _sign(negative: Column) -> Column:
-    return F.when(negative, "-").otherwise(" ")
+def _sign(value: Column) -> Column:
+    """A minus for a value that is still negative at eight decimals, and a space for any other."""
+    return F.when(value < -5e-9, "-").otherwise(" ")
 
 
 def _scaled(value: Column, decimals: int) -> Column:

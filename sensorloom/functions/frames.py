@@ -1,18 +1,19 @@
 """The broker's wire format as column expressions.
 
-A frame is byte 0, a four-byte big-endian schema id, and one Avro binary datum. Everything here
-is built-in Spark SQL, so it needs neither Python workers nor the optional Avro module.
+A frame is byte 0, a four-byte big-endian schema id, and one Avro binary datum. Nothing here needs
+Spark's optional Avro module.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorloom.functions.payloads import MAX_VARINT_BYTES, float_bytes
+
 HEADER_BYTES = 5
-MAX_VARINT_BYTES = 10
 
-_CANONICAL_NAN = 0x7FC00000
+# The size of a text or an array is a 32-bit integer.
+_MAX_SIZE_BYTES = 5
+# Any number of bytes with the top bit set, then one without.
 _VARINT_IN_HEX = "^(?:[89A-F].)*[0-7]."
 
 
@@ -34,18 +35,20 @@ def encode_string(text: Column) -> Column:
 
 def encode_strings(texts: Column) -> Column:
     """An array of texts without null elements."""
-    return _encode_array(texts, lambda text: F.hex(encode_string(text)))
+    # Only texts can be joined, so the encoded items pass through hexadecimal.
+    in_hex = F.transform(texts, lambda text: F.hex(encode_string(text)))
+    return _one_block(F.array_size(texts), F.unhex(F.array_join(in_hex, "")))
 
 
 def encode_floats(values: Column) -> Column:
     """An array of floats without null elements. All bits are kept, except a NaN's payload."""
-    return _encode_array(F.transform(values, _float_bits), _little_endian_hex)
+    return _one_block(F.array_size(values), float_bytes(values))
 
 
 def schema_id_of(message: Column) -> Column:
     """The schema id in the header of `message`, or null if it does not start like a frame."""
-    framed = (F.octet_length(message) >= HEADER_BYTES) & (_byte_at(message, F.lit(1)) == 0)
-    return F.when(framed, F.conv(F.hex(F.substring(message, 2, 4)), 16, 10).try_cast("long"))
+    framed = (F.octet_length(message) >= HEADER_BYTES) & (F.substring(message, 1, 1) == b"\x00")
+    return F.when(framed, _unsigned(F.substring(message, 2, 4)))
 
 
 def decode_string_frame(message: Column) -> Column:
@@ -53,11 +56,12 @@ def decode_string_frame(message: Column) -> Column:
     size = F.octet_length(message) - HEADER_BYTES
     lead = F.substring(message, HEADER_BYTES + 1, MAX_VARINT_BYTES)
     width = F.shiftright(F.length(F.regexp_substr(F.hex(lead), F.lit(_VARINT_IN_HEX))), 1)
-    zigzag = F.aggregate(
-        F.sequence(width, F.lit(1)),
-        F.lit(0).cast("long"),
-        lambda high, at: F.shiftleft(high, 7).bitwiseOR(_byte_at(lead, at).bitwiseAND(0x7F)),
-    )
+
+    def add_byte(higher_bits: Column, position: Column) -> Column:
+        byte = _unsigned(F.substr(lead, position, F.lit(1)))
+        return F.shiftleft(higher_bits, 7).bitwiseOR(byte.bitwiseAND(0x7F))
+
+    zigzag = F.aggregate(F.sequence(width, F.lit(1)), F.lit(0).cast("long"), add_byte)
     # Nearly every id is short enough for a one-byte length, which spares the general parse.
     one_byte = size.between(1, 64) & (F.substring(lead, 1, 1) == _byte((size - 1) * 2))
     skipped = F.when(one_byte, 1).when(zigzag == (size - width) * 2, width)
@@ -68,53 +72,24 @@ def _byte(number: Column) -> Column:
     return F.substr(F.lit(bytes(range(256))), number.cast("int") + 1, F.lit(1))
 
 
-def _byte_at(data: Column, position: Column) -> Column:
-    return F.conv(F.hex(F.substr(data, position, F.lit(1))), 16, 10).try_cast("long")
+def _unsigned(big_endian: Column) -> Column:
+    return F.conv(F.hex(big_endian), 16, 10).try_cast("long")
 
 
-def _varint(unsigned: Column, max_bytes: int) -> Column:
+def _varint(bits: Column, max_bytes: int) -> Column:
     """Seven bits per byte from the lowest up, with the top bit set on all bytes but the last."""
-
-    def append_byte(encoded: Column, shift: Column) -> Column:
-        rest = F.call_function("shiftrightunsigned", unsigned, shift)
-        byte = F.when(rest.between(0, 0x7F), rest).otherwise(rest.bitwiseAND(0x7F) + 0x80)
-        return F.when(rest == 0, encoded).otherwise(F.concat(encoded, _byte(byte)))
-
-    shifts = F.sequence(F.lit(0), F.lit(7 * (max_bytes - 1)), F.lit(7))
-    return F.when(unsigned.between(0, 0x7F), _byte(unsigned)).otherwise(
-        F.aggregate(shifts, F.lit(b""), append_byte)
-    )
+    if max_bytes == 1:
+        return _byte(bits)
+    rest = F.shiftrightunsigned(bits, 7)
+    continued = F.concat(_byte(bits.bitwiseAND(0x7F) + 0x80), _varint(rest, max_bytes - 1))
+    return F.when(rest == 0, _byte(bits)).otherwise(continued)
 
 
 def _encode_size(size: Column) -> Column:
-    return _varint(size.cast("long") * 2, 5)
+    return _varint(size.cast("long") * 2, _MAX_SIZE_BYTES)
 
 
-def _encode_array(items: Column, to_hex: Callable[[Column], Column]) -> Column:
+def _one_block(count: Column, items: Column) -> Column:
     """One block holding all items and the closing count 0; an empty array is only that 0."""
-    count = F.array_size(items)
     end = F.lit(b"\x00")
-    block = F.unhex(F.array_join(F.transform(items, to_hex), ""))
-    return F.when(count == 0, end).otherwise(F.concat(_encode_size(count), block, end))
-
-
-def _float_bits(value: Column) -> Column:
-    """The IEEE 754 bits of a 32-bit float.
-
-    The significand is added with its leading one, which carries into the exponent field. That
-    covers subnormals, infinity, and a logarithm that falls just short at a power of two.
-    """
-    size = F.least(F.abs(value).cast("double"), F.lit(2.0**128))
-    exponent = F.greatest(F.floor(F.log2(size)), F.lit(-126))
-    significand = (size * F.pow(2.0, 23 - exponent)).cast("long")
-    negative = F.when(value == 0, F.pow(value, -1.0)).otherwise(value) < 0
-    bits = F.when(negative, 2**31).otherwise(0) + F.shiftleft(exponent + 126, 23) + significand
-    return F.when(F.isnan(value), _CANONICAL_NAN).otherwise(bits)
-
-
-def _little_endian_hex(bits: Column) -> Column:
-    swapped = sum(
-        F.shiftleft(F.shiftright(bits, shift).bitwiseAND(0xFF), 24 - shift)
-        for shift in (0, 8, 16, 24)
-    )
-    return F.lpad(F.hex(swapped), 8, "0")
+    return F.when(count == 0, end).otherwise(F.concat(_encode_size(count), items, end))

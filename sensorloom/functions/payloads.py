@@ -1,8 +1,8 @@
-"""Decoding of the Avro payload of a reading, one Arrow batch at a time.
+"""The two parts of the wire format that column expressions cannot state, on Arrow batches.
 
-An array may come in any number of blocks, which takes a loop that column expressions lack, and
-`from_avro` accepts payloads with bytes left over. Each step below is one NumPy operation over all
-the messages of a batch.
+Spark has no function for the bits of a float. An array may come in any number of blocks, which
+takes a loop, and `from_avro` would accept a payload with bytes left over. Each step below is one
+NumPy operation over all the messages of a batch.
 """
 
 import numpy as np
@@ -10,15 +10,21 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorloom.functions.frames import MAX_VARINT_BYTES
+MAX_VARINT_BYTES = 10
 
 _FLOAT_BYTES = 4
 
 
+def float_bytes(values: Column) -> Column:
+    """The four little-endian bytes of each float of an array. Every NaN becomes 0x7FC00000."""
+    return F.arrow_udf(_pack_floats, "binary")(values)
+
+
 def decode_reading(payload: Column, has_session: Column) -> Column:
     """A struct of time_ms, the raw session bytes and vals; null if `payload` is malformed."""
     decode = F.arrow_udf(_decode, "struct<time_ms: bigint, session: binary, vals: array<float>>")
-    return decode(payload, has_session)
+    # Without this mark Spark decodes once more for each filter on the result.
+    return decode.asNondeterministic()(payload, has_session)
 
 
 class _Cursors:
@@ -33,6 +39,7 @@ class _Cursors:
         self.ok = np.ones(len(payloads), bool)
 
     def read_long(self, rows: np.ndarray) -> np.ndarray:
+        """Read one zigzag varint from each of the payloads numbered `rows`."""
         zigzag = np.zeros(len(rows), np.uint64)
         pending = np.arange(len(rows))
         for shift in range(0, 7 * MAX_VARINT_BYTES, 7):
@@ -80,13 +87,24 @@ def _decode(payloads: pa.Array, has_session: pa.Array) -> pa.Array:
         rows = rows[cursors.ok[rows] & (counts != 0)]
     floats, float_offsets = cursors.gather(np.hstack(blocks))
 
-    text_buffers = [None, pa.py_buffer(text_offsets), pa.py_buffer(text)]
     return pa.StructArray.from_arrays(
         [
             pa.array(time_ms),
-            pa.Array.from_buffers(pa.binary(), len(payloads), text_buffers),
+            _binary_array(text_offsets, text),
             pa.ListArray.from_arrays(float_offsets // _FLOAT_BYTES, floats.view("<f4")),
         ],
         names=["time_ms", "session", "vals"],
         mask=pa.array(~cursors.ok | (cursors.at != cursors.end)),
     )
+
+
+def _pack_floats(arrays: pa.Array) -> pa.Array:
+    floats = arrays.flatten().to_numpy(zero_copy_only=False).astype("<f4")
+    floats[np.isnan(floats)] = np.nan
+    sizes = arrays.value_lengths().fill_null(0).to_numpy() * _FLOAT_BYTES
+    return _binary_array(np.append(0, np.cumsum(sizes)), floats)
+
+
+def _binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

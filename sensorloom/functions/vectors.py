@@ -1,5 +1,7 @@
 """Tests and measures on the values of a reading."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,16 @@ def has_null(values: Column) -> Column:
     return F.exists(values, lambda value: value.isNull())
 
 
+def map_values(values: Column, function: Callable[[Column], Column]) -> Column:
+    """`function` applied to each element of an array of any length.
+
+    Spark interprets the lambda of `transform`. Spelling out the usual three axes lets it compile
+    them instead, which takes about half the time.
+    """
+    axes = F.array(*(function(F.get(values, position)) for position in range(len(AXES))))
+    return F.when(F.array_size(values) == len(AXES), axes).otherwise(F.transform(values, function))
+
+
 def expected_length(sensor: Column) -> Column:
     """How many values a reading of `sensor` has: one lux level, or x, y and z."""
     return F.when(sensor == "light", 1).otherwise(len(AXES))

@@ -5,10 +5,8 @@ phone is carried, and nothing in them identifies a user.
 """
 
 import math
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.vectors import AXES, euclidean_length
 from sensorloom.operators.signals import window_features
 from sensorloom.schemas import SENSORS, SERIES
-from sensorloom.session import cached
+from sensorloom.session import cached, concurrently
 
 WINDOW_MS = 2_000
 WINDOW_KEY = (*SERIES, "window_ms")
@@ -132,10 +130,8 @@ def cross_validate(windows: DataFrame) -> DataFrame:
         held_out = F.col("fold") == fold
         return predict(fit(labelled.where(~held_out)), labelled.where(held_out))
 
-    with ThreadPoolExecutor(N_FOLDS) as pool:
-        in_session = inheritable_thread_target(windows.sparkSession)
-        folds = [pool.submit(in_session(predict_fold), fold) for fold in range(N_FOLDS)]
-        predictions = reduce(DataFrame.unionByName, (fold.result() for fold in folds))
+    folds = [partial(predict_fold, fold) for fold in range(N_FOLDS)]
+    predictions = reduce(DataFrame.unionByName, concurrently(windows.sparkSession, folds))
     return predictions.groupBy("fold", "label", "predicted").agg(F.count("*").alias("n_windows"))
 
 

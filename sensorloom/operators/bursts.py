@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import DAY_MS, HOUR_MS, floor_div, floor_to, utc_day
-from sensorloom.operators.counters import BURST_GAP_MS, arrival_slices, chain_slices
+from sensorloom.operators.counters import BURST_GAP_MS, Counting, arrival_slices
 from sensorloom.operators.feeds import keyed_records
 from sensorloom.operators.ordered import PART, SLICE, up_to_here
 
@@ -85,13 +85,15 @@ def sweep_thresholds(
 
 def recording_time_per_day(readings: DataFrame, gap_ms: int = BURST_GAP_MS) -> DataFrame:
     """Each user's records, bursts and recording time per UTC day, splitting bursts at midnight."""
+    # A slice that spans midnight gets one part for each day.
     rows = keyed_records(readings).withColumns(
         {SLICE: floor_div("arrival_ms", gap_ms), PART: floor_to("arrival_ms", DAY_MS)}
     )
     midnight = F.col(PART)
     burst_end = F.max("last_ms").over(Window.partitionBy("user_id", "burst_ms"))
     return (
-        chain_slices(rows, None, gap_ms, "arrival_ms")
+        Counting(gap_ms)
+        .chain(rows)
         .groupBy("user_id", "burst_ms", PART)
         .agg(F.max("last_ms").alias("last_ms"), F.sum("n_records").alias("n_records"))
         .withColumn("ms", F.least(burst_end, midnight + DAY_MS) - F.greatest("burst_ms", midnight))

@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star passes.
 
 From Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The edge count
-never grows and long chains shrink geometrically. Neighbours are only ever aggregated with `min`
-and joined back, so no node's neighbourhood is gathered in one place.
+never grows and long chains shrink geometrically. A pass needs only the least neighbour of each
+node, so no neighbourhood is gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.groups import with_group_totals
 from sensorloom.session import checkpointed
 
 
@@ -18,23 +19,28 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = checkpointed(edges.distinct())
     while not _is_star_forest(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     return edges
 
 
-def _least_parents(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("parent").alias("least"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    hopped = edges.join(_least_parents(edges, "parent"), "parent", "left")
-    return hopped.select("node", F.coalesce("least", "parent").alias("parent"))
+    """Move each node's children to its least parent, if it has one."""
+    both_ways = F.stack(F.lit(2), "node", "parent", "parent", "node").alias("centre", "other")
+    least = {"parent": (F.min, F.least("centre", "other"))}
+    return (
+        with_group_totals(edges.select(both_ways), ["centre"], least, salt_by="other")
+        .where("other > centre")
+        .select(F.col("other").alias("node"), "parent")
+        .distinct()
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
+    """Leave each node only its least parent, and make its other parents children of that one."""
+    least = {"least": (F.min, F.col("parent"))}
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return (
-        edges.join(_least_parents(edges, "node"), "node")
+        with_group_totals(edges, ["node"], least, salt_by="parent")
         .select(moved.alias("node"), F.col("least").alias("parent"))
         .distinct()
     )

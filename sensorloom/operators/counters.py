@@ -4,11 +4,12 @@ A user's first record counts 1. A record that follows a silence of `gap_ms` or m
 burst and sets both counters to 0. Any other adds 1, and its gap in hundredths of a second.
 
 The work is cut into slices of `gap_ms`, so a silence can only fall between two slices. Slices are
-summarised before any shuffle, and only the summaries are chained per user: at most 17,280 for a day
-at the usual five seconds, however many rows the user sends.
+summarised before any shuffle, and only the summaries are chained per user: at most 17,280 for a
+day at the usual five seconds, however many rows the user sends.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,139 +21,163 @@ from sensorloom.operators.ordered import PART, SLICE, cut, up_to_here
 from sensorloom.schemas import ARRIVAL_ORDER, STATS, USER_STATE
 
 BURST_GAP_MS = 5_000
+# What identifies a slice.
+USER_SLICE = (SLICE, PART, "user_id")
 
 
-def with_counters(
-    readings: DataFrame,
-    start: DataFrame | None = None,
-    gap_ms: int = BURST_GAP_MS,
-    order: Sequence[str] = ARRIVAL_ORDER,
-) -> DataFrame:
-    """Add gap_ms, burst_no, record_count, elapsed_cs and resumed to every keyed record.
+@dataclass(frozen=True)
+class Counting:
+    """The rule by which records are counted, and the steps that apply it.
 
-    `order` begins with the clock that gaps are measured on and ends with a record number. `start`
-    holds, per user, the record_count, elapsed_cs and prev_ms to continue from.
+    `order` begins with the clock that gaps are measured on and ends with a record number. A record
+    from before its user's starting state takes time off the counter, unless `forward_only` holds
+    the clock where it was.
     """
-    clock = F.col(order[0])
-    rows = cut(keyed_records(readings), ["user_id"], order, gap_ms, serial=order[-1])
-    openings = chain_slices(rows, start, gap_ms, order[0]).select(
-        "user_id",
-        SLICE,
-        PART,
-        "burst_no",
-        "resumed",
-        F.col("before_ms").alias("_at"),
-        (F.col("record_count") - F.col("n_records")).alias("record_count"),
-        (F.col("elapsed_cs") - F.col("slice_cs")).alias("elapsed_cs"),
-    )
-    # An opening has no clock, so it sorts first and hands its values to the rows of its slice.
-    window = Window.partitionBy(SLICE, PART, "user_id").orderBy(*order)
-    so_far = up_to_here(window)
-    step = F.coalesce("elapsed_cs", _added_cs(F.col("gap_ms"), gap_ms))
-    return (
-        rows.withColumns({"_at": clock, "record_count": F.lit(1).cast("long")})
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumn("gap_ms", clock - F.lag("_at").over(window))
-        .withColumns(
-            {
-                "record_count": F.sum("record_count").over(so_far),
-                "elapsed_cs": F.sum(step).over(so_far),
-                "burst_no": F.first("burst_no").over(so_far),
-                "resumed": F.first("resumed").over(so_far),
-            }
-        )
-        .where(clock.isNotNull())
-        .drop(SLICE, PART, "_at")
-    )
-
-
-def arrival_slices(
-    readings: DataFrame,
-    gap_ms: int = BURST_GAP_MS,
-    start: DataFrame | None = None,
-    clock: str = "arrival_ms",
-    extras: Sequence[Column] = (),
-) -> DataFrame:
-    """`chain_slices` straight from readings, for results that need no value per row."""
-    rows = cut(keyed_records(readings), ["user_id"], [clock], gap_ms)
-    return chain_slices(rows, start, gap_ms, clock, extras)
 
+    gap_ms: int = BURST_GAP_MS
+    order: Sequence[str] = ARRIVAL_ORDER
+    forward_only: bool = False
+
+    def sliced(self, readings: DataFrame, for_sorting: bool = False) -> DataFrame:
+        """The keyed records with their slice. `for_sorting` also divides crowded slices."""
+        serial = self.order[-1] if for_sorting else None
+        return cut(keyed_records(readings), ["user_id"], self.order, self.gap_ms, serial)
+
+    def chain(
+        self, rows: DataFrame, start: DataFrame | None = None, extras: Sequence[Column] = ()
+    ) -> DataFrame:
+        """One row per slice of `sliced` rows, with the aggregates `extras` and these columns.
+
+        first_ms, last_ms, n_records: the extent of the slice.
+        before_ms: the clock at the user's previous record, if there is one.
+        is_last: whether the user has no later slice.
+        burst_no, burst_ms: the number, from 1, and the start of the burst that holds the slice.
+        slice_cs: the elapsed time that its records add.
+        record_count, elapsed_cs: the counters after its last record.
+        resumed: whether `start` has a record_count, elapsed_cs and prev_ms to continue from.
+        """
+        user = Window.partitionBy("user_id").orderBy(SLICE, PART)
+        burst = up_to_here(Window.partitionBy("user_id", "burst_no").orderBy(SLICE, PART))
+        gap = F.col("first_ms") - F.col("before_ms")
+        continued = F.col("burst_no") == 1
+        count_from = F.when(continued, F.zeroifnull("_start.record_count")).otherwise(-1)
+        elapsed_from = F.when(continued, F.zeroifnull("_start.elapsed_cs")).otherwise(0)
+        neighbours = {
+            "before_ms": F.coalesce(F.lag("last_ms").over(user), "_start.prev_ms"),
+            "is_last": F.lead("last_ms").over(user).isNull(),
+        }
+        steps = {
+            "burst_no": F.count_if(gap >= self.gap_ms).over(up_to_here(user)) + 1,
+            "slice_cs": F.col("slice_cs") + self._added_cs(gap),
+        }
+        totals = {
+            "record_count": count_from + F.sum("n_records").over(burst),
+            "elapsed_cs": elapsed_from + F.sum("slice_cs").over(burst),
+            "burst_ms": F.min("first_ms").over(burst),
+            "resumed": F.col("_start").isNotNull(),
+        }
+        slices = self._summarise(rows, start, extras)
+        return slices.withColumns(neighbours).withColumns(steps).withColumns(totals).drop("_start")
+
+    def per_record(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
+        """Add gap_ms, burst_no, record_count, elapsed_cs and resumed to the rows of a `chain`."""
+        openings = slices.select(
+            *USER_SLICE,
+            "burst_no",
+            "resumed",
+            F.col("before_ms").alias("_at"),
+            (F.col("record_count") - F.col("n_records")).alias("record_count"),
+            (F.col("elapsed_cs") - F.col("slice_cs")).alias("elapsed_cs"),
+        )
+        # An opening has no clock, so it sorts first and hands its values to the rows of its slice.
+        clock = F.col(self.order[0])
+        window = Window.partitionBy(*USER_SLICE).orderBy(*self.order)
+        so_far = up_to_here(window)
+        gap = clock - F.lag("_at").over(window)
+        if self.forward_only:
+            gap = F.greatest(F.least(gap, clock - F.first("_at").over(so_far)), F.lit(0))
+        step_cs = F.coalesce("elapsed_cs", self._added_cs(F.col("gap_ms")))
+        counters = {
+            "record_count": F.sum("record_count").over(so_far),
+            "elapsed_cs": F.sum(step_cs).over(so_far),
+            "burst_no": F.first("burst_no").over(so_far),
+            "resumed": F.first("resumed").over(so_far),
+        }
+        return (
+            rows.withColumns({"_at": clock, "record_count": F.lit(1).cast("long")})
+            .unionByName(openings, allowMissingColumns=True)
+            .withColumn("gap_ms", gap)
+            .withColumns(counters)
+            .where(clock.isNotNull())
+            .drop("_at")
+        )
 
-def chain_slices(
-    rows: DataFrame,
-    start: DataFrame | None,
-    gap_ms: int,
-    clock: str,
-    extras: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per slice of a user, with the aggregates `extras` and these columns.
-
-    first_ms, last_ms, n_records: the extent of the slice.
-    before_ms: the clock at the user's previous record, if there is one.
-    burst_no, burst_ms: the number, from 1, and the start of the burst that holds the slice.
-    slice_cs: the elapsed time that its records add.
-    record_count, elapsed_cs: the counters after its last record.
-    resumed: whether the user has a row in `start`.
-    """
-    instants = F.col("_instants")
-    gaps = F.zip_with(instants, F.slice(instants, 2, gap_ms), lambda this, later: later - this)
-    inner_cs = F.aggregate(gaps, F.lit(0).cast("long"), lambda cs, gap: cs + _added_cs(gap, gap_ms))
-    slices = (
-        rows.groupBy(SLICE, PART, "user_id")
-        .agg(
-            F.min(clock).alias("first_ms"),
-            F.max(clock).alias("last_ms"),
+    def last_record(self) -> Column:
+        """The extra aggregate that a `chain` needs for `per_user`."""
+        return F.max(F.struct(F.struct(*self.order), "time_ms", "session_id")).alias("last")
+
+    def per_user(self, slices: DataFrame) -> DataFrame:
+        """The `USER_STATE` at the end of each user's `chain`."""
+        ends = slices.where("is_last").withColumnRenamed("last_ms", "prev_ms")
+        return ends.select("*", "last.time_ms", "last.session_id").select(USER_STATE.names)
+
+    def _summarise(
+        self, rows: DataFrame, start: DataFrame | None, extras: Sequence[Column]
+    ) -> DataFrame:
+        """Tied records add no time, so a slice's at most `gap_ms` distinct instants suffice."""
+        instants = F.col("_instants")
+        slices = rows.groupBy(*USER_SLICE).agg(
             F.count("*").alias("n_records"),
-            F.sort_array(F.collect_set(clock)).alias("_instants"),
+            F.sort_array(F.collect_set(self.order[0])).alias("_instants"),
             *extras,
         )
-        .withColumn("slice_cs", inner_cs)
-        .drop("_instants")
-    )
+        slices = _with_start(slices, start)
+        if self.forward_only:
+            held = F.transform(instants, lambda at: F.greatest(at, "_start.prev_ms"))
+            slices = slices.withColumn("_instants", held)
+
+        gaps = F.zip_with(instants, F.slice(instants, 2, self.gap_ms), lambda at, later: later - at)
+        zero = F.lit(0).cast("long")
+        extent = {
+            "first_ms": F.array_min(instants),
+            "last_ms": F.array_max(instants),
+            "slice_cs": F.aggregate(gaps, zero, lambda total, gap: total + self._added_cs(gap)),
+        }
+        return slices.withColumns(extent).drop("_instants")
 
-    user = Window.partitionBy("user_id").orderBy(SLICE, PART)
-    burst = up_to_here(Window.partitionBy("user_id", "burst_no").orderBy(SLICE, PART))
-    gap = F.col("first_ms") - F.col("before_ms")
-    continued = F.col("burst_no") == 1
-    count_from = F.when(continued, F.zeroifnull("_start.record_count")).otherwise(-1)
-    elapsed_from = F.when(continued, F.zeroifnull("_start.elapsed_cs")).otherwise(0)
-    return (
-        _with_start(slices, start)
-        .withColumn("before_ms", F.coalesce(F.lag("last_ms").over(user), "_start.prev_ms"))
-        .withColumns(
-            {
-                "burst_no": F.count(F.when(gap >= gap_ms, 1)).over(up_to_here(user)) + 1,
-                "slice_cs": F.col("slice_cs") + _added_cs(gap, gap_ms),
-            }
-        )
-        .withColumns(
-            {
-                "record_count": count_from + F.sum("n_records").over(burst),
-                "elapsed_cs": elapsed_from + F.sum("slice_cs").over(burst),
-                "burst_ms": F.min("first_ms").over(burst),
-                "resumed": F.col("_start").isNotNull(),
-            }
-        )
-        .drop("_start")
-    )
+    def _added_cs(self, gap: Column) -> Column:
+        """The hundredths of a second that a gap adds: none if it is a silence or does not exist."""
+        return F.when(gap < self.gap_ms, floor_div(gap + 5, 10)).otherwise(0)
 
 
-def final_counters(
+def with_counters(
     readings: DataFrame,
     start: DataFrame | None = None,
     gap_ms: int = BURST_GAP_MS,
     order: Sequence[str] = ARRIVAL_ORDER,
+) -> DataFrame:
+    """Add gap_ms, burst_no, record_count, elapsed_cs and resumed to every keyed record.
+
+    `start` holds, per user, the record_count, elapsed_cs and prev_ms to continue from.
+    """
+    counting = Counting(gap_ms, order)
+    rows = counting.sliced(readings, for_sorting=True)
+    return counting.per_record(rows, counting.chain(rows, start)).drop(SLICE, PART)
+
+
+def final_counters(
+    readings: DataFrame, start: DataFrame | None = None, gap_ms: int = BURST_GAP_MS
 ) -> DataFrame:
     """The `USER_STATE` of every user with a record in `readings`. No reading is shuffled."""
-    record = F.struct(F.struct(*order), "time_ms", "session_id")
-    slices = arrival_slices(readings, gap_ms, start, order[0], [F.max(record).alias("last")])
-    later = F.lead("first_ms").over(Window.partitionBy("user_id").orderBy(SLICE, PART))
-    return (
-        slices.withColumn("_later", later)
-        .where(F.col("_later").isNull())
-        .select("*", F.col("last_ms").alias("prev_ms"), "last.time_ms", "last.session_id")
-        .select(USER_STATE.names)
-    )
+    counting = Counting(gap_ms)
+    slices = counting.chain(counting.sliced(readings), start, [counting.last_record()])
+    return counting.per_user(slices)
+
+
+def arrival_slices(readings: DataFrame, gap_ms: int = BURST_GAP_MS) -> DataFrame:
+    """`Counting.chain` straight from readings, for results that need no value per row."""
+    counting = Counting(gap_ms)
+    return counting.chain(counting.sliced(readings))
 
 
 def with_published_fields(counters: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -176,11 +201,6 @@ def records_per_second() -> Column:
     return F.try_divide(F.col("record_count") * 100.0, F.col("elapsed_cs"))
 
 
-def _added_cs(gap: Column, gap_ms: int) -> Column:
-    """The hundredths of a second that a gap adds: none if it is a silence or does not exist."""
-    return F.when(gap < gap_ms, floor_div(gap + 5, 10)).otherwise(0)
-
-
 def _with_start(slices: DataFrame, start: DataFrame | None) -> DataFrame:
     if start is None:
         layout = "struct<record_count: bigint, elapsed_cs: bigint, prev_ms: bigint>"

@@ -1,11 +1,11 @@
 """Readings prepared for screens, and what that preparation loses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.formats import format_reading, format_unclamped
 from sensorloom.functions.times import floor_to, utc_day
-from sensorloom.functions.vectors import AXES, is_finite
+from sensorloom.functions.vectors import AXES, is_finite, map_values
 from sensorloom.schemas import ROUNDED, SERIES
 
 # Magnitudes above this one are flattened by `format_reading`.
@@ -14,7 +14,7 @@ CLAMP_LIMIT = 21.474837
 
 def round_readings(readings: DataFrame) -> DataFrame:
     """Stored or streaming readings in the `ROUNDED` layout: one fixed-width text per value."""
-    formatted = F.transform("vals", format_reading)
+    formatted = map_values(F.col("vals"), format_reading)
     return readings.withColumn("formatted", formatted).select(ROUNDED.names)
 
 
@@ -25,19 +25,20 @@ def with_unclamped_text(readings: DataFrame) -> DataFrame:
 
 def clamp_losses(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC day, the values that the fixed-width format clamps or turns into zero."""
-    sizes = F.transform("vals", F.abs)
-    per_row = readings.select(
-        "sensor",
-        utc_day("arrival_ms").alias("day"),
-        F.array_size(F.array_compact("vals")).alias("n_values"),
-        F.array_size(F.filter("vals", F.isnan)).alias("n_nan"),
-        F.array_size(F.filter(sizes, lambda v: (v > CLAMP_LIMIT) & ~F.isnan(v))).alias("n_clamped"),
-        F.array_max(F.filter(sizes, is_finite)).alias("max_abs"),
-    )
-    return per_row.groupBy("sensor", "day").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_values", "n_nan", "n_clamped")),
-        F.count_if(F.col("n_nan") + F.col("n_clamped") > 0).alias("n_rows_hit"),
-        F.max("max_abs").alias("max_abs"),
+    value = F.col("value")
+    # NaN sorts above every number, so the extremes of a row reveal both kinds of loss.
+    is_hit = (F.array_max("vals") > CLAMP_LIMIT) | (F.array_min("vals") < -CLAMP_LIMIT)
+    return (
+        readings.withColumns({"day": utc_day("arrival_ms"), "is_hit": is_hit})
+        .select("sensor", "day", "is_hit", F.posexplode_outer("vals").alias("position", "value"))
+        .groupBy("sensor", "day")
+        .agg(
+            F.count(value).alias("n_values"),
+            F.count_if(F.isnan(value)).alias("n_nan"),
+            F.count_if((F.abs(value) > CLAMP_LIMIT) & ~F.isnan(value)).alias("n_clamped"),
+            F.count_if(F.col("is_hit") & (F.col("position") == 0)).alias("n_rows_hit"),
+            F.max(F.when(is_finite(value), F.abs(value))).alias("max_abs"),
+        )
     )
 
 
@@ -47,21 +48,23 @@ def downsample(samples: DataFrame, bucket_ms: int = 5_000) -> DataFrame:
     Those four points are what a line chart needs to draw a bucket without losing a peak.
     """
     time = F.col("time_ms")
-    axes = [
-        F.struct(
+
+    def outline(number: int, axis: str) -> Column:
+        lowest = F.min(F.struct(axis, time))
+        highest = F.max(F.struct(axis, (-time).alias("earliness")))
+        return F.struct(
             F.lit(number).alias("axis"),
             F.count("*").alias("n_samples"),
             F.min_by(axis, time).alias("first_val"),
             F.max_by(axis, time).alias("last_val"),
-            (lowest := F.min(F.struct(axis, time)))[axis].alias("min_val"),
+            lowest[axis].alias("min_val"),
             lowest.time_ms.alias("min_ms"),
-            (highest := F.max(F.struct(axis, (-time).alias("earliness"))))[axis].alias("max_val"),
+            highest[axis].alias("max_val"),
             (-highest.earliness).alias("max_ms"),
         )
-        for number, axis in enumerate(AXES)
-    ]
+
     return (
         samples.groupBy(floor_to(time, bucket_ms).alias("bucket_ms"), *SERIES)
-        .agg(F.array(*axes).alias("axes"))
+        .agg(F.array(*(outline(*numbered) for numbered in enumerate(AXES))).alias("axes"))
         .select(*SERIES, "bucket_ms", F.inline("axes"))
     )

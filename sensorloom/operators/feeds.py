@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.vectors import expected_length, has_null, is_finite
 from sensorloom.schemas import READINGS, SENSORS
 
-_LEGACY_IDENTITY = ["sensor", "user_id", "time_ms"]
+_LEGACY_IDENTITY = ["time_ms", "sensor", "user_id"]
 
 
 def consolidate(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,9 +33,9 @@ def keyed_records(readings: DataFrame) -> DataFrame:
     return readings.where("user_id IS NOT NULL AND time_ms IS NOT NULL")
 
 
-def has_strict_values() -> Column:
-    """Whether vals fits an Avro array, which allows no null for itself or for an element."""
-    return F.col("vals").isNotNull() & ~has_null(F.col("vals"))
+def has_strict_values(values: str = "vals") -> Column:
+    """Whether a column fits an Avro array, which allows no null for itself or for an element."""
+    return F.col(values).isNotNull() & ~has_null(F.col(values))
 
 
 def with_failure_reasons(readings: DataFrame) -> DataFrame:
@@ -62,11 +62,11 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
     """The first of each set of identical records, with their number and last arrival.
 
     Grouping treats NaN as equal to NaN and -0.0 as 0.0, so the first row's own values are carried
-    beside the key.
+    beside the key. The time leads the key because Spark sorts fastest on the first column.
     """
     return (
         readings.where(F.col("time_ms").isNotNull())
-        .groupBy("sensor", "time_ms", "user_id", "session_id", "vals")
+        .groupBy("time_ms", "sensor", "user_id", "session_id", "vals")
         .agg(
             F.min(F.struct("arrival_ms", "seq", "vals")).alias("first"),
             F.count("*").alias("n_copies"),

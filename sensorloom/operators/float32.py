@@ -1,9 +1,9 @@
-"""The session counters as a service that keeps elapsed time as single-precision text gives them.
+"""The session counters of a service that keeps elapsed time as single-precision text.
 
 Each step parses, adds, rounds and prints, so its result depends on the exact total before it and
-no partial sums exist. That one recurrence is therefore walked in order. It visits a burst's distinct
-arrival milliseconds rather than its rows, and a burst longer than `leg_ms` is walked leg by leg
-with a checkpoint in between. Counting and formatting stay parallel.
+no partial sums exist. That one recurrence is therefore walked in order. The walk sees only the
+arrival times of a burst, at most two for each millisecond, and a burst longer than `leg_ms` is
+walked leg by leg with a checkpoint in between. The rows themselves stay spread over their slices.
 """
 
 import math
@@ -17,16 +17,32 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.formats import INT32_MAX, format_seconds
 from sensorloom.functions.times import HOUR_MS, floor_div
-from sensorloom.operators.counters import BURST_GAP_MS, arrival_slices, with_counters
-from sensorloom.operators.feeds import keyed_records
-from sensorloom.operators.ordered import SLICE
+from sensorloom.operators.counters import USER_SLICE, Counting
+from sensorloom.operators.ordered import PART, SLICE
 from sensorloom.session import checkpointed
 
+# Below this total, single precision errs by far less than a millisecond. That can only tip the
+# rounding of a gap that lies halfway between two hundredths.
+_PRECISE_BELOW_CS = 100_000
+
 
 def with_float32_counters(readings: DataFrame, leg_ms: int = 6 * HOUR_MS) -> DataFrame:
-    """Add record_count, time_sum_sec and count_per_second with single-precision rounding."""
-    totals = _totals_per_instant(readings, leg_ms)
-    elapsed_cs = F.when(F.col("gap_ms") == 0, F.col("last_cs")).otherwise(F.col("first_cs"))
+    """Add the exact counters, and time_sum_sec and count_per_second as single precision has it."""
+    counting = Counting()
+    rows = counting.sliced(readings, for_sorting=True)
+    arrivals = F.col("arrivals")
+    # A gap of zero can move a total of over 18 hours once, but no total twice.
+    thinned = F.filter(arrivals, lambda at, index: ~at.eqNullSafe(F.get(arrivals, index - 2)))
+    summaries = (
+        rows.groupBy(*USER_SLICE)
+        .agg(F.sort_array(F.collect_list("arrival_ms")).alias("arrivals"))
+        .withColumn("arrivals", thinned)
+    )
+    slices = checkpointed(counting.chain(rows).join(summaries, list(USER_SLICE)))
+
+    second = F.array_position(arrivals, F.col("arrival_ms")).cast("int")
+    is_tied = (F.col("gap_ms") == 0) & (F.get(arrivals, second) == F.col("arrival_ms"))
+    total_cs = F.get("totals", F.when(is_tied, second).otherwise(second - 1))
     seconds, count = F.col("_seconds"), F.col("record_count")
     rate = (
         F.when(seconds > 0, count.cast("float") / seconds)
@@ -34,72 +50,73 @@ def with_float32_counters(readings: DataFrame, leg_ms: int = 6 * HOUR_MS) -> Dat
         .otherwise(float("nan"))
     )
     return (
-        with_counters(readings)
-        .join(totals, ["user_id", "arrival_ms"])
-        .withColumn("_seconds", (elapsed_cs / 100).cast("float"))
+        counting.per_record(rows, slices)
+        .join(_walk_by_leg(slices, leg_ms), list(USER_SLICE))
+        .withColumn("_seconds", (total_cs / 100).cast("float"))
         .select(
             *readings.columns,
             "record_count",
+            "elapsed_cs",
             format_seconds(seconds).alias("time_sum_sec"),
             format_seconds(rate).alias("count_per_second"),
         )
     )
 
 
-def _totals_per_instant(readings: DataFrame, leg_ms: int) -> DataFrame:
-    """The printed total after the first and after the last row of each user and millisecond."""
-    age = F.col("arrival_ms") - F.col("burst_ms")
-    instants = checkpointed(
-        keyed_records(readings)
-        .groupBy("user_id", "arrival_ms")
-        .agg((F.count("*") > 1).alias("tied"))
-        .withColumn(SLICE, floor_div("arrival_ms", BURST_GAP_MS))
-        .join(arrival_slices(readings).select("user_id", SLICE, "burst_ms"), ["user_id", SLICE])
-        .withColumns({"leg": floor_div(age, leg_ms), "known_cs": F.when(age == 0, age)})
+def _walk_by_leg(slices: DataFrame, leg_ms: int) -> DataFrame:
+    """Each slice's `arrivals`, and in `totals` the printed hundredths after each of them."""
+    leg_no = floor_div(F.col("first_ms") - F.col("burst_ms"), leg_ms)
+    opens_burst = F.coalesce(F.col("before_ms") < F.col("burst_ms"), F.lit(True))
+    steps = slices.select(
+        *USER_SLICE,
+        "burst_ms",
+        "arrivals",
+        leg_no.alias("leg_no"),
+        F.when(opens_burst, F.array("first_ms", F.lit(0))).alias("origin"),
     )
-    last_leg = instants.agg(F.max("leg")).first()[0] or 0
-    legs = [_walk(instants.where(F.col("leg") == 0))]
-    for leg in range(1, last_leg + 1):
+    legs = [_walk(steps.where(F.col("leg_no") == 0))]
+    for number in range(1, (steps.agg(F.max("leg_no")).first()[0] or 0) + 1):
         legs[-1] = checkpointed(legs[-1])
-        reached = legs[-1].groupBy("user_id", "burst_ms").agg(
-            F.max("arrival_ms").alias("arrival_ms"),
-            F.max_by("last_cs", "arrival_ms").alias("known_cs"),
+        end = F.array(F.element_at("arrivals", -1), F.element_at("totals", -1))
+        # These rows have no slice, so each sorts before the rest of its burst.
+        reached = (
+            legs[-1]
+            .groupBy("user_id", "burst_ms")
+            .agg(F.max_by(end, F.struct(SLICE, PART)).alias("origin"))
         )
-        ahead = instants.where(F.col("leg") == leg)
+        ahead = steps.where(F.col("leg_no") == number)
         legs.append(_walk(ahead.unionByName(reached, allowMissingColumns=True)))
-    walked = reduce(DataFrame.unionByName, legs).where(F.col("leg").isNotNull())
-    return walked.select("user_id", "arrival_ms", "first_cs", "last_cs")
+    return reduce(DataFrame.unionByName, legs).select(*USER_SLICE, "arrivals", "totals")
 
 
-def _walk(instants: DataFrame) -> DataFrame:
-    """Run the recurrence through each burst, whose first instant carries a `known_cs`."""
-    total = F.col("known_cs")
-    schema = instants.withColumns({"first_cs": total, "last_cs": total}).schema
+def _walk(steps: DataFrame) -> DataFrame:
+    """Add `totals`. Each burst's first row has an `origin`: the clock and total to start from."""
+    schema = steps.withColumn("totals", F.lit(None).cast("array<long>")).schema
     return (
-        instants.repartition("user_id", "burst_ms")
-        .sortWithinPartitions("burst_ms", "user_id", "arrival_ms")
+        steps.repartition("user_id", "burst_ms")
+        .sortWithinPartitions("burst_ms", "user_id", SLICE, PART)
         .mapInArrow(_accumulate, schema)
+        .where(F.col(SLICE).isNotNull())
     )
 
 
 def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = before_ms = 0
+    before_ms = total_cs = 0
     for batch in batches:
-        firsts, lasts = [], []
-        columns = (batch[name].to_pylist() for name in ("arrival_ms", "tied", "known_cs"))
-        for arrival_ms, tied, known in zip(*columns):
-            total = _advance(total, arrival_ms - before_ms) if known is None else known
-            firsts.append(total)
-            # A gap of zero can move a total of over 18 hours once, but no total twice.
-            if tied:
-                total = _advance(total, 0)
-            lasts.append(total)
-            before_ms = arrival_ms
-        batch = batch.append_column("first_cs", pa.array(firsts, pa.int64()))
-        yield batch.append_column("last_cs", pa.array(lasts, pa.int64()))
+        totals = []
+        for origin, arrivals in zip(batch["origin"].to_pylist(), batch["arrivals"], strict=True):
+            if origin:
+                before_ms, total_cs = origin
+            totals.append([])
+            for arrival_ms in arrivals.values.to_numpy().tolist() if arrivals.is_valid else ():
+                before_ms, total_cs = arrival_ms, _advance(total_cs, arrival_ms - before_ms)
+                totals[-1].append(total_cs)
+        yield batch.append_column("totals", pa.array(totals, pa.list_(pa.int64())))
 
 
 def _advance(total_cs: int, gap_ms: int) -> int:
+    if total_cs < _PRECISE_BELOW_CS and gap_ms % 10 != 5:
+        return total_cs + (gap_ms + 5) // 10
     seconds = np.float32(total_cs / 100) + np.float32(gap_ms / 1000)
     nearest = min(math.floor(float(seconds * np.float32(100)) + 0.5), INT32_MAX)
     return round(float(np.float32(nearest) / np.float32(100)) * 100)

@@ -128,9 +128,9 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def is_encodable() -> Column:
-    """Whether a reading can become a message: a tombstone, or a record without null values."""
-    return F.col("time_ms").isNull() | has_strict_values()
+def is_encodable(values: str = "vals") -> Column:
+    """Whether a reading can become a message: a tombstone, or a record without null `values`."""
+    return F.col("time_ms").isNull() | has_strict_values(values)
 
 
 def encode_readings(readings: DataFrame, registry: Registry) -> DataFrame:

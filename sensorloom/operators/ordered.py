@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import MINUTE_MS, floor_div
+from sensorloom.operators.groups import Fold
 from sensorloom.session import checkpointed
 
 SLICE = "_slice"
@@ -26,9 +27,6 @@ MAX_BROADCAST_SLICES = 100_000
 # Slice widths for positions such as log offsets, whose range no calendar limits.
 WIDE_RANGE = (2**16, 2**16)
 
-# An aggregate that can be applied to its own results, such as sum or max, and its input.
-Fold = tuple[Callable[[str], Column], Column]
-
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
     """The frame from the first row of the partition to the current row."""
@@ -107,7 +105,7 @@ def _scan(
 
     sliced = cut(rows, keys, order, widths[0], serial)
     totals = (
-        sliced.groupBy(*keys, SLICE, PART)
+        sliced.groupBy(SLICE, PART, *keys)
         .agg(*(f(name).alias(name) for name, f in combiners.items()))
         .withColumnsRenamed({SLICE: "_major", PART: "_minor"})
     )
@@ -116,7 +114,7 @@ def _scan(
     seeded = sliced.unionByName(
         carried.withColumnsRenamed({"_major": SLICE, "_minor": PART}), allowMissingColumns=True
     )
-    scanned = _scan(seeded, [*keys, SLICE, PART], order, combiners)
+    scanned = _scan(seeded, [SLICE, PART, *keys], order, combiners)
     return scanned.where(F.col(order[0]).isNotNull()).drop(SLICE, PART)
 
 
@@ -154,37 +152,51 @@ def runs(
     `run_end`, `run_rows` and the sum of each column in `totals`. Runs are found within slices
     first, and only the two at the ends of each slice are brought together per key.
     """
+    at = F.col(position)
+    long_enough = F.col("run_rows") >= min_rows
 
-    def merge(pieces: DataFrame, group: str, may_join: Column) -> DataFrame:
-        window = Window.partitionBy(*keys, group).orderBy("run_start")
-        joins = reduce(and_, (F.col(v) == F.lag(v).over(window) for v in values), may_join)
+    def continues(window: WindowSpec) -> Column:
+        """Whether a piece of a run carries on from the piece before it."""
+        tests = [F.col(name) == F.lag(name).over(window) for name in values]
         if max_step is not None:
-            joins &= F.col("run_start") - F.lag("run_end").over(window) <= max_step
+            tests.append(F.col("run_start") - F.lag("run_end").over(window) <= max_step)
+        return F.coalesce(reduce(and_, tests), F.lit(False))
+
+    def merge(pieces: DataFrame, group: str, window: WindowSpec) -> DataFrame:
+        """Join each piece that is marked `_continues` to the one before."""
+        run_no = F.count_if(~F.col("_continues")).over(up_to_here(window))
         return (
-            pieces.withColumn("_opens", F.when(joins, 0).otherwise(1))
-            .withColumn("_run", F.sum("_opens").over(up_to_here(window)))
-            .withColumn("_last", F.lead("run_start").over(window).isNull())
-            .groupBy(*keys, group, "_run")
+            pieces.withColumn("_run_no", run_no)
+            .groupBy(group, *keys, "_run_no")
             .agg(
-                F.min("run_start").alias("run_start"),
-                F.max("run_end").alias("run_end"),
-                F.max("_last").alias("_last"),
-                *(F.min(name).alias(name) for name in values),
+                *(F.min(name).alias(name) for name in ("run_start", *values)),
+                *(F.max(name).alias(name) for name in ("run_end", "_first", "_last")),
                 *(F.sum(name).alias(name) for name in ("run_rows", *totals)),
             )
         )
 
-    at = F.col(position)
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy("run_start")
+    at_an_end = F.col("_first") | F.col("_last")
     singles = rows.withColumns(
         {SLICE: floor_div(at, width), "run_start": at, "run_end": at, "run_rows": F.lit(1)}
+    ).withColumns(
+        {
+            "_continues": continues(in_slice),
+            "_repeats": F.col(values[0]) == F.lead(values[0]).over(in_slice),
+            "_first": F.lag(at).over(in_slice).isNull(),
+            "_last": F.lead(at).over(in_slice).isNull(),
+        }
     )
-    at_an_end = F.col("_first") | F.col("_last")
-    long_enough = F.col("run_rows") >= min_rows
+    # Where runs are rare, most rows differ from both neighbours and need not go any further.
+    candidates = singles.where(long_enough | at_an_end | F.col("_continues") | F.col("_repeats"))
+
+    # The runs at the ends of all slices share the partition in which `_inside` is null.
+    across = Window.partitionBy("_inside", *keys).orderBy("run_start")
     local = (
-        merge(singles, SLICE, F.lit(True))
-        .withColumn("_first", F.col("_run") == 1)
+        merge(candidates, SLICE, in_slice)
         .where(at_an_end | long_enough)
         .withColumn("_inside", F.when(~at_an_end, F.col(SLICE)))
+        .withColumn("_continues", F.col("_first") & continues(across))
     )
-    merged = merge(local, "_inside", F.col("_first")).where(long_enough)
+    merged = merge(local, "_inside", across).where(long_enough)
     return merged.select(*keys, *values, "run_start", "run_end", "run_rows", *totals)

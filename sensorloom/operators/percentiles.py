@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorloom.operators.groups import with_group_totals
 from sensorloom.operators.ordered import with_preceding
+from sensorloom.session import checkpointed
 
 
 def exact_percentiles(
@@ -21,22 +23,21 @@ def exact_percentiles(
     The integer `value` is first counted into a histogram, and the counts are then accumulated in
     value order. Give `widths` (see `with_preceding`) unless a key's distinct values are bounded.
     `extras` aggregate over the histogram, whose column `count` holds each value's frequency.
-    Null values are left out, but their key still gets a row.
+    Null values are not counted, and may occur only without `widths`.
     """
-    histogram = rows.groupBy(*keys, value).count()
-    is_value = F.col(value).isNotNull()
-    n_values = F.zeroifnull(F.sum(F.when(is_value, F.col("count")))).alias("n_values")
-    totals = histogram.groupBy(*keys).agg(n_values, *extras)
-    below = {"below": (F.sum, F.col("count"))}
-    ranked = with_preceding(histogram.where(is_value), keys, [value], below, widths)
+    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("count"))
+    counts = (F.sum, F.col("count"))
+    if widths:
+        sized = with_group_totals(checkpointed(histogram), keys, {"n_values": counts}, value)
+    else:
+        sized = histogram.withColumn("n_values", F.sum("count").over(Window.partitionBy(*keys)))
 
     def percentile(percent: int) -> Column:
         starts_in_time = F.zeroifnull("below") * 100 < F.col("n_values") * percent
         return F.max(F.when(starts_in_time, F.col(value)))
 
     return (
-        totals.join(ranked, list(keys))
-        .unionByName(totals, allowMissingColumns=True)
-        .groupBy(totals.columns)
-        .agg(*(percentile(percent).alias(name) for name, percent in percents.items()))
+        with_preceding(sized, keys, [value], {"below": counts}, widths)
+        .groupBy(*keys, "n_values")
+        .agg(*extras, *(percentile(percent).alias(name) for name, percent in percents.items()))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.times import MINUTE_MS, utc_day
 from sensorloom.operators.components import component_roots
 from sensorloom.operators.feeds import keyed_records
+from sensorloom.operators.groups import with_group_totals
 from sensorloom.operators.ordered import with_preceding
 from sensorloom.schemas import SERIES
 from sensorloom.session import checkpointed
@@ -101,19 +102,21 @@ def link_users(readings: DataFrame) -> DataFrame:
     """
     session = F.nullif("session_id", F.lit("")).alias("session_id")
     visits = checkpointed(readings.dropna(subset="user_id").select("user_id", session).distinct())
-    named = visits.dropna()
-    hubs = named.groupBy("session_id").agg(F.min("user_id").alias("parent"))
-    edges = named.join(hubs, "session_id").select(F.col("user_id").alias("node"), "parent")
-    roots = component_roots(edges.where("parent < node")).toDF("user_id", "group_id")
-    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        visits.select("user_id")
-        .distinct()
-        .join(roots, "user_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "user_id"))
-        .join(sizes, "group_id", "left")
-        .select("user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    least_user = {"parent": (F.min, F.col("user_id"))}
+    edges = (
+        with_group_totals(visits.dropna(), ["session_id"], least_user, salt_by="user_id")
+        .select(F.col("user_id").alias("node"), "parent")
+        .where("parent < node")
+    )
+    members = (
+        visits.select("user_id", F.col("user_id").alias("group_id"))
+        .union(component_roots(edges))
+        .groupBy("user_id")
+        .agg(F.min("group_id").alias("group_id"))
     )
+    size = {"group_size": (F.sum, F.lit(1))}
+    sized = with_group_totals(members, ["group_id"], size, salt_by="user_id")
+    return sized.select("user_id", "group_id", "group_size")
 
 
 def _extent() -> list[Column]:

@@ -37,16 +37,11 @@ def first_seen(readings: DataFrame, *extras: Column) -> DataFrame:
 def with_roster_size(newcomers: DataFrame, n_known: int = 0) -> DataFrame:
     """Number `first_seen` rows in order of appearance, counting on from `n_known`.
 
-    `newcomers` is read several times, so pass it checkpointed or cached.
+    `newcomers` is read several times, so pass it checkpointed or cached. Those of one hour are
+    sorted together, and are never more than a roster record holds.
     """
-    ranked = with_preceding(
-        newcomers,
-        keys=[],
-        order=_FIRST_ORDER,
-        folds={"roster_size": (F.sum, F.lit(1))},
-        widths=[HOUR_MS],
-        serial="first_seq",
-    )
+    earlier = {"roster_size": (F.sum, F.lit(1))}
+    ranked = with_preceding(newcomers, [], _FIRST_ORDER, earlier, [HOUR_MS])
     return ranked.withColumn("roster_size", F.zeroifnull("roster_size") + (n_known + 1))
 
 

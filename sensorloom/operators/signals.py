@@ -179,44 +179,49 @@ def separate_gravity(samples: DataFrame) -> DataFrame:
     decayed running sum of the slice's own samples plus the share `kept` of the estimate that
     enters the slice. The entering estimates come from the last rows of the slices before.
     """
-    time, dt, log_decay = F.col("time_ms"), F.col("dt"), F.col("log_decay")
-    group = [SLICE, *SERIES]
-    continues = dt < GRAVITY_RESTART_MS
+    local = _filter_within_slices(samples)
+    gravity = {f"gravity_{a}": F.expr(f"own_{a} + kept * entering_{a}") for a in AXES}
+    motion = euclidean_length(*(F.col(axis) - F.col(f"gravity_{axis}") for axis in AXES))
+    estimates = local.join(_entering_estimates(local), [SLICE, *SERIES]).withColumns(gravity)
+    return estimates.select(*SERIES, "time_ms", *gravity, motion.alias("motion"))
+
+
+def _filter_within_slices(samples: DataFrame) -> DataFrame:
+    """Add `kept` and, per axis, the part `own_<axis>` of the estimate that stems from the slice.
+
+    `growth` is one over the product of the factors a since the last restart. Scaling each sample up
+    by it and the sum back down turns the recurrence into a running sum. It stays below 1e34.
+    """
+    time, dt, growth = F.col("time_ms"), F.col("dt"), F.col("growth")
+    continues = F.coalesce(dt < GRAVITY_RESTART_MS, F.lit(False))
     weight = F.when(continues, dt / (dt + GRAVITY_TIME_CONSTANT_MS)).otherwise(1.0)
-    decay_step = F.when(continues, F.log1p(dt / GRAVITY_TIME_CONSTANT_MS)).otherwise(0.0)
-    stretch = up_to_here(Window.partitionBy(*group, "restarts").orderBy(time))
-    growth = F.col("growth")
-    local = (
+    log_growth = F.when(continues, F.log1p(dt / GRAVITY_TIME_CONSTANT_MS)).otherwise(0.0)
+    since_restart = up_to_here(_slice_order("restarts"))
+    own = {f"own_{a}": F.sum(F.col(a) * weight * growth).over(since_restart) / growth for a in AXES}
+    return (
         with_margins(samples, "time_ms", before=GRAVITY_RESTART_MS)
         .withColumn("dt", time - F.lag(time).over(_slice_order()))
         .where(is_original(time))
-        .withColumn(
-            "restarts", F.sum(F.when(continues, 0).otherwise(1)).over(up_to_here(_slice_order()))
-        )
-        .withColumn("log_decay", F.sum(decay_step).over(stretch))
-        .withColumn("growth", F.exp(log_decay))
-        .withColumns(
-            {f"own_{a}": F.sum(F.col(a) * weight * growth).over(stretch) / growth for a in AXES}
-        )
-        .withColumn("kept", F.when(F.col("restarts") == 0, 1 / growth).otherwise(0.0))
+        .withColumn("restarts", F.count_if(~continues).over(up_to_here(_slice_order())))
+        .withColumn("growth", F.exp(F.sum(log_growth).over(since_restart)))
+        .withColumns({**own, "kept": F.when(F.col("restarts") == 0, 1 / growth).otherwise(0.0)})
     )
 
+
+def _entering_estimates(local: DataFrame) -> DataFrame:
+    """For each slice, the estimate `entering_<axis>` at the last sample before it."""
     carried = ["kept", *(f"own_{axis}" for axis in AXES)]
     recent = Window.partitionBy(*SERIES).orderBy(SLICE).rowsBetween(-_GRAVITY_MEMORY_SLICES, -1)
 
     def entering(axis: str) -> Column:
         return F.aggregate("ends", F.lit(0.0), lambda g, end: g * end.kept + end[f"own_{axis}"])
 
-    entries = (
-        local.groupBy(group)
-        .agg(*(F.max_by(name, time).alias(name) for name in carried))
+    return (
+        local.groupBy(SLICE, *SERIES)
+        .agg(*(F.max_by(name, "time_ms").alias(name) for name in carried))
         .withColumn("ends", F.collect_list(F.struct(carried)).over(recent))
-        .select(*group, *(entering(axis).alias(f"entering_{axis}") for axis in AXES))
+        .select(SLICE, *SERIES, *(entering(axis).alias(f"entering_{axis}") for axis in AXES))
     )
-    gravity = {f"gravity_{a}": F.expr(f"own_{a} + kept * entering_{a}") for a in AXES}
-    motion = euclidean_length(*(F.col(axis) - F.col(f"gravity_{axis}") for axis in AXES))
-    estimates = local.join(entries, group).withColumns(gravity)
-    return estimates.select(*SERIES, time, *gravity, motion.alias("motion"))
 
 
 def still_and_moving(samples: DataFrame, threshold: float = 1.0) -> DataFrame:

@@ -1,36 +1,53 @@
 """How regularly the sensors sample and how promptly the phones deliver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.slopes import median_slope
 from sensorloom.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, floor_div, utc_day
 from sensorloom.operators.feeds import keyed_records
-from sensorloom.operators.ordered import WIDE_RANGE, with_preceding
+from sensorloom.operators.ordered import SLICE, WIDE_RANGE, with_preceding
 from sensorloom.operators.percentiles import exact_percentiles
 from sensorloom.schemas import SERIES
 from sensorloom.session import checkpointed
 
 _SENSOR_SERIES = ["sensor", *SERIES]
-_SAMPLE_SLICES = [5 * MINUTE_MS]
 
 
-def sample_intervals(readings: DataFrame) -> DataFrame:
-    """Each distinct time_ms of a sensor's series, with `interval_ms` since the one before."""
-    samples = keyed_records(readings).select(*_SENSOR_SERIES, "time_ms").distinct()
-    previous = {"before_ms": (F.max, F.col("time_ms"))}
-    paired = with_preceding(samples, _SENSOR_SERIES, ["time_ms"], previous, _SAMPLE_SLICES)
-    interval = F.col("time_ms") - F.col("before_ms")
-    return paired.select(*samples.columns, interval.alias("interval_ms"))
+def sample_times(readings: DataFrame) -> DataFrame:
+    """One row per sensor, series and minute, with its distinct time_ms as the sorted array `times`.
+
+    Packed like this, a sample adds eight bytes to the shuffle and a resend adds nothing.
+    """
+    return (
+        keyed_records(readings)
+        .groupBy(floor_div("time_ms", MINUTE_MS).alias(SLICE), *_SENSOR_SERIES)
+        .agg(F.sort_array(F.collect_set("time_ms")).alias("times"))
+    )
+
+
+def intervals(minutes: DataFrame) -> DataFrame:
+    """Each sample of `sample_times` as from_ms, with the next of its series, if any, as to_ms."""
+    others = minutes.drop(SLICE, "times").columns
+    n_inner = F.array_size("times") - 1
+    pairs = F.arrays_zip(F.slice("times", 1, n_inner), F.slice("times", 2, n_inner))
+    series = Window.partitionBy(_SENSOR_SERIES).orderBy(SLICE)
+    within = minutes.select(*others, F.inline(pairs).alias("from_ms", "to_ms"))
+    across = minutes.select(
+        *others,
+        F.array_max("times").alias("from_ms"),
+        F.lead(F.array_min("times")).over(series).alias("to_ms"),
+    )
+    return within.unionByName(across).withColumn("interval_ms", F.col("to_ms") - F.col("from_ms"))
 
 
-def achieved_rates(intervals: DataFrame) -> DataFrame:
-    """Per series of `sample_intervals`: samples, median, 95th percentile, longest, and rate.
+def achieved_rates(minutes: DataFrame) -> DataFrame:
+    """Per series of `sample_times`: samples, median, 95th percentile and longest interval, rate.
 
     A series has few distinct intervals, since k different ones span at least k * k / 2 ms.
     """
     percents = {"median_ms": 50, "p95_ms": 95, "max_ms": 100}
-    return exact_percentiles(intervals, _SENSOR_SERIES, "interval_ms", percents).select(
+    return exact_percentiles(intervals(minutes), _SENSOR_SERIES, "interval_ms", percents).select(
         *_SENSOR_SERIES,
         (F.col("n_values") + 1).alias("n_samples"),
         *percents,
@@ -39,28 +56,29 @@ def achieved_rates(intervals: DataFrame) -> DataFrame:
 
 
 def dropouts(readings: DataFrame, factor: int = 5) -> DataFrame:
-    """Intervals over `factor` times their series' median, with the other sensors' samples inside.
+    """Intervals over `factor` times their series' median, with the other sensors' samples in them.
 
     Instead of a range join, both ends of each hole look up a running count of the recording's
     samples. The sensor that has the hole adds nothing between them.
     """
-    intervals = checkpointed(sample_intervals(readings))
-    medians = achieved_rates(intervals).select(*_SENSOR_SERIES, "median_ms")
-    from_ms, to_ms = F.col("time_ms") - F.col("interval_ms"), F.col("time_ms")
-    hole = F.struct("sensor", from_ms.alias("from_ms"), to_ms.alias("to_ms"), "median_ms")
-    ends = F.stack(F.lit(2), from_ms + 1, F.lit(-1), to_ms, F.lit(1)).alias("time_ms", "sign")
+    minutes = checkpointed(sample_times(readings))
+    medians = achieved_rates(minutes).select(*_SENSOR_SERIES, "median_ms")
+    # The samples meet their median minute by minute, which keeps a long series spread out.
+    medians = minutes.drop("times").join(medians, _SENSOR_SERIES)
+    hole = F.struct("sensor", "from_ms", "to_ms", "median_ms").alias("hole")
+    ends = F.stack(F.lit(2), F.col("from_ms") + 1, F.lit(-1), "to_ms", F.lit(1))
     probes = checkpointed(
-        intervals.join(medians, _SENSOR_SERIES)
+        intervals(minutes.join(medians, [SLICE, *_SENSOR_SERIES]))
         .where(F.col("interval_ms") > F.col("median_ms") * factor)
-        .select(*SERIES, hole.alias("hole"), F.lit(0).alias("weight"), ends)
+        .select(*SERIES, hole, F.lit(0).alias("weight"), ends.alias("time_ms", "sign"))
     )
-    samples = intervals.select(*SERIES, "time_ms", F.lit(1).alias("weight"))
+    samples = minutes.select(*SERIES, F.explode("times").alias("time_ms"), F.lit(1).alias("weight"))
     counted = with_preceding(
         samples.unionByName(probes, allowMissingColumns=True),
         SERIES,
         ["time_ms", "weight"],
         {"earlier": (F.sum, F.col("weight"))},
-        _SAMPLE_SLICES,
+        [MINUTE_MS],
     )
     return (
         counted.where(F.col("weight") == 0)

@@ -9,10 +9,9 @@ from sensorloom.operators.samples import motion_samples
 from sensorloom.session import checkpointed
 from sensorloom.sources.inputs import read_input, read_readings
 from sensorloom.sources.models import load_model, save_model
-from sensorloom.sources.replay import replay_feeds
-from sensorloom.sources.tables import outputs, save
-from sensorloom.streaming.activity import LiveActivities
-from sensorloom.streaming.flows import Flow
+from sensorloom.sources.tables import job_folder, save
+from sensorloom.streaming import outputs
+from sensorloom.streaming.replay import replay_feeds
 
 
 def train_activity_classifier(
@@ -23,7 +22,7 @@ def train_activity_classifier(
     The predictions come from the model as loaded back from the folder model, and the table
     accuracy beside it says how many of them match the labels.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     windows = _labelled_accelerometer_windows(spark, data_dir)
     held_out = activity.fold_of(F.col("user_id")) == 0
     save_model(spark, activity.fit(windows.where(~held_out)), out / "model")
@@ -43,7 +42,7 @@ def activity_cross_validation(
     The table confusion shows which activities are mistaken for which.
     """
     confusion = activity.cross_validate(_labelled_accelerometer_windows(spark, data_dir))
-    return activity.scores_per_label(save(confusion, outputs(spark, out_dir) / "confusion"))
+    return activity.scores_per_label(save(confusion, job_folder(spark, out_dir) / "confusion"))
 
 
 def stream_activity_recognition(
@@ -54,18 +53,15 @@ def stream_activity_recognition(
     A late sample revises its window. If `out_dir` holds no model yet, one is first trained on all
     labels; the stream itself never reads them.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     model = load_model(spark, out / "model")
     if model is None:
         trained = activity.fit(_labelled_accelerometer_windows(spark, data_dir))
         save_model(spark, trained, out / "model")
         model = load_model(spark, out / "model")
 
-    replay = replay_feeds(spark, data_dir, out / "replay", ["accelerometer"])
-    recogniser = LiveActivities(model, out / "samples", out / "activities")
-    flow = Flow((out / "checkpoints" / "main").location)
-    replay.run([lambda: flow.for_each_batch(replay.readings(), recogniser)])
-    return recogniser.activities.read(spark)
+    replay = replay_feeds(spark, data_dir, out, ["accelerometer"])
+    return replay.run(outputs.activities(replay.readings(), out / "activities", model))
 
 
 def motion_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +73,7 @@ def motion_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     points = checkpointed(clusters.movement_points(samples))
     assigned = clusters.with_clusters(points, clusters.find_centres(points))
     centres = assigned.groupBy("cluster_no", "centre_intensity", "centre_variation")
-    save(centres.agg(F.count("*").alias("n_windows")), outputs(spark, out_dir) / "cluster_centres")
+    save(centres.agg(F.count("*").alias("n_windows")), job_folder(spark, out_dir) / "cluster_centres")
     return assigned
 
 

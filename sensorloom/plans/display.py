@@ -6,7 +6,7 @@ from sensorloom.operators import display
 from sensorloom.operators.samples import motion_samples
 from sensorloom.plans import sql
 from sensorloom.sources.inputs import read_readings
-from sensorloom.sources.tables import outputs, save
+from sensorloom.sources.tables import job_folder, save
 
 
 def rounded_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -15,7 +15,7 @@ def rounded_readings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Values go through a 32-bit integer, so magnitudes end at 21.474836 and NaN shows as zero.
     """
     rounded = display.round_readings(read_readings(spark, data_dir, ["linear_acceleration"]))
-    table = outputs(spark, out_dir) / "linear_acceleration_rounded"
+    table = job_folder(spark, out_dir) / "linear_acceleration_rounded"
     return save(rounded.sortWithinPartitions("user_id"), table).drop("arrival_ms")
 
 

@@ -11,7 +11,7 @@ from sensorloom.operators import feeds
 from sensorloom.plans import sql
 from sensorloom.schemas import READINGS, SENSORS
 from sensorloom.sources.inputs import check_feed, input_dataset, read_readings
-from sensorloom.sources.tables import SnapshotTable, outputs, save
+from sensorloom.sources.tables import SnapshotTable, job_folder, save
 
 # The archive's record, in which no field may be null. Sensor and day are folder names.
 ARCHIVE_SCHEMA = {
@@ -37,7 +37,7 @@ def consolidate_sensors(
     """
     for sensor in SENSORS:
         check_feed(spark, input_dataset(data_dir, sensor))
-    return save(read_readings(spark, data_dir), outputs(spark, out_dir) / "all_sensors", ["sensor"])
+    return save(read_readings(spark, data_dir), job_folder(spark, out_dir) / "all_sensors", ["sensor"])
 
 
 ALL_SENSORS_SQL = f"WITH {sql.READINGS} SELECT * FROM readings"
@@ -49,7 +49,7 @@ def validate_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
     A reading needs a user, a time, and as many finite values as its sensor has axes. The table
     failure_counts shows which checks fail how often.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     checked = feeds.with_failure_reasons(read_readings(spark, data_dir))
     is_clean = F.array_size("reasons") == 0
     save(checked.where(is_clean).drop("reasons"), out / "clean", ["sensor"])
@@ -79,7 +79,7 @@ def dedupe_resends(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Records that differ in their values are kept apart even if they share a time.
     """
     firsts = feeds.first_arrivals(read_readings(spark, data_dir))
-    return save(firsts, outputs(spark, out_dir) / "deduplicated_readings", ["sensor"])
+    return save(firsts, job_folder(spark, out_dir) / "deduplicated_readings", ["sensor"])
 
 
 FIRST_ARRIVALS_SQL = f"""
@@ -97,7 +97,7 @@ def latest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     As in a compacted log, a tombstone in last place removes the user from that feed.
     """
     latest = feeds.latest_per_user(read_readings(spark, data_dir))
-    return save(latest, outputs(spark, out_dir) / "latest_readings")
+    return save(latest, job_folder(spark, out_dir) / "latest_readings")
 
 
 LATEST_READINGS_SQL = f"""
@@ -114,7 +114,7 @@ def conform_legacy_readings(
 
     Rows that name no known sensor go to the table quarantine.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     archive = _read_archive(spark, data_dir)
     save(archive.where(~feeds.is_known_sensor()), out / "quarantine")
     return save(archive.where(feeds.is_known_sensor()), out / "conformed_readings", ["sensor"])
@@ -139,7 +139,7 @@ def merge_legacy_readings(
     The column origin tells 'feed' rows from 'legacy' rows. Archive rows that cannot be matched,
     for want of a sensor, user or time, go to the table quarantine.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     from_feeds = read_readings(spark, data_dir).select(F.lit("feed").alias("origin"), "*")
     table = SnapshotTable(out / "all_sensors", from_feeds.schema, ["sensor"])
     table.replace(from_feeds)
@@ -173,7 +173,7 @@ def avro_archive_roundtrip(
 
     Rows that the strict record schema cannot hold go to the table quarantine, so none is lost.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     readings = read_readings(spark, data_dir)
     fits = F.col("user_id").isNotNull() & F.col("time_ms").isNotNull() & feeds.has_strict_values()
     save(readings.where(~fits), out / "quarantine")

@@ -1,75 +1,60 @@
 """The streaming flows as jobs that replay a data folder in order of arrival.
 
 Each flow is stopped after every delivery and resumed from its checkpoint for the next, and the job
-returns the table that it has built. To run one continuously, give the same operator a live
-stream and its `Flow` an interval.
+returns the table that it has built. `sensorloom.service.LiveService` runs flows continuously.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sensorloom.operators.counters import records_per_second, with_published_fields
+from sensorloom.operators.counters import records_per_second
 from sensorloom.operators.display import round_readings
-from sensorloom.operators.messages import DECODED_COLUMNS
 from sensorloom.plans import sql
-from sensorloom.schemas import FIRST_SEEN, LOG_POSITION, READINGS, ROSTER, SENSORS, STATS, USER_STATE
-from sensorloom.sources.datasets import Dataset
-from sensorloom.sources.inputs import read_input, read_registry
-from sensorloom.sources.replay import Replay, replay_feeds
-from sensorloom.sources.tables import AppendTable, KeyedTable, outputs
-from sensorloom.streaming import intake, monitoring, motion
-from sensorloom.streaming.counters import LiveCounters
+from sensorloom.schemas import ROSTER, STATS
+from sensorloom.sources.inputs import read_registry
+from sensorloom.sources.tables import AppendTable, job_folder
+from sensorloom.streaming import outputs
 from sensorloom.streaming.flows import Flow
-from sensorloom.streaming.roster import LiveRoster, new_users
+from sensorloom.streaming.intake import decode_once
+from sensorloom.streaming.replay import replay_feeds, replay_messages
 
 
 def stream_consolidate_sensors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Forward four streams into the table all_sensors, which further streams can follow."""
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out)
-    replay.run([lambda: _flow(out).append_to(readings, out / "all_sensors", ["sensor"])])
-    return (out / "all_sensors").read(spark, READINGS)
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    return replay.run(Flow.to_files(replay.readings(), out / "all_sensors", ["sensor"]))
 
 
 def stream_rounded_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append linear acceleration, formatted for display, to linear_acceleration_rounded."""
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out, ["linear_acceleration"])
-    rounded, table = round_readings(readings), out / "linear_acceleration_rounded"
-    replay.run([lambda: _flow(out).append_to(rounded, table)])
-    return table.read(spark, rounded.schema).drop("arrival_ms")
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out, ["linear_acceleration"])
+    flow = Flow.to_files(round_readings(replay.readings()), out / "linear_acceleration_rounded")
+    return replay.run(flow).drop("arrival_ms")
 
 
 def stream_session_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append a record to stats for every keyed record, with counters that outlast restarts."""
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out)
-    stats = AppendTable(out / "stats", STATS)
-    counters = LiveCounters(
-        out / "counters", lambda rows, batch_id: stats.append(with_published_fields(rows), batch_id)
-    )
-    replay.run([lambda: _flow(out).for_each_batch(readings, counters)])
-    return stats.read(spark).drop("arrival_ms")
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    flow = outputs.stats(replay.readings(), AppendTable(out / "stats", STATS), out / "counters")
+    return replay.run(flow).drop("arrival_ms")
 
 
 def stream_latest_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the table latest_stats at one current row per user, for dashboards to query."""
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out)
-    counters = LiveCounters(out / "latest_stats")
-    replay.run([lambda: _flow(out).for_each_batch(readings, counters)])
-    return counters.states.read(spark).select(
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    return replay.run(outputs.latest_stats(replay.readings(), out / "latest_stats")).select(
         "user_id",
         "record_count",
         "elapsed_cs",
@@ -90,11 +75,9 @@ QUALIFY lead(seq) OVER (PARTITION BY user_id ORDER BY arrival_ms, sensor, seq) I
 
 def stream_first_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each user to the table first_seen as soon as they appear, and never again."""
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out)
-    newcomers, table = new_users(readings), AppendTable(out / "first_seen", FIRST_SEEN)
-    replay.run([lambda: _flow(out).for_each_batch(newcomers, table.append, "update")])
-    return table.read(spark)
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    return replay.run(outputs.first_seen(replay.readings(), out / "first_seen"))
 
 
 FIRST_SIGHTINGS_SQL = f"""
@@ -104,12 +87,10 @@ SELECT user_id, arrival_ms AS first_ms, sensor AS first_sensor, seq AS first_seq
 
 def stream_user_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the whole roster to user_ids for each new user, also for several in one batch."""
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out)
-    newcomers, table = new_users(readings), AppendTable(out / "user_ids", ROSTER)
-    roster = LiveRoster(out / "members", table.append)
-    replay.run([lambda: _flow(out).for_each_batch(newcomers, roster, "update")])
-    return table.read(spark)
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    table = AppendTable(out / "user_ids", ROSTER)
+    return replay.run(outputs.user_ids(replay.readings(), table, out / "members"))
 
 
 def stream_closed_bursts(
@@ -119,11 +100,9 @@ def stream_closed_bursts(
 
     Time passes with the records of all users, so the last bursts of a replay stay open.
     """
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out)
-    bursts, table = monitoring.closed_bursts(readings), out / "closed_bursts"
-    replay.run([lambda: _flow(out).append_to(bursts, table)])
-    return table.read(spark, bursts.schema)
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    return replay.run(outputs.closed_bursts(replay.readings(), out / "closed_bursts"))
 
 
 CLOSED_BURSTS_SQL = f"""
@@ -134,12 +113,9 @@ WHERE end_ms + 5000 <= (SELECT max(arrival_ms) FROM records)"""
 
 def stream_feed_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the table feed_rates current: records and users per feed in a minute, every 10 s."""
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out)
-    rates = monitoring.feed_rates(readings)
-    table = KeyedTable(out / "feed_rates", rates.schema, ["sensor", "window_ms"])
-    replay.run([lambda: _flow(out).for_each_batch(rates, table.upsert, "update")])
-    return table.read(spark)
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    return replay.run(outputs.feed_rates(replay.readings(), out / "feed_rates"))
 
 
 FEED_RATES_SQL = f"""
@@ -156,11 +132,9 @@ def stream_dedupe_resends(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append records to clean_readings, except those that follow a copy within ten minutes."""
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out)
-    passed, table = intake.drop_resends(readings), AppendTable(out / "clean_readings", READINGS)
-    replay.run([lambda: _flow(out).for_each_batch(passed, table.append, "update")])
-    return table.read(spark)
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    return replay.run(outputs.clean_readings(replay.readings(), out / "clean_readings"))
 
 
 PASSED_READINGS_SQL = f"""
@@ -177,16 +151,13 @@ def stream_motion_windows(
 
     Rows whose phone time is over a minute from their arrival go to mistimed_readings instead.
     """
-    out = outputs(spark, out_dir)
-    replay, readings = _replay_readings(spark, data_dir, out, ["linear_acceleration"])
-    windows, mistimed = motion.motion_windows(readings), motion.mistimed(readings)
-    table = KeyedTable(out / "motion_windows", windows.schema, ["user_id", "window_ms"])
-    flows = [
-        lambda: _flow(out).for_each_batch(windows, table.upsert, "update"),
-        lambda: _flow(out, "mistimed").append_to(mistimed, out / "mistimed_readings"),
-    ]
-    replay.run(flows)
-    return table.read(spark)
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out, ["linear_acceleration"])
+    readings = replay.readings()
+    return replay.run(
+        outputs.motion_windows(readings, out / "motion_windows"),
+        mistimed=outputs.mistimed_readings(readings, out / "mistimed_readings"),
+    )
 
 
 MOTION_WINDOWS_SQL = f"""
@@ -205,12 +176,10 @@ def stream_motion_pairs(
 
     A record waits for partners for 30 seconds of arrival time and is then forgotten.
     """
-    out = outputs(spark, out_dir)
-    sensors = ["accelerometer", "gyroscope"]
-    replay = replay_feeds(spark, data_dir, out / "replay", sensors)
-    pairs = motion.motion_pairs(*map(replay.readings, sensors))
-    replay.run([lambda: _flow(out).append_to(pairs, out / "motion_pairs")])
-    return (out / "motion_pairs").read(spark, pairs.schema)
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out, ["accelerometer", "gyroscope"])
+    streams = replay.readings("accelerometer"), replay.readings("gyroscope")
+    return replay.run(outputs.motion_pairs(*streams, out / "motion_pairs"))
 
 
 MOTION_PAIRS_SQL = f"""
@@ -227,12 +196,10 @@ def stream_ingest_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append each broker message once: decoded to readings, or if damaged to dead_letters."""
-    out = outputs(spark, out_dir)
-    replay, decoded = _replay_messages(spark, data_dir, out)
-    table = AppendTable(out / "readings", decoded.select(*LOG_POSITION, *DECODED_COLUMNS).schema)
-    handle = intake.divert_damaged(out / "dead_letters", table.append)
-    replay.run([lambda: _flow(out).for_each_batch(decoded, handle)])
-    return table.read(spark)
+    out = job_folder(spark, out_dir)
+    replay = replay_messages(spark, data_dir, out)
+    decoded = decode_once(replay.stream("messages"), read_registry(spark, data_dir))
+    return replay.run(outputs.decoded_readings(decoded, out / "readings", out / "dead_letters"))
 
 
 def stream_messages_to_stats(
@@ -243,29 +210,8 @@ def stream_messages_to_stats(
     Counters belong to the decoded user id, so they span topics and versions of the key schema.
     Damaged messages go to dead_letters and count for nobody.
     """
-    out = outputs(spark, out_dir)
-    replay, decoded = _replay_messages(spark, data_dir, out)
-    identity = decoded.select(*LOG_POSITION, "user_id", "time_ms", "session_id").schema
-    layout = StructType([*identity, USER_STATE["record_count"], USER_STATE["elapsed_cs"]])
-    stats = AppendTable(out / "stats", layout)
-    counters = LiveCounters(out / "counters", stats.append, order=intake.MESSAGE_ORDER)
-    handle = intake.divert_damaged(out / "dead_letters", counters)
-    replay.run([lambda: _flow(out).for_each_batch(decoded, handle)])
-    return stats.read(spark)
-
-
-def _flow(out: Dataset, name: str = "main") -> Flow:
-    return Flow((out / "checkpoints" / name).location)
-
-
-def _replay_readings(
-    spark: SparkSession, data_dir: str, out: Dataset, sensors: Sequence[str] = SENSORS
-) -> tuple[Replay, DataFrame]:
-    replay = replay_feeds(spark, data_dir, out / "replay", sensors)
-    return replay, replay.readings()
-
-
-def _replay_messages(spark: SparkSession, data_dir: str, out: Dataset) -> tuple[Replay, DataFrame]:
-    dump = read_input(spark, data_dir, "sensor_messages")
-    replay = Replay({"messages": dump}, F.unix_millis("arrived_at"), out / "replay")
-    return replay, intake.decode_once(replay.stream("messages"), read_registry(spark, data_dir))
+    out = job_folder(spark, out_dir)
+    replay = replay_messages(spark, data_dir, out)
+    decoded = decode_once(replay.stream("messages"), read_registry(spark, data_dir))
+    flow = outputs.message_stats(decoded, out / "stats", out / "counters", out / "dead_letters")
+    return replay.run(flow)

@@ -12,9 +12,8 @@ from sensorloom.operators.messages import DECODED_COLUMNS, MESSAGE_COLUMNS
 from sensorloom.operators.roster import real_changes
 from sensorloom.plans import sql
 from sensorloom.schemas import LOG_POSITION
-from sensorloom.session import cached
 from sensorloom.sources.inputs import read_input, read_readings, read_registry
-from sensorloom.sources.tables import outputs, save
+from sensorloom.sources.tables import job_folder, save
 
 
 def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,14 +23,15 @@ def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     quarantine. The partition column `feed` repeats the topic, because a folder name cannot tell
     an empty topic from a missing one.
     """
-    out = outputs(spark, out_dir)
-    dump = read_input(spark, data_dir, "sensor_messages").distinct()
+    out = job_folder(spark, out_dir)
+    dump, registry = read_input(spark, data_dir, "sensor_messages"), read_registry(spark, data_dir)
     columns = [*LOG_POSITION, "status", *DECODED_COLUMNS]
-    with cached(messages.decode(dump, read_registry(spark, data_dir))) as decoded:
-        intact = decoded.where(messages.is_intact()).select(*columns, F.col("topic").alias("feed"))
-        damaged = decoded.where(~messages.is_intact()).drop("time_ms", "session_id", "vals")
-        readings = save(intact, out / "readings", ["feed"])
-        quarantine = save(damaged, out / "quarantine")
+    # Decoding twice costs less than keeping the whole decoded dump for the few damaged messages.
+    damaged = messages.decode(dump, registry).where(~messages.is_intact())
+    quarantine = save(damaged.drop("time_ms", "session_id", "vals").distinct(), out / "quarantine")
+    intact = messages.decode(dump.distinct(), registry).where(messages.is_intact())
+    typed = intact.select(*columns, F.col("topic").alias("feed"))
+    readings = save(typed, out / "readings", ["feed"])
     return readings.unionByName(quarantine, allowMissingColumns=True).select(columns)
 
 
@@ -83,7 +83,7 @@ def publish_sensor_messages(
 
     Records with null values, which the schema cannot hold, go to the table quarantine.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     readings, fits = read_readings(spark, data_dir), messages.is_encodable()
     encoded = messages.encode_readings(readings.where(fits), read_registry(spark, data_dir))
     save(readings.where(~fits), out / "quarantine")
@@ -97,7 +97,7 @@ def publish_rounded_messages(
 
     Records with null values, which the schema cannot hold, go to the table quarantine.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     readings = read_readings(spark, data_dir, ["linear_acceleration"])
     rounded = round_readings(readings.where(messages.is_encodable()))
     encoded = messages.encode_rounded(rounded, read_registry(spark, data_dir))
@@ -112,7 +112,7 @@ def publish_stats_messages(
 
     A deleted state becomes a tombstone, and an unusable one goes to the table quarantine.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     changelog = read_input(spark, data_dir, "state_changelog")
     entries = saved_state.unpack(changelog)
     stats = messages.encode_stats(saved_state.public_stats(entries), read_registry(spark, data_dir))
@@ -128,5 +128,5 @@ def publish_roster_messages(
     """Encode the saved rosters for the user-ids topic, leaving out those that changed nothing."""
     changes = real_changes(read_input(spark, data_dir, "roster_changelog"))
     encoded = messages.encode_rosters(changes, read_registry(spark, data_dir))
-    outbox = outputs(spark, out_dir) / "outbox" / "user-ids"
+    outbox = job_folder(spark, out_dir) / "outbox" / "user-ids"
     return save(encoded.select("entry_id", *MESSAGE_COLUMNS), outbox)

@@ -6,7 +6,7 @@ from sensorloom.operators import recordings
 from sensorloom.plans import sql
 from sensorloom.sources.inputs import read_readings
 from sensorloom.sources.loads import load_by_day
-from sensorloom.sources.tables import SnapshotTable, outputs
+from sensorloom.sources.tables import SnapshotTable, job_folder
 
 
 def upsert_recording_sessions(
@@ -19,7 +19,7 @@ def upsert_recording_sessions(
     """
     readings = read_readings(spark, data_dir)
     empty = recordings.catalogue(readings.limit(0))
-    table = SnapshotTable(outputs(spark, out_dir) / "recording_sessions", empty.schema)
+    table = SnapshotTable(job_folder(spark, out_dir) / "recording_sessions", empty.schema)
     return load_by_day(table, empty, readings, recordings.merge_into_catalogue, days_per_load)
 
 

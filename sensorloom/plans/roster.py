@@ -7,7 +7,7 @@ from sensorloom.operators import roster
 from sensorloom.plans import sql
 from sensorloom.session import checkpointed
 from sensorloom.sources.inputs import read_input, read_readings
-from sensorloom.sources.tables import outputs, save
+from sensorloom.sources.tables import job_folder, save
 
 
 def user_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def user_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     the number of users, which `first_seen_users` avoids.
     """
     snapshots = roster.roster_snapshots(read_readings(spark, data_dir))
-    return save(snapshots, outputs(spark, out_dir) / "user_ids")
+    return save(snapshots, job_folder(spark, out_dir) / "user_ids")
 
 
 ROSTER_SNAPSHOTS_SQL = f"""
@@ -96,9 +96,10 @@ def resume_user_roster(spark: SparkSession, data_dir: str, out_dir: str | None =
     entry = checkpointed(roster.last_entry(read_input(spark, data_dir, "roster_changelog")))
     known = roster.saved_users(entry)
     unknown = roster.first_seen(read_readings(spark, data_dir)).join(known, "user_id", "left_anti")
-    newcomers = roster.with_roster_size(checkpointed(unknown), known.count())
-    save(roster.next_entry(entry, newcomers), outputs(spark, out_dir) / "roster_changelog")
-    return newcomers.select("user_id", F.col("first_ms").alias("time_ms"), "roster_size")
+    newcomers = checkpointed(unknown)
+    save(roster.next_entry(entry, newcomers), job_folder(spark, out_dir) / "roster_changelog")
+    numbered = roster.with_roster_size(newcomers, known.count())
+    return numbered.select("user_id", F.col("first_ms").alias("time_ms"), "roster_size")
 
 
 NEWCOMERS_SQL = f"""

@@ -1,7 +1,5 @@
 """The whole service over one data folder, reported as control totals of what it wrote."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import service
@@ -9,13 +7,13 @@ from sensorloom.config import ServiceConfig
 from sensorloom.plans import sql
 from sensorloom.schemas import OUTPUTS, SENSORS
 from sensorloom.sources.inputs import input_dataset
-from sensorloom.sources.replay import replay_feeds
-from sensorloom.sources.tables import outputs
+from sensorloom.sources.tables import job_folder
+from sensorloom.streaming.replay import replay_feeds
 
 
 def run_service_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild all_sensors, linear_acceleration_rounded, stats and user_ids from the stored feeds."""
-    out = outputs(spark, out_dir)
+    """Rebuild all_sensors, linear_acceleration_rounded, stats and user_ids from stored feeds."""
+    out = job_folder(spark, out_dir)
     config = ServiceConfig(
         feeds={sensor: input_dataset(data_dir, sensor) for sensor in SENSORS},
         outputs={name: out / name for name in OUTPUTS},
@@ -24,16 +22,17 @@ def run_service_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def run_service_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the stored feeds through the four live flows, which stop and resume at each delivery."""
-    out = outputs(spark, out_dir)
-    replay = replay_feeds(spark, data_dir, out / "replay")
+    """Replay stored feeds through the four live flows, which stop and resume at each delivery."""
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
     config = ServiceConfig(
         feeds={sensor: replay.inbox(sensor) for sensor in SENSORS},
         outputs={name: out / name for name in OUTPUTS},
         state_dir=(out / "state").location,
     )
     live = service.LiveService(spark, config)
-    replay.run(*([partial(live.start, name) for name in wave] for wave in live.waves))
+    for _ in replay.deliveries():
+        live.catch_up()
     return service.control_totals({name: live.read(name) for name in OUTPUTS})
 
 

@@ -7,7 +7,7 @@ from sensorloom.operators.samples import light_samples, motion_samples
 from sensorloom.plans import sql
 from sensorloom.schemas import MOTION_SENSORS
 from sensorloom.sources.inputs import read_readings
-from sensorloom.sources.tables import outputs, save
+from sensorloom.sources.tables import job_folder, save
 
 
 def align_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def motion_window_features(
 ) -> DataFrame:
     """Store accelerometer features for models: two-second windows that start every second."""
     features = signals.window_features(_samples(spark, data_dir, "accelerometer"))
-    return save(features.drop("sensor"), outputs(spark, out_dir) / "motion_features")
+    return save(features.drop("sensor"), job_folder(spark, out_dir) / "motion_features")
 
 
 WINDOW_FEATURES_SQL = f"""

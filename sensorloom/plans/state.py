@@ -8,7 +8,7 @@ from sensorloom.operators.counters import with_counters
 from sensorloom.plans import sql
 from sensorloom.sources.inputs import read_input, read_readings
 from sensorloom.sources.loads import load_by_day
-from sensorloom.sources.tables import SnapshotTable, outputs, save
+from sensorloom.sources.tables import SnapshotTable, job_folder, save
 
 
 def restore_user_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def restore_user_state(spark: SparkSession, data_dir: str, out_dir: str | None =
     states = _last_states(spark, data_dir).select(
         "user_id", "entry_id", "record_count", "elapsed_cs", "clock", "prev_ms", "session_id"
     )
-    return save(states, outputs(spark, out_dir) / "user_state")
+    return save(states, job_folder(spark, out_dir) / "user_state")
 
 
 RESTORED_STATE_SQL = f"""
@@ -35,7 +35,7 @@ def resume_session_stats(
 
     A user whose last state is unusable starts afresh, and that state goes to the table quarantine.
     """
-    out = outputs(spark, out_dir)
+    out = job_folder(spark, out_dir)
     states = _last_states(spark, data_dir)
     save(states.where("NOT usable").select("entry_id", "user_id", "saved"), out / "quarantine")
     stats = with_counters(read_readings(spark, data_dir), saved_state.starting_states(states))
@@ -61,7 +61,7 @@ def upsert_user_state(
     """
     restored = saved_state.starting_states(_last_states(spark, data_dir))
     initial = restored.withColumn("origin", F.lit("kept"))
-    table = SnapshotTable(outputs(spark, out_dir) / "user_state", initial.schema)
+    table = SnapshotTable(job_folder(spark, out_dir) / "user_state", initial.schema)
     readings = read_readings(spark, data_dir)
     states = load_by_day(table, initial, readings, saved_state.merge_readings, days_per_load)
     return states.drop("time_ms")

@@ -8,7 +8,7 @@ from sensorloom.operators import counters
 from sensorloom.operators.float32 import with_float32_counters
 from sensorloom.plans import sql
 from sensorloom.sources.inputs import read_readings
-from sensorloom.sources.tables import outputs, save
+from sensorloom.sources.tables import job_folder, save
 
 _READING = ("sensor", "seq", "user_id")
 
@@ -20,7 +20,7 @@ def session_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None
     silence. A new session_id does not restart them.
     """
     stats = counters.stats_records(read_readings(spark, data_dir))
-    return save(stats, outputs(spark, out_dir) / "stats").drop("arrival_ms")
+    return save(stats, job_folder(spark, out_dir) / "stats").drop("arrival_ms")
 
 
 SESSION_STATS_SQL = f"""

@@ -20,7 +20,7 @@ _INTERVALS = f"""{sql.READINGS}, intervals AS (
 
 def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the rate and jitter that each sensor reached in each recording."""
-    return timing.achieved_rates(timing.sample_intervals(read_readings(spark, data_dir)))
+    return timing.achieved_rates(timing.sample_times(read_readings(spark, data_dir)))
 
 
 SAMPLING_RATES_SQL = f"WITH {_INTERVALS} SELECT *, 1000 / median_ms AS rate_hz FROM rates"

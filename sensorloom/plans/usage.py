@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorloom.operators import sketches, usage
 from sensorloom.plans import sql
 from sensorloom.sources.inputs import read_readings
-from sensorloom.sources.tables import outputs, save
+from sensorloom.sources.tables import job_folder, save
 
 
 def feed_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def approx_active_users(
     without reading the feeds again.
     """
     daily = sketches.daily_sketches(read_readings(spark, data_dir))
-    return sketches.estimate_activity(save(daily, outputs(spark, out_dir) / "daily_sketches"))
+    return sketches.estimate_activity(save(daily, job_folder(spark, out_dir) / "daily_sketches"))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """The whole service, as one batch run or as independent live flows.
 
+The data moves like this:
+
     four feeds ----------> all_sensors --+--> stats
                                          +--> user_ids
+                                         +--> monitors (live only)
     linear_acceleration -> linear_acceleration_rounded
 """
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping
+from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,20 +20,21 @@ from pyspark.sql.types import StructType
 from sensorloom.config import ConfigError, ServiceConfig
 from sensorloom.functions.times import utc_day
 from sensorloom.operators import messages
-from sensorloom.operators.counters import stats_records, with_published_fields
+from sensorloom.operators.counters import stats_records
 from sensorloom.operators.display import round_readings
 from sensorloom.operators.feeds import consolidate, with_default_session
 from sensorloom.operators.roster import roster_snapshots
 from sensorloom.schemas import ARRIVAL_ORDER, FEED, INPUTS, OUTPUTS, READINGS
+from sensorloom.session import concurrently
 from sensorloom.sources import files, kafka
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.inputs import check_feed
+from sensorloom.sources.models import load_model
 from sensorloom.sources.registry import Registry
 from sensorloom.sources.tables import AppendTable, save
-from sensorloom.streaming.counters import LiveCounters
-from sensorloom.streaming.flows import BatchHandler, Flow
+from sensorloom.streaming import outputs
+from sensorloom.streaming.flows import Flow, catch_up
 from sensorloom.streaming.intake import DEAD_LETTERS
-from sensorloom.streaming.roster import LiveRoster, new_users
 
 _ROUNDED = "linear_acceleration_rounded"
 
@@ -49,15 +54,17 @@ def rebuild(spark: SparkSession, config: ServiceConfig) -> dict[str, DataFrame]:
     for feed in config.feeds.values():
         check_feed(spark, feed)
     feeds = {sensor: feed.read(spark, FEED) for sensor, feed in config.feeds.items()}
-
-    readings = save(consolidate(feeds), config.outputs["all_sensors"], ["sensor"])
-    derived = {
-        _ROUNDED: round_readings(with_default_session(feeds["linear_acceleration"])),
-        "stats": stats_records(readings, config.gap_ms, config.zone),
-        "user_ids": roster_snapshots(readings),
+    target = config.outputs
+
+    readings = save(consolidate(feeds), target["all_sensors"], ["sensor"])
+    linear_acceleration = with_default_session(feeds["linear_acceleration"])
+    writes = {
+        _ROUNDED: lambda: save(round_readings(linear_acceleration), target[_ROUNDED]),
+        "stats": lambda: save(stats_records(readings, config.gap_ms, config.zone), target["stats"]),
+        "user_ids": lambda: save(roster_snapshots(readings), target["user_ids"]),
     }
-    written = {name: save(rows, config.outputs[name]) for name, rows in derived.items()}
-    return {"all_sensors": readings, **written}
+    written = concurrently(spark, list(writes.values()))
+    return {"all_sensors": readings, **dict(zip(writes, written, strict=True))}
 
 
 def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -82,94 +89,126 @@ def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
 class LiveService:
     """One streaming query per output. Each has its own checkpoint and can be stopped on its own.
 
-    Files are written exactly once and topics at least once. `interval` is as in `Flow`.
+    Files are written exactly once and topics at least once. What cannot pass through a topic is
+    kept under `state_dir`: damaged messages in dead_letters, rows with null values in unencodable.
     """
 
-    def __init__(self, spark: SparkSession, config: ServiceConfig, interval: str | None = None):
+    def __init__(self, spark: SparkSession, config: ServiceConfig):
         if not config.state_dir:
             raise ConfigError("the live service needs a state_dir that outlasts its restarts")
-        self._spark, self._config, self._interval = spark, config, interval
+        self._spark, self._config = spark, config
         self._state = Dataset(config.state_dir)
         self._topics = [feed for feed in config.feeds.values() if kafka.is_topic(feed)]
-        self._registry = config.registry and Registry.load(
-            config.registry.read(spark, INPUTS["schema_versions"])
-        )
+        self._registry = Registry({})
+        if config.registry:
+            self._registry = Registry.load(config.registry.read(spark, INPUTS["schema_versions"]))
 
     @property
-    def waves(self) -> list[list[str]]:
-        """The names of the flows: first those that read the feeds, then those that follow them."""
-        dead_letters = ["dead_letters"] if self._topics else []
-        return [["all_sensors", _ROUNDED, *dead_letters], ["stats", "user_ids"]]
-
-    def start_all(self) -> dict[str, StreamingQuery]:
-        """Start every flow."""
-        return {name: self.start(name) for wave in self.waves for name in wave}
-
-    def start(self, name: str) -> StreamingQuery:
-        """Start or resume one flow."""
-        starters = {
-            "all_sensors": self._start_all_sensors,
-            _ROUNDED: self._start_rounded,
-            "stats": self._start_stats,
-            "user_ids": self._start_user_ids,
-            "dead_letters": self._start_dead_letters,
-        }
-        return starters[name](Flow((self._state / "checkpoints" / name).location, self._interval))
-
-    def read(self, name: str) -> DataFrame:
-        """What a flow has written to files so far."""
-        return AppendTable(self._config.outputs[name], OUTPUTS[name]).read(self._spark)
-
-    def _start_all_sensors(self, flow: Flow) -> StreamingQuery:
-        return self._forward(flow, self._feeds(self._config.feeds), "all_sensors", ["sensor"])
-
-    def _start_rounded(self, flow: Flow) -> StreamingQuery:
-        return self._forward(flow, round_readings(self._feeds(["linear_acceleration"])), _ROUNDED, [])
+    def names(self) -> list[str]:
+        """The flows that the configuration asks for."""
+        return [*OUTPUTS, *self._config.monitors, *(["dead_letters"] if self._topics else [])]
 
-    def _start_stats(self, flow: Flow) -> StreamingQuery:
-        def emit(counted: DataFrame, batch_id: int) -> None:
-            self._sink("stats")(with_published_fields(counted, self._config.zone), batch_id)
+    def start(self, name: str, interval: str) -> StreamingQuery:
+        """Start or resume one flow, with a micro-batch every `interval`, such as '5 seconds'."""
+        return self.flow(name).start((self._state / "checkpoints" / name).location, interval)
 
-        counters = LiveCounters(self._state / "counters", emit, self._config.gap_ms)
-        return flow.for_each_batch(self._all_sensors(), counters)
+    def catch_up(self, names: Collection[str] = ()) -> None:
+        """Let the named flows, by default all, handle the input that is there now, and return."""
+        flows = {name: self.flow(name) for name in names or self.names}
+        if "all_sensors" in flows:
+            catch_up({"all_sensors": flows.pop("all_sensors")}, self._state / "checkpoints")
+        catch_up(flows, self._state / "checkpoints")
 
-    def _start_user_ids(self, flow: Flow) -> StreamingQuery:
-        roster = LiveRoster(self._state / "members", self._sink("user_ids"))
-        return flow.for_each_batch(new_users(self._all_sensors()), roster, "update")
+    def read(self, name: str) -> DataFrame:
+        """What a flow has written so far."""
+        return self.flow(name).read(self._spark)
+
+    def flow(self, name: str) -> Flow:
+        """The flow that writes one of `names`."""
+        if name not in self.names:
+            raise ConfigError(f"the flows are: {', '.join(self.names)}")
+        config, state = self._config, self._state
+        match name:
+            case "all_sensors":
+                return self._forward(self._feeds(config.feeds), name, "vals", ["sensor"])
+            case "linear_acceleration_rounded":
+                rounded = round_readings(self._feeds(["linear_acceleration"]))
+                return self._forward(rounded, name, "formatted", [])
+            case "stats":
+                readings, sink = self._all_sensors(), self._sink(name)
+                return outputs.stats(readings, sink, state / "counters", config.gap_ms, config.zone)
+            case "user_ids":
+                return outputs.user_ids(self._all_sensors(), self._sink(name), state / "members")
+            case "dead_letters":
+                return Flow.to_files(self._damaged_messages(), state / name)
+        return self._monitor(name)
+
+    def _monitor(self, name: str) -> Flow:
+        readings, target = self._all_sensors(), self._config.monitors[name]
+        gap_ms, disorder_ms = self._config.gap_ms, self._config.disorder_ms
+        accelerometer, gyroscope, linear = (
+            readings.where(F.col("sensor") == sensor)
+            for sensor in ("accelerometer", "gyroscope", "linear_acceleration")
+        )
+        builders = {
+            "activities": lambda: outputs.activities(accelerometer, target, self._model()),
+            "clean_readings": lambda: outputs.clean_readings(readings, target, disorder_ms),
+            "closed_bursts": lambda: outputs.closed_bursts(readings, target, gap_ms, disorder_ms),
+            "feed_rates": lambda: outputs.feed_rates(readings, target, disorder_ms),
+            "first_seen": lambda: outputs.first_seen(readings, target),
+            "latest_stats": lambda: outputs.latest_stats(readings, target, gap_ms),
+            "mistimed_readings": lambda: outputs.mistimed_readings(linear, target),
+            "motion_pairs": lambda: outputs.motion_pairs(
+                accelerometer, gyroscope, target, disorder_ms
+            ),
+            "motion_windows": lambda: outputs.motion_windows(linear, target, disorder_ms),
+        }
+        return builders[name]()
 
-    def _start_dead_letters(self, flow: Flow) -> StreamingQuery:
-        streams = (kafka.read_messages(self._spark, t, self._registry) for t in self._topics)
-        damaged = reduce(DataFrame.unionByName, streams).where(~messages.is_intact())
-        return flow.append_to(damaged.select(DEAD_LETTERS.names), self._state / "dead_letters")
+    def _model(self) -> PipelineModel:
+        model = load_model(self._spark, Dataset(self._config.model_dir))
+        if model is None:
+            raise ConfigError(f"there is no saved model in {self._config.model_dir}")
+        return model
 
     def _feeds(self, sensors: Iterable[str]) -> DataFrame:
-        return consolidate({s: self._stream(self._config.feeds[s], FEED) for s in sensors})
+        def stream(feed: Dataset) -> DataFrame:
+            if kafka.is_topic(feed):
+                return kafka.read_feed(self._spark, feed, self._registry)
+            return feed.read_stream(self._spark, FEED)
+
+        return consolidate({sensor: stream(self._config.feeds[sensor]) for sensor in sensors})
 
     def _all_sensors(self) -> DataFrame:
         dataset = self._config.outputs["all_sensors"]
         if kafka.is_topic(dataset):
-            # A message does not say which sensor it came from.
-            return consolidate({dataset.location: self._stream(dataset, FEED)})
+            # A forwarded message has lost its sensor and its time of arrival.
+            return self._feeds(self._config.feeds)
         # Seeing the sink's log folder makes a reader that starts first skip uncommitted files.
         files.make_folder(self._spark, (dataset / "_spark_metadata").location)
-        return self._stream(dataset, StructType([*FEED, READINGS["sensor"]]))
+        return dataset.read_stream(self._spark, StructType([*FEED, READINGS["sensor"]]))
 
-    def _stream(self, dataset: Dataset, schema: StructType) -> DataFrame:
-        if kafka.is_topic(dataset):
-            return kafka.read_feed(self._spark, dataset, self._registry)
-        return dataset.read_stream(self._spark, schema)
+    def _damaged_messages(self) -> DataFrame:
+        streams = (kafka.read_messages(self._spark, t, self._registry) for t in self._topics)
+        damaged = reduce(DataFrame.unionByName, streams).where(~messages.is_intact())
+        return damaged.select(DEAD_LETTERS.names)
 
-    def _forward(
-        self, flow: Flow, rows: DataFrame, name: str, partition_by: list[str]
-    ) -> StreamingQuery:
-        dataset = self._config.outputs[name]
-        if kafka.is_topic(dataset):
-            return flow.for_each_batch(rows, self._sink(name))
-        return flow.append_to(rows, dataset, partition_by)
+    def _forward(self, rows: DataFrame, name: str, values: str, partition_by: list[str]) -> Flow:
+        target = self._config.outputs[name]
+        if not kafka.is_topic(target):
+            return Flow.to_files(rows, target, partition_by)
+        topic, fits = self._sink(name), messages.is_encodable(values)
+        rejects = AppendTable(self._state / "unencodable" / name, rows.schema)
+
+        def send(batch: DataFrame, batch_id: int) -> None:
+            rejects.append(batch.where(~fits), batch_id)
+            topic.append(batch.where(fits), batch_id)
+
+        return Flow.to_handler(rows, send, topic.read)
 
-    def _sink(self, name: str) -> BatchHandler:
-        dataset = self._config.outputs[name]
-        if not kafka.is_topic(dataset):
-            return AppendTable(dataset, OUTPUTS[name]).append
+    def _sink(self, name: str) -> outputs.Sink:
+        target = self._config.outputs[name]
+        if not kafka.is_topic(target):
+            return AppendTable(target, OUTPUTS[name])
         encode, order = _WIRE_FORMS[name]
-        return lambda rows, _: kafka.send(encode(rows, self._registry), dataset, order)
+        return kafka.TopicSink(target, partial(encode, registry=self._registry), order)

@@ -1,12 +1,17 @@
-"""Spark session helpers: building one, scoped settings, and durable intermediate results."""
+"""Spark session helpers: settings, durable intermediate results and concurrent actions."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,11 +54,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """`out_dir`, or a new folder inside the shared one if the caller has no preference."""
-    return out_dir or f"{shared_folder(spark)}/sensorloom-{uuid.uuid4().hex}"
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -68,3 +68,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one fills the cores another leaves."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in running]

@@ -1 +1 @@
-"""Where rows come from and where they go: files, stored tables, the broker and replays."""
+"""Where rows come from and where they go: files, stored tables, models and the broker."""

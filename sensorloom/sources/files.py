@@ -9,6 +9,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is an ordinary path, rather than one in HDFS or an object store."""
+    return _resolve(spark, location)[0].getUri().getScheme() == "file"
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names inside `folder`; none if it does not exist."""
     system, path = _resolve(spark, folder)

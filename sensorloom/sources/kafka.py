@@ -3,7 +3,8 @@
 Needs Spark's Kafka connector (spark-sql-kafka-0-10) on the class path.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def is_topic(dataset: Dataset) -> bool:
 
 
 def subscribe(spark: SparkSession, topic: Dataset) -> DataFrame:
-    """A topic as a stream in the connector's own layout, from its beginning unless told otherwise."""
+    """A topic as a stream in the connector's own layout, by default from its beginning."""
     options = {"startingOffsets": "earliest", **topic.options, "subscribe": topic.location}
     return spark.readStream.format(FORMAT).options(**options).load()
 
@@ -55,10 +56,25 @@ def read_feed(spark: SparkSession, topic: Dataset, registry: Registry) -> DataFr
     return intact.withColumn("seq", seq).select(FEED.names)
 
 
-def send(encoded: DataFrame, topic: Dataset, order: Sequence[str]) -> None:
-    """Send the msg_key and msg_value of one micro-batch, each key's messages in `order`.
+@dataclass(frozen=True)
+class TopicSink:
+    """A topic to which micro-batches are appended, at least once.
 
-    Consumers take a key's last message as current, and only a single producer can keep an order.
+    `encode` adds msg_key and msg_value to the rows of a batch. Consumers take a key's last message
+    as current, and only a single producer can keep an order. So one task sends all of a key's
+    messages in a batch, in `order`, to the one partition of the topic that holds the key.
     """
-    in_order = encoded.repartition("msg_key").sortWithinPartitions(*order)
-    produce(in_order.selectExpr("msg_key AS key", "msg_value AS value"), topic)
+
+    topic: Dataset
+    encode: Callable[[DataFrame], DataFrame]
+    order: Sequence[str]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Send the rows of a batch. A batch that is repeated after a failure is sent again."""
+        in_order = self.encode(rows).repartition("msg_key").sortWithinPartitions(*self.order)
+        produce(in_order.selectExpr("msg_key AS key", "msg_value AS value"), self.topic)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds, in the connector's own layout."""
+        reader = spark.read.format(FORMAT).options(**self.topic.options)
+        return reader.load(subscribe=self.topic.location)

@@ -5,6 +5,7 @@ a result, and a failed run leaves the last good one in place. A table has one wr
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sensorloom.session import output_folder
+from sensorloom.session import shared_folder
 from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset, DatasetError
 
@@ -23,9 +24,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
-def outputs(spark: SparkSession, out_dir: str | None) -> Dataset:
-    """The Parquet folder under which a job keeps its tables."""
-    return Dataset(output_folder(spark, out_dir))
+def job_folder(spark: SparkSession, out_dir: str | None) -> Dataset:
+    """The Parquet folder for a job's tables: `out_dir`, or a new one inside the shared folder."""
+    return Dataset(out_dir or f"{shared_folder(spark)}/sensorloom-{uuid.uuid4().hex}")
 
 
 def save(rows: DataFrame, dataset: Dataset, partition_by: Sequence[str] = ()) -> DataFrame:

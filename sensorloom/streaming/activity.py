@@ -1,44 +1,68 @@
-"""Recognising activities on a stream, with no limit on how late a sample may come."""
+"""Recognising activities on a stream, with no limit on how late a sample may come.
 
+No window is ever final, so the state store keeps every sample, in 28 bytes. A micro-batch looks up
+only the stretches that it touches, and only the windows that it touches are classified again.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorloom.functions.times import floor_to, utc_day
+from sensorloom.functions.times import floor_div
 from sensorloom.functions.vectors import AXES
-from sensorloom.operators.activity import WINDOW_KEY, WINDOW_MS, activity_windows, predict
-from sensorloom.operators.samples import one_per_instant, with_axes, with_magnitude
-from sensorloom.schemas import ACTIVITIES
-from sensorloom.session import cached
-from sensorloom.sources.datasets import Dataset
-from sensorloom.sources.tables import KeyedTable, empty_frame
-
-
-class LiveActivities:
-    """A handler for micro-batches of accelerometer readings that upserts into `activities`.
-
-    Since no window is ever final, samples are kept in files by day of phone time instead of in the
-    state store. A batch reads back only the days that it touches and classifies again only the
-    windows that it touches. A repeated batch adds copies of samples, which count once anyway.
-    """
-
-    def __init__(self, model: PipelineModel, samples: Dataset, activities: Dataset):
-        self.activities = KeyedTable(activities, ACTIVITIES, WINDOW_KEY)
-        self._model, self._samples = model, samples
-
-    def __call__(self, readings: DataFrame, batch_id: int) -> None:
-        spark = readings.sparkSession
-        fresh = one_per_instant(with_axes(readings), AXES).withColumns(
-            {"window_ms": floor_to("time_ms", WINDOW_MS), "day": utc_day("time_ms")}
+from sensorloom.operators.activity import WINDOW_MS, activity_windows, predict
+from sensorloom.operators.samples import with_axes, with_magnitude
+from sensorloom.schemas import ACTIVITIES, SERIES
+
+# One state row covers this much of a recording, and so holds at most this many samples.
+_STRETCH_MS = 15 * WINDOW_MS
+_OWNER = ("sensor", *SERIES)
+_SAMPLE = np.dtype([("time_ms", "<i8"), ("seq", "<i8"), *((axis, "<f4") for axis in AXES)])
+
+
+def revised_samples(readings: DataFrame) -> DataFrame:
+    """In each micro-batch, all samples so far of every window that it touches. For update mode."""
+    vectors = with_axes(readings).select(*_OWNER, *_SAMPLE.names)
+    return (
+        vectors.mapInArrow(_drop_copies, vectors.schema)
+        .withColumn("stretch", floor_div("time_ms", _STRETCH_MS))
+        .groupBy("stretch", *_OWNER)
+        .applyInPandasWithState(
+            _revise, vectors.schema, "samples binary", "update", GroupStateTimeout.NoTimeout
         )
-        with cached(fresh.hint("rebalance", "day")) as fresh:
-            days = [f"day={day}" for (day,) in fresh.selectExpr("string(day)").distinct().collect()]
-            if not days:
-                self.activities.upsert(empty_frame(spark, ACTIVITIES), batch_id)
-                return
-            self._samples.append(fresh, ["day"])
-            stored = self._samples.read(spark, fresh.drop("day").schema, days)
-            touched = stored.join(fresh.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_semi")
-            windows = activity_windows(with_magnitude(one_per_instant(touched, AXES)))
-            recognised = predict(self._model, windows).withColumnRenamed("predicted", "activity")
-            self.activities.upsert(recognised, batch_id)
+    )
+
+
+def recognise(model: PipelineModel, samples: DataFrame) -> DataFrame:
+    """The `ACTIVITIES` rows for one micro-batch of `revised_samples`."""
+    predictions = predict(model, activity_windows(with_magnitude(samples)))
+    return predictions.withColumnRenamed("predicted", "activity").select(ACTIVITIES.names)
+
+
+def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the lowest seq per instant within each Arrow batch, so resends are hardly shuffled."""
+    for batch in batches:
+        rows = batch.sort_by("seq")
+        numbered = pa.table(rows).append_column("row", pa.array(np.arange(rows.num_rows)))
+        firsts = numbered.group_by([*_OWNER, "time_ms"], use_threads=False)
+        yield rows.take(firsts.aggregate([("row", "min")])["row_min"].combine_chunks())
+
+
+def _revise(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    samples = np.frombuffer(state.get[0] if state.exists else b"", _SAMPLE)
+    touched = np.empty(0, np.int64)
+    for chunk in chunks:
+        fresh = np.rec.fromarrays([chunk[name] for name in _SAMPLE.names], dtype=_SAMPLE)
+        touched = np.union1d(touched, fresh["time_ms"] // WINDOW_MS)
+        samples = np.concatenate([samples, fresh])
+        samples = samples[np.argsort(samples["seq"])]
+        samples = samples[np.unique(samples["time_ms"], return_index=True)[1]]
+    state.update((samples.tobytes(),))
+    revised = samples[np.isin(samples["time_ms"] // WINDOW_MS, touched)]
+    owner = dict(zip(_OWNER, key[1:], strict=True))
+    yield pd.DataFrame(owner | {name: revised[name] for name in _SAMPLE.names})

@@ -6,43 +6,45 @@ one row per user. That table is versioned by batch id, so a repeated batch start
 state, and it can be queried while the stream runs. It never expires.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sensorloom.operators.counters import BURST_GAP_MS, final_counters, with_counters
+from sensorloom.operators.counters import BURST_GAP_MS, Counting
 from sensorloom.schemas import ARRIVAL_ORDER, USER_STATE
+from sensorloom.session import cached
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.tables import KeyedTable
+from sensorloom.streaming.flows import BatchHandler
 
 
 class LiveCounters:
     """A micro-batch handler that advances the counters kept in `folder`.
 
-    If there is an `emit` handler, it gets every record of the batch with its counters.
+    If there is an `emit` handler, it gets every record of the batch with its counters. Feeds are
+    polled separately, so one can lag a batch behind. Its records then count at the time that their
+    user has already reached, and no clock runs backwards.
     """
 
     def __init__(
         self,
         folder: Dataset,
-        emit: Callable[[DataFrame, int], None] | None = None,
+        emit: BatchHandler | None = None,
         gap_ms: int = BURST_GAP_MS,
-        order: tuple[str, ...] = ARRIVAL_ORDER,
+        order: Sequence[str] = ARRIVAL_ORDER,
     ):
         self.states = KeyedTable(folder, USER_STATE, ["user_id"], compact_every=10)
-        self._emit, self._gap_ms, self._order = emit, gap_ms, order
+        self._emit = emit
+        self._counting = Counting(gap_ms, order, forward_only=True)
 
     def __call__(self, readings: DataFrame, batch_id: int) -> None:
+        counting = self._counting
         start = self.states.read(readings.sparkSession, before=batch_id)
-        # Feeds are polled separately, so one can lag a batch behind. Its records then count at the
-        # time that their user has already reached, and no clock runs backwards.
-        rows = (
-            readings.join(start.select("user_id", "prev_ms"), "user_id", "left")
-            .withColumn("_clock", F.greatest(self._order[0], "prev_ms"))
-            .drop("prev_ms")
-        )
-        arguments = rows, start, self._gap_ms, ("_clock", *self._order)
-        if self._emit:
-            self._emit(with_counters(*arguments).drop("_clock"), batch_id)
-        self.states.upsert(final_counters(*arguments), batch_id)
+        rows = counting.sliced(readings, for_sorting=self._emit is not None)
+        slices = counting.chain(rows, start, [counting.last_record()])
+        if self._emit is None:
+            self.states.upsert(counting.per_user(slices), batch_id)
+            return
+        with cached(slices):
+            self.states.upsert(counting.per_user(slices), batch_id)
+            self._emit(counting.per_record(rows, slices), batch_id)

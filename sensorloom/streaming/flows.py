@@ -1,61 +1,100 @@
-"""Starting a streaming query with a checkpoint, a trigger and sound defaults for its state."""
+"""A stream together with its destination, ready to be started, stopped and resumed."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorloom.session import settings_applied
+from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset
 
 # Takes the rows and the id of a micro-batch. After a failure it sees the same batch again.
 BatchHandler = Callable[[DataFrame, int], None]
+Reader = Callable[[SparkSession], DataFrame]
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_DEFAULTS = {
+    # State lives off the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    # A busy user's rows are merged into sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+# A commit uploads only its changes. A short run ends before Spark has folded them into a snapshot,
+# and the next would have to apply them all again.
+_CONTINUOUS_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a mounted disk a plain rename is atomic, while Spark's usual way starts helper processes.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
 class Flow:
-    """Where a query keeps its progress, and how often it runs.
+    """A streaming query that has not been started. `read` gives what it has written so far.
 
-    With an `interval` such as '5 seconds' it runs until stopped. Without one it handles the input
-    that is there and then stops.
+    `settings` are SQL settings for this query alone. Those that the session has set take priority.
     """
 
-    checkpoint: str
-    interval: str | None = None
+    spark: SparkSession
+    writer: DataStreamWriter
+    read: Reader
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def append_to(
-        self, rows: DataFrame, dataset: Dataset, partition_by: Sequence[str] = ()
-    ) -> StreamingQuery:
+    @classmethod
+    def to_files(cls, rows: DataFrame, target: Dataset, partition_by: Sequence[str] = ()) -> "Flow":
         """Append each row exactly once to files that batch jobs and other streams can read."""
-        writer = rows.writeStream.format(dataset.provider).options(**dataset.options)
+        writer = rows.writeStream.format(target.provider)
+        writer = writer.options(**target.options, path=target.location)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        return self._start(rows.sparkSession, writer.option("path", dataset.location))
+        return cls(rows.sparkSession, writer, partial(target.read, schema=rows.schema))
+
+    @classmethod
+    def to_handler(
+        cls, rows: DataFrame, handle: BatchHandler, read: Reader, mode: str = "append"
+    ) -> "Flow":
+        """Pass `handle` each micro-batch: its new rows, or in `mode` 'update' its changed ones."""
+        return cls(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle), read)
 
-    def for_each_batch(
-        self, rows: DataFrame, handle: BatchHandler, mode: str = "append"
-    ) -> StreamingQuery:
-        """Pass each micro-batch to `handle`: its new rows, or in `mode` 'update' its changed ones."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
+    def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Start the query, or resume it from the progress that `checkpoint` holds.
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = {k: v for k, v in _state_defaults(spark).items() if not spark.conf.get(k, None)}
+        With an `interval` such as '5 seconds' it runs until stopped. Without one it handles the
+        input that is there and then stops.
+        """
+        wanted = {
+            **_DEFAULTS,
+            **(_CONTINUOUS_DEFAULTS if interval else {}),
+            **(_MOUNTED_DISK_DEFAULTS if files.is_mounted(self.spark, checkpoint) else {}),
+            # The number of state partitions is fixed by a query's first start.
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.settings,
+        }
+        unset = {key: value for key, value in wanted.items() if not self.spark.conf.get(key, None)}
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        with settings_applied(spark, unset):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    return {
-        # The number of state partitions is fixed by a query's first start.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # State lives off the heap, and a commit uploads only its changes.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # A busy user's rows are merged into sessions before the shuffle.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+        with settings_applied(self.spark, unset):
+            return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+def catch_up(flows: Mapping[str, Flow], checkpoints: Dataset) -> None:
+    """Run flows side by side until each has handled the input that is there now.
+
+    Each keeps its progress under its name in `checkpoints`. If one fails, all are stopped.
+    """
+    queries = []
+    try:
+        for name, flow in flows.items():
+            queries.append(flow.start((checkpoints / name).location))
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,25 +1,23 @@
-"""Playing stored history through streaming flows, to backfill their state or to rehearse them."""
+"""Playing stored history through streaming flows, to backfill their tables or to rehearse them."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.operators.feeds import consolidate
 from sensorloom.schemas import SENSORS
 from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.inputs import read_input
+from sensorloom.streaming.flows import Flow, catch_up
 
 MIN_DELIVERIES = 3
 ROWS_PER_DELIVERY = 100_000_000
 
-Starter = Callable[[], StreamingQuery]
-
 
 class Replay:
     """Stored feeds of one layout, delivered unchanged to an inbox in consecutive ranges of a clock.
@@ -32,6 +30,7 @@ class Replay:
         first = next(iter(feeds.values()))
         self._spark, self._schema, self._names = first.sparkSession, first.schema, list(feeds)
         self._pending, self._inbox = folder / "pending", folder / "inbox"
+        self._checkpoints = folder / "checkpoints"
         if not files.exists(self._spark, self._pending.location):
             named = (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
             numbered = _with_delivery(reduce(DataFrame.unionByName, named), clock)
@@ -49,27 +48,39 @@ class Replay:
         """Replayed sensor feeds, by default all, as one stream in the `READINGS` layout."""
         return consolidate({sensor: self.stream(sensor) for sensor in sensors or self._names})
 
-    def run(self, *waves: Sequence[Starter]) -> None:
-        """After each delivery, start the flows of each wave together and wait until they stop.
+    def deliveries(self) -> Iterator[None]:
+        """Make the outstanding deliveries one by one, pausing after each for flows to catch up.
 
-        A flow must stop once it has caught up. It belongs in a later wave than those it reads.
+        With none outstanding it pauses once, since the last one may not have been handled yet.
         """
         names = files.children(self._spark, self._pending.location)
         numbers = sorted(int(n.partition("=")[2]) for n in names if n.startswith("delivery="))
         for number in numbers:
             delivery = self._pending / f"delivery={number}"
             files.publish(self._spark, delivery.location, (self._inbox / str(number)).location)
-            _catch_up(waves)
+            yield
         if not numbers:
-            _catch_up(waves)
+            yield
+
+    def run(self, main: Flow, **others: Flow) -> DataFrame:
+        """Resume the flows for each delivery, and return all that the `main` one has written."""
+        for _ in self.deliveries():
+            catch_up({"main": main, **others}, self._checkpoints)
+        return main.read(self._spark)
 
 
 def replay_feeds(
-    spark: SparkSession, data_dir: str, folder: Dataset, sensors: Sequence[str] = SENSORS
+    spark: SparkSession, data_dir: str, out: Dataset, sensors: Sequence[str] = SENSORS
 ) -> Replay:
-    """A replay of the sensor feeds in `data_dir`, in order of arrival."""
+    """A replay of the sensor feeds in `data_dir`, in order of arrival, kept in out/replay."""
     feeds = {sensor: read_input(spark, data_dir, sensor) for sensor in sensors}
-    return Replay(feeds, F.col("arrival_ms"), folder)
+    return Replay(feeds, F.col("arrival_ms"), out / "replay")
+
+
+def replay_messages(spark: SparkSession, data_dir: str, out: Dataset) -> Replay:
+    """A replay of the broker dump in `data_dir` as the feed 'messages', kept in out/replay."""
+    dump = read_input(spark, data_dir, "sensor_messages")
+    return Replay({"messages": dump}, F.unix_millis("arrived_at"), out / "replay")
 
 
 def _with_delivery(rows: DataFrame, clock: Column) -> DataFrame:
@@ -80,16 +91,3 @@ def _with_delivery(rows: DataFrame, clock: Column) -> DataFrame:
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     numbered = Bucketizer(splits=splits, inputCol="_clock", outputCol="delivery").transform(timed)
     return numbered.select(*rows.columns, F.col("delivery").cast("int"))
-
-
-def _catch_up(waves: Sequence[Sequence[Starter]]) -> None:
-    for wave in waves:
-        queries = []
-        try:
-            for start in wave:
-                queries.append(start())
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
