@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -51,6 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from the list command")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--out", help="where to write (default: a new folder in the shared one)")
+    run.add_argument("--zone", help="the time zone of clocks, for jobs that take one")
+    run.add_argument("--days-per-load", type=int, help="for upsert jobs: the size of one load")
+    run.add_argument(
+        "--last-day", type=date.fromisoformat, help="for upsert jobs: the last finished UTC day"
+    )
     add("rebuild", _rebuild).add_argument("config", help="the service's TOML file")
     serve = add("serve", _serve)
     serve.add_argument("config", help="the service's TOML file")
@@ -68,12 +74,19 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job, store its result and show the first rows."""
-    spark, job = build_session(), jobs()[arguments.job]
+    job = jobs()[arguments.job]
+    accepted = inspect.signature(job).parameters
+    options = {name: getattr(arguments, name) for name in ("zone", "days_per_load", "last_day")}
+    options = {name: value for name, value in options.items() if value is not None}
+    if unknown := options.keys() - accepted.keys():
+        raise ConfigError(f"{arguments.job} takes no {', '.join(sorted(unknown))}")
+
+    spark = build_session()
     out = job_folder(spark, arguments.out)
-    if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, arguments.data_dir, out.location)
+    if "out_dir" in accepted:
+        result = job(spark, arguments.data_dir, out.location, **options)
     else:
-        result = save(job(spark, arguments.data_dir), out / arguments.job)
+        result = save(job(spark, arguments.data_dir, **options), out / arguments.job)
     result.show()
     print(f"The tables are in {out.location}")
 

@@ -37,6 +37,7 @@ class ServiceConfig:
     monitors: those of `MONITORS` that the live service should keep, as files.
     state_dir: the folder for the checkpoints and state of the live service.
     registry: the table of schema ids, which is needed if any dataset is a Kafka topic.
+    state_changelog, roster_changelog: the logs of a stopped service, for the live one to take over.
     model_dir: the saved activity model, which is needed for the monitor activities.
     gap_ms: the silence after which a user's counters start again.
     zone: the time zone of the clock in stats records.
@@ -48,6 +49,8 @@ class ServiceConfig:
     monitors: Mapping[str, Dataset] = field(default_factory=dict)
     state_dir: str | None = None
     registry: Dataset | None = None
+    state_changelog: Dataset | None = None
+    roster_changelog: Dataset | None = None
     model_dir: str | None = None
     gap_ms: int = BURST_GAP_MS
     zone: str = "UTC"
@@ -83,8 +86,8 @@ class ServiceConfig:
             for section in ("feeds", "outputs", "monitors"):
                 tables = settings.get(section, {})
                 settings[section] = {name: Dataset(**table) for name, table in tables.items()}
-            if "registry" in settings:
-                settings["registry"] = Dataset(**settings["registry"])
+            for name in settings.keys() & {"registry", "state_changelog", "roster_changelog"}:
+                settings[name] = Dataset(**settings[name])
             return cls(**settings)
         except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
             raise ConfigError(f"{path}: {error}") from error

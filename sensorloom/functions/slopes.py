@@ -1,4 +1,4 @@
-"""The Theil-Sen slope: the median slope between pairs of points, found without forming the pairs."""
+"""The Theil-Sen slope: the median slope between pairs of points, without forming the pairs."""
 
 from bisect import bisect_left
 from fractions import Fraction

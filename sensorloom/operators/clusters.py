@@ -43,13 +43,14 @@ def find_centres(points: DataFrame, k: int = 5, tolerance: float = 0.005) -> lis
         nearest = _nearest(centres)
         clusters = _summarise(points, nearest.cluster_no, nearest.distance)
         occupied = [centres[cluster.cluster_no] for cluster in clusters]
+        means = [_mean(cluster) for cluster in clusters]
         distance, *farthest = max(cluster.farthest for cluster in clusters)
         if len(occupied) < k and distance > 0:
             centres = sorted([*occupied, tuple(farthest)])
-        elif all(math.dist(c, _mean(cluster)) <= tolerance for c, cluster in zip(occupied, clusters)):
+        elif max(map(math.dist, occupied, means)) <= tolerance:
             return occupied
         else:
-            centres = sorted(_mean(cluster) for cluster in clusters)
+            centres = sorted(means)
     return []
 
 

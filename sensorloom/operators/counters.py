@@ -29,9 +29,9 @@ USER_SLICE = (SLICE, PART, "user_id")
 class Counting:
     """The rule by which records are counted, and the steps that apply it.
 
-    `order` begins with the clock that gaps are measured on and ends with a record number. A record
-    from before its user's starting state takes time off the counter, unless `forward_only` holds
-    the clock where it was.
+    `order` begins with the clock that gaps are measured on, and tells any two records apart. A
+    record from before its user's starting state takes time off the counter, unless `forward_only`
+    holds the clock where it was.
     """
 
     gap_ms: int = BURST_GAP_MS
@@ -40,8 +40,7 @@ class Counting:
 
     def sliced(self, readings: DataFrame, for_sorting: bool = False) -> DataFrame:
         """The keyed records with their slice. `for_sorting` also divides crowded slices."""
-        serial = self.order[-1] if for_sorting else None
-        return cut(keyed_records(readings), ["user_id"], self.order, self.gap_ms, serial)
+        return cut(keyed_records(readings), ["user_id"], self.order, self.gap_ms, ties=for_sorting)
 
     def chain(
         self, rows: DataFrame, start: DataFrame | None = None, extras: Sequence[Column] = ()
@@ -91,7 +90,7 @@ class Counting:
         )
         # An opening has no clock, so it sorts first and hands its values to the rows of its slice.
         clock = F.col(self.order[0])
-        window = Window.partitionBy(*USER_SLICE).orderBy(*self.order)
+        window = Window.partitionBy("user_id", SLICE, PART).orderBy(*self.order)
         so_far = up_to_here(window)
         gap = clock - F.lag("_at").over(window)
         if self.forward_only:
@@ -192,8 +191,12 @@ def with_published_fields(counters: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def stats_records(readings: DataFrame, gap_ms: int = BURST_GAP_MS, zone: str = "UTC") -> DataFrame:
-    """One public stats record, in the `STATS` layout, for every keyed record."""
-    return with_published_fields(with_counters(readings, gap_ms=gap_ms), zone).select(STATS.names)
+    """One public record in the `STATS` layout for every keyed record.
+
+    Each partition comes out sorted by user, so a reader of one user can skip most of a file.
+    """
+    counted = with_counters(readings.drop("vals"), gap_ms=gap_ms)
+    return with_published_fields(counted, zone).select(STATS.names)
 
 
 def records_per_second() -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.formats import INT32_MAX, format_seconds
+from sensorloom.functions.formats import INT32_MAX, format_rate, format_seconds, parse_hundredths
 from sensorloom.functions.times import HOUR_MS, floor_div
 from sensorloom.operators.counters import USER_SLICE, Counting
 from sensorloom.operators.ordered import PART, SLICE
@@ -63,6 +63,19 @@ def with_float32_counters(readings: DataFrame, leg_ms: int = 6 * HOUR_MS) -> Dat
     )
 
 
+def rounding_drift(counted: DataFrame) -> DataFrame:
+    """Per user, how often and how far the texts of `with_float32_counters` miss the exact ones."""
+    exact_cs = F.col("elapsed_cs")
+    drift_cs = F.abs(parse_hundredths(F.col("time_sum_sec")) - exact_cs)
+    exact_rate = format_rate(F.col("record_count"), exact_cs)
+    return counted.groupBy("user_id").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(drift_cs > 0).alias("n_other_seconds"),
+        F.count_if(F.col("count_per_second") != exact_rate).alias("n_other_rates"),
+        F.max(drift_cs).alias("max_drift_cs"),
+    )
+
+
 def _walk_by_leg(slices: DataFrame, leg_ms: int) -> DataFrame:
     """Each slice's `arrivals`, and in `totals` the printed hundredths after each of them."""
     leg_no = floor_div(F.col("first_ms") - F.col("burst_ms"), leg_ms)

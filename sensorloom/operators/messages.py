@@ -68,6 +68,34 @@ def user_id_of(key: Column, registry: Registry) -> Column:
     return F.when(is_key_frame, frames.decode_string_frame(key))
 
 
+def damage_by_cause(messages: DataFrame, registry: Registry) -> DataFrame:
+    """Damaged messages per UTC day, topic, status and cause, with the least offset among them.
+
+    The cause is 'unframed' if the faulty key or value has no header, 'wrong_schema' if its schema
+    id is not one of the expected subject, and otherwise 'malformed'.
+    """
+    in_key = F.col("status") == "bad_key"
+    schema_id = frames.schema_id_of(F.when(in_key, F.col("msg_key")).otherwise(F.col("msg_value")))
+    cause = (
+        F.when(schema_id.isNull(), "unframed")
+        .when(in_key & schema_id.isin(registry.ids(subjects.SENSOR_KEY)), "malformed")
+        .when(~in_key & schema_id.isin(registry.ids(subjects.SENSOR_VALUE)), "malformed")
+        .otherwise("wrong_schema")
+    )
+    return (
+        decode(messages, registry)
+        .where(~is_intact())
+        .select(*LOG_POSITION, utc_day("arrival_ms").alias("day"), "status", cause.alias("cause"))
+        .distinct()
+        .groupBy("day", "topic", "status", "cause")
+        .agg(
+            F.count("*").alias("n_messages"), F.min(F.struct("log_offset", "shard")).alias("first")
+        )
+        .select("*", "first.shard", "first.log_offset")
+        .drop("first")
+    )
+
+
 def distinct_keys(messages: DataFrame, registry: Registry) -> DataFrame:
     """Each distinct message key, decoded once, with the number of messages that carry it."""
     key = F.col("msg_key")

@@ -6,6 +6,7 @@ a third of the data. These operators cut each key's rows into slices of neighbou
 it as a single summary row, or as a copy of the few rows at its border.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -21,8 +22,10 @@ SLICE = "_slice"
 PART = "_part"
 
 MAX_SLICE_ROWS_SETTING = "spark.sensorloom.maxSliceRows"
-DEFAULT_MAX_SLICE_ROWS = 500_000
+DEFAULT_MAX_SLICE_ROWS = 100_000
 MAX_BROADCAST_SLICES = 100_000
+# Beyond this number of tasks, parts become larger instead of more numerous.
+_MAX_PARTS = 50_000
 
 # Slice widths for positions such as log offsets, whose range no calendar limits.
 WIDE_RANGE = (2**16, 2**16)
@@ -34,41 +37,34 @@ def up_to_here(window: WindowSpec) -> WindowSpec:
 
 
 def cut(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    width: int,
-    serial: str | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int, ties: bool = False
 ) -> DataFrame:
     """Add the columns `SLICE` and `PART`, which together never fall along a key's `order`.
 
     A slice covers `width` values of the position `order[0]`, which bounds its size as long as
-    positions do not repeat. Where they can, name as `serial` the integer column of `order` that
-    tells tied rows apart. The slices are then counted first, in a job of its own, and those above
-    `spark.sensorloom.maxSliceRows` are divided into parts of less than twice that many rows.
-    Neither keys nor positions may be null.
+    positions do not repeat. Set `ties` where they can. The slices are then counted first, in a job
+    of its own, and those above `spark.sensorloom.maxSliceRows` are divided into ranges of `order`
+    of about that many rows. Neither keys nor positions may be null.
     """
-    sliced = rows.withColumn(SLICE, floor_div(order[0], width))
-    undivided = sliced.withColumn(PART, F.lit(0).cast("long"))
-    if serial is None:
-        return undivided
-
-    limit = int(rows.sparkSession.conf.get(MAX_SLICE_ROWS_SETTING, str(DEFAULT_MAX_SLICE_ROWS)))
-    group = [*keys, SLICE]
-    crowded = sliced.groupBy(group).count().where(F.col("count") > limit).select(group)
-    n_crowded = len(crowded.select().take(MAX_BROADCAST_SLICES + 1))
-    if n_crowded == 0:
-        return undivided
-    crowded = checkpointed(crowded)
-    if n_crowded <= MAX_BROADCAST_SLICES:
-        crowded = F.broadcast(crowded)
+    sliced = rows.withColumns({SLICE: floor_div(order[0], width), PART: F.lit(0)})
+    return _divide_crowded(sliced, [*keys, SLICE], order) if ties else sliced
 
-    cell = [*order[: order.index(serial)], "_block"]
-    heavy = sliced.join(crowded, group, "left_semi").withColumn("_block", floor_div(serial, limit))
-    rows_so_far = F.sum("count").over(up_to_here(Window.partitionBy(group).orderBy(cell)))
-    parts = heavy.groupBy(*group, *cell).count().withColumn(PART, floor_div(rows_so_far, limit))
-    divided = heavy.join(checkpointed(parts), [*group, *cell]).drop("_block", "count")
-    return undivided.join(crowded, group, "left_anti").unionByName(divided)
+
+def _divide_crowded(sliced: DataFrame, group: list[str], order: Sequence[str]) -> DataFrame:
+    limit = int(sliced.sparkSession.conf.get(MAX_SLICE_ROWS_SETTING, str(DEFAULT_MAX_SLICE_ROWS)))
+    sizes = sliced.groupBy(group).count().where(F.col("count") > limit)
+    n_slices, n_rows = sizes.agg(F.count("*"), F.sum("count")).first()
+    if n_slices == 0:
+        return sliced
+
+    crowded = checkpointed(sizes.select(group))
+    if n_slices <= MAX_BROADCAST_SLICES:
+        crowded = F.broadcast(crowded)
+    n_parts = min(math.ceil(n_rows / limit), _MAX_PARTS)
+    ranged = sliced.join(crowded, group, "left_semi").repartitionByRange(n_parts, *group, *order)
+    # The ranges come from a sample, so they are fixed here for all who read the result.
+    divided = checkpointed(ranged.withColumn(PART, F.spark_partition_id()))
+    return sliced.join(crowded, group, "left_anti").unionByName(divided)
 
 
 def with_preceding(
@@ -77,17 +73,17 @@ def with_preceding(
     order: Sequence[str],
     folds: Mapping[str, Fold],
     widths: Sequence[int],
-    serial: str | None = None,
+    ties: bool = False,
 ) -> DataFrame:
     """Add, for each fold, its aggregate over all earlier rows of the same key; null on the first.
 
     A sum gives running totals and ranks. The max of a struct that starts with the position gives
-    the previous row. `widths[0]` and `serial` go to `cut`. The slices' totals are scanned in the
+    the previous row. `widths[0]` and `ties` go to `cut`. The slices' totals are scanned in the
     same way, in groups of `widths[1]` slices and so on, and only the last level is sorted per key.
     """
     combiners = {name: combine for name, (combine, _) in folds.items()}
     inputs = rows.withColumns({name: value for name, (_, value) in folds.items()})
-    return _scan(inputs, keys, order, combiners, widths, serial)
+    return _scan(inputs, keys, order, combiners, widths, ties)
 
 
 def _scan(
@@ -96,14 +92,14 @@ def _scan(
     order: Sequence[str],
     combiners: Mapping[str, Callable[[str], Column]],
     widths: Sequence[int] = (),
-    serial: str | None = None,
+    ties: bool = False,
 ) -> DataFrame:
     if not widths:
         window = Window.partitionBy(*keys).orderBy(*order)
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumns({name: f(name).over(earlier) for name, f in combiners.items()})
 
-    sliced = cut(rows, keys, order, widths[0], serial)
+    sliced = cut(rows, keys, order, widths[0], ties)
     totals = (
         sliced.groupBy(SLICE, PART, *keys)
         .agg(*(f(name).alias(name) for name, f in combiners.items()))

@@ -1,4 +1,4 @@
-"""Recordings as a whole: their catalogue, their overlaps and the user ids that they tie together."""
+"""Recordings as a whole: their catalogue, their overlaps and the user ids that they link."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import HOUR_MS, SECOND_MS, floor_div
-from sensorloom.operators.ordered import WIDE_RANGE, with_preceding
+from sensorloom.operators.ordered import with_preceding
 from sensorloom.schemas import ARRIVAL_ORDER, ROSTER
 from sensorloom.session import checkpointed
 
@@ -21,6 +21,8 @@ MAX_IDS_PER_RECORD = 5_000_000
 
 _FIRST_ORDER = ("first_ms", "first_sensor", "first_seq")
 _SNAPSHOTS_PER_BLOCK = 128
+# Every changelog entry holds a whole roster, so its slices are narrow.
+_ENTRY_SLICES = (1_024, 1_024)
 
 
 def first_seen(readings: DataFrame, *extras: Column) -> DataFrame:
@@ -115,7 +117,7 @@ def with_new_user_flags(readings: DataFrame) -> DataFrame:
             "_closed": (F.sum, (side > 0).cast("long")),
         },
         widths=[SECOND_MS, HOUR_MS // SECOND_MS],
-        serial="seq",
+        ties=True,
     )
     changed = (F.col("known_users") > F.col("_closed")).alias("changed")
     return counted.where(side == 0).select(*readings.columns, changed, "known_users")
@@ -133,7 +135,7 @@ def real_changes(changelog: DataFrame) -> DataFrame:
     previous = {"previous": (F.max, F.struct("entry_id", "ids"))}
     before = F.coalesce("previous.ids", no_ids)
     return (
-        with_preceding(entries, [], ["entry_id"], previous, WIDE_RANGE)
+        with_preceding(entries, [], ["entry_id"], previous, _ENTRY_SLICES)
         .where(F.col("ids") != before)
         .select(
             *entries.columns,

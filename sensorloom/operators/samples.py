@@ -45,5 +45,5 @@ def motion_samples(readings: DataFrame) -> DataFrame:
 def light_samples(readings: DataFrame) -> DataFrame:
     """The samples of the light sensor, with a `lux` level that is finite and not negative."""
     lux = F.get("vals", 0)
-    levels = keyed_records(readings).where((F.array_size("vals") == 1) & is_finite(lux) & (lux >= 0))
-    return one_per_instant(levels.withColumn("lux", lux), ["lux"])
+    is_level = (F.array_size("vals") == 1) & is_finite(lux) & (lux >= 0)
+    return one_per_instant(keyed_records(readings).where(is_level).withColumn("lux", lux), ["lux"])

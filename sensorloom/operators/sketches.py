@@ -32,7 +32,7 @@ def daily_sketches(readings: DataFrame, log2_registers: int = 14) -> DataFrame:
 
 
 def estimate_activity(sketches: DataFrame) -> DataFrame:
-    """Distinct users and recordings per sensor and day, with totals, from `daily_sketches` alone."""
+    """Distinct users and recordings per sensor and day, with totals, from `daily_sketches`."""
     return (
         sketches.withColumn("period", F.col("day").cast("string"))
         .cube("sensor", "period")

@@ -24,7 +24,7 @@ WEIGHTS = {"attention": 0.5, "visibility": 0.2, "continuity": 0.15, "persistence
 
 
 def sensor_windows(readings: DataFrame) -> DataFrame:
-    """The `activity_windows` of all four sensors. A light level counts as a vector along one axis."""
+    """The `activity_windows` of all four sensors. A light level is a vector along one axis."""
     motion = motion_samples(readings.where(F.col("sensor").isin(*MOTION_SENSORS)))
     light = light_samples(readings.where(F.col("sensor") == "light")).withColumns(
         {"x": F.col("lux"), "y": F.lit(0.0), "z": F.lit(0.0)}
@@ -44,7 +44,7 @@ def episodes(
 
     Every sensor that is present in a window gives its probabilities, and these are multiplied, so
     a missing sensor only has no say. Light alone makes no window. Averaging over `smoothing_ms` to
-    either side outvotes brief misreadings, and an episode continues across `max_hole_ms` of no data.
+    either side outvotes brief misreadings, and an episode bridges `max_hole_ms` of no data.
     """
     names = activity.activities_of(model)
     positions = range(len(names))

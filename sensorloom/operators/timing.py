@@ -111,7 +111,7 @@ def out_of_order(readings: DataFrame) -> DataFrame:
             ["arrival_ms", "seq"],
             {"newest_ms": (F.max, F.col("time_ms"))},
             widths=[10 * SECOND_MS],
-            serial="seq",
+            ties=True,
         )
         .where(F.col("time_ms") < F.col("newest_ms"))
         .select(*readings.columns, (F.col("newest_ms") - F.col("time_ms")).alias("behind_ms"))

@@ -83,7 +83,7 @@ def active_users_per_day(readings: DataFrame) -> DataFrame:
 
 
 def weekly_retention(readings: DataFrame) -> DataFrame:
-    """For the users who joined in each week (from Monday, UTC), how many are active in each later."""
+    """How many of each week's new users are active in every later week (from Monday, UTC)."""
     weeks_since = F.date_diff("week", "cohort_week") / 7
     last_week = F.max(F.array_max(F.map_keys("active"))).over(Window.partitionBy())
     later_weeks = F.sequence("cohort_week", "last_week", F.expr("INTERVAL 7 DAYS"))

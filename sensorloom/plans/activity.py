@@ -73,7 +73,8 @@ def motion_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     points = checkpointed(clusters.movement_points(samples))
     assigned = clusters.with_clusters(points, clusters.find_centres(points))
     centres = assigned.groupBy("cluster_no", "centre_intensity", "centre_variation")
-    save(centres.agg(F.count("*").alias("n_windows")), job_folder(spark, out_dir) / "cluster_centres")
+    sizes = centres.agg(F.count("*").alias("n_windows"))
+    save(sizes, job_folder(spark, out_dir) / "cluster_centres")
     return assigned
 
 

@@ -37,7 +37,8 @@ def consolidate_sensors(
     """
     for sensor in SENSORS:
         check_feed(spark, input_dataset(data_dir, sensor))
-    return save(read_readings(spark, data_dir), job_folder(spark, out_dir) / "all_sensors", ["sensor"])
+    readings = read_readings(spark, data_dir)
+    return save(readings, job_folder(spark, out_dir) / "all_sensors", ["sensor"])
 
 
 ALL_SENSORS_SQL = f"WITH {sql.READINGS} SELECT * FROM readings"

@@ -11,7 +11,7 @@ from sensorloom.operators.counters import records_per_second
 from sensorloom.operators.display import round_readings
 from sensorloom.plans import sql
 from sensorloom.schemas import ROSTER, STATS
-from sensorloom.sources.inputs import read_registry
+from sensorloom.sources.inputs import read_input, read_registry
 from sensorloom.sources.tables import AppendTable, job_folder
 from sensorloom.streaming import outputs
 from sensorloom.streaming.flows import Flow
@@ -48,6 +48,29 @@ def stream_session_stats(
     return replay.run(flow).drop("arrival_ms")
 
 
+def stream_resume_session_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take over live from a stopped service: append to stats, counting on from its saved state.
+
+    A record from before its user's saved clock is counted, but adds no time and takes none off.
+    """
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    changelog = read_input(spark, data_dir, "state_changelog")
+    table = AppendTable(out / "stats", STATS)
+    flow = outputs.stats(replay.readings(), table, out / "counters", changelog)
+    return replay.run(flow).drop("arrival_ms")
+
+
+TAKEN_OVER_STATS_SQL = f"""
+WITH {sql.SAVED_STATES}, {sql.READINGS}, held AS (
+    SELECT r.*, greatest(arrival_ms, prev_ms) AS held_ms
+    FROM records r LEFT JOIN starts USING (user_id)
+), {sql.counters("held", "held_ms, arrival_ms, sensor, seq", "starts")}
+SELECT sensor, seq, user_id, {sql.PUBLISHED_FIELDS} FROM counters"""
+
+
 def stream_latest_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -93,6 +116,29 @@ def stream_user_roster(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay.run(outputs.user_ids(replay.readings(), table, out / "members"))
 
 
+def stream_resume_user_roster(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take over live from a stopped service: append to user_ids only for users that it never saw.
+
+    Every snapshot also lists the users of its last saved roster.
+    """
+    out = job_folder(spark, out_dir)
+    replay = replay_feeds(spark, data_dir, out)
+    changelog = read_input(spark, data_dir, "roster_changelog")
+    table = AppendTable(out / "user_ids", ROSTER)
+    return replay.run(outputs.user_ids(replay.readings(), table, out / "members", changelog))
+
+
+TAKEN_OVER_ROSTER_SQL = f"""
+WITH {sql.FIRST_ROWS}, {sql.SAVED_USERS}, snapshots AS (
+    SELECT arrival_ms AS time_ms, list_sort(list_concat((SELECT list(user_id) FROM known),
+        list(user_id) OVER (ORDER BY arrival_ms, sensor, seq))) AS ids
+    FROM first_rows ANTI JOIN known USING (user_id)
+)
+SELECT len(ids) AS roster_size, 0::BIGINT AS roster_key, time_ms, ids FROM snapshots"""
+
+
 def stream_closed_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -35,6 +35,15 @@ def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return readings.unionByName(quarantine, allowMissingColumns=True).select(columns)
 
 
+def damaged_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why messages are set aside, per day and feed, with one example of each kind to look at.
+
+    A wrong schema id points to a registry export that is out of date, other causes to a sender.
+    """
+    dump = read_input(spark, data_dir, "sensor_messages")
+    return messages.damage_by_cause(dump, read_registry(spark, data_dir))
+
+
 def decode_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out who is in a dump from the message keys alone, without reading a payload."""
     dump = read_input(spark, data_dir, "sensor_messages")
@@ -42,7 +51,7 @@ def decode_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages of each schema version per day and feed, to see when one can be retired."""
+    """Count messages by schema version, day and feed, to see when a version can be retired."""
     dump = read_input(spark, data_dir, "sensor_messages")
     return messages.version_usage(dump, read_input(spark, data_dir, "schema_versions"))
 

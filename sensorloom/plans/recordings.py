@@ -1,5 +1,7 @@
 """Jobs on whole recordings: the readings of one user under one session_id."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators import recordings
@@ -10,17 +12,23 @@ from sensorloom.sources.tables import SnapshotTable, job_folder
 
 
 def upsert_recording_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_load: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days_per_load: int = 10,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Keep the catalogue recording_sessions current, reading only arrival days that it has not seen.
+    """Keep the catalogue recording_sessions current, reading only the arrival days that it lacks.
 
     An upload that comes days late extends the row of its recording. A backlog is worked off
-    `days_per_load` at a time, and the result does not depend on that number.
+    `days_per_load` at a time, and the result does not depend on that number. Days after
+    `last_day`, such as one that is still running, are left for a later run.
     """
     readings = read_readings(spark, data_dir)
     empty = recordings.catalogue(readings.limit(0))
     table = SnapshotTable(job_folder(spark, out_dir) / "recording_sessions", empty.schema)
-    return load_by_day(table, empty, readings, recordings.merge_into_catalogue, days_per_load)
+    merge = recordings.merge_into_catalogue
+    return load_by_day(table, empty, readings, merge, days_per_load, last_day)
 
 
 RECORDING_CATALOGUE_SQL = f"""

@@ -103,10 +103,7 @@ def resume_user_roster(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 NEWCOMERS_SQL = f"""
-WITH {sql.FIRST_ROWS}, known AS (
-    SELECT unnest(list_distinct(roster.ids)) AS user_id FROM roster_changelog
-    WHERE entry_id = (SELECT max(entry_id) FROM roster_changelog)
-)
+WITH {sql.FIRST_ROWS}, {sql.SAVED_USERS}
 SELECT user_id, arrival_ms AS time_ms,
     (SELECT count(*) FROM known) + row_number() OVER (ORDER BY arrival_ms, sensor, seq)
         AS roster_size

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.operators import signals
+from sensorloom.operators import behaviour, signals
 from sensorloom.operators.samples import light_samples, motion_samples
 from sensorloom.plans import sql
 from sensorloom.schemas import MOTION_SENSORS
@@ -107,6 +107,41 @@ SELECT user_id, session_id, window_ms, n_samples,
 FROM spectrum GROUP BY ALL"""
 
 
+def step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the steps and the time on foot in each recording from the accelerometer's rhythm."""
+    return behaviour.steps(_samples(spark, data_dir, "accelerometer"))
+
+
+STEP_COUNTS_SQL = f"""
+SELECT user_id, session_id, 4000 * count(*) AS judged_ms, 4000 * count(cadence) AS on_foot_ms,
+    coalesce(4 * sum(cadence), 0)::BIGINT AS n_steps, 60 * avg(cadence) AS steps_per_minute
+FROM (
+    SELECT *, if(frequency_hz >= 1.25 AND amplitude >= 1, frequency_hz, NULL) AS cadence
+    FROM ({DOMINANT_FREQUENCY_SQL})
+)
+GROUP BY user_id, session_id"""
+
+
+def phone_postures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how long the phone was face up, face down, upright or on its side in each recording."""
+    return behaviour.postures(_samples(spark, data_dir, "accelerometer"))
+
+
+POSTURES_SQL = f"""
+WITH {sql.SAMPLES}, seconds AS (
+    SELECT user_id, session_id, avg(x) AS gx, avg(y) AS gy, avg(z) AS gz,
+        0.8 * sqrt(gx * gx + gy * gy + gz * gz) AS most
+    FROM samples WHERE sensor = 'accelerometer'
+    GROUP BY user_id, session_id, {sql.floor_to("time_ms", 1000)}
+)
+SELECT user_id, session_id, CASE
+    WHEN abs(gx) > most THEN 'sideways'
+    WHEN abs(gy) > most THEN if(gy > 0, 'upright', 'upside_down')
+    WHEN abs(gz) > most THEN if(gz > 0, 'face_up', 'face_down')
+    ELSE 'tilted' END AS posture, count(*) AS n_seconds
+FROM seconds GROUP BY ALL"""
+
+
 def gravity_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split accelerometer samples into gravity and motion, for phones without that second feed.
 

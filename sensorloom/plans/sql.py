@@ -103,6 +103,12 @@ entries AS (
     SELECT * FROM last_entries WHERE usable
 )"""
 
+SAVED_USERS = """
+known AS (
+    SELECT unnest(list_distinct(roster.ids)) AS user_id FROM roster_changelog
+    WHERE entry_id = (SELECT max(entry_id) FROM roster_changelog)
+)"""
+
 PUBLISHED_RATE = f"""CASE
     WHEN elapsed_cs > 0
         THEN {hundredths("(20000::HUGEINT * record_count + elapsed_cs) // (2 * elapsed_cs)")}

@@ -1,5 +1,7 @@
 """Jobs that take over the per-user counters which an earlier run of the service saved."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,19 +54,24 @@ FROM counters"""
 
 
 def upsert_user_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_load: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days_per_load: int = 10,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Keep the table user_state current by merging in the days of readings that it has not seen.
 
     The first run creates the table from the changelog. A nightly run then merges one day, and a
     backlog is worked off `days_per_load` at a time. The result does not depend on that number.
+    Days after `last_day`, such as one that is still running, are left for a later run.
     """
     restored = saved_state.starting_states(_last_states(spark, data_dir))
     initial = restored.withColumn("origin", F.lit("kept"))
     table = SnapshotTable(job_folder(spark, out_dir) / "user_state", initial.schema)
     readings = read_readings(spark, data_dir)
-    states = load_by_day(table, initial, readings, saved_state.merge_readings, days_per_load)
-    return states.drop("time_ms")
+    merge = saved_state.merge_readings
+    return load_by_day(table, initial, readings, merge, days_per_load, last_day).drop("time_ms")
 
 
 CURRENT_STATE_SQL = f"""

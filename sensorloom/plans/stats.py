@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import clock_text
 from sensorloom.operators import counters
-from sensorloom.operators.float32 import with_float32_counters
+from sensorloom.operators.float32 import rounding_drift, with_float32_counters
 from sensorloom.plans import sql
 from sensorloom.sources.inputs import read_readings
 from sensorloom.sources.tables import job_folder, save
@@ -28,7 +28,7 @@ WITH {sql.COUNTERS} SELECT sensor, seq, user_id, {sql.PUBLISHED_FIELDS} FROM cou
 
 
 def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what drives the counters: each record's gap to the user's previous one, and its burst."""
+    """Show what drives the counters: each record's gap to its user's last, and its burst."""
     counted = counters.with_counters(read_readings(spark, data_dir))
     return counted.select(*_READING, "gap_ms", "burst_no")
 
@@ -83,3 +83,11 @@ def session_stats_float32(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counted = with_float32_counters(read_readings(spark, data_dir))
     return counted.select(*_READING, "record_count", "time_sum_sec", "count_per_second")
+
+
+def counter_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per user, the published records that change when exact counters replace float ones.
+
+    It tells before a migration whether consumers will notice, and by how many hundredths.
+    """
+    return rounding_drift(with_float32_counters(read_readings(spark, data_dir)))

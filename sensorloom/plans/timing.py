@@ -46,7 +46,7 @@ GROUP BY ALL"""
 
 
 def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact percentiles of the delay from phone to broker, from which to set lateness limits."""
+    """Give exact percentiles of the delay from phone to broker, for setting lateness limits."""
     return timing.lag_percentiles(read_readings(spark, data_dir))
 
 

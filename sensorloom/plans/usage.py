@@ -78,10 +78,10 @@ def approx_active_users(
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate seven quantiles of each sensor axis, from which to set chart ranges and thresholds."""
+    """Estimate seven quantiles of each sensor axis, for setting chart ranges and thresholds."""
     return sketches.value_quantiles(read_readings(spark, data_dir))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the users who send a percent or more of a feed, in memory that does not grow with users."""
+    """Name the users who send a percent or more of a feed, using a fixed amount of memory."""
     return sketches.heavy_users(read_readings(spark, data_dir))

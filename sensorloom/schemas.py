@@ -19,15 +19,16 @@ _VECTOR = T.ArrayType(T.FloatType())
 _TEXTS = T.ArrayType(_TEXT)
 
 
-def _struct(**fields: T.DataType) -> T.StructType:
+def layout(**fields: T.DataType) -> T.StructType:
+    """A schema of nullable fields. Unlike a DDL text, it can be built before there is a session."""
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
-FEED = _struct(
+FEED = layout(
     seq=_LONG, user_id=_TEXT, time_ms=_LONG, session_id=_TEXT, vals=_VECTOR, arrival_ms=_LONG
 )
 READINGS = T.StructType([T.StructField("sensor", _TEXT), *FEED.fields])
-MESSAGES = _struct(
+MESSAGES = layout(
     log_offset=_LONG,
     topic=_TEXT,
     shard=_LONG,
@@ -39,19 +40,19 @@ MESSAGES = _struct(
 INPUTS = {
     **dict.fromkeys(SENSORS, FEED),
     "sensor_messages": MESSAGES,
-    "schema_versions": _struct(
+    "schema_versions": layout(
         schema_id=_LONG, subject=_TEXT, version_no=T.IntegerType(), schema_json=_TEXT
     ),
-    "legacy_readings": _struct(seq=_LONG, sensor=_TEXT, user_id=_TEXT, time_ms=_LONG, vals=_VECTOR),
-    "state_changelog": _struct(
+    "legacy_readings": layout(seq=_LONG, sensor=_TEXT, user_id=_TEXT, time_ms=_LONG, vals=_VECTOR),
+    "state_changelog": layout(
         entry_id=_LONG,
         user_id=_TEXT,
-        saved=_struct(
+        saved=layout(
             record_count=_LONG, time_sum_sec=_TEXT, clock=_TEXT, prev_ms=_LONG, session_id=_TEXT
         ),
     ),
-    "roster_changelog": _struct(entry_id=_LONG, roster=_struct(time_ms=_LONG, ids=_TEXTS)),
-    "activity_labels": _struct(
+    "roster_changelog": layout(entry_id=_LONG, roster=layout(time_ms=_LONG, ids=_TEXTS)),
+    "activity_labels": layout(
         label_id=_LONG,
         user_id=_TEXT,
         session_id=_TEXT,
@@ -63,7 +64,7 @@ INPUTS = {
 }
 
 # A user's counters after their latest reading, which arrived at prev_ms.
-USER_STATE = _struct(
+USER_STATE = layout(
     user_id=_TEXT,
     record_count=_LONG,
     elapsed_cs=_LONG,
@@ -72,7 +73,7 @@ USER_STATE = _struct(
     session_id=_TEXT,
 )
 
-STATS = _struct(
+STATS = layout(
     sensor=_TEXT,
     seq=_LONG,
     user_id=_TEXT,
@@ -83,12 +84,12 @@ STATS = _struct(
     session_id=_TEXT,
     arrival_ms=_LONG,
 )
-ROUNDED = _struct(
+ROUNDED = layout(
     seq=_LONG, user_id=_TEXT, time_ms=_LONG, session_id=_TEXT, formatted=_TEXTS, arrival_ms=_LONG
 )
-FIRST_SEEN = _struct(user_id=_TEXT, first_ms=_LONG, first_sensor=_TEXT, first_seq=_LONG)
-ROSTER = _struct(roster_size=_LONG, roster_key=_LONG, time_ms=_LONG, ids=_TEXTS)
-ACTIVITIES = _struct(
+FIRST_SEEN = layout(user_id=_TEXT, first_ms=_LONG, first_sensor=_TEXT, first_seq=_LONG)
+ROSTER = layout(roster_size=_LONG, roster_key=_LONG, time_ms=_LONG, ids=_TEXTS)
+ACTIVITIES = layout(
     user_id=_TEXT, session_id=_TEXT, window_ms=_LONG, n_samples=_LONG, activity=_TEXT
 )
 

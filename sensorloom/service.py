@@ -135,10 +135,12 @@ class LiveService:
                 rounded = round_readings(self._feeds(["linear_acceleration"]))
                 return self._forward(rounded, name, "formatted", [])
             case "stats":
-                readings, sink = self._all_sensors(), self._sink(name)
-                return outputs.stats(readings, sink, state / "counters", config.gap_ms, config.zone)
+                route = self._all_sensors(), self._sink(name), state / "counters"
+                changelog = self._changelog("state_changelog")
+                return outputs.stats(*route, changelog, config.gap_ms, config.zone)
             case "user_ids":
-                return outputs.user_ids(self._all_sensors(), self._sink(name), state / "members")
+                route = self._all_sensors(), self._sink(name), state / "members"
+                return outputs.user_ids(*route, self._changelog("roster_changelog"))
             case "dead_letters":
                 return Flow.to_files(self._damaged_messages(), state / name)
         return self._monitor(name)
@@ -156,7 +158,9 @@ class LiveService:
             "closed_bursts": lambda: outputs.closed_bursts(readings, target, gap_ms, disorder_ms),
             "feed_rates": lambda: outputs.feed_rates(readings, target, disorder_ms),
             "first_seen": lambda: outputs.first_seen(readings, target),
-            "latest_stats": lambda: outputs.latest_stats(readings, target, gap_ms),
+            "latest_stats": lambda: outputs.latest_stats(
+                readings, target, self._changelog("state_changelog"), gap_ms
+            ),
             "mistimed_readings": lambda: outputs.mistimed_readings(linear, target),
             "motion_pairs": lambda: outputs.motion_pairs(
                 accelerometer, gyroscope, target, disorder_ms
@@ -165,6 +169,10 @@ class LiveService:
         }
         return builders[name]()
 
+    def _changelog(self, name: str) -> DataFrame | None:
+        dataset = getattr(self._config, name)
+        return None if dataset is None else dataset.read(self._spark, INPUTS[name])
+
     def _model(self) -> PipelineModel:
         model = load_model(self._spark, Dataset(self._config.model_dir))
         if model is None:

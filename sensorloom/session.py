@@ -1,7 +1,6 @@
 """Spark session helpers: settings, durable intermediate results and concurrent actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager

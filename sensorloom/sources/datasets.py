@@ -1,4 +1,4 @@
-"""A named place and format for rows, always read under a declared schema."""
+"""A named place and format for rows."""
 
 import posixpath
 import uuid
@@ -43,6 +43,10 @@ class Dataset:
         locations = [(self / part).location for part in parts] or self.location
         return reader.load(locations).select(schema.names)
 
+    def read_as_stored(self, spark: SparkSession) -> DataFrame:
+        """The stored rows under the schema that the files themselves declare."""
+        return spark.read.format(self.provider).options(**self.options).load(self.location)
+
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of every file that is there or comes later. Partition columns go last."""
         reader = spark.readStream.format(self.provider).options(**self.options).schema(schema)
@@ -66,14 +70,16 @@ class Dataset:
         writer = rows.write.format(self.provider).options(**self.options).mode("append")
         writer.partitionBy(*partition_by).save(self.location)
 
-    def check(self, spark: SparkSession, schema: StructType, optional: Collection[str] = ()) -> None:
+    def check(
+        self, spark: SparkSession, schema: StructType, optional: Collection[str] = ()
+    ) -> None:
         """Raise `DatasetError` unless the files exist and declare the columns of `schema`."""
         if not files.exists(spark, self.location):
             raise DatasetError(f"{self.location} does not exist")
         if self.format not in _SELF_DESCRIBING:
             return
         try:
-            stored = spark.read.format(self.provider).options(**self.options).load(self.location)
+            stored = self.read_as_stored(spark)
         except AnalysisException as error:
             # A folder that holds no files yet is an empty dataset.
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":

@@ -18,15 +18,19 @@ def load_by_day(
     readings: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     days_per_load: int,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Bring `table` up to date with `merge(stored, load)`, oldest days first, and return it.
 
-    `readings` must hold whole UTC arrival days. A new table starts as `initial`. Each version is
-    numbered yyyymmdd after the last day that it contains, so the rows and the record of progress
-    appear together. A repeated or interrupted run goes on after that day.
+    A UTC arrival day is loaded only once, so give a `last_day` if `readings` end in an unfinished
+    one. A new table starts as `initial`. Each version is numbered yyyymmdd after the last day that
+    it contains, so the rows and the record of progress appear together. A repeated or interrupted
+    run goes on after that day.
     """
     spark = readings.sparkSession
     arrival = F.col("arrival_ms")
+    if last_day is not None:
+        readings = readings.where(arrival < _end_of(last_day))
     version = table.version(spark)
     if version is None:
         table.replace(initial, version=0)

@@ -36,6 +36,11 @@ def save(rows: DataFrame, dataset: Dataset, partition_by: Sequence[str] = ()) ->
     return table.read(rows.sparkSession)
 
 
+def read_current(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """What `save` last wrote to `dataset`, for readers who take the schema from the files."""
+    return _current_version(spark, dataset).read_as_stored(spark)
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table that is rewritten whole. Its content is the subfolder v<N> with the highest N."""
@@ -50,7 +55,7 @@ class SnapshotTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current content. The result stays valid when the table is replaced later."""
-        return self._current(spark).read(spark, self.schema)
+        return _current_version(spark, self.dataset).read(spark, self.schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Write the next version, or the one with the given, higher, number."""
@@ -60,13 +65,8 @@ class SnapshotTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Add files to the current version. Pass only rows that the table does not hold yet."""
-        self._current(rows.sparkSession).append(rows.select(self.schema.names), self.partition_by)
-
-    def _current(self, spark: SparkSession) -> Dataset:
-        version = self.version(spark)
-        if version is None:
-            raise DatasetError(f"{self.dataset.location} has not been written yet")
-        return self.dataset / f"v{version}"
+        current = _current_version(rows.sparkSession, self.dataset)
+        current.append(rows.select(self.schema.names), self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,8 @@ class AppendTable:
         """The rows of all complete batches, or of those that precede the batch `before`."""
         if not files.exists(spark, self.dataset.location):
             return empty_frame(spark, self.schema)
-        rows = self.dataset.read(spark, StructType([*self.schema, StructField("batch", LongType())]))
+        partitioned = StructType([*self.schema, StructField("batch", LongType())])
+        rows = self.dataset.read(spark, partitioned)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
@@ -94,17 +95,20 @@ class KeyedTable:
 
     A batch stores only the rows that it changes, and `read` takes each key's newest. With
     `compact_every`, every such batch stores all rows instead, so no read goes further back.
+    `initial` is the content before the first batch.
     """
 
     dataset: Dataset
     schema: StructType
     keys: Sequence[str]
     compact_every: int | None = None
+    initial: DataFrame | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, which have distinct keys. A repeated batch changes nothing."""
         rows = rows.select(self.schema.names)
-        if batch_id > 0 and self._last_full_batch(batch_id) == batch_id:
+        has_earlier_rows = batch_id > 0 or self.initial is not None
+        if has_earlier_rows and self._last_full_batch(batch_id) == batch_id:
             earlier = self.read(rows.sparkSession, before=batch_id)
             rows = rows.unionByName(earlier.join(rows, list(self.keys), "left_anti"))
         stamped = rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
@@ -114,7 +118,7 @@ class KeyedTable:
         """The current rows, or those that the batch `before` started from."""
         last = highest_number(spark, self.dataset, "b") if before is None else before - 1
         if last is None or last < 0:
-            return empty_frame(spark, self.schema)
+            return empty_frame(spark, self.schema) if self.initial is None else self.initial
         parts = [f"b{number}" for number in range(self._last_full_batch(last), last + 1)]
         if len(parts) == 1:
             return self.dataset.read(spark, self.schema, parts)
@@ -137,6 +141,13 @@ def highest_number(spark: SparkSession, dataset: Dataset, prefix: str) -> int |
     return max((int(match[1]) for match in matches if match), default=None)
 
 
+def _current_version(spark: SparkSession, dataset: Dataset) -> Dataset:
+    version = highest_number(spark, dataset, "v")
+    if version is None:
+        raise DatasetError(f"{dataset.location} has not been written yet")
+    return dataset / f"v{version}"
+
+
 def _create_once(dataset: Dataset, rows: DataFrame) -> None:
     if files.exists(rows.sparkSession, dataset.location):
         # A stateful stream commits its state only when the rows of the batch have been consumed.

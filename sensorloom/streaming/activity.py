@@ -8,7 +8,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -18,6 +17,7 @@ from sensorloom.functions.vectors import AXES
 from sensorloom.operators.activity import WINDOW_MS, activity_windows, predict
 from sensorloom.operators.samples import with_axes, with_magnitude
 from sensorloom.schemas import ACTIVITIES, SERIES
+from sensorloom.streaming.thinning import thinned
 
 # One state row covers this much of a recording, and so holds at most this many samples.
 _STRETCH_MS = 15 * WINDOW_MS
@@ -29,7 +29,7 @@ def revised_samples(readings: DataFrame) -> DataFrame:
     """In each micro-batch, all samples so far of every window that it touches. For update mode."""
     vectors = with_axes(readings).select(*_OWNER, *_SAMPLE.names)
     return (
-        vectors.mapInArrow(_drop_copies, vectors.schema)
+        thinned(vectors, [*_OWNER, "time_ms"], lowest="seq")
         .withColumn("stretch", floor_div("time_ms", _STRETCH_MS))
         .groupBy("stretch", *_OWNER)
         .applyInPandasWithState(
@@ -44,16 +44,10 @@ def recognise(model: PipelineModel, samples: DataFrame) -> DataFrame:
     return predictions.withColumnRenamed("predicted", "activity").select(ACTIVITIES.names)
 
 
-def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the lowest seq per instant within each Arrow batch, so resends are hardly shuffled."""
-    for batch in batches:
-        rows = batch.sort_by("seq")
-        numbered = pa.table(rows).append_column("row", pa.array(np.arange(rows.num_rows)))
-        firsts = numbered.group_by([*_OWNER, "time_ms"], use_threads=False)
-        yield rows.take(firsts.aggregate([("row", "min")])["row_min"].combine_chunks())
-
-
-def _revise(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _revise(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge a stretch's new rows into its stored samples, of which the lowest seq per ms stays."""
     samples = np.frombuffer(state.get[0] if state.exists else b"", _SAMPLE)
     touched = np.empty(0, np.int64)
     for chunk in chunks:

@@ -19,7 +19,7 @@ from sensorloom.streaming.flows import BatchHandler
 
 
 class LiveCounters:
-    """A micro-batch handler that advances the counters kept in `folder`.
+    """A micro-batch handler that advances the counters kept in `folder`, starting from `saved`.
 
     If there is an `emit` handler, it gets every record of the batch with its counters. Feeds are
     polled separately, so one can lag a batch behind. Its records then count at the time that their
@@ -32,8 +32,9 @@ class LiveCounters:
         emit: BatchHandler | None = None,
         gap_ms: int = BURST_GAP_MS,
         order: Sequence[str] = ARRIVAL_ORDER,
+        saved: DataFrame | None = None,
     ):
-        self.states = KeyedTable(folder, USER_STATE, ["user_id"], compact_every=10)
+        self.states = KeyedTable(folder, USER_STATE, ["user_id"], compact_every=10, initial=saved)
         self._emit = emit
         self._counting = Counting(gap_ms, order, forward_only=True)
 

@@ -13,6 +13,7 @@ from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.registry import Registry
 from sensorloom.sources.tables import AppendTable
 from sensorloom.streaming.flows import BatchHandler
+from sensorloom.streaming.thinning import thinned
 from sensorloom.streaming.watermarks import milliseconds, with_event_time
 
 DEAD_LETTERS = StructType([*MESSAGES, StructField("status", StringType())])
@@ -25,7 +26,7 @@ def decode_once(raw: DataFrame, registry: Registry, disorder_ms: int = HOUR_MS)
 
     A first delivery must be no more than `disorder_ms` behind the newest arrived_at seen.
     """
-    timed = raw.withWatermark("arrived_at", milliseconds(disorder_ms + 1))
+    timed = thinned(raw, LOG_POSITION).withWatermark("arrived_at", milliseconds(disorder_ms + 1))
     return messages.decode(timed.dropDuplicates([*LOG_POSITION, "arrived_at"]), registry)
 
 
@@ -50,7 +51,8 @@ def drop_resends(
     That rules out `dropDuplicatesWithinWatermark`. Instead arrivals are cut into periods of one
     horizon. Only a period's first copy can pass, and whether it does depends on the last copy of
     the period before, so a window over both decides it. Its state is one row, combined before
-    the shuffle and dropped when the period ends.
+    the shuffle and dropped when the period ends. It is reported whenever a copy touches it, and
+    the time of the micro-batch, which a restart preserves, tells whether its first copy is new.
     """
     arrival, first = F.col("arrival_ms"), F.col("first")
     records = with_event_time(keyed_records(readings), "arrived", arrival, disorder_ms)

@@ -12,10 +12,9 @@ from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_to
 from sensorloom.operators.counters import BURST_GAP_MS
 from sensorloom.operators.feeds import keyed_records
 from sensorloom.schemas import ARRIVAL_ORDER
+from sensorloom.streaming.thinning import thinned
 from sensorloom.streaming.watermarks import milliseconds, with_event_time
 
-_SALTS = 16
-
 
 def closed_bursts(
     readings: DataFrame, gap_ms: int = BURST_GAP_MS, disorder_ms: int = 0
@@ -46,27 +45,23 @@ def feed_rates(
     """Records and exact distinct users per sensor and sliding window. For update mode.
 
     A stream cannot count distinct values directly, so each user's first row in a window is counted
-    beside the rows. A salted first pass thins out a busy user before rows are repeated per window.
+    beside the rows. A busy user is thinned out before rows are repeated per window.
     """
     if length_ms % step_ms:
         raise ValueError("the length of a window must be a multiple of its step")
-    rows = with_event_time(readings, "step", floor_to("arrival_ms", step_ms), disorder_ms + step_ms)
-    window = F.window("step", milliseconds(length_ms), milliseconds(step_ms))
-    visits = (
-        rows.where(F.col("user_id").isNotNull())
-        .select("sensor", "step", "user_id", F.pmod(F.hash("seq"), F.lit(_SALTS)))
-        .distinct()
-        .select("sensor", window, "user_id")
-        .distinct()
-    )
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        timed = with_event_time(rows, "step", "step_ms", disorder_ms + step_ms)
+        window = F.window("step", milliseconds(length_ms), milliseconds(step_ms))
+        return timed.select("*", window).drop("step", "step_ms")
+
+    steps = readings.select("sensor", "user_id", floor_to("arrival_ms", step_ms).alias("step_ms"))
+    visits = per_window(thinned(steps, steps.columns)).distinct()
     return (
-        rows.select("sensor", window)
+        per_window(steps.drop("user_id").withColumn("is_record", F.lit(True)))
         .unionByName(visits, allowMissingColumns=True)
         .groupBy("sensor", "window")
-        .agg(
-            F.count_if(F.col("user_id").isNull()).alias("n_records"),
-            F.count("user_id").alias("n_users"),
-        )
+        .agg(F.count("is_record").alias("n_records"), F.count("user_id").alias("n_users"))
         .select(
             "sensor",
             F.unix_millis("window.start").alias("window_ms"),

@@ -11,11 +11,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sensorloom import schemas
 from sensorloom.operators.activity import WINDOW_KEY
 from sensorloom.operators.counters import BURST_GAP_MS, with_published_fields
 from sensorloom.operators.messages import DECODED_COLUMNS
-from sensorloom.schemas import LOG_POSITION, USER_STATE
+from sensorloom.operators.roster import last_entry, saved_users
+from sensorloom.operators.saved_state import last_states, starting_states
+from sensorloom.schemas import ACTIVITIES, LOG_POSITION, USER_STATE
+from sensorloom.session import checkpointed
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.tables import AppendTable, KeyedTable
 from sensorloom.streaming import activity, intake, monitoring, motion
@@ -35,25 +37,46 @@ class Sink(Protocol):
 
 
 def stats(
-    readings: DataFrame, sink: Sink, state: Dataset, gap_ms: int = BURST_GAP_MS, zone: str = "UTC"
+    readings: DataFrame,
+    sink: Sink,
+    state: Dataset,
+    changelog: DataFrame | None = None,
+    gap_ms: int = BURST_GAP_MS,
+    zone: str = "UTC",
 ) -> Flow:
-    """One `STATS` record for every keyed record. The users' counters are kept in `state`."""
+    """One `STATS` record for every keyed record. The users' counters are kept in `state`.
+
+    Given the state `changelog` of a stopped service, they go on from its last usable entries.
+    """
 
     def emit(counted: DataFrame, batch_id: int) -> None:
         sink.append(with_published_fields(counted, zone), batch_id)
 
-    return Flow.to_handler(readings.drop("vals"), LiveCounters(state, emit, gap_ms), sink.read)
+    counters = LiveCounters(state, emit, gap_ms, saved=_saved_counters(changelog))
+    return Flow.to_handler(readings.drop("vals"), counters, sink.read)
 
 
-def latest_stats(readings: DataFrame, target: Dataset, gap_ms: int = BURST_GAP_MS) -> Flow:
-    """A `KeyedTable` with the current `USER_STATE` of every user."""
-    counters = LiveCounters(target, gap_ms=gap_ms)
+def latest_stats(
+    readings: DataFrame,
+    target: Dataset,
+    changelog: DataFrame | None = None,
+    gap_ms: int = BURST_GAP_MS,
+) -> Flow:
+    """A `KeyedTable` with the current `USER_STATE` of every user. `changelog` is as in `stats`."""
+    counters = LiveCounters(target, gap_ms=gap_ms, saved=_saved_counters(changelog))
     return Flow.to_handler(readings.drop("vals"), counters, counters.states.read)
 
 
-def user_ids(readings: DataFrame, sink: Sink, state: Dataset) -> Flow:
-    """One `ROSTER` record for every new user. The known users are kept in `state`."""
-    return Flow.to_handler(new_users(readings), LiveRoster(state, sink.append), sink.read, "update")
+def user_ids(
+    readings: DataFrame, sink: Sink, state: Dataset, changelog: DataFrame | None = None
+) -> Flow:
+    """One `ROSTER` record for every new user. The known users are kept in `state`.
+
+    Given the roster `changelog` of a stopped service, the users of its last entry are not new.
+    """
+    saved = None if changelog is None else checkpointed(saved_users(last_entry(changelog)))
+    roster = LiveRoster(state, sink.append, saved)
+    return Flow.to_handler(new_users(readings), roster, sink.read, "update")
 
 
 def first_seen(readings: DataFrame, target: Dataset) -> Flow:
@@ -100,7 +123,7 @@ def motion_pairs(
 
 def activities(accelerometer: DataFrame, target: Dataset, model: PipelineModel) -> Flow:
     """A `KeyedTable` with the activity of every window, which late samples revise."""
-    table = KeyedTable(target, schemas.ACTIVITIES, WINDOW_KEY)
+    table = KeyedTable(target, ACTIVITIES, WINDOW_KEY)
 
     def handle(samples: DataFrame, batch_id: int) -> None:
         table.upsert(activity.recognise(model, samples), batch_id)
@@ -125,6 +148,10 @@ def message_stats(
     return _intact_messages(decoded.drop("vals"), counters, table.read, dead_letters)
 
 
+def _saved_counters(changelog: DataFrame | None) -> DataFrame | None:
+    return None if changelog is None else starting_states(last_states(changelog))
+
+
 def _appending(updates: DataFrame, target: Dataset) -> Flow:
     table = AppendTable(target, updates.schema)
     return Flow.to_handler(updates, table.append, table.read, "update")

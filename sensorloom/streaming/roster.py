@@ -1,6 +1,6 @@
 """Announcing new users on a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,7 +18,8 @@ def new_users(readings: DataFrame) -> DataFrame:
     """Each user's `FIRST_SEEN` row, once, in the micro-batch that brings them. For update mode.
 
     Unlike `dropDuplicates`, an aggregate keeps the earliest row and combines before the shuffle.
-    It reports every user that a batch touches; the new ones are those that only one batch has.
+    It reports every user that a batch touches. The new ones are those whose rows all carry the
+    same micro-batch time, which a restart preserves.
     """
     stamped = readings.withColumn("_batch_time", F.current_timestamp())
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
@@ -28,20 +29,31 @@ def new_users(readings: DataFrame) -> DataFrame:
 class LiveRoster:
     """A handler for micro-batches of `new_users` that passes their snapshots to `emit`.
 
-    The known users are kept in `folder`, one row each. A batch without newcomers does not read it.
+    The known users are kept in `folder`, one row each. The user ids in `saved` are known from the
+    start: they are in every snapshot, and none is made for them.
     """
 
-    def __init__(self, folder: Dataset, emit: BatchHandler):
-        self.members = AppendTable(folder, _MEMBERS)
-        self._emit = emit
+    def __init__(self, folder: Dataset, emit: BatchHandler, saved: DataFrame | None = None):
+        self._members = AppendTable(folder, _MEMBERS)
+        self._emit, self._saved = emit, saved
 
     def __call__(self, newcomers: DataFrame, batch_id: int) -> None:
         spark = newcomers.sparkSession
+        if self._saved is not None:
+            newcomers = newcomers.join(self._saved, "user_id", "left_anti")
         # Spark 4.1 cannot cache a batch under the sort order that it inherits from the aggregate.
         with cached(newcomers.sortWithinPartitions("first_ms")) as arrivals:
             n_new = arrivals.count()
             if n_new == 0:
                 return
-            n_known = self.members.read(spark, before=batch_id).count()
-            self.members.append(with_roster_size(arrivals, n_known), batch_id)
-        self._emit(snapshots_between(self.members.read(spark), n_known, n_known + n_new), batch_id)
+            n_known = self._known(spark, before=batch_id).count()
+            self._members.append(with_roster_size(arrivals, n_known), batch_id)
+        members = self._known(spark, before=batch_id + 1)
+        self._emit(snapshots_between(members, n_known, n_known + n_new), batch_id)
+
+    def _known(self, spark: SparkSession, before: int) -> DataFrame:
+        announced = self._members.read(spark, before)
+        if self._saved is None:
+            return announced
+        founders = self._saved.withColumn("roster_size", F.lit(0))
+        return announced.unionByName(founders, allowMissingColumns=True)

@@ -1,0 +1,27 @@
+"""Dropping repeats before a stream's shuffle.
+
+Spark combines rows before it shuffles for an aggregate, but not for `dropDuplicates` or a state
+function. A flood of copies would otherwise all travel to the one task that holds their state.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thinned(rows: DataFrame, identity: Sequence[str], lowest: str | None = None) -> DataFrame:
+    """One row per `identity` within each Arrow batch: any, or the one with the least `lowest`.
+
+    Repeats in different Arrow batches remain. Set a watermark after this step, not before it.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by(lowest) if lowest else batch
+            numbered = pa.table(ordered).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield ordered.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)

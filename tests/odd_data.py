@@ -16,7 +16,8 @@ from tests.tables import T0
 DAY = 86_400_000
 # The last two sort one way as UTF-8 and the other way as UTF-16.
 USERS = ["shared", "", " ", "Ann", "ann", "café", "café", "x" * 200, "～", "\U0001f4f1"]
-ODD_FLOATS = [math.nan, math.inf, -math.inf, -0.0, 0.0, None, 1e-45, -1e-7, 25.0, -1234.5, 21.474836]
+NOT_FINITE = [math.nan, math.inf, -math.inf]
+ODD_FLOATS = [*NOT_FINITE, -0.0, 0.0, None, 1e-45, -1e-7, 25.0, -1234.5, 21.474836]
 TIME_STEPS = [0, 1, 50, 51, 499, 500, 501, 1000, 1001, 4999, 5000, 5001, 61_000, 700_000, -300]
 ARRIVAL_STEPS = [0, 0, 4, 5, 15, 999, 1000, 4999, 5000, 30_000, 30_001, 60_000]
 
@@ -87,8 +88,10 @@ def _blocks(rng: random.Random, vals: list[float]) -> bytes:
     encoded = b""
     while vals:
         count = rng.randint(1, len(vals))
-        sized = rng.random() < 0.4
-        encoded += wire.long(-count) + wire.long(rng.randint(-5, 500)) if sized else wire.long(count)
+        if rng.random() < 0.4:
+            encoded += wire.long(-count) + wire.long(rng.randint(-5, 500))
+        else:
+            encoded += wire.long(count)
         encoded += b"".join(map(wire.real, vals[:count]))
         vals = vals[count:]
     return encoded + rng.choice([b"\x00", b"\x00", b"\x80\x00"])
@@ -155,7 +158,8 @@ def _saved_states(rng: random.Random) -> list[tuple]:
             prev_ms += gap
             count, elapsed = (0, 0) if gap >= 5000 else (count + 1, elapsed + (gap + 5) // 10)
             elapsed = max(0, elapsed + rng.choice([0, 0, 0, 0, 1, 2]))
-            saved = [count, f"{elapsed // 100:03d}.{elapsed % 100:02d}", "01:02:03:004", prev_ms, ""]
+            seconds = f"{elapsed // 100:03d}.{elapsed % 100:02d}"
+            saved = [count, seconds, "01:02:03:004", prev_ms, ""]
             if rng.random() < 0.15:
                 field = rng.randrange(5)
                 saved[field] = rng.choice([[None, -1], corrupt, [None], [None, -1], [None]][field])

@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorloom.schemas import INPUTS, SENSORS
+from sensorloom.sources.datasets import Dataset
+from sensorloom.sources.tables import read_current
 
 # Monday, 4 March 2024, 00:00 UTC.
 T0 = 1_709_510_400_000
@@ -84,3 +86,16 @@ def load_readings(data_dir: str, sensors: tuple[str, ...] = SENSORS) -> list[Row
                 fields["session_id"] = ""
             rows.append(Row(sensor=sensor, **fields))
     return sorted(rows, key=lambda row: (row.arrival_ms, row.sensor, row.seq))
+
+
+def deliver(folder: Path, rows: list[tuple], schema: StructType) -> None:
+    """Add one file to a folder that a stream may be watching. It appears only when complete."""
+    folder.mkdir(parents=True, exist_ok=True)
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, schema), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
+
+
+def stored(spark: SparkSession, table: Path) -> DataFrame:
+    """The current version of a table that a batch job has saved."""
+    return read_current(spark, Dataset(str(table)))

@@ -36,7 +36,8 @@ def fold(user_id):
 
 
 def label(label_id, user_id, start_ms, end_ms, name):
-    return label_id, user_id, "s", T0 + start_ms, T0 + end_ms, name, datetime(2024, 4, 1, tzinfo=UTC)
+    entered = datetime(2024, 4, 1, tzinfo=UTC)
+    return label_id, user_id, "s", T0 + start_ms, T0 + end_ms, name, entered
 
 
 def test_every_held_out_window_gets_its_label_and_a_learned_activity(spark, data_dir):
@@ -109,7 +110,8 @@ def test_the_stream_ends_with_what_the_model_says_of_complete_windows(spark, dat
 
 def test_samples_that_come_days_late_revise_their_window(spark, tmp_path):
     rows = [reading(n, "a", 50 * n, arrival_ms=T0 + n * 10**7) for n in range(30)]
-    streamed = activity.stream_activity_recognition(spark, write_tables(tmp_path, accelerometer=rows))
+    data_dir = write_tables(tmp_path, accelerometer=rows)
+    streamed = activity.stream_activity_recognition(spark, data_dir)
     assert_same_rows(streamed, [("a", "s", T0, 30, None)])
 
 
@@ -148,7 +150,8 @@ def test_the_timeline_is_right_for_new_users_even_without_a_sensor(spark, study_
     windows = checkpointed(with_labels(windows, labels, 2000))
     held_out = recognition.fold_of(F.col("user_id")) == 0
     model = recognition.fit(windows.where(~held_out), max_depth=8)
-    truth = {k: name for k, name in models.window_labels(study_dir).items() if not fold(k[0]) and name}
+    agreed = models.window_labels(study_dir)
+    truth = {key: name for key, name in agreed.items() if name and fold(key[0]) == 0}
 
     for missing, least in (("nothing", 0.85), ("accelerometer", 0.75)):
         found = timeline.episodes(model, windows.where(held_out & (F.col("sensor") != missing)))
@@ -175,7 +178,10 @@ def staged_dir(tmp_path_factory):
                 vals = [rng.gauss(mean, spread) for mean in (0, 0, 9.8)]
                 motion.append(reading(len(motion), user, at, vals=vals))
                 light.append(reading(len(light), user, at, vals=[0.0 if user == "away" else 300.0]))
-    labels = [label(1, "teacher", 0, 60_000, "resting"), label(2, "teacher", 60_000, 120_000, "handling")]
+    labels = [
+        label(1, "teacher", 0, 60_000, "resting"),
+        label(2, "teacher", 60_000, 120_000, "handling"),
+    ]
     folder = tmp_path_factory.mktemp("staged")
     return write_tables(folder, accelerometer=motion, light=light, activity_labels=labels)
 
@@ -191,7 +197,8 @@ def test_episodes_bridge_blips_and_short_holes_only(spark, staged_dir):
 
 
 def test_a_handled_phone_in_the_light_scores_above_one_resting_in_the_dark(spark, staged_dir):
-    scores = {row.user_id: row for row in activity.engagement_detection(spark, staged_dir).collect()}
+    rows = activity.engagement_detection(spark, staged_dir).collect()
+    scores = {row.user_id: row for row in rows}
     assert scores["busy"].engagement > scores["teacher"].engagement > scores["away"].engagement
     assert (scores["busy"].level, scores["away"].level) == ("high", "low")
     assert (scores["away"].visibility, scores["away"].continuity) == (0.0, 0.5)

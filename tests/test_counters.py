@@ -1,13 +1,16 @@
 """The session counters, in exact integers and in single precision."""
 
 import random
+from collections import defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorloom.operators.counters import with_counters
 from sensorloom.operators.float32 import with_float32_counters
 from sensorloom.plans import roster, state, stats
+from sensorloom.session import settings_applied
 from sensorloom.sources.inputs import read_readings
 from tests import models
 from tests.compare import assert_same_rows
@@ -40,7 +43,8 @@ def test_worked_example(spark, tmp_path):
 @pytest.mark.parametrize("gap_ms", [1, 37, 60_000])
 def test_any_threshold_matches_a_sequential_fold(spark, odd_dir, gap_ms):
     counted = with_counters(read_readings(spark, odd_dir), gap_ms=gap_ms)
-    expected = [(r.sensor, r.seq, n, cs) for r, n, cs in models.counters(load_readings(odd_dir), gap_ms)]
+    folded = models.counters(load_readings(odd_dir), gap_ms)
+    expected = [(row.sensor, row.seq, count, elapsed) for row, count, elapsed in folded]
     assert_same_rows(counted.select("sensor", "seq", "record_count", "elapsed_cs"), expected)
 
 
@@ -62,6 +66,36 @@ def test_single_precision_counters_match_a_sequential_fold(spark, data_dir):
     assert_same_rows(stats.session_stats_float32(spark, data_dir), expected)
 
 
+def test_single_precision_counters_in_divided_slices(spark, odd_dir, tiny_slices):
+    expected = models.float32_stats(load_readings(odd_dir))
+    assert_same_rows(stats.session_stats_float32(spark, odd_dir), expected)
+
+
+def test_the_drift_report_compares_both_kinds_of_counter(spark, data_dir):
+    rows, misses = load_readings(data_dir), defaultdict(list)
+    for exact, single in zip(models.counters(rows), models.float32_stats(rows), strict=True):
+        (row, count, elapsed), (*_, seconds, rate) = exact, single
+        drift = abs(int(seconds.replace(".", "")) - elapsed)
+        misses[row.user_id].append((drift, rate != models.rate_text(count, elapsed)))
+    expected = [
+        (user, len(m), sum(drift > 0 for drift, _ in m), sum(other for _, other in m), max(m)[0])
+        for user, m in misses.items()
+    ]
+    assert_same_rows(stats.counter_drift_report(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("arrival", ["id * 3", "0L"], ids=["steady", "at one instant"])
+def test_no_task_gets_most_of_a_single_users_rows(spark, arrival):
+    readings = spark.range(1_000_000).selectExpr(
+        "'light' AS sensor", "id AS seq", "'a' AS user_id", "id AS time_ms", f"{arrival} arrival_ms"
+    )
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = with_counters(readings).groupBy(F.spark_partition_id())
+        sizes = tasks.agg(F.count_if(F.expr("record_count = seq + 1"))).collect()
+    assert sum(size for _, size in sizes) == 1_000_000
+    assert max(size for _, size in sizes) < 500_000
+
+
 def test_single_precision_counters_in_a_burst_of_two_days(spark, tmp_path):
     rng = random.Random(0)
     gaps = [rng.choice([0, 3, 4985, 4995, 4999, rng.randrange(4000, 5000)]) for _ in range(52_000)]

@@ -1,4 +1,4 @@
-"""Every job that has a plain SQL statement gives the same rows, on typical, odd and empty tables."""
+"""Every job with a plain SQL statement gives the same rows, on typical, odd and empty tables."""
 
 import pytest
 
@@ -43,6 +43,8 @@ STATEMENTS = {
     live.stream_latest_stats: live.CURRENT_COUNTERS_SQL,
     live.stream_motion_pairs: live.MOTION_PAIRS_SQL,
     live.stream_motion_windows: live.MOTION_WINDOWS_SQL,
+    live.stream_resume_session_stats: live.TAKEN_OVER_STATS_SQL,
+    live.stream_resume_user_roster: live.TAKEN_OVER_ROSTER_SQL,
     live.stream_rounded_readings: display.ROUNDED_READINGS_SQL,
     live.stream_session_stats: stats.SESSION_STATS_SQL,
     live.stream_user_roster: roster.ROSTER_SNAPSHOTS_SQL,
@@ -64,7 +66,9 @@ STATEMENTS = {
     signals.light_exposure: signals.LIGHT_EXPOSURE_SQL,
     signals.motion_window_features: signals.WINDOW_FEATURES_SQL,
     signals.movement_episodes: signals.MOVEMENT_EPISODES_SQL,
+    signals.phone_postures: signals.POSTURES_SQL,
     signals.resample_acceleration: signals.RESAMPLED_SQL,
+    signals.step_counts: signals.STEP_COUNTS_SQL,
     signals.stuck_sensor_runs: signals.FROZEN_STRETCHES_SQL,
     state.restore_user_state: state.RESTORED_STATE_SQL,
     state.resume_session_stats: state.RESUMED_STATS_SQL,

@@ -37,7 +37,8 @@ def test_long_chains_and_crowded_sessions_link_users(spark, tmp_path):
     rows = [reading(seq, user, 0, session_id=session) for seq, (user, session) in enumerate(visits)]
     expected = [(user, "c000", 120) for user in chain] + [(user, user, 1) for user in "xyz"]
     expected += [(f"h{n:03d}", "h000", 200) for n in range(200)]
-    assert_same_rows(recordings.linked_user_ids(spark, write_tables(tmp_path, light=rows)), expected)
+    data_dir = write_tables(tmp_path, light=rows)
+    assert_same_rows(recordings.linked_user_ids(spark, data_dir), expected)
 
 
 def test_one_session_overlaps_hundreds(spark, tmp_path):
@@ -79,5 +80,6 @@ DAILY_LAGS = st.dictionaries(st.integers(-30, 30_000), LAGS, min_size=1, max_siz
 def test_median_slope_equals_the_median_over_all_pairs(spark, users):
     points = [sorted(lags.items()) for lags in users]
     slopes = [[(v - y) / (u - x) for (x, y), (u, v) in combinations(p, 2)] for p in points]
-    found = evaluate(spark, lambda p: median_slope(p.x, p.y), "array<struct<x:long,y:long>>", points)
+    kind = "array<struct<x: long, y: long>>"
+    found = evaluate(spark, lambda series: median_slope(series.x, series.y), kind, points)
     assert found == [statistics.median_low(each) if each else None for each in slopes]

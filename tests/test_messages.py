@@ -1,7 +1,7 @@
 """Decoding and publishing broker messages, against a byte-by-byte model."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -41,7 +41,8 @@ def raw_columns(spark, folder):
 
 
 def test_longs_take_the_shortest_varint(spark):
-    values = [sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0, 1)]
+    powers = [sign * 2**bits for bits in range(63) for sign in (1, -1)]
+    values = [power + step for power in powers for step in (-1, 0, 1)]
     values += [2**63 - 1, -(2**63)]
     assert evaluate(spark, frames.encode_long, "long", values) == list(map(wire.long, values))
     assert evaluate(spark, frames.encode_long, "long", [None]) == [None]
@@ -76,6 +77,21 @@ def test_ingest_quarantines_raw_bytes_and_can_be_rerun(spark, odd_dir, tmp_path)
     assert_same_rows(raw_columns(spark, tmp_path / "quarantine" / "v2"), damaged(odd_dir))
 
 
+def test_damaged_messages_are_reported_by_cause(spark, data_dir):
+    found = defaultdict(list)
+    for m in set(load(data_dir, "sensor_messages")):
+        status = wire.parse(m.msg_key, m.msg_value)[0]
+        if status not in INTACT:
+            is_key = status == "bad_key"
+            part, ids = (m.msg_key, wire.KEY_IDS) if is_key else (m.msg_value, wire.VALUE_IDS)
+            cause = "malformed" if int.from_bytes(part[:5]) in ids else "wrong_schema"
+            if len(part) < 5 or part[0]:
+                cause = "unframed"
+            found[m.arrived_at.date(), m.topic, status, cause].append((m.log_offset, m.shard))
+    expected = [(*group, len(places), *min(places)[::-1]) for group, places in found.items()]
+    assert_same_rows(messages.damaged_message_report(spark, data_dir), expected)
+
+
 def test_stream_ingest_splits_intact_from_damaged(spark, filled_dir, tmp_path):
     intact = [m[:3] + m[4:] for m in models.decoded_messages(filled_dir) if m.status in INTACT]
     assert_same_rows(live.stream_ingest_messages(spark, filled_dir, str(tmp_path)), intact)
@@ -160,9 +176,12 @@ def test_published_stats(spark, filled_dir, tmp_path):
 
 
 def test_published_rosters(spark, filled_dir):
+    def value(time_ms, ids):
+        return wire.framed(wire.ROSTER_VALUE_ID, wire.long(time_ms), wire.array(ids, wire.string))
+
     key = wire.framed(wire.ROSTER_KEY_ID, wire.long(0))
     expected = [
-        (entry_id, key, wire.framed(wire.ROSTER_VALUE_ID, wire.long(ms), wire.array(ids, wire.string)))
+        (entry_id, key, value(ms, ids))
         for entry_id, ms, ids, _, _ in run_sql(roster.ROSTER_CHANGES_SQL, filled_dir)[1]
     ]
     assert_same_rows(messages.publish_roster_messages(spark, filled_dir), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorloom.operators import ordered
+from sensorloom.operators.groups import with_group_totals
 from sensorloom.operators.ordered import PART, SLICE
 from sensorloom.operators.percentiles import exact_percentiles
 from sensorloom.session import settings_applied
@@ -18,8 +19,9 @@ from tests.tables import frame
 @pytest.fixture
 def events(spark):
     rng = random.Random(0)
+    amounts = [None, 1, 5]
     rows = [
-        (rng.choice("aaab"), rng.choice([17, rng.randint(-300, 300)]), seq, rng.choice([None, 1, 5]))
+        (rng.choice("aaab"), rng.choice([17, rng.randint(-300, 300)]), seq, rng.choice(amounts))
         for seq in rng.sample(range(-2000, 2000), 600)
     ]
     return frame(spark, rows, "key string, at long, seq long, amount long")
@@ -29,7 +31,7 @@ def events(spark):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_preceding_aggregates_equal_a_plain_window(events, tiny_slices, keys, widths):
     folds = {"total": (F.sum, F.col("amount")), "previous": (F.max, F.struct("at", "seq"))}
-    sliced = ordered.with_preceding(events, keys, ["at", "seq"], folds, widths, serial="seq")
+    sliced = ordered.with_preceding(events, keys, ["at", "seq"], folds, widths, ties=True)
     window = Window.partitionBy(*keys).orderBy("at", "seq")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     plain = events.select("seq", F.sum("amount").over(earlier), F.lag("seq").over(window))
@@ -37,11 +39,14 @@ def test_preceding_aggregates_equal_a_plain_window(events, tiny_slices, keys, wi
 
 
 @pytest.mark.parametrize("may_broadcast", [100, 0])
-def test_a_third_of_all_rows_on_one_instant_are_divided(spark, monkeypatch, may_broadcast):
+@pytest.mark.parametrize("seq", ["id", "xxhash64(id)"])
+def test_a_third_of_all_rows_on_one_instant_are_divided(spark, monkeypatch, may_broadcast, seq):
     monkeypatch.setattr(ordered, "MAX_BROADCAST_SLICES", may_broadcast)
-    rows = spark.range(30_000).selectExpr("'hot' AS key", "if(id % 3 = 0, 50, id) AS at", "id AS seq")
+    rows = spark.range(30_000).selectExpr(
+        "'hot' AS key", "if(id % 3 = 0, 50, id) AS at", f"{seq} AS seq"
+    )
     with settings_applied(spark, {ordered.MAX_SLICE_ROWS_SETTING: "500"}):
-        sliced = ordered.cut(rows, ["key"], ["at", "seq"], 100, serial="seq")
+        sliced = ordered.cut(rows, ["key"], ["at", "seq"], 100, ties=True)
     places = rows_of(sliced.orderBy("at", "seq").select(SLICE, PART))
     assert len(places) == 30_000
     assert places == sorted(places)
@@ -83,3 +88,11 @@ def test_percentiles_are_exact_ranks(events, widths):
         ranks = (-(-percent * len(values) // 100) for percent in percents.values())
         expected.append((key, len(values), *(values[rank - 1] for rank in ranks)))
     assert_same_rows(exact_percentiles(events, ["key"], "at", percents, widths), expected)
+
+
+def test_group_totals_equal_a_plain_window(events):
+    folds = {"total": (F.sum, F.col("amount")), "least": (F.min, F.col("at"))}
+    salted = with_group_totals(events, ["key"], folds, salt_by="seq")
+    group = Window.partitionBy("key")
+    plain = events.select("seq", F.sum("amount").over(group), F.min("at").over(group))
+    assert_same_rows(salted.select("seq", "total", "least"), plain)
