@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -15,6 +16,7 @@ from sensorloom.session import build_session
 from sensorloom.sources.datasets import DatasetError
 from sensorloom.sources.registry import RegistryError
 from sensorloom.sources.tables import job_folder, save
+from sensorloom.streaming.watermarks import LateRowAlarm
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -32,6 +34,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command. A mistake in the configuration or the inputs ends it with a short message."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("sensorloom").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except (ConfigError, DatasetError, RegistryError) as error:
@@ -103,6 +107,8 @@ def _serve(arguments: argparse.Namespace) -> None:
     config, spark = ServiceConfig.load(arguments.config), build_session()
     live = service.LiveService(spark, config)
     names = arguments.flow or live.names
+    if config.monitors:
+        spark.streams.addListener(LateRowAlarm())
     if arguments.once:
         live.catch_up(names)
         return

@@ -86,7 +86,13 @@ def _varint(bits: Column, max_bytes: int) -> Column:
 
 
 def _encode_size(size: Column) -> Column:
-    return _varint(size.cast("long") * 2, _MAX_SIZE_BYTES)
+    """Sizes of several bytes are rare, so they are left to a lambda, which Spark interprets.
+
+    Compiling that case for every field would give a method too large for the JVM to optimise.
+    """
+    zigzag = size.cast("long") * 2
+    general = F.transform(F.array(zigzag), lambda bits: _varint(bits, _MAX_SIZE_BYTES))[0]
+    return F.when(zigzag < 0x80, _byte(zigzag)).otherwise(general)
 
 
 def _one_block(count: Column, items: Column) -> Column:

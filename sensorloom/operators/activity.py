@@ -24,29 +24,39 @@ WINDOW_KEY = (*SERIES, "window_ms")
 N_FOLDS = 4
 
 _EXAMPLES_PER_TASK = 200_000
+_MIN_TASKS = 4
 
 
 def activity_windows(samples: DataFrame, min_samples: int = 8) -> DataFrame:
     """One row per sensor and `WINDOW_KEY`, with n_samples and the array `features`."""
-    windows = window_features(samples, WINDOW_MS, WINDOW_MS, min_samples)
+    quartiles = F.percentile("magnitude", [0.25, 0.75]).alias("quartiles")
+    windows = window_features(samples, WINDOW_MS, WINDOW_MS, min_samples, [quartiles])
+    features = F.array(*_features().values()).alias("features")
+    return windows.select("sensor", *WINDOW_KEY, "n_samples", features)
+
+
+def _features() -> dict[str, Column]:
+    """What the model sees of a window. Sizes are logarithms, so a difference is a ratio."""
+
+    def size(measure: Column) -> Column:
+        return F.log(F.abs(measure) + 0.01)
+
     mean = F.col("mean_mag")
-    measures = mean, F.col("std_mag"), F.zeroifnull("mean_change"), F.abs(F.col("max_mag") - mean)
-    level, spread, change, peak = (F.log(measure + 0.01) for measure in measures)
+    spread, change = size(F.col("std_mag")), size(F.zeroifnull("mean_change"))
     # The mean vector is shorter than the mean length to the extent that its direction wanders.
     turning = F.log(F.abs(mean - euclidean_length(*(F.col(f"mean_{a}") for a in AXES))) + 1e-4)
-    roughness = change - spread
-    features = F.array(
-        F.array_position(F.lit(list(SENSORS)), F.col("sensor")),
-        level,
-        spread,
-        change,
-        peak,
-        turning,
-        turning - 2 * spread,
-        roughness,
-        roughness + F.log("n_samples"),
-    )
-    return windows.select("sensor", *WINDOW_KEY, "n_samples", features.alias("features"))
+    return {
+        "sensor": F.array_position(F.lit(list(SENSORS)), F.col("sensor")),
+        "level": size(mean),
+        "spread": spread,
+        "spread without knocks": size(F.get("quartiles", 1) - F.get("quartiles", 0)),
+        "change": change,
+        "peak": size(F.col("max_mag") - mean),
+        "turning": turning,
+        "turning per variance": turning - 2 * spread,
+        "roughness per sample": change - spread,
+        "roughness per window": change - spread + F.log("n_samples"),
+    }
 
 
 def fold_of(user_id: Column) -> Column:
@@ -64,8 +74,9 @@ def fit(windows: DataFrame, max_depth: int = 6) -> PipelineModel:
     n_examples = examples.count()
     if n_examples == 0:
         return PipelineModel([])
+    n_tasks = max(_MIN_TASKS, math.ceil(n_examples / _EXAMPLES_PER_TASK))
     arranged = (
-        examples.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK), *WINDOW_KEY)
+        examples.repartition(n_tasks, *WINDOW_KEY)
         .sortWithinPartitions("window_ms", *SERIES, "sensor")
         .select("label", array_to_vector(F.col("features")).alias("_vector"))
     )

@@ -119,13 +119,15 @@ def backfill_obstacle() -> Column:
 def missing_readings(stored: DataFrame, archive: DataFrame) -> DataFrame:
     """The archived readings whose sensor, user and time `stored` lacks, each with its lowest seq.
 
-    Both sides are reduced to one row per identity before they meet, so resends cause no skew.
+    Both sides are reduced to one row per identity before they meet, so resends cause no skew. If
+    Spark finds the archive small, it applies the semi-join first, and `stored` is hardly shuffled.
     """
-    return (
+    candidates = (
         archive.where(backfill_obstacle().isNull())
         .groupBy(_LEGACY_IDENTITY)
         .agg(F.min(F.struct("seq", "session_id", "vals", "arrival_ms")).alias("first"))
-        .join(stored.select(_LEGACY_IDENTITY).distinct(), _LEGACY_IDENTITY, "left_anti")
-        .select(*_LEGACY_IDENTITY, "first.*")
-        .select(READINGS.names)
     )
+    identities = stored.select(_LEGACY_IDENTITY).distinct()
+    present = identities.join(candidates, _LEGACY_IDENTITY, "left_semi")
+    missing = candidates.join(present, _LEGACY_IDENTITY, "left_anti")
+    return missing.select(*_LEGACY_IDENTITY, "first.*").select(READINGS.names)

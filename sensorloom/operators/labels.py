@@ -15,7 +15,8 @@ def with_labels(windows: DataFrame, labels: DataFrame, length_ms: int) -> DataFr
     """Add `label`: the activity on which all labels that cover the whole window agree, or null.
 
     Windows start at multiples of `length_ms`. There is no range join: labels and windows are laid
-    on one timeline, along which each activity carries how far its labels reach.
+    on one timeline, along which each activity carries how far its labels reach. `windows` is read
+    twice, so pass it checkpointed.
     """
     stretches = (
         labels.withColumn("activity", F.lower(F.trim("activity")))

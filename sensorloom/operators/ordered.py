@@ -6,6 +6,7 @@ a third of the data. These operators cut each key's rows into slices of neighbou
 it as a single summary row, or as a copy of the few rows at its border.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -18,6 +19,8 @@ from sensorloom.functions.times import MINUTE_MS, floor_div
 from sensorloom.operators.groups import Fold
 from sensorloom.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 SLICE = "_slice"
 PART = "_part"
 
@@ -57,6 +60,7 @@ def _divide_crowded(sliced: DataFrame, group: list[str], order: Sequence[str]) -
     if n_slices == 0:
         return sliced
 
+    log.info("dividing %d crowded slices that hold %d rows", n_slices, n_rows)
     crowded = checkpointed(sizes.select(group))
     if n_slices <= MAX_BROADCAST_SLICES:
         crowded = F.broadcast(crowded)

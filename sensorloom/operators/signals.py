@@ -98,12 +98,16 @@ def resample(samples: DataFrame, step_ms: int = 100, max_gap_ms: int = 1_000) ->
 
 
 def window_features(
-    samples: DataFrame, length_ms: int = 2_000, step_ms: int = 1_000, min_samples: int = 8
+    samples: DataFrame,
+    length_ms: int = 2_000,
+    step_ms: int = 1_000,
+    min_samples: int = 8,
+    extras: Sequence[Column] = (),
 ) -> DataFrame:
     """Statistics of axes and magnitude in windows that start every `step_ms`, per sensor.
 
     A window is computed in the slice where it starts. Samples are repeated for overlapping windows
-    only after the shuffle.
+    only after the shuffle. `extras` are further aggregates over a window's samples.
     """
     time, start = F.col("time_ms"), F.col("window_ms")
     order = _slice_order("sensor")
@@ -123,6 +127,7 @@ def window_features(
             F.stddev_pop("magnitude").alias("std_mag"),
             F.max("magnitude").alias("max_mag"),
             F.avg(F.when(F.col("before_ms") >= start, F.col("change"))).alias("mean_change"),
+            *extras,
         )
         .where(F.col("n_samples") >= min_samples)
         .drop(SLICE)

@@ -17,6 +17,8 @@ from sensorloom.schemas import MOTION_SENSORS, SERIES
 
 # The activity of every episode if there were no labels to learn from.
 UNKNOWN = "unknown"
+# The vote of light beside that of a motion sensor. Alone it is right less than half of the time.
+LIGHT_VOTE = 0.3
 # How much of a person's attention the phone is taken to have during each activity.
 ATTENTION = {"handling": 1.0, "riding": 0.5, "walking": 0.4, "resting": 0.2, "running": 0.1}
 # The weight of each component in the engagement score.
@@ -42,29 +44,14 @@ def episodes(
 ) -> DataFrame:
     """Stretches of one activity per recording, from `sensor_windows` and a model trained on them.
 
-    Every sensor that is present in a window gives its probabilities, and these are multiplied, so
-    a missing sensor only has no say. Light alone makes no window. Averaging over `smoothing_ms` to
-    either side outvotes brief misreadings, and an episode bridges `max_hole_ms` of no data.
+    Averaging the fused probabilities over `smoothing_ms` to either side outvotes brief misreadings,
+    and an episode bridges `max_hole_ms` of no data.
     """
     names = activity.activities_of(model)
-    positions = range(len(names))
-    # The floor keeps one overconfident sensor from vetoing an activity.
-    joint = [F.exp(F.sum(F.log(F.get("probabilities", p) + 0.02))) for p in positions]
-    fused = (
-        activity.predict(model, windows)
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            F.array(*joint).cast("array<double>").alias("joint"),
-            F.count("*").alias("n_sensors"),
-            F.bool_or(F.col("sensor") != "light").alias("has_motion"),
-        )
-        .where("has_motion")
-        .withColumn("total", F.aggregate("joint", F.lit(0.0), lambda total, p: total + p))
-    )
-
+    fused = _fuse(activity.predict(model, windows), len(names))
     nearby = Window.partitionBy(SLICE, *SERIES).orderBy("window_ms")
     nearby = nearby.rangeBetween(-smoothing_ms, smoothing_ms)
-    averages = [F.avg(F.get("joint", p) / F.col("total")).over(nearby) for p in positions]
+    averages = [F.avg(F.get("probabilities", p)).over(nearby) for p in range(len(names))]
     decided = (
         with_margins(fused, "window_ms", before=smoothing_ms, after=smoothing_ms)
         .withColumn("smoothed", F.array(*averages).cast("array<double>"))
@@ -101,7 +88,48 @@ def engagement(
         a clock that jumps by years does not count as one.
     persistence: grows with the recorded time, to 0.63 at one minute.
     """
-    recordings = (
+    light = exposure(light_samples(readings.where(F.col("sensor") == "light"))).select(
+        *SERIES, (1 - F.try_divide("dark_ms", "covered_ms")).alias("visibility")
+    )
+    points = sum(F.zeroifnull(name) * weight for name, weight in weights.items())
+    possible = sum(F.col(name).isNotNull().cast("int") * weight for name, weight in weights.items())
+    score = F.col("engagement")
+    level = F.when(score >= 2 / 3, "high").when(score >= 1 / 3, "medium").when(score >= 0, "low")
+    return (
+        _recording_behaviour(readings)
+        .join(_attention(timeline, attention), list(SERIES), "left")
+        .join(light, list(SERIES), "left")
+        .select(*SERIES, "recorded_ms", "main_activity", *WEIGHTS)
+        .withColumn("engagement", F.try_divide(points, possible))
+        .withColumn("level", level)
+    )
+
+
+def _fuse(predictions: DataFrame, n_activities: int) -> DataFrame:
+    """Multiply the probabilities of the sensors in each window, so a missing one just has no say.
+
+    Light alone makes no window.
+    """
+    is_light = F.col("sensor") == "light"
+    vote = F.when(is_light, LIGHT_VOTE).otherwise(1.0)
+    # The floor keeps one overconfident sensor from vetoing an activity.
+    evidence = (vote * F.log(F.get("probabilities", p) + 0.02) for p in range(n_activities))
+    joint = F.array(*(F.exp(F.sum(each)) for each in evidence)).cast("array<double>")
+    return (
+        predictions.groupBy(*WINDOW_KEY)
+        .agg(
+            joint.alias("joint"),
+            F.count("*").alias("n_sensors"),
+            F.bool_or(~is_light).alias("has_motion"),
+        )
+        .where("has_motion")
+        .withColumn("total", F.aggregate("joint", F.lit(0.0), lambda total, p: total + p))
+        .withColumn("probabilities", F.transform("joint", lambda p: p / F.col("total")))
+    )
+
+
+def _recording_behaviour(readings: DataFrame) -> DataFrame:
+    return (
         keyed_records(readings)
         .select(*SERIES, floor_div("time_ms", SECOND_MS).alias("second"))
         .distinct()
@@ -114,9 +142,12 @@ def engagement(
         )
         .withColumn("persistence", 1 - F.exp(-F.col("recorded_ms") / MINUTE_MS))
     )
+
+
+def _attention(timeline: DataFrame, attention: Mapping[str, float]) -> DataFrame:
     lookup = F.map_from_arrays(F.lit(list(attention)), F.lit(list(attention.values())))
     share, n = F.try_element_at(lookup, F.col("activity")), F.col("n_windows")
-    activities = (
+    return (
         timeline.groupBy(*SERIES, "activity")
         .agg(F.sum(n).alias("n_windows"))
         .groupBy(*SERIES)
@@ -125,18 +156,3 @@ def engagement(
             (F.sum(share * n) / F.sum(F.when(share.isNotNull(), n))).alias("attention"),
         )
     )
-    light = exposure(light_samples(readings.where(F.col("sensor") == "light"))).select(
-        *SERIES, (1 - F.try_divide("dark_ms", "covered_ms")).alias("visibility")
-    )
-
-    points = sum(F.zeroifnull(name) * weight for name, weight in weights.items())
-    possible = sum(F.col(name).isNotNull().cast("int") * weight for name, weight in weights.items())
-    score = F.col("engagement")
-    level = F.when(score >= 2 / 3, "high").when(score >= 1 / 3, "medium").when(score >= 0, "low")
-    return (
-        recordings.join(activities, list(SERIES), "left")
-        .join(light, list(SERIES), "left")
-        .select(*SERIES, "recorded_ms", "main_activity", *WEIGHTS)
-        .withColumn("engagement", F.try_divide(points, possible))
-        .withColumn("level", level)
-    )

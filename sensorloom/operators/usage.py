@@ -1,6 +1,6 @@
 """Exact traffic and participation reports. Every keyed row makes its user active."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import HOUR_MS, floor_div, floor_to, utc_day
@@ -41,41 +41,25 @@ def volume_rollup(readings: DataFrame) -> DataFrame:
 def active_users_per_day(readings: DataFrame) -> DataFrame:
     """Active, new, known and weekly active users for every day, quiet ones included.
 
-    An active day counts its user as weekly active until their next active day, for a week at
-    most. The windows run over one row per calendar day.
+    The windows without a partition run over at most one row per calendar day.
     """
-    day = F.col("day")
-    user = Window.partitionBy("user_id").orderBy(day)
+    day, date = F.col("day"), F.col("date")
     calendar = Window.orderBy(day)
-    zero, one = F.lit(0), F.lit(1)
-    events = F.stack(F.lit(2), day, one, "is_first", one, "expiry", zero, zero, -one)
-    last_day = F.max(F.when(F.col("active") > 0, day)).over(Window.partitionBy())
+    last_active_day = F.max(F.when(F.col("active") > 0, day)).over(Window.partitionBy())
+    running = {
+        "known_users": F.sum("new").over(up_to_here(calendar)),
+        "active_7d": F.sum("weekly_change").over(up_to_here(calendar)),
+        "unchanged_until": F.least(F.date_sub(F.lead(day).over(calendar), 1), last_active_day),
+    }
     return (
-        readings.where(F.col("user_id").isNotNull())
-        .select("user_id", utc_day("arrival_ms").alias("day"))
-        .distinct()
-        .withColumns(
-            {
-                "is_first": F.lag(day).over(user).isNull().cast("int"),
-                "expiry": F.least(F.date_add(day, 7), F.lead(day).over(user)),
-            }
-        )
-        .select(events.alias("day", "active", "new", "weekly"))
-        .groupBy(day)
-        .agg(*(F.sum(name).alias(name) for name in ("active", "new", "weekly")))
-        .withColumns(
-            {
-                "known_users": F.sum("new").over(up_to_here(calendar)),
-                "active_7d": F.sum("weekly").over(up_to_here(calendar)),
-                "until": F.least(F.date_sub(F.lead(day).over(calendar), 1), last_day),
-            }
-        )
-        .where(day <= F.col("until"))
-        .withColumn("date", F.explode(F.sequence(day, "until")))
+        _daily_changes(readings)
+        .withColumns(running)
+        .where(day <= F.col("unchanged_until"))
+        .withColumn("date", F.explode(F.sequence(day, "unchanged_until")))
         .select(
-            F.col("date").alias("day"),
-            F.when(F.col("date") == day, F.col("active")).otherwise(0).alias("active_users"),
-            F.when(F.col("date") == day, F.col("new")).otherwise(0).alias("new_users"),
+            date.alias("day"),
+            F.when(date == day, F.col("active")).otherwise(0).alias("active_users"),
+            F.when(date == day, F.col("new")).otherwise(0).alias("new_users"),
             "known_users",
             "active_7d",
         )
@@ -84,25 +68,52 @@ def active_users_per_day(readings: DataFrame) -> DataFrame:
 
 def weekly_retention(readings: DataFrame) -> DataFrame:
     """How many of each week's new users are active in every later week (from Monday, UTC)."""
-    weeks_since = F.date_diff("week", "cohort_week") / 7
-    last_week = F.max(F.array_max(F.map_keys("active"))).over(Window.partitionBy())
-    later_weeks = F.sequence("cohort_week", "last_week", F.expr("INTERVAL 7 DAYS"))
-    return (
-        readings.where(F.col("user_id").isNotNull())
-        .select("user_id", F.trunc(utc_day("arrival_ms"), "week").alias("week"))
-        .distinct()
+    # One row per cohort, in which `active` maps each week to the cohort's active users.
+    cohorts = (
+        _active_periods(readings, F.trunc(utc_day("arrival_ms"), "week").alias("week"))
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", "week")
         .count()
         .groupBy("cohort_week")
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("active"))
-        .withColumn("last_week", last_week)
-        .withColumn("week", F.explode(later_weeks))
+    )
+    last_week = F.max(F.array_max(F.map_keys("active"))).over(Window.partitionBy())
+    weeks = F.sequence("cohort_week", "last_week", F.expr("INTERVAL 7 DAYS"))
+    return (
+        cohorts.withColumn("last_week", last_week)
+        .withColumn("week", F.explode(weeks))
         .select(
             "cohort_week",
-            weeks_since.cast("int").alias("week_no"),
+            (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_no"),
             F.try_element_at("active", "cohort_week").alias("cohort_size"),
             F.zeroifnull(F.try_element_at("active", "week")).alias("n_active"),
         )
         .withColumn("share", F.col("n_active") / F.col("cohort_size"))
     )
+
+
+def _active_periods(readings: DataFrame, period: Column) -> DataFrame:
+    return readings.where(F.col("user_id").isNotNull()).select("user_id", period).distinct()
+
+
+def _daily_changes(readings: DataFrame) -> DataFrame:
+    """Per day, the `active` and the `new` users, and the change in the weekly active ones.
+
+    An active day counts its user as weekly active until their next active day, for a week at most.
+    """
+    user = Window.partitionBy("user_id").orderBy("day")
+    visits = _active_periods(readings, utc_day("arrival_ms").alias("day")).select(
+        "day",
+        F.lag("day").over(user).isNull().alias("is_first"),
+        F.least(F.date_add("day", 7), F.lead("day").over(user)).alias("expiry"),
+    )
+    begins = F.col("end") == 0
+    return (
+        visits.select("is_first", F.posexplode(F.array("day", "expiry")).alias("end", "day"))
+        .groupBy("day")
+        .agg(
+            F.count_if(begins).alias("active"),
+            F.count_if(begins & F.col("is_first")).alias("new"),
+            F.sum(F.when(begins, 1).otherwise(-1)).alias("weekly_change"),
+        )
+    )

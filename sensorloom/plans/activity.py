@@ -95,7 +95,7 @@ def engagement_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str, windows: DataFrame) -> DataFrame:
     labels = read_input(spark, data_dir, "activity_labels")
-    return checkpointed(with_labels(windows, labels, activity.WINDOW_MS))
+    return checkpointed(with_labels(checkpointed(windows), labels, activity.WINDOW_MS))
 
 
 def _labelled_accelerometer_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def upsert_recording_sessions(
     `days_per_load` at a time, and the result does not depend on that number. Days after
     `last_day`, such as one that is still running, are left for a later run.
     """
-    readings = read_readings(spark, data_dir)
+    readings = read_readings(spark, data_dir).drop("seq", "vals")
     empty = recordings.catalogue(readings.limit(0))
     table = SnapshotTable(job_folder(spark, out_dir) / "recording_sessions", empty.schema)
     merge = recordings.merge_into_catalogue

@@ -69,7 +69,7 @@ def upsert_user_state(
     restored = saved_state.starting_states(_last_states(spark, data_dir))
     initial = restored.withColumn("origin", F.lit("kept"))
     table = SnapshotTable(job_folder(spark, out_dir) / "user_state", initial.schema)
-    readings = read_readings(spark, data_dir)
+    readings = read_readings(spark, data_dir).drop("vals")
     merge = saved_state.merge_readings
     return load_by_day(table, initial, readings, merge, days_per_load, last_day).drop("time_ms")
 

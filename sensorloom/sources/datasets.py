@@ -1,5 +1,6 @@
 """A named place and format for rows."""
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from sensorloom.sources import files
 
+log = logging.getLogger(__name__)
+
 # Spark ships the Avro file format in its core, but registers the short name only in an add-on.
 _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 _SELF_DESCRIBING = ("parquet", "orc", "avro")
@@ -64,6 +67,7 @@ class Dataset:
         draft = replace(self, location=posixpath.join(parent, "_drafts", uuid.uuid4().hex))
         yield draft
         files.publish(spark, draft.location, self.location)
+        log.info("wrote %s", self.location)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add `rows` to the folder as new files."""

@@ -1,13 +1,13 @@
 """Incremental loading: folding whole days of readings into a stored table, each day once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import DAY_MS, utc_day
-from sensorloom.sources.tables import SnapshotTable
+from sensorloom.functions.times import DAY_MS, floor_div, utc_day
+from sensorloom.sources.tables import SnapshotTable, job_folder
 
 _EPOCH = date(1970, 1, 1)
 
@@ -37,13 +37,31 @@ def load_by_day(
     elif version:
         readings = readings.where(arrival >= _end_of(date.fromisoformat(f"{version:08d}")))
 
-    days = sorted(day for (day,) in readings.select(utc_day(arrival)).distinct().collect())
-    for offset in range(0, len(days), days_per_load):
-        load = days[offset : offset + days_per_load]
-        in_load = (arrival >= _end_of(load[0]) - DAY_MS) & (arrival < _end_of(load[-1]))
-        table.replace(merge(table.read(spark), readings.where(in_load)), int(f"{load[-1]:%Y%m%d}"))
+    for day, load in _loads(readings, days_per_load):
+        table.replace(merge(table.read(spark), load), version=int(f"{day:%Y%m%d}"))
     return table.read(spark)
 
 
+def _loads(readings: DataFrame, days_per_load: int) -> Iterator[tuple[date, DataFrame]]:
+    """The last day and the rows of each load, oldest first.
+
+    A backlog is first sorted into one scratch folder per load. Filtering would scan all of it for
+    every load unless the feeds' files happen to be in order of arrival.
+    """
+    days = sorted(day for (day,) in readings.select(utc_day("arrival_ms")).distinct().collect())
+    last_days = {(day - days[0]).days // days_per_load: day for day in days}
+    if len(last_days) <= 1:
+        yield from ((day, readings) for day in last_days.values())
+        return
+
+    spark = readings.sparkSession
+    since_start = F.col("arrival_ms") - (_end_of(days[0]) - DAY_MS)
+    numbered = readings.withColumn("load", floor_div(since_start, days_per_load * DAY_MS))
+    backlog = job_folder(spark) / "backlog"
+    backlog.create(numbered, ["load"])
+    for number, day in last_days.items():
+        yield day, (backlog / f"load={number}").read(spark, readings.schema)
+
+
 def _end_of(day: date) -> int:
     return ((day - _EPOCH).days + 1) * DAY_MS

@@ -24,7 +24,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
-def job_folder(spark: SparkSession, out_dir: str | None) -> Dataset:
+def job_folder(spark: SparkSession, out_dir: str | None = None) -> Dataset:
     """The Parquet folder for a job's tables: `out_dir`, or a new one inside the shared folder."""
     return Dataset(out_dir or f"{shared_folder(spark)}/sensorloom-{uuid.uuid4().hex}")
 

@@ -1,7 +1,12 @@
-"""Event time from columns of epoch milliseconds."""
+"""Event time from columns of epoch milliseconds, and a warning for rows that come too late."""
+
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener, listener
+
+log = logging.getLogger(__name__)
 
 
 def milliseconds(duration_ms: int) -> str:
@@ -17,3 +22,20 @@ def with_event_time(rows: DataFrame, name: str, epoch_ms: Column | str, delay_ms
     """
     stamped = rows.withColumn(name, F.timestamp_millis(epoch_ms))
     return stamped.withWatermark(name, milliseconds(delay_ms + 1))
+
+
+class LateRowAlarm(StreamingQueryListener):
+    """Logs a warning for each micro-batch in which a watermark made a flow leave rows out."""
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        """Check the counts of a finished micro-batch."""
+        progress = event.progress
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            message = "query %s missed late rows in batch %d; consider a larger disorder_ms"
+            log.warning(message, progress.id, progress.batchId)
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        """There is nothing to check yet."""
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        """There is nothing more to check."""

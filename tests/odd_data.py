@@ -11,9 +11,10 @@ from datetime import UTC, datetime, timedelta
 
 from sensorloom.schemas import SENSORS
 from tests import wire
-from tests.tables import T0
+from tests.tables import T0, reading
 
 DAY = 86_400_000
+LABELLED_AT = datetime(2024, 4, 1, tzinfo=UTC)
 # The last two sort one way as UTF-8 and the other way as UTF-16.
 USERS = ["shared", "", " ", "Ann", "ann", "café", "café", "x" * 200, "～", "\U0001f4f1"]
 NOT_FINITE = [math.nan, math.inf, -math.inf]
@@ -26,7 +27,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """Rows for every input table."""
     rng = random.Random(seed)
     feeds = _feeds(rng)
-    return {
+    tables = {
         **feeds,
         "schema_versions": wire.SCHEMA_VERSIONS,
         "sensor_messages": _messages(rng),
@@ -35,6 +36,16 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "roster_changelog": _saved_rosters(rng),
         "activity_labels": _labels(rng, feeds["accelerometer"]),
     }
+    # A brisk rhythm under two labels that contradict each other only where they overlap.
+    tables["accelerometer"] += [
+        reading(10**6 + n, "pacer", 100 * n, vals=[0.0, 9.8 + 3 * math.sin(1.2 * n), 0.0])
+        for n in range(80)
+    ]
+    tables["activity_labels"] += [
+        (-1, "pacer", "s", T0, T0 + 4_000, "resting", LABELLED_AT),
+        (-2, "pacer", "s", T0 + 2_000, T0 + 7_999, "walking", LABELLED_AT),
+    ]
+    return tables
 
 
 def _values(rng: random.Random, sensor: str) -> list | None:
@@ -185,6 +196,6 @@ def _labels(rng: random.Random, accelerometer: list[tuple]) -> list[tuple]:
         start = (time or 0) // 2000 * 2000 + rng.choice([0, 0, 1, -1, -4_000_000])
         end = rng.choice([None, start - 1, start + 1999, start + 2000, start + 9000, 2**62])
         activity = rng.choice(["walking", " Walking ", "walking", "resting", "", " ", None])
-        row = (label_id, user, session, start, end, activity, datetime(2024, 4, 1, tzinfo=UTC))
+        row = (label_id, user, session, start, end, activity, LABELLED_AT)
         rows += [row] * rng.choice([1, 2])
     return rows

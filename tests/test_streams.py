@@ -1,5 +1,7 @@
 """What the streaming flows do across crashes, lagging feeds and late copies, and what they keep."""
 
+import time
+
 import pytest
 
 from sensorloom.plans import feeds, live, roster, stats
@@ -10,6 +12,7 @@ from sensorloom.sources.tables import AppendTable
 from sensorloom.streaming import outputs, replay
 from sensorloom.streaming.intake import decode_once
 from sensorloom.streaming.thinning import thinned
+from sensorloom.streaming.watermarks import LateRowAlarm
 from tests import models
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import crash_at
@@ -91,6 +94,22 @@ def test_a_burst_closes_exactly_five_seconds_after_its_end(spark, bench):
     assert_same_rows(flow.read(spark), [("a", T0, T0 + 4_999, 2, "s")])
 
 
+def test_rows_within_the_allowed_disorder_count_and_later_ones_are_reported(spark, bench, caplog):
+    flow, alarm = outputs.feed_rates(bench.stream(), bench.out, disorder_ms=DAY), LateRowAlarm()
+    spark.streams.addListener(alarm)
+    try:
+        bench.feed(flow, [row(1, "a", 2 * DAY)])
+        bench.feed(flow, [row(2, "a", DAY), row(3, "a", 0)])
+        deadline = time.monotonic() + 30
+        while "missed late rows" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(alarm)
+    assert caplog.text.count("missed late rows") == 1
+    windows = [(T0 + days * DAY - 10_000 * step,) for days in (1, 2) for step in range(6)]
+    assert_same_rows(flow.read(spark).select("window_ms"), windows)
+
+
 def test_a_dropped_copy_renews_the_ten_minutes(spark, bench):
     flow = outputs.clean_readings(bench.stream(), bench.out)
     for seq, after_ms in enumerate([1, 2, 600_002, 1_200_003]):
