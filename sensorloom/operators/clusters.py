@@ -36,9 +36,7 @@ def find_centres(points: DataFrame, k: int = 5, tolerance: float = 0.005) -> lis
 
     There are fewer only if there are fewer distinct points. Pass `points` checkpointed.
     """
-    cuts = points.approxQuantile("intensity", [step / k for step in range(1, k)], 1e-4)
-    group = sum(((F.col("intensity") > cut).cast("int") for cut in cuts), F.lit(0))
-    centres = [_mean(cluster) for cluster in _summarise(points, group, F.lit(0.0))]
+    centres = [_mean(group) for group in _summarise(points, _equal_groups(points, k), F.lit(0.0))]
     while centres:
         nearest = _nearest(centres)
         clusters = _summarise(points, nearest.cluster_no, nearest.distance)
@@ -65,6 +63,17 @@ def with_clusters(points: DataFrame, centres: list[Point]) -> DataFrame:
     )
 
 
+def _equal_groups(points: DataFrame, k: int) -> Column:
+    """A number for each of `k` about equally large groups of rising intensity.
+
+    Estimated quantiles would differ between runs. Exact ones are cheap here, because the logarithm
+    of a float has fewer than 100,000 values at three decimals.
+    """
+    level = F.round("intensity", 3)
+    cuts = points.agg(F.percentile(level, [step / k for step in range(1, k + 1)])).first()[0]
+    return sum(((level > cut).cast("int") for cut in cuts or []), F.lit(0))
+
+
 def _coordinates(centres: list[Point], axis: int) -> Column:
     return F.lit([centre[axis] for centre in centres]).cast("array<double>")
 

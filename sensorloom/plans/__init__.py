@@ -1,7 +1,7 @@
 """Runnable jobs: each reads a data folder, applies operators, and returns a DataFrame.
 
 A job takes `(spark, data_dir)`. One that stores tables also takes `out_dir`, which defaults to a
-new folder under `spark.checkpoint.dir`, and returns its main table as read back.
+new folder under `spark.checkpoint.dir`, and returns its main table as read back, or a report on it.
 
 A `*_SQL` constant beside a job states the same result in plain DuckDB SQL, with no regard for
 scale. The tests compare the two.

@@ -67,14 +67,14 @@ def stream_activity_recognition(
 def motion_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort windows of linear acceleration into five levels of movement, calmest first.
 
-    No labels are needed. The levels are stored in the table cluster_centres.
+    No labels are needed. The windows go to the table clusters and the levels to cluster_centres.
     """
+    out = job_folder(spark, out_dir)
     samples = motion_samples(read_readings(spark, data_dir, ["linear_acceleration"]))
     points = checkpointed(clusters.movement_points(samples))
-    assigned = clusters.with_clusters(points, clusters.find_centres(points))
+    assigned = save(clusters.with_clusters(points, clusters.find_centres(points)), out / "clusters")
     centres = assigned.groupBy("cluster_no", "centre_intensity", "centre_variation")
-    sizes = centres.agg(F.count("*").alias("n_windows"))
-    save(sizes, job_folder(spark, out_dir) / "cluster_centres")
+    save(centres.agg(F.count("*").alias("n_windows")), out / "cluster_centres")
     return assigned
 
 

@@ -91,15 +91,21 @@ FROM paired WHERE ids <> earlier"""
 def resume_user_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take over from a stopped service: announce only the users that its last roster lacks.
 
-    The grown roster is stored as the next entry of a table roster_changelog, for the next start.
+    They go to the table new_users. The grown roster is stored as the next entry of a table
+    roster_changelog, for the next start.
     """
+    out = job_folder(spark, out_dir)
     entry = checkpointed(roster.last_entry(read_input(spark, data_dir, "roster_changelog")))
     known = roster.saved_users(entry)
-    unknown = roster.first_seen(read_readings(spark, data_dir)).join(known, "user_id", "left_anti")
-    newcomers = checkpointed(unknown)
-    save(roster.next_entry(entry, newcomers), job_folder(spark, out_dir) / "roster_changelog")
+    seen = roster.first_seen(read_readings(spark, data_dir))
+    newcomers = checkpointed(seen.join(known, "user_id", "left_anti"))
+    grown = roster.next_entry(entry, newcomers)
+
     numbered = roster.with_roster_size(newcomers, known.count())
-    return numbered.select("user_id", F.col("first_ms").alias("time_ms"), "roster_size")
+    columns = "user_id", F.col("first_ms").alias("time_ms"), "roster_size"
+    announced = save(numbered.select(*columns), out / "new_users")
+    save(grown, out / "roster_changelog")
+    return announced
 
 
 NEWCOMERS_SQL = f"""

@@ -17,6 +17,8 @@ from sensorloom.session import shared_folder
 from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset, DatasetError
 
+COMPACTION_STEP = 10
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -93,46 +95,56 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, into which consecutive micro-batches upsert.
 
-    A batch stores only the rows that it changes, and `read` takes each key's newest. With
-    `compact_every`, every such batch stores all rows instead, so no read goes further back.
-    `initial` is the content before the first batch.
+    Batch N stores the rows that it changes in the subfolder b<N>, and `read` takes each key's
+    newest. To keep reads short, every tenth batch also stores the rows of the nine before it, every
+    hundredth those of the 99 before it, and so on. Where the same keys keep returning, set
+    `compact_whole`, and every tenth stores all rows. `initial` is the content before batch 0.
     """
 
     dataset: Dataset
     schema: StructType
     keys: Sequence[str]
-    compact_every: int | None = None
+    compact_whole: bool = False
     initial: DataFrame | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, which have distinct keys. A repeated batch changes nothing."""
         rows = rows.select(self.schema.names)
-        has_earlier_rows = batch_id > 0 or self.initial is not None
-        if has_earlier_rows and self._last_full_batch(batch_id) == batch_id:
-            earlier = self.read(rows.sparkSession, before=batch_id)
-            rows = rows.unionByName(earlier.join(rows, list(self.keys), "left_anti"))
-        stamped = rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
-        _create_once(self.dataset / f"b{batch_id}", stamped)
+        earlier = self._merged(rows.sparkSession, self._first_covered(batch_id), batch_id - 1)
+        if earlier is not None:
+            rows = self._newest(_stamped(earlier, batch_id - 1).union(_stamped(rows, batch_id)))
+        _create_once(self.dataset / f"b{batch_id}", _stamped(rows, batch_id))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows, or those that the batch `before` started from."""
         last = highest_number(spark, self.dataset, "b") if before is None else before - 1
-        if last is None or last < 0:
-            return empty_frame(spark, self.schema) if self.initial is None else self.initial
-        parts = [f"b{number}" for number in range(self._last_full_batch(last), last + 1)]
-        if len(parts) == 1:
-            return self.dataset.read(spark, self.schema, parts)
+        rows = self._merged(spark, 0, -1 if last is None else last)
+        return empty_frame(spark, self.schema) if rows is None else rows
+
+    def _first_covered(self, batch_id: int) -> int:
+        """The earliest batch whose rows are in the subfolder of `batch_id`."""
+        span = 1
+        while (batch_id + 1) % (span * COMPACTION_STEP) == 0:
+            span *= COMPACTION_STEP
+        return 0 if self.compact_whole and span > 1 else batch_id + 1 - span
+
+    def _merged(self, spark: SparkSession, first: int, last: int) -> DataFrame | None:
+        """The newest rows from the batches `first` to `last`, if there is anything to read."""
+        if last < 0:
+            return None if self.initial is None else self.initial.select(self.schema.names)
+        parts = []
+        while last >= first:
+            parts.append(f"b{last}")
+            last = self._first_covered(last) - 1
+        if len(parts) <= 1:
+            return self.dataset.read(spark, self.schema, parts) if parts else None
         stamped = StructType([*self.schema, StructField("_batch_id", LongType())])
-        values = [name for name in self.schema.names if name not in self.keys]
-        return (
-            self.dataset.read(spark, stamped, parts)
-            .groupBy(*self.keys)
-            .agg(*(F.max_by(name, "_batch_id").alias(name) for name in values))
-            .select(self.schema.names)
-        )
+        return self._newest(self.dataset.read(spark, stamped, parts))
 
-    def _last_full_batch(self, batch_id: int) -> int:
-        return batch_id - batch_id % self.compact_every if self.compact_every else 0
+    def _newest(self, stamped: DataFrame) -> DataFrame:
+        values = (name for name in self.schema.names if name not in self.keys)
+        newest = (F.max_by(name, "_batch_id").alias(name) for name in values)
+        return stamped.groupBy(*self.keys).agg(*newest).select(self.schema.names)
 
 
 def highest_number(spark: SparkSession, dataset: Dataset, prefix: str) -> int | None:
@@ -148,6 +160,10 @@ def _current_version(spark: SparkSession, dataset: Dataset) -> Dataset:
     return dataset / f"v{version}"
 
 
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
+
+
 def _create_once(dataset: Dataset, rows: DataFrame) -> None:
     if files.exists(rows.sparkSession, dataset.location):
         # A stateful stream commits its state only when the rows of the batch have been consumed.

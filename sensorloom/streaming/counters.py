@@ -34,7 +34,7 @@ class LiveCounters:
         order: Sequence[str] = ARRIVAL_ORDER,
         saved: DataFrame | None = None,
     ):
-        self.states = KeyedTable(folder, USER_STATE, ["user_id"], compact_every=10, initial=saved)
+        self.states = KeyedTable(folder, USER_STATE, ["user_id"], compact_whole=True, initial=saved)
         self._emit = emit
         self._counting = Counting(gap_ms, order, forward_only=True)
 

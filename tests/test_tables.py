@@ -47,12 +47,13 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(table.read(spark, before=2), [("a", 0)])
 
 
-@pytest.mark.parametrize("compact_every", [None, 3])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, compact_every):
+@pytest.mark.parametrize("compact_whole", [False, True])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, compact_whole):
+    monkeypatch.setattr("sensorloom.sources.tables.COMPACTION_STEP", 2)
     rng, expected = random.Random(0), {"a": -1, "untouched": -1}
     initial = frame(spark, list(expected.items()), PAIRS)
-    table = KeyedTable(Dataset(str(tmp_path)), PAIRS, ["key"], compact_every, initial)
-    for batch_id in range(5):
+    table = KeyedTable(Dataset(str(tmp_path)), PAIRS, ["key"], compact_whole, initial)
+    for batch_id in range(7):
         keys = rng.sample(["", "a", "b", "c"], (batch_id + 2) % 4)
         changes = [(key, rng.choice([None, batch_id])) for key in keys]
         for _ in range(2):
@@ -60,6 +61,8 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, compact_every)
         assert_same_rows(table.read(spark, before=batch_id), expected.items())
         expected.update(changes)
         assert_same_rows(table.read(spark), expected.items())
+    needed = {path.split("/")[-2] for path in table.read(spark).inputFiles()}
+    assert needed == ({"b5", "b6"} if compact_whole else {"b3", "b5", "b6"})
 
 
 def test_a_mistyped_feed_is_named_before_anything_is_written(spark, tmp_path):
