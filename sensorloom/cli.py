@@ -103,15 +103,12 @@ def _rebuild(arguments: argparse.Namespace) -> None:
 
 
 def _serve(arguments: argparse.Namespace) -> None:
-    """Run the service's flows until one of them fails or the process is stopped."""
+    """Run the service's flows until the process is stopped, resuming any that fails."""
     config, spark = ServiceConfig.load(arguments.config), build_session()
     live = service.LiveService(spark, config)
-    names = arguments.flow or live.names
     if config.monitors:
         spark.streams.addListener(LateRowAlarm())
     if arguments.once:
-        live.catch_up(names)
-        return
-    for name in names:
-        live.start(name, arguments.interval)
-    spark.streams.awaitAnyTermination()
+        live.catch_up(arguments.flow or ())
+    else:
+        live.serve(arguments.interval, arguments.flow or ())

@@ -29,8 +29,9 @@ _MIN_TASKS = 4
 
 def activity_windows(samples: DataFrame, min_samples: int = 8) -> DataFrame:
     """One row per sensor and `WINDOW_KEY`, with n_samples and the array `features`."""
-    quartiles = F.percentile("magnitude", [0.25, 0.75]).alias("quartiles")
-    windows = window_features(samples, WINDOW_MS, WINDOW_MS, min_samples, [quartiles])
+    # A window has at most one sample per millisecond.
+    magnitudes = F.sort_array(F.collect_list("magnitude")).alias("magnitudes")
+    windows = window_features(samples, WINDOW_MS, WINDOW_MS, min_samples, [magnitudes])
     features = F.array(*_features().values()).alias("features")
     return windows.select("sensor", *WINDOW_KEY, "n_samples", features)
 
@@ -41,6 +42,11 @@ def _features() -> dict[str, Column]:
     def size(measure: Column) -> Column:
         return F.log(F.abs(measure) + 0.01)
 
+    def quartile(number: int) -> Column:
+        place = (F.col("n_samples") - 1) * number / 4
+        low, high = (F.get("magnitudes", at.cast("int")) for at in (F.floor(place), F.ceil(place)))
+        return low + (high - low) * (place % 1)
+
     mean = F.col("mean_mag")
     spread, change = size(F.col("std_mag")), size(F.zeroifnull("mean_change"))
     # The mean vector is shorter than the mean length to the extent that its direction wanders.
@@ -49,7 +55,7 @@ def _features() -> dict[str, Column]:
         "sensor": F.array_position(F.lit(list(SENSORS)), F.col("sensor")),
         "level": size(mean),
         "spread": spread,
-        "spread without knocks": size(F.get("quartiles", 1) - F.get("quartiles", 0)),
+        "spread without knocks": size(quartile(3) - quartile(1)),
         "change": change,
         "peak": size(F.col("max_mag") - mean),
         "turning": turning,

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from sensorloom.functions.formats import format_hundredths, format_rate
 from sensorloom.functions.times import clock_text, floor_div
 from sensorloom.operators.feeds import keyed_records
-from sensorloom.operators.ordered import PART, SLICE, cut, up_to_here
+from sensorloom.operators.ordered import PART, SLICE, cut, divide_crowded, up_to_here
 from sensorloom.schemas import ARRIVAL_ORDER, STATS, USER_STATE
+from sensorloom.session import checkpointed
 
 BURST_GAP_MS = 5_000
 # What identifies a slice.
@@ -38,9 +39,9 @@ class Counting:
     order: Sequence[str] = ARRIVAL_ORDER
     forward_only: bool = False
 
-    def sliced(self, readings: DataFrame, for_sorting: bool = False) -> DataFrame:
-        """The keyed records with their slice. `for_sorting` also divides crowded slices."""
-        return cut(keyed_records(readings), ["user_id"], self.order, self.gap_ms, ties=for_sorting)
+    def sliced(self, readings: DataFrame) -> DataFrame:
+        """The keyed records with their slice."""
+        return cut(keyed_records(readings), self.order[0], self.gap_ms)
 
     def chain(
         self, rows: DataFrame, start: DataFrame | None = None, extras: Sequence[Column] = ()
@@ -78,8 +79,15 @@ class Counting:
         slices = self._summarise(rows, start, extras)
         return slices.withColumns(neighbours).withColumns(steps).withColumns(totals).drop("_start")
 
+    def bounded(
+        self, rows: DataFrame, slices: DataFrame, start: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Rows and their checkpointed or cached `chain`, with any crowded slices divided."""
+        divided = divide_crowded(rows, slices, ["user_id"], self.order)
+        return (rows, slices) if divided is None else (divided, self.chain(divided, start))
+
     def per_record(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
-        """Add gap_ms, burst_no, record_count, elapsed_cs and resumed to the rows of a `chain`."""
+        """Add gap_ms, burst_no, record_count, elapsed_cs and resumed to `bounded` rows."""
         openings = slices.select(
             *USER_SLICE,
             "burst_no",
@@ -160,8 +168,9 @@ def with_counters(
     `start` holds, per user, the record_count, elapsed_cs and prev_ms to continue from.
     """
     counting = Counting(gap_ms, order)
-    rows = counting.sliced(readings, for_sorting=True)
-    return counting.per_record(rows, counting.chain(rows, start)).drop(SLICE, PART)
+    rows = counting.sliced(readings)
+    rows, slices = counting.bounded(rows, checkpointed(counting.chain(rows, start)), start)
+    return counting.per_record(rows, slices).drop(SLICE, PART)
 
 
 def final_counters(

@@ -29,7 +29,8 @@ _PRECISE_BELOW_CS = 100_000
 def with_float32_counters(readings: DataFrame, leg_ms: int = 6 * HOUR_MS) -> DataFrame:
     """Add the exact counters, and time_sum_sec and count_per_second as single precision has it."""
     counting = Counting()
-    rows = counting.sliced(readings, for_sorting=True)
+    rows = counting.sliced(readings)
+    rows, chained = counting.bounded(rows, checkpointed(counting.chain(rows)))
     arrivals = F.col("arrivals")
     # A gap of zero can move a total of over 18 hours once, but no total twice.
     thinned = F.filter(arrivals, lambda at, index: ~at.eqNullSafe(F.get(arrivals, index - 2)))
@@ -38,8 +39,9 @@ def with_float32_counters(readings: DataFrame, leg_ms: int = 6 * HOUR_MS) -> Dat
         .agg(F.sort_array(F.collect_list("arrival_ms")).alias("arrivals"))
         .withColumn("arrivals", thinned)
     )
-    slices = checkpointed(counting.chain(rows).join(summaries, list(USER_SLICE)))
+    slices = checkpointed(chained.join(summaries, list(USER_SLICE)))
 
+    # Positions count from 1 and `get` from 0, so this is the entry after an instant's first.
     second = F.array_position(arrivals, F.col("arrival_ms")).cast("int")
     is_tied = (F.col("gap_ms") == 0) & (F.get(arrivals, second) == F.col("arrival_ms"))
     total_cs = F.get("totals", F.when(is_tied, second).otherwise(second - 1))

@@ -7,12 +7,11 @@ it as a single summary row, or as a copy of the few rows at its border.
 """
 
 import logging
-import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import MINUTE_MS, floor_div
@@ -25,10 +24,7 @@ SLICE = "_slice"
 PART = "_part"
 
 MAX_SLICE_ROWS_SETTING = "spark.sensorloom.maxSliceRows"
-DEFAULT_MAX_SLICE_ROWS = 100_000
 MAX_BROADCAST_SLICES = 100_000
-# Beyond this number of tasks, parts become larger instead of more numerous.
-_MAX_PARTS = 50_000
 
 # Slice widths for positions such as log offsets, whose range no calendar limits.
 WIDE_RANGE = (2**16, 2**16)
@@ -39,38 +35,52 @@ def up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def cut(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int, ties: bool = False
-) -> DataFrame:
-    """Add the columns `SLICE` and `PART`, which together never fall along a key's `order`.
+def cut(rows: DataFrame, position: str, width: int) -> DataFrame:
+    """Add `SLICE`, which covers `width` values of the never null `position`, and `PART` as 0.
 
-    A slice covers `width` values of the position `order[0]`, which bounds its size as long as
-    positions do not repeat. Set `ties` where they can. The slices are then counted first, in a job
-    of its own, and those above `spark.sensorloom.maxSliceRows` are divided into ranges of `order`
-    of about that many rows. Neither keys nor positions may be null.
+    That bounds a key's rows per slice if positions do not repeat. Otherwise see `divide_crowded`.
     """
-    sliced = rows.withColumns({SLICE: floor_div(order[0], width), PART: F.lit(0)})
-    return _divide_crowded(sliced, [*keys, SLICE], order) if ties else sliced
+    return rows.withColumns({SLICE: floor_div(position, width), PART: F.lit(0).cast("long")})
 
 
-def _divide_crowded(sliced: DataFrame, group: list[str], order: Sequence[str]) -> DataFrame:
-    limit = int(sliced.sparkSession.conf.get(MAX_SLICE_ROWS_SETTING, str(DEFAULT_MAX_SLICE_ROWS)))
-    sizes = sliced.groupBy(group).count().where(F.col("count") > limit)
-    n_slices, n_rows = sizes.agg(F.count("*"), F.sum("count")).first()
-    if n_slices == 0:
-        return sliced
+def divide_crowded(
+    sliced: DataFrame, sizes: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
+    """Number `PART` along `order` within slices that are too large; None if there are none.
 
-    log.info("dividing %d crowded slices that hold %d rows", n_slices, n_rows)
-    crowded = checkpointed(sizes.select(group))
-    if n_slices <= MAX_BROADCAST_SLICES:
+    `sizes` has the `n_records` of every key's slices, and should be checkpointed or cached.
+    """
+    n_rows, largest = sizes.agg(F.sum("n_records"), F.max("n_records")).fillna(0).first()
+    limit = max_slice_rows(sliced.sparkSession, n_rows)
+    if largest <= limit:
+        return None
+
+    group = [*keys, SLICE]
+    crowded = sizes.where(F.col("n_records") > limit).select(group)
+    n_crowded = crowded.count()
+    log.info("dividing %d slices of more than %d rows", n_crowded, limit)
+    if n_crowded <= MAX_BROADCAST_SLICES:
         crowded = F.broadcast(crowded)
-    n_parts = min(math.ceil(n_rows / limit), _MAX_PARTS)
-    ranged = sliced.join(crowded, group, "left_semi").repartitionByRange(n_parts, *group, *order)
-    # The ranges come from a sample, so they are fixed here for all who read the result.
-    divided = checkpointed(ranged.withColumn(PART, F.spark_partition_id()))
+    # The sort takes its ranges from a sample, so the numbers are fixed once for all readers.
+    divided = checkpointed(
+        sliced.join(crowded, group, "left_semi")
+        .orderBy(*group, *order)
+        .withColumn(PART, F.monotonically_increasing_id())
+    ).withColumn(PART, floor_div(PART, limit))
     return sliced.join(crowded, group, "left_anti").unionByName(divided)
 
 
+def max_slice_rows(spark: SparkSession, n_rows: int) -> int:
+    """The most rows that one slice of an input of `n_rows` may hold undivided.
+
+    Dividing costs a sort, so unless `spark.sensorloom.maxSliceRows` says otherwise it is kept for
+    slices that would hold up their stage: those over a quarter of one core's share of the rows.
+    """
+    quarter_share = n_rows // (4 * spark.sparkContext.defaultParallelism)
+    usual = min(max(quarter_share, 100_000), 10_000_000)
+    return int(spark.conf.get(MAX_SLICE_ROWS_SETTING, str(usual)))
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -82,8 +92,9 @@ def with_preceding(
     """Add, for each fold, its aggregate over all earlier rows of the same key; null on the first.
 
     A sum gives running totals and ranks. The max of a struct that starts with the position gives
-    the previous row. `widths[0]` and `ties` go to `cut`. The slices' totals are scanned in the
-    same way, in groups of `widths[1]` slices and so on, and only the last level is sorted per key.
+    the previous row. The position `order[0]` is cut into slices of `widths[0]`. Their totals are
+    scanned in the same way, in groups of `widths[1]` slices and so on, and only the last level is
+    sorted per key. Set `ties` if any number of rows can share a position. Keys may not be null.
     """
     combiners = {name: combine for name, (combine, _) in folds.items()}
     inputs = rows.withColumns({name: value for name, (_, value) in folds.items()})
@@ -103,12 +114,19 @@ def _scan(
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumns({name: f(name).over(earlier) for name, f in combiners.items()})
 
-    sliced = cut(rows, keys, order, widths[0], ties)
-    totals = (
-        sliced.groupBy(SLICE, PART, *keys)
-        .agg(*(f(name).alias(name) for name, f in combiners.items()))
-        .withColumnsRenamed({SLICE: "_major", PART: "_minor"})
-    )
+    def totals_of(sliced: DataFrame, *extras: Column) -> DataFrame:
+        folded = (f(name).alias(name) for name, f in combiners.items())
+        return sliced.groupBy(SLICE, PART, *keys).agg(*folded, *extras)
+
+    sliced = cut(rows, order[0], widths[0])
+    totals = totals_of(sliced)
+    if ties:
+        sizes = checkpointed(totals_of(sliced, F.count("*").alias("n_records")))
+        totals = sizes.drop("n_records")
+        if (divided := divide_crowded(sliced, sizes, keys, order)) is not None:
+            sliced, totals = divided, totals_of(divided)
+
+    totals = totals.withColumnsRenamed({SLICE: "_major", PART: "_minor"})
     carried = _scan(totals, keys, ["_major", "_minor"], combiners, widths[1:])
     # A carried row has no position, so it sorts before the rows of its slice.
     seeded = sliced.unionByName(

@@ -8,6 +8,8 @@ The data moves like this:
     linear_acceleration -> linear_acceleration_rounded
 """
 
+import logging
+import time
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial, reduce
 
@@ -36,6 +38,8 @@ from sensorloom.streaming import outputs
 from sensorloom.streaming.flows import Flow, catch_up
 from sensorloom.streaming.intake import DEAD_LETTERS
 
+log = logging.getLogger(__name__)
+
 _ROUNDED = "linear_acceleration_rounded"
 
 # How the rows of each output become messages, and the order in which one key's are sent.
@@ -112,6 +116,19 @@ class LiveService:
         """Start or resume one flow, with a micro-batch every `interval`, such as '5 seconds'."""
         return self.flow(name).start((self._state / "checkpoints" / name).location, interval)
 
+    def serve(self, interval: str, names: Collection[str] = (), check_every_s: float = 30) -> None:
+        """Run the named flows, by default all, until each has been stopped.
+
+        A flow that fails is logged and resumed at the next check, while the others go on.
+        """
+        queries = {name: self.start(name, interval) for name in names or self.names}
+        while any(query.isActive or query.exception() for query in queries.values()):
+            time.sleep(check_every_s)
+            for name, query in queries.items():
+                if not query.isActive and query.exception():
+                    log.error("resuming the flow %s, which failed: %s", name, query.exception())
+                    queries[name] = self.start(name, interval)
+
     def catch_up(self, names: Collection[str] = ()) -> None:
         """Let the named flows, by default all, handle the input that is there now, and return."""
         flows = {name: self.flow(name) for name in names or self.names}

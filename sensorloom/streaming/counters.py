@@ -41,11 +41,11 @@ class LiveCounters:
     def __call__(self, readings: DataFrame, batch_id: int) -> None:
         counting = self._counting
         start = self.states.read(readings.sparkSession, before=batch_id)
-        rows = counting.sliced(readings, for_sorting=self._emit is not None)
+        rows = counting.sliced(readings)
         slices = counting.chain(rows, start, [counting.last_record()])
         if self._emit is None:
             self.states.upsert(counting.per_user(slices), batch_id)
             return
         with cached(slices):
             self.states.upsert(counting.per_user(slices), batch_id)
-            self._emit(counting.per_record(rows, slices), batch_id)
+            self._emit(counting.per_record(*counting.bounded(rows, slices, start)), batch_id)

@@ -81,7 +81,8 @@ class Flow:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A query copies the session's settings when it starts.
         with settings_applied(self.spark, unset):
-            return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+            writer = self.writer.queryName(checkpoint).trigger(**trigger)
+            return writer.start(checkpointLocation=checkpoint)
 
 
 def catch_up(flows: Mapping[str, Flow], checkpoints: Dataset) -> None:

@@ -31,8 +31,8 @@ class LateRowAlarm(StreamingQueryListener):
         """Check the counts of a finished micro-batch."""
         progress = event.progress
         if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            message = "query %s missed late rows in batch %d; consider a larger disorder_ms"
-            log.warning(message, progress.id, progress.batchId)
+            message = "%s missed late rows in batch %d; consider a larger disorder_ms"
+            log.warning(message, progress.name, progress.batchId)
 
     def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
         """There is nothing to check yet."""

@@ -1,6 +1,7 @@
-"""Making a job stop at a chosen moment, as a crash would."""
+"""Making a job stop at a chosen moment, as a crash would, and waiting for what follows."""
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -25,3 +26,11 @@ def crash_at(folder: str, published: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
         patch.setattr(files, "publish", publish_or_fail)
         yield
+
+
+def wait_until(condition: Callable[[], bool], limit_s: float = 120) -> None:
+    """Return once something that another thread does has happened."""
+    deadline = time.monotonic() + limit_s
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)

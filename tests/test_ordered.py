@@ -45,12 +45,19 @@ def test_a_third_of_all_rows_on_one_instant_are_divided(spark, monkeypatch, may_
     rows = spark.range(30_000).selectExpr(
         "'hot' AS key", "if(id % 3 = 0, 50, id) AS at", f"{seq} AS seq"
     )
+    sliced = ordered.cut(rows, "at", 100)
+    sizes = sliced.groupBy("key", SLICE).agg(F.count("*").alias("n_records"))
     with settings_applied(spark, {ordered.MAX_SLICE_ROWS_SETTING: "500"}):
-        sliced = ordered.cut(rows, ["key"], ["at", "seq"], 100, ties=True)
-    places = rows_of(sliced.orderBy("at", "seq").select(SLICE, PART))
+        divided = ordered.divide_crowded(sliced, sizes, ["key"], ["at", "seq"])
+    places = rows_of(divided.orderBy("at", "seq").select(SLICE, PART))
     assert len(places) == 30_000
     assert places == sorted(places)
-    assert max(len(list(part)) for _, part in groupby(places)) < 1_000
+    assert max(len(list(part)) for _, part in groupby(places)) <= 500
+
+
+def test_the_limit_on_slices_grows_with_the_input_within_bounds(spark):
+    limits = [ordered.max_slice_rows(spark, n_rows) for n_rows in (0, 10**12)]
+    assert limits == [100_000, 10_000_000]
 
 
 def test_margins_show_each_row_its_neighbours(events):

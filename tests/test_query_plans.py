@@ -33,12 +33,11 @@ def test_forwarding_formatting_and_encoding_need_no_shuffle(spark, sample_dir, r
         assert "Exchange" not in plan_of(rows)
 
 
-def test_the_counters_stay_in_the_jvm_and_read_no_values(readings, plan_of):
+def test_the_counters_shuffle_readings_once_and_without_values(readings, plan_of):
     plan = plan_of(counters.stats_records(readings))
     assert not re.search("Python|Arrow|Pandas|Join|SinglePartition|vals#", plan)
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(time_ms)" in plan
-    # Two shuffles carry slice summaries, and one the readings.
-    assert plan.count("Exchange") == 3
+    assert plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize(

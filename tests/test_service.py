@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Thread
 
 import pytest
 from pyspark.sql import types as T
@@ -16,7 +17,7 @@ from sensorloom.sources.datasets import Dataset, DatasetError
 from sensorloom.sources.inputs import input_dataset
 from tests import models, wire
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.faults import crash_at
+from tests.faults import crash_at, wait_until
 from tests.tables import T0, deliver, frame, load, reading
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -129,6 +130,28 @@ def test_a_stopped_flow_catches_up_while_the_others_go_on(spark, config, tmp_pat
     assert_same_rows(counted.select("sensor", "time_sum_sec"), expected)
 
 
+def test_a_flow_that_fails_is_resumed(spark, config, tmp_path, caplog):
+    # A file where the flow needs a folder makes it fail until the file is gone.
+    obstacle = tmp_path / "out" / "stats"
+    obstacle.parent.mkdir()
+    obstacle.touch()
+    deliver(tmp_path / "light", [reading(1, "a", 0)], FEED)
+    running = service.LiveService(spark, config)
+    supervisor = Thread(target=running.serve, args=("1 second", ["all_sensors", "stats"], 1))
+    supervisor.start()
+    try:
+        wait_until(lambda: "resuming the flow stats" in caplog.text)
+        obstacle.unlink()
+        deliver(tmp_path / "light", [reading(2, "a", 10)], FEED)
+        wait_until(lambda: running.read("stats").count() == 2)
+    finally:
+        while supervisor.is_alive():
+            for query in spark.streams.active:
+                query.stop()
+            supervisor.join(0.2)
+    assert_same_rows(running.read("stats").select("seq", "record_count"), [(1, 1), (2, 2)])
+
+
 def test_the_live_service_takes_over_and_keeps_every_monitor(spark, odd_config, odd_dir, tmp_path):
     activity.train_activity_classifier(spark, odd_dir, str(tmp_path / "training"))
     config = replace(

@@ -1,7 +1,5 @@
 """What the streaming flows do across crashes, lagging feeds and late copies, and what they keep."""
 
-import time
-
 import pytest
 
 from sensorloom.plans import feeds, live, roster, stats
@@ -15,7 +13,7 @@ from sensorloom.streaming.thinning import thinned
 from sensorloom.streaming.watermarks import LateRowAlarm
 from tests import models
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.faults import crash_at
+from tests.faults import crash_at, wait_until
 from tests.odd_data import DAY
 from tests.tables import T0, deliver, load, reading, write_tables
 
@@ -77,6 +75,13 @@ def test_one_burst_over_more_batches_than_lie_between_compactions(spark, tmp_pat
     assert_matches_sql(table, live.CURRENT_COUNTERS_SQL, data_dir)
 
 
+def test_live_counters_divide_a_flood_at_one_instant(spark, bench, tiny_slices):
+    flow = outputs.stats(bench.stream(), AppendTable(bench.out / "stats", STATS), bench.out / "s")
+    for first in (1, 21):
+        bench.feed(flow, [row(seq, "a", 0) for seq in range(first, first + 20)])
+    assert_same_rows(flow.read(spark).select("seq", "record_count"), [(n, n) for n in range(1, 41)])
+
+
 def test_a_lagging_feed_neither_rewinds_nor_resets_the_counters(spark, bench):
     flow = outputs.stats(bench.stream(), AppendTable(bench.out / "stats", STATS), bench.out / "s")
     bench.feed(flow, [row(1, "a", 20_000), row(2, "a", 21_000)])
@@ -100,9 +105,7 @@ def test_rows_within_the_allowed_disorder_count_and_later_ones_are_reported(spar
     try:
         bench.feed(flow, [row(1, "a", 2 * DAY)])
         bench.feed(flow, [row(2, "a", DAY), row(3, "a", 0)])
-        deadline = time.monotonic() + 30
-        while "missed late rows" not in caplog.text and time.monotonic() < deadline:
-            time.sleep(0.1)
+        wait_until(lambda: "missed late rows" in caplog.text)
     finally:
         spark.streams.removeListener(alarm)
     assert caplog.text.count("missed late rows") == 1
