@@ -80,7 +80,8 @@ def engagement(
 ) -> DataFrame:
     """A score from 0 to 1 for each recording, given its readings and its `episodes`.
 
-    It is the weighted mean of those of these components that can be measured:
+    It is the weighted mean of those of these components that can be measured, and `evidence` is
+    their share of all weights.
 
     attention: the mean of `attention` over the recognised windows.
     visibility: the share of time with a light reading that was not dark, as in a pocket.
@@ -101,7 +102,7 @@ def engagement(
         .join(light, list(SERIES), "left")
         .select(*SERIES, "recorded_ms", "main_activity", *WEIGHTS)
         .withColumn("engagement", F.try_divide(points, possible))
-        .withColumn("level", level)
+        .withColumns({"level": level, "evidence": possible / sum(weights.values())})
     )
 
 

@@ -78,19 +78,29 @@ def motion_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return assigned
 
 
-def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell what each user was doing when, as episodes drawn from whichever sensors were working."""
+def activity_timeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store in the table episodes what each user was doing when, from whichever sensors worked.
+
+    One model learns from the labelled windows of all four sensors. Episodes stay within their
+    recording, so two phones that run under one id are never blended.
+    """
     windows = _labelled(spark, data_dir, timeline.sensor_windows(read_readings(spark, data_dir)))
-    return timeline.episodes(activity.fit(windows, max_depth=8), windows)
+    episodes = timeline.episodes(activity.fit(windows, max_depth=8), windows)
+    return save(episodes, job_folder(spark, out_dir) / "episodes")
 
 
-def engagement_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_detection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score each recording from 0 to 1 for how engaged its user was with the phone.
 
-    The score combines recognised activity, light and recording behaviour. No table records true
-    engagement, so it is an index with stated weights, and its components are returned with it.
+    The score combines the `activity_timeline`, light and recording behaviour. No input records true
+    engagement, so it is an index with stated weights. The table engagement holds it together with
+    its components.
     """
-    return timeline.engagement(read_readings(spark, data_dir), activity_timeline(spark, data_dir))
+    out = job_folder(spark, out_dir)
+    episodes = activity_timeline(spark, data_dir, out.location)
+    return save(timeline.engagement(read_readings(spark, data_dir), episodes), out / "engagement")
 
 
 def _labelled(spark: SparkSession, data_dir: str, windows: DataFrame) -> DataFrame:

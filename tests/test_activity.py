@@ -202,6 +202,7 @@ def test_a_handled_phone_in_the_light_scores_above_one_resting_in_the_dark(spark
     assert scores["busy"].engagement > scores["teacher"].engagement > scores["away"].engagement
     assert (scores["busy"].level, scores["away"].level) == ("high", "low")
     assert (scores["away"].visibility, scores["away"].continuity) == (0.0, 0.5)
+    assert scores["away"].evidence == pytest.approx(1)
 
 
 def test_episodes_of_a_recording_never_overlap(spark, data_dir):

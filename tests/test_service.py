@@ -92,7 +92,14 @@ def test_a_rebuild_after_a_crash_gives_every_published_field(spark, odd_config,
         assert_matches_sql(written[name].drop("arrival_ms"), statement, odd_dir)
 
 
-def test_a_rebuild_reads_and_writes_any_file_format(spark, config):
+def caught_up(spark, config):
+    running = service.LiveService(spark, config)
+    running.catch_up()
+    return {name: running.read(name) for name in OUTPUTS}
+
+
+@pytest.mark.parametrize("run", [service.rebuild, caught_up])
+def test_feeds_and_outputs_may_have_any_file_format(spark, config, run):
     def in_formats(datasets):
         formats = zip(datasets, ("orc", "json", "avro", "parquet"), strict=True)
         return {name: replace(datasets[name], format=each) for name, each in formats}
@@ -100,7 +107,7 @@ def test_a_rebuild_reads_and_writes_any_file_format(spark, config):
     mixed = replace(config, feeds=in_formats(config.feeds), outputs=in_formats(config.outputs))
     for number, feed in enumerate(mixed.feeds.values()):
         feed.append(frame(spark, [reading(1, "a", 100 * number)], FEED))
-    totals = service.control_totals(service.rebuild(spark, mixed)).drop("day")
+    totals = service.control_totals(run(spark, mixed)).drop("day")
     assert_same_rows(totals, zip(OUTPUTS, (4, 1, 4, 1), (12, 30, 10, 1), strict=True))
 
 
