@@ -1,4 +1,8 @@
-"""Arithmetic on epoch milliseconds. No result depends on the session's time zone."""
+"""Arithmetic on epoch milliseconds. No result depends on the session's time zone.
+
+A phone may send any bigint as its time, such as nanoseconds or a marker for 'unknown'. Nothing here
+overflows, so one such reading cannot stop a job.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,16 +12,27 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+_LONGEST_MS = 2**63 - 1
+# After 400 years the calendar repeats, and with it the rules of daylight saving time.
+_CALENDAR_CYCLE_MS = 146_097 * DAY_MS
+
 
 def floor_to(value: Column | str, width: int) -> Column:
-    """The greatest multiple of `width` at or below `value`, also for negative values."""
+    """The greatest multiple of `width` at or below `value`; null if no bigint is that low."""
+    return F.try_subtract(value, F.pmod(value, F.lit(width)))
+
+
+def floor_div(value: Column | str, width: int, offset: int = 0) -> Column:
+    """Exact integer division of `value` plus `offset`, toward minus infinity."""
     value = F.col(value) if isinstance(value, str) else value
-    return value - F.pmod(value, F.lit(width))
+    rest = value % width + offset
+    return F.call_function("div", value, F.lit(width)) + F.floor(rest / width)
 
 
-def floor_div(value: Column | str, width: int) -> Column:
-    """Exact integer division toward minus infinity."""
-    return F.call_function("div", floor_to(value, width), F.lit(width))
+def time_between(earlier: Column | str, later: Column | str) -> Column:
+    """`later` minus `earlier`, or the greatest bigint if it is more. Null if either is null."""
+    earlier, later = (F.col(at) if isinstance(at, str) else at for at in (earlier, later))
+    return F.coalesce(F.try_subtract(later, earlier), F.when(later > earlier, _LONGEST_MS))
 
 
 def utc_day(epoch_ms: Column | str) -> Column:
@@ -28,11 +43,18 @@ def utc_day(epoch_ms: Column | str) -> Column:
 def clock_text(epoch_ms: Column, zone: str = "UTC") -> Column:
     """An instant on the 12-hour clock of `zone` as hh:mm:ss:SSS; midnight is 12:00:00:000."""
     if zone != "UTC":
-        epoch_ms = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(epoch_ms), zone))
+        # Far from the present, a nearer instant at the same point of the cycle stands in.
+        cycles = F.greatest(F.least(floor_div(epoch_ms, _CALENDAR_CYCLE_MS), F.lit(1)), F.lit(-2))
+        nearer = cycles * _CALENDAR_CYCLE_MS + F.pmod(epoch_ms, F.lit(_CALENDAR_CYCLE_MS))
+        epoch_ms = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(nearer), zone))
+
+    def field(unit_ms: int, period_ms: int) -> Column:
+        return F.call_function("div", F.pmod(epoch_ms, F.lit(period_ms)), F.lit(unit_ms))
+
     fields = [
-        (F.pmod(floor_div(epoch_ms, HOUR_MS) - 1, F.lit(12)) + 1, 2),
-        (F.pmod(floor_div(epoch_ms, MINUTE_MS), F.lit(60)), 2),
-        (F.pmod(floor_div(epoch_ms, SECOND_MS), F.lit(60)), 2),
-        (F.pmod(epoch_ms, F.lit(SECOND_MS)), 3),
+        ((field(HOUR_MS, DAY_MS) + 11) % 12 + 1, 2),
+        (field(MINUTE_MS, HOUR_MS), 2),
+        (field(SECOND_MS, MINUTE_MS), 2),
+        (field(1, SECOND_MS), 3),
     ]
     return F.concat_ws(":", *(F.lpad(value.cast("string"), size, "0") for value, size in fields))

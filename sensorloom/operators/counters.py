@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.formats import format_hundredths, format_rate
-from sensorloom.functions.times import clock_text, floor_div
+from sensorloom.functions.times import clock_text, floor_div, time_between
 from sensorloom.operators.feeds import keyed_records
-from sensorloom.operators.ordered import PART, SLICE, cut, divide_crowded, up_to_here
+from sensorloom.operators.ordered import PART, SLICE, before_here, cut, divide_crowded, up_to_here
 from sensorloom.schemas import ARRIVAL_ORDER, STATS, USER_STATE
 from sensorloom.session import checkpointed
 
@@ -58,7 +58,7 @@ class Counting:
         """
         user = Window.partitionBy("user_id").orderBy(SLICE, PART)
         burst = up_to_here(Window.partitionBy("user_id", "burst_no").orderBy(SLICE, PART))
-        gap = F.col("first_ms") - F.col("before_ms")
+        gap = time_between("before_ms", "first_ms")
         continued = F.col("burst_no") == 1
         count_from = F.when(continued, F.zeroifnull("_start.record_count")).otherwise(-1)
         elapsed_from = F.when(continued, F.zeroifnull("_start.elapsed_cs")).otherwise(0)
@@ -100,9 +100,9 @@ class Counting:
         clock = F.col(self.order[0])
         window = Window.partitionBy("user_id", SLICE, PART).orderBy(*self.order)
         so_far = up_to_here(window)
-        gap = clock - F.lag("_at").over(window)
+        before, gap = F.lag("_at").over(window), time_between("_before", clock)
         if self.forward_only:
-            gap = F.greatest(F.least(gap, clock - F.first("_at").over(so_far)), F.lit(0))
+            before, gap = F.max("_at").over(before_here(window)), F.greatest(gap, F.lit(0))
         step_cs = F.coalesce("elapsed_cs", self._added_cs(F.col("gap_ms")))
         counters = {
             "record_count": F.sum("record_count").over(so_far),
@@ -113,10 +113,11 @@ class Counting:
         return (
             rows.withColumns({"_at": clock, "record_count": F.lit(1).cast("long")})
             .unionByName(openings, allowMissingColumns=True)
+            .withColumn("_before", before)
             .withColumn("gap_ms", gap)
             .withColumns(counters)
             .where(clock.isNotNull())
-            .drop("_at")
+            .drop("_at", "_before")
         )
 
     def last_record(self) -> Column:
@@ -154,7 +155,7 @@ class Counting:
 
     def _added_cs(self, gap: Column) -> Column:
         """The hundredths of a second that a gap adds: none if it is a silence or does not exist."""
-        return F.when(gap < self.gap_ms, floor_div(gap + 5, 10)).otherwise(0)
+        return F.when(gap < self.gap_ms, floor_div(gap, 10, offset=5)).otherwise(0)
 
 
 def with_counters(

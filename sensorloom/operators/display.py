@@ -51,7 +51,7 @@ def downsample(samples: DataFrame, bucket_ms: int = 5_000) -> DataFrame:
 
     def outline(number: int, axis: str) -> Column:
         lowest = F.min(F.struct(axis, time))
-        highest = F.max(F.struct(axis, (-time).alias("earliness")))
+        highest = F.min(F.struct(-F.col(axis), time, axis))
         return F.struct(
             F.lit(number).alias("axis"),
             F.count("*").alias("n_samples"),
@@ -60,7 +60,7 @@ def downsample(samples: DataFrame, bucket_ms: int = 5_000) -> DataFrame:
             lowest[axis].alias("min_val"),
             lowest.time_ms.alias("min_ms"),
             highest[axis].alias("max_val"),
-            (-highest.earliness).alias("max_ms"),
+            highest.time_ms.alias("max_ms"),
         )
 
     return (

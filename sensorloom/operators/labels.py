@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import HOUR_MS, floor_to
+from sensorloom.functions.times import HOUR_MS, time_between
 from sensorloom.operators.ordered import with_preceding
 from sensorloom.schemas import SERIES
 
@@ -14,9 +14,8 @@ MAX_ACTIVITIES = 100
 def with_labels(windows: DataFrame, labels: DataFrame, length_ms: int) -> DataFrame:
     """Add `label`: the activity on which all labels that cover the whole window agree, or null.
 
-    Windows start at multiples of `length_ms`. There is no range join: labels and windows are laid
-    on one timeline, along which each activity carries how far its labels reach. `windows` is read
-    twice, so pass it checkpointed.
+    There is no range join: labels and windows are laid on one timeline, along which each activity
+    carries how far its labels reach. `windows` is read twice, so pass it checkpointed.
     """
     stretches = (
         labels.withColumn("activity", F.lower(F.trim("activity")))
@@ -30,8 +29,7 @@ def with_labels(windows: DataFrame, labels: DataFrame, length_ms: int) -> DataFr
         return windows.withColumn("label", F.lit(None).cast("string"))
 
     reaches = {f"_reach_{number}": name for number, name in enumerate(sorted(names))}
-    first_window = floor_to(F.col("start_ms") + (length_ms - 1), length_ms).alias("window_ms")
-    starts = stretches.groupBy(*SERIES, first_window).agg(
+    starts = stretches.groupBy(*SERIES, F.col("start_ms").alias("window_ms")).agg(
         *(
             F.max(F.when(F.col("activity") == name, F.col("end_ms"))).alias(reach)
             for reach, name in reaches.items()
@@ -44,7 +42,7 @@ def with_labels(windows: DataFrame, labels: DataFrame, length_ms: int) -> DataFr
         {reach: (F.max, F.col(reach)) for reach in reaches},
         [HOUR_MS],
     )
-    end = F.col("window_ms") + length_ms
-    covering = F.array_compact(F.array(*(F.when(F.col(r) >= end, n) for r, n in reaches.items())))
+    claims = (F.when(time_between("window_ms", r) >= length_ms, n) for r, n in reaches.items())
+    covering = F.array_compact(F.array(*claims))
     label = F.when(F.array_size(covering) == 1, F.get(covering, 0))
     return timeline.where("_is_window").select(*windows.columns, label.alias("label"))

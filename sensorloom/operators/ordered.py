@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import MINUTE_MS, floor_div
+from sensorloom.functions.times import MINUTE_MS, floor_div, time_between
 from sensorloom.operators.groups import Fold
 from sensorloom.session import checkpointed
 
@@ -35,6 +35,11 @@ def up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before_here(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows of the partition that precede the current row."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def cut(rows: DataFrame, position: str, width: int) -> DataFrame:
     """Add `SLICE`, which covers `width` values of the never null `position`, and `PART` as 0.
 
@@ -110,8 +115,7 @@ def _scan(
     ties: bool = False,
 ) -> DataFrame:
     if not widths:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = before_here(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumns({name: f(name).over(earlier) for name, f in combiners.items()})
 
     def totals_of(sliced: DataFrame, *extras: Column) -> DataFrame:
@@ -144,8 +148,7 @@ def with_margins(
     A window over a slice then sees all neighbours within that reach. `is_original` drops the
     copies afterwards.
     """
-    at = F.col(position)
-    reached = F.sequence(floor_div(at - after, width), floor_div(at + before, width))
+    reached = F.sequence(floor_div(position, width, -after), floor_div(position, width, before))
     return rows.withColumn(SLICE, F.explode(reached))
 
 
@@ -177,7 +180,7 @@ def runs(
         """Whether a piece of a run carries on from the piece before it."""
         tests = [F.col(name) == F.lag(name).over(window) for name in values]
         if max_step is not None:
-            tests.append(F.col("run_start") - F.lag("run_end").over(window) <= max_step)
+            tests.append(time_between(F.lag("run_end").over(window), "run_start") <= max_step)
         return F.coalesce(reduce(and_, tests), F.lit(False))
 
     def merge(pieces: DataFrame, group: str, window: WindowSpec) -> DataFrame:

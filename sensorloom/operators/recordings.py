@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import MINUTE_MS, utc_day
+from sensorloom.functions.times import MINUTE_MS, time_between, utc_day
 from sensorloom.operators.components import component_roots
 from sensorloom.operators.feeds import keyed_records
 from sensorloom.operators.groups import with_group_totals
@@ -91,7 +91,7 @@ def overlaps(readings: DataFrame) -> DataFrame:
         F.least("earlier_id", "session_id").alias("session_a"),
         F.greatest("earlier_id", "session_id").alias("session_b"),
         F.col("start_ms").alias("from_ms"),
-        (F.least("earlier_end_ms", "end_ms") - F.col("start_ms")).alias("overlap_ms"),
+        time_between("start_ms", F.least("earlier_end_ms", "end_ms")).alias("overlap_ms"),
     )
 
 

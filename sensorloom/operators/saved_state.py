@@ -80,7 +80,7 @@ def audit(changelog: DataFrame, gap_ms: int = BURST_GAP_MS) -> DataFrame:
     gap = F.col("prev_ms") - before.saved.prev_ms
     is_reset = (count == 0) & (elapsed == 0)
     is_step = (count - before.saved.record_count == 1) & (
-        F.abs(elapsed - before.elapsed_cs - floor_div(gap + 5, 10)) <= 1
+        F.abs(elapsed - before.elapsed_cs - floor_div(gap, 10, offset=5)) <= 1
     )
     verdict = (
         F.when(F.col("saved").isNull(), "deleted")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_to
+from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_to, time_between
 from sensorloom.functions.vectors import AXES, euclidean_length
 from sensorloom.operators.feeds import keyed_records
 from sensorloom.operators.ordered import (
@@ -79,9 +79,8 @@ def align(readings: DataFrame) -> DataFrame:
 def resample(samples: DataFrame, step_ms: int = 100, max_gap_ms: int = 1_000) -> DataFrame:
     """The axes at every multiple of `step_ms`, interpolated linearly across short gaps."""
     time, grid, before = F.col("time_ms"), F.col("grid_ms"), F.col("before")
-    after = F.when(time - before.time_ms <= max_gap_ms, before.time_ms).otherwise(time - 1)
-    first_point = floor_to(after, step_ms) + step_ms
-    points = F.when(first_point <= time, F.sequence(first_point, time, F.lit(step_ms)))
+    gap = time - before.time_ms
+    points = _multiples(step_ms, time, F.when(gap <= max_gap_ms, gap).otherwise(1))
     share = (grid - before.time_ms) / (time - before.time_ms)
 
     def on_grid(axis: str) -> Column:
@@ -111,13 +110,11 @@ def window_features(
     """
     time, start = F.col("time_ms"), F.col("window_ms")
     order = _slice_order("sensor")
-    earliest = floor_to(time - length_ms, step_ms) + step_ms
-    starts = F.when(earliest <= time, F.sequence(earliest, time, F.lit(step_ms)))
     change = F.abs(F.col("magnitude") - F.lag("magnitude").over(order))
     return (
         with_margins(samples, "time_ms", after=length_ms - math.gcd(step_ms, MINUTE_MS))
         .withColumns({"before_ms": F.lag(time).over(order), "change": change})
-        .withColumn("window_ms", F.explode(starts))
+        .withColumn("window_ms", F.explode(_multiples(step_ms, time, F.lit(length_ms))))
         .where(is_original(start))
         .groupBy(SLICE, "sensor", *SERIES, start)
         .agg(
@@ -237,7 +234,7 @@ def still_and_moving(samples: DataFrame, threshold: float = 1.0) -> DataFrame:
     return runs(seconds, SERIES, "second_ms", ["moving"], ["n_samples"], SECOND_MS).select(
         *SERIES,
         F.col("run_start").alias("start_ms"),
-        (F.col("run_end") + SECOND_MS).alias("end_ms"),
+        F.try_add("run_end", F.lit(SECOND_MS)).alias("end_ms"),
         "moving",
         "n_samples",
     )
@@ -257,7 +254,7 @@ def frozen_stretches(samples: DataFrame, min_samples: int = 8) -> DataFrame:
 def exposure(light: DataFrame, max_hold_ms: int = 5_000) -> DataFrame:
     """Time-weighted light per recording, from `light_samples` that each hold until the next."""
     held, lux = F.col("held_ms"), F.col("before.lux").cast("double")
-    gap = F.col("time_ms") - F.col("before.time_ms")
+    gap = time_between("before.time_ms", "time_ms")
     previous = {"before": (F.max, F.struct("time_ms", "lux"))}
     return (
         with_preceding(light, SERIES, ["time_ms"], previous, [5 * MINUTE_MS])
@@ -273,5 +270,12 @@ def exposure(light: DataFrame, max_hold_ms: int = 5_000) -> DataFrame:
     )
 
 
+def _multiples(step_ms: int, time: Column, within_ms: Column) -> Column:
+    """The multiples of `step_ms` that are less than `within_ms` before `time`; null if none is."""
+    latest, spare_ms = floor_to(time, step_ms), within_ms - 1 - F.pmod(time, F.lit(step_ms))
+    earliest = F.try_subtract(latest, floor_to(spare_ms, step_ms))
+    return F.when(spare_ms >= 0, F.sequence(earliest, latest, F.lit(step_ms)))
+
+
 def _slice_order(*keys: str) -> WindowSpec:
     return Window.partitionBy(SLICE, *keys, *SERIES).orderBy("time_ms")

@@ -49,11 +49,13 @@ def episodes(
     """
     names = activity.activities_of(model)
     fused = _fuse(activity.predict(model, windows), len(names))
-    nearby = Window.partitionBy(SLICE, *SERIES).orderBy("window_ms")
-    nearby = nearby.rangeBetween(-smoothing_ms, smoothing_ms)
+    reach = smoothing_ms // WINDOW_MS
+    in_order = Window.partitionBy(SLICE, *SERIES).orderBy("window_no")
+    nearby = in_order.rangeBetween(-reach, reach)
     averages = [F.avg(F.get("probabilities", p)).over(nearby) for p in range(len(names))]
     decided = (
         with_margins(fused, "window_ms", before=smoothing_ms, after=smoothing_ms)
+        .withColumn("window_no", floor_div("window_ms", WINDOW_MS))
         .withColumn("smoothed", F.array(*averages).cast("array<double>"))
         .where(is_original("window_ms"))
         .withColumn("activity", activity.most_likely(F.col("smoothed"), names))
@@ -64,7 +66,7 @@ def episodes(
     return runs(decided, SERIES, "window_ms", ["activity"], totals, max_hole_ms + WINDOW_MS).select(
         *SERIES,
         F.col("run_start").alias("start_ms"),
-        (F.col("run_end") + WINDOW_MS).alias("end_ms"),
+        F.try_add("run_end", F.lit(WINDOW_MS)).alias("end_ms"),
         "activity",
         F.col("run_rows").alias("n_windows"),
         (F.col("confidence") / F.col("run_rows")).alias("confidence"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.slopes import median_slope
-from sensorloom.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, floor_div, utc_day
+from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_div, time_between, utc_day
 from sensorloom.operators.feeds import keyed_records
 from sensorloom.operators.ordered import SLICE, WIDE_RANGE, with_preceding
 from sensorloom.operators.percentiles import exact_percentiles
@@ -38,7 +38,7 @@ def intervals(minutes: DataFrame) -> DataFrame:
         F.array_max("times").alias("from_ms"),
         F.lead(F.array_min("times")).over(series).alias("to_ms"),
     )
-    return within.unionByName(across).withColumn("interval_ms", F.col("to_ms") - F.col("from_ms"))
+    return within.unionByName(across).withColumn("interval_ms", time_between("from_ms", "to_ms"))
 
 
 def achieved_rates(minutes: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def dropouts(readings: DataFrame, factor: int = 5) -> DataFrame:
     ends = F.stack(F.lit(2), F.col("from_ms") + 1, F.lit(-1), "to_ms", F.lit(1))
     probes = checkpointed(
         intervals(minutes.join(medians, [SLICE, *_SENSOR_SERIES]))
-        .where(F.col("interval_ms") > F.col("median_ms") * factor)
+        .where(F.col("interval_ms") > F.try_multiply("median_ms", F.lit(factor)))
         .select(*SERIES, hole, F.lit(0).alias("weight"), ends.alias("time_ms", "sign"))
     )
     samples = minutes.select(*SERIES, F.explode("times").alias("time_ms"), F.lit(1).alias("weight"))
@@ -91,7 +91,7 @@ def lag_percentiles(readings: DataFrame) -> DataFrame:
     """Exact percentiles of arrival_ms minus time_ms, per sensor and UTC day."""
     lag = F.col("lag_ms")
     lags = readings.where(F.col("time_ms").isNotNull()).withColumns(
-        {"day": utc_day("arrival_ms"), "lag_ms": F.col("arrival_ms") - F.col("time_ms")}
+        {"day": utc_day("arrival_ms"), "lag_ms": time_between("time_ms", "arrival_ms")}
     )
     percents = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
     extras = [
@@ -114,7 +114,7 @@ def out_of_order(readings: DataFrame) -> DataFrame:
             ties=True,
         )
         .where(F.col("time_ms") < F.col("newest_ms"))
-        .select(*readings.columns, (F.col("newest_ms") - F.col("time_ms")).alias("behind_ms"))
+        .select(*readings.columns, time_between("time_ms", "newest_ms").alias("behind_ms"))
     )
 
 
@@ -127,8 +127,8 @@ def clock_offsets(readings: DataFrame) -> DataFrame:
     n_days = F.array_size("days")
     return (
         keyed_records(readings)
-        .groupBy("user_id", floor_div("arrival_ms", DAY_MS).alias("day"))
-        .agg(F.min(F.col("arrival_ms") - F.col("time_ms")).alias("lag"))
+        .groupBy("user_id", F.unix_date(utc_day("arrival_ms")).alias("day"))
+        .agg(F.min(time_between("time_ms", "arrival_ms")).alias("lag"))
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("day", "lag"))).alias("days"))
         .select(

@@ -63,7 +63,7 @@ def motion_pairs(
         own = (F.col(column).alias(f"{name}_{column}") for column in ("seq", "time_ms", "vals"))
         return rows.select(*SERIES, bucket.alias("bucket"), f"{name}_at", *own)
 
-    near = (floor_div(time + offset, bucket_ms) for offset in (-max_delta_ms, max_delta_ms))
+    near = (floor_div(time, bucket_ms, offset) for offset in (-max_delta_ms, max_delta_ms))
     wait = F.expr(f"INTERVAL {milliseconds(max_wait_ms)}")
     return (
         side(accelerometer, "accel", floor_div(time, bucket_ms))
