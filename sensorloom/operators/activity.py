@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from sensorloom.session import cached, concurrently
 WINDOW_MS = 2_000
 WINDOW_KEY = (*SERIES, "window_ms")
 N_FOLDS = 4
+# Labels are free text. A model tells this many apart and pools the rarer ones in one further class.
+MAX_ACTIVITIES = 50
 
 _EXAMPLES_PER_TASK = 200_000
 _MIN_TASKS = 4
@@ -86,10 +88,9 @@ def fit(windows: DataFrame, max_depth: int = 6) -> PipelineModel:
         .sortWithinPartitions("window_ms", *SERIES, "sensor")
         .select("label", array_to_vector(F.col("features")).alias("_vector"))
     )
-    # Keeping a class for unseen labels lets the forest train even on a single activity.
-    indexer = StringIndexer(
-        inputCol="label", outputCol="_class", stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
+    by_frequency = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
+    activities = sorted(row.label for row in by_frequency.take(MAX_ACTIVITIES))
+    indexer = StringIndexerModel.from_labels(activities, "label", "_class", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="_vector",
         labelCol="_class",

@@ -60,6 +60,7 @@ class Counting:
         burst = up_to_here(Window.partitionBy("user_id", "burst_no").orderBy(SLICE, PART))
         gap = time_between("before_ms", "first_ms")
         continued = F.col("burst_no") == 1
+        # The record that ends a silence is not counted.
         count_from = F.when(continued, F.zeroifnull("_start.record_count")).otherwise(-1)
         elapsed_from = F.when(continued, F.zeroifnull("_start.elapsed_cs")).otherwise(0)
         neighbours = {

@@ -1,48 +1,54 @@
 """Attaching what people said they were doing to windows of their recordings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import HOUR_MS, time_between
 from sensorloom.operators.ordered import with_preceding
 from sensorloom.schemas import SERIES
 
-# Each activity becomes a column here and a class of the models, so their number is checked.
-MAX_ACTIVITIES = 100
-
 
 def with_labels(windows: DataFrame, labels: DataFrame, length_ms: int) -> DataFrame:
     """Add `label`: the activity on which all labels that cover the whole window agree, or null.
 
-    There is no range join: labels and windows are laid on one timeline, along which each activity
-    carries how far its labels reach. `windows` is read twice, so pass it checkpointed.
+    There is no range join. A sweep along each recording carries the number of covering labels, the
+    sum of their activities' 64-bit hashes, and the label that reaches furthest. They agree if that
+    label's hash accounts for the whole sum. `windows` is read twice, so pass it checkpointed.
     """
-    stretches = (
+    folds = {
+        "n_covering": (F.sum, F.col("n_covering")),
+        "hashes": (F.sum, F.col("hashes")),
+        "furthest": (F.max, F.col("furthest")),
+    }
+    # A change has no `_is_window`, so it sorts before a window at the same time.
+    timeline = windows.withColumn("_is_window", F.lit(True)).unionByName(
+        _changes_in_cover(labels, length_ms), allowMissingColumns=True
+    )
+    swept = with_preceding(timeline, SERIES, ["window_ms", "_is_window"], folds, [HOUR_MS])
+    n_covering, activity = F.col("n_covering"), F.col("furthest.activity")
+    agreed = (n_covering > 0) & (F.col("hashes") == n_covering * _hash(activity))
+    label = F.when(agreed, activity).alias("label")
+    return swept.where("_is_window").select(*windows.columns, label)
+
+
+def _changes_in_cover(labels: DataFrame, length_ms: int) -> DataFrame:
+    """The window starts from which labels cover a window (sign 1), or no longer do (sign -1)."""
+    sign, too_late = F.col("sign"), F.col("end_ms") - (length_ms - 1)
+    ends = F.stack(F.lit(2), "start_ms", F.lit(1), too_late, F.lit(-1)).alias("window_ms", "sign")
+    return (
         labels.withColumn("activity", F.lower(F.trim("activity")))
-        .where("activity <> '' AND user_id IS NOT NULL AND start_ms < end_ms")
+        .where("activity <> '' AND user_id IS NOT NULL")
+        .where(time_between("start_ms", "end_ms") >= length_ms)
         .fillna({"session_id": ""})
-    )
-    names = [name for (name,) in stretches.select("activity").distinct().take(MAX_ACTIVITIES + 1)]
-    if len(names) > MAX_ACTIVITIES:
-        raise ValueError(f"the labels name more than {MAX_ACTIVITIES} different activities")
-    if not names:
-        return windows.withColumn("label", F.lit(None).cast("string"))
-
-    reaches = {f"_reach_{number}": name for number, name in enumerate(sorted(names))}
-    starts = stretches.groupBy(*SERIES, F.col("start_ms").alias("window_ms")).agg(
-        *(
-            F.max(F.when(F.col("activity") == name, F.col("end_ms"))).alias(reach)
-            for reach, name in reaches.items()
+        .select(*SERIES, "activity", "end_ms", ends)
+        .groupBy("window_ms", *SERIES)
+        .agg(
+            F.sum(sign).alias("n_covering"),
+            F.sum(sign * _hash(F.col("activity"))).alias("hashes"),
+            F.max(F.struct("end_ms", "activity")).alias("furthest"),
         )
     )
-    timeline = with_preceding(
-        windows.withColumn("_is_window", F.lit(True)).unionByName(starts, allowMissingColumns=True),
-        SERIES,
-        ["window_ms", "_is_window"],
-        {reach: (F.max, F.col(reach)) for reach in reaches},
-        [HOUR_MS],
-    )
-    claims = (F.when(time_between("window_ms", r) >= length_ms, n) for r, n in reaches.items())
-    covering = F.array_compact(F.array(*claims))
-    label = F.when(F.array_size(covering) == 1, F.get(covering, 0))
-    return timeline.where("_is_window").select(*windows.columns, label.alias("label"))
+
+
+def _hash(activity: Column) -> Column:
+    return F.xxhash64(activity).cast("decimal(19,0)")

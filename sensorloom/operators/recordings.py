@@ -51,27 +51,8 @@ def overlaps(readings: DataFrame) -> DataFrame:
     sessions that one overlaps are then a known range of numbers, which an equi-join fetches. Only
     pairs that are in the result are ever formed.
     """
-    ends = F.posexplode(F.array("start_ms", "end_ms")).alias("is_end", "at_ms")
-    events = (
-        keyed_records(readings)
-        .where(F.col("session_id") != "")
-        .groupBy(*SERIES)
-        .agg(F.min("time_ms").alias("start_ms"), F.max("time_ms").alias("end_ms"))
-        .select(*SERIES, ends)
-    )
-    order = ["at_ms", "is_end", "session_id"]
-    started = {"started": (F.sum, 1 - F.col("is_end"))}
-    sessions = checkpointed(
-        with_preceding(events, ["user_id"], order, started, [MINUTE_MS])
-        .groupBy(*SERIES)
-        .agg(
-            F.min("at_ms").alias("start_ms"),
-            F.max("at_ms").alias("end_ms"),
-            (F.min(F.zeroifnull("started")) + 1).alias("number"),
-            F.max("started").alias("reach"),
-        )
-    )
-
+    sessions = checkpointed(_numbered_sessions(readings))
+    # A session with very many partners is first cut into stretches, which go to different tasks.
     first, reach = F.col("first"), F.col("reach")
     stretches = F.sequence(F.col("number") + 1, reach, F.lit(_PARTNERS_PER_ROW))
     partners = F.sequence(first, F.least(first + (_PARTNERS_PER_ROW - 1), reach))
@@ -119,6 +100,30 @@ def link_users(readings: DataFrame) -> DataFrame:
     return sized.select("user_id", "group_id", "group_size")
 
 
+def _numbered_sessions(readings: DataFrame) -> DataFrame:
+    """Each session's span, its `number` by start, and in `reach` the last one to start in time."""
+    ends = F.posexplode(F.array("start_ms", "end_ms")).alias("is_end", "at_ms")
+    events = (
+        keyed_records(readings)
+        .where(F.col("session_id") != "")
+        .groupBy(*SERIES)
+        .agg(F.min("time_ms").alias("start_ms"), F.max("time_ms").alias("end_ms"))
+        .select(*SERIES, ends)
+    )
+    order = ["at_ms", "is_end", "session_id"]
+    started = {"started": (F.sum, 1 - F.col("is_end"))}
+    return (
+        with_preceding(events, ["user_id"], order, started, [MINUTE_MS])
+        .groupBy(*SERIES)
+        .agg(
+            F.min("at_ms").alias("start_ms"),
+            F.max("at_ms").alias("end_ms"),
+            (F.min(F.zeroifnull("started")) + 1).alias("number"),
+            F.max("started").alias("reach"),
+        )
+    )
+
+
 def _extent() -> list[Column]:
     return [
         F.sum("n_records").alias("n_records"),

@@ -15,11 +15,11 @@ from sensorloom.operators.feeds import keyed_records
 from sensorloom.operators.ordered import (
     SLICE,
     is_original,
-    runs,
     up_to_here,
     with_margins,
     with_preceding,
 )
+from sensorloom.operators.runs import runs
 from sensorloom.schemas import SERIES
 
 # For each sensor, the column that `align` fills and the oldest reading it accepts, in ms.

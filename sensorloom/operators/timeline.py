@@ -10,7 +10,8 @@ from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_div
 from sensorloom.operators import activity
 from sensorloom.operators.activity import WINDOW_KEY, WINDOW_MS
 from sensorloom.operators.feeds import keyed_records
-from sensorloom.operators.ordered import SLICE, is_original, runs, with_margins
+from sensorloom.operators.ordered import SLICE, is_original, with_margins
+from sensorloom.operators.runs import runs
 from sensorloom.operators.samples import light_samples, motion_samples, with_magnitude
 from sensorloom.operators.signals import exposure
 from sensorloom.schemas import MOTION_SENSORS, SERIES

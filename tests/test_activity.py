@@ -82,6 +82,18 @@ def test_a_single_labelled_window_is_enough_to_train(spark, tmp_path):
     assert_same_rows(activity.activity_cross_validation(spark, data_dir), [(1, "resting", 1, 0, 0)])
 
 
+def test_a_model_learns_the_commonest_of_many_activities(spark):
+    rows = [("light", "a", "s", n, [float(n % 2)], ("even", "odd")[n % 2]) for n in range(80)]
+    rows += [("light", "b", "s", n, [2.0], f"typo {n}") for n in range(300)]
+    columns = "sensor string, user_id string, session_id string, window_ms long"
+    windows = frame(spark, rows, f"{columns}, features array<double>, label string")
+    model = recognition.fit(windows)
+    assert len(recognition.activities_of(model)) == recognition.MAX_ACTIVITIES
+    predictions = recognition.predict(model, windows).collect()
+    assert all(row.predicted for row in predictions)
+    assert all(row.predicted == row.label for row in predictions if row.user_id == "a")
+
+
 def test_cross_validation_beats_guessing(spark, study_dir, tmp_path):
     labels = models.window_labels(study_dir)
     sizes = Counter((fold(key[0]), name) for key, name in labels.items() if name)

@@ -11,6 +11,7 @@ from sensorloom.operators import ordered
 from sensorloom.operators.groups import with_group_totals
 from sensorloom.operators.ordered import PART, SLICE
 from sensorloom.operators.percentiles import exact_percentiles
+from sensorloom.operators.runs import runs
 from sensorloom.session import settings_applied
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import frame
@@ -82,7 +83,7 @@ def test_runs_continue_across_slices(spark, max_step, min_rows):
         else:
             expected.append([key, value, at, at, 1, amount])
     points = frame(spark, rows, "key string, at long, value long, amount long")
-    found = ordered.runs(points, ["key"], "at", ["value"], ["amount"], max_step, min_rows, width=16)
+    found = runs(points, ["key"], "at", ["value"], ["amount"], max_step, min_rows, width=16)
     assert_same_rows(found, [run for run in expected if run[4] >= min_rows])
 
 
