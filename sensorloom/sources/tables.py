@@ -1,7 +1,7 @@
 """Three conventions for writing a dataset so that reruns and replays are harmless.
 
-Every write adds one complete subfolder and touches nothing else. Readers therefore never see half
-a result, and a failed run leaves the last good one in place. A table has one writer at a time.
+A version or a batch appears as one complete subfolder. Readers therefore never see half of one,
+and a failed run leaves the last good result in place. A table has one writer at a time.
 """
 
 import re
@@ -66,7 +66,10 @@ class SnapshotTable:
         (self.dataset / f"v{version}").create(rows.select(self.schema.names), self.partition_by)
 
     def insert(self, rows: DataFrame) -> None:
-        """Add files to the current version. Pass only rows that the table does not hold yet."""
+        """Add files to the current version, which spares rewriting it.
+
+        A failure may leave some of them behind, so pass only rows that the table does not hold yet.
+        """
         current = _current_version(rows.sparkSession, self.dataset)
         current.append(rows.select(self.schema.names), self.partition_by)
 
@@ -80,7 +83,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless an earlier attempt already has."""
-        _create_once(self.dataset / f"batch={batch_id}", rows.select(self.schema.names))
+        _write_once(rows.select(self.schema.names), self.dataset, "batch=", batch_id)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those that precede the batch `before`."""
@@ -113,7 +116,7 @@ class KeyedTable:
         earlier = self._merged(rows.sparkSession, self._first_covered(batch_id), batch_id - 1)
         if earlier is not None:
             rows = self._newest(_stamped(earlier, batch_id - 1).union(_stamped(rows, batch_id)))
-        _create_once(self.dataset / f"b{batch_id}", _stamped(rows, batch_id))
+        _write_once(_stamped(rows, batch_id), self.dataset, "b", batch_id)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows, or those that the batch `before` started from."""
@@ -164,9 +167,13 @@ def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
 
 
-def _create_once(dataset: Dataset, rows: DataFrame) -> None:
-    if files.exists(rows.sparkSession, dataset.location):
+def _write_once(rows: DataFrame, table: Dataset, prefix: str, batch_id: int) -> None:
+    spark, folder = rows.sparkSession, table / f"{prefix}{batch_id}"
+    if not files.exists(spark, folder.location):
+        folder.create(rows)
+    elif highest_number(spark, table, prefix) > batch_id:
+        # Only the newest batch is ever repeated. Skipping an older one would lose new rows.
+        raise DatasetError(f"{table.location} is ahead of the checkpoint of its stream")
+    else:
         # A stateful stream commits its state only when the rows of the batch have been consumed.
         rows.write.format("noop").mode("append").save()
-    else:
-        dataset.create(rows)

@@ -45,6 +45,8 @@ def test_a_batch_is_appended_once(spark, tmp_path):
         table.append(frame(spark, [("a", batch_id)], PAIRS), batch_id)
     assert_same_rows(table.read(spark), [("a", 0), ("a", 2)])
     assert_same_rows(table.read(spark, before=2), [("a", 0)])
+    with pytest.raises(DatasetError, match="ahead of the checkpoint"):
+        table.append(frame(spark, [("b", 0)], PAIRS), 0)
 
 
 @pytest.mark.parametrize("compact_whole", [False, True])
