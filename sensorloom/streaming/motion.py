@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_div
+from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_div, floor_to
 from sensorloom.operators.feeds import keyed_records
 from sensorloom.operators.samples import with_axes, with_magnitude
 from sensorloom.schemas import SERIES
+from sensorloom.streaming.thinning import bundled
 from sensorloom.streaming.watermarks import milliseconds, with_event_time
 
 CLOCK_TOLERANCE_MS = MINUTE_MS
@@ -53,26 +54,40 @@ def motion_pairs(
     """Records of one series sampled within `max_delta_ms` that arrive within `max_wait_ms`.
 
     For append mode. The join key includes a short bucket of phone time. That spreads a busy series
-    over all tasks, and a row is compared only with its close neighbours.
+    over all tasks, and a row is compared only with its close neighbours. The rows of a bucket that
+    arrive within one second go through the join in bundles, so a flood of copies makes few rows.
     """
     bucket_ms = 4 * max_delta_ms + 1
-    time = F.col("time_ms")
+    key = [*SERIES, "bucket"]
 
     def side(readings: DataFrame, name: str, bucket: Column) -> DataFrame:
-        rows = with_event_time(keyed_records(readings), f"{name}_at", "arrival_ms", disorder_ms)
-        own = (F.col(column).alias(f"{name}_{column}") for column in ("seq", "time_ms", "vals"))
-        return rows.select(*SERIES, bucket.alias("bucket"), f"{name}_at", *own)
+        record = F.struct("seq", "time_ms", "arrival_ms", "vals").alias(name)
+        second = floor_to("arrival_ms", SECOND_MS).alias("second_ms")
+        rows = keyed_records(readings).select(*SERIES, bucket.alias("bucket"), second, record)
+        bundles = bundled(rows, [*key, "second_ms"], name)
+        timed = with_event_time(bundles, f"{name}_at", "second_ms", disorder_ms + SECOND_MS)
+        return timed.drop("second_ms")
 
-    near = (floor_div(time, bucket_ms, offset) for offset in (-max_delta_ms, max_delta_ms))
-    wait = F.expr(f"INTERVAL {milliseconds(max_wait_ms)}")
+    near = (floor_div("time_ms", bucket_ms, offset) for offset in (-max_delta_ms, max_delta_ms))
+    wait = F.expr(f"INTERVAL {milliseconds(max_wait_ms + SECOND_MS)}")
+    accel, gyro = F.col("accel"), F.col("gyro")
     return (
-        side(accelerometer, "accel", floor_div(time, bucket_ms))
-        .join(side(gyroscope, "gyro", F.explode(F.sequence(*near))), [*SERIES, "bucket"])
+        side(accelerometer, "accel", floor_div("time_ms", bucket_ms))
+        .join(side(gyroscope, "gyro", F.explode(F.sequence(*near))), key)
         .where(F.col("gyro_at").between(F.col("accel_at") - wait, F.col("accel_at") + wait))
-        .withColumnRenamed("accel_time_ms", "time_ms")
-        .withColumn("delta_ms", F.col("gyro_time_ms") - time)
-        .where(F.abs("delta_ms") <= max_delta_ms)
-        .select("accel_seq", "gyro_seq", "user_id", time, "delta_ms", "accel_vals", "gyro_vals")
+        .withColumn("accel", F.explode(accel))
+        .withColumn("gyro", F.explode(gyro))
+        .where(F.abs(gyro.time_ms - accel.time_ms) <= max_delta_ms)
+        .where(F.abs(gyro.arrival_ms - accel.arrival_ms) <= max_wait_ms)
+        .select(
+            accel.seq.alias("accel_seq"),
+            gyro.seq.alias("gyro_seq"),
+            "user_id",
+            accel.time_ms.alias("time_ms"),
+            (gyro.time_ms - accel.time_ms).alias("delta_ms"),
+            accel.vals.alias("accel_vals"),
+            gyro.vals.alias("gyro_vals"),
+        )
     )
 
 

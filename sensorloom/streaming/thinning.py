@@ -1,7 +1,7 @@
-"""Dropping repeats before a stream's shuffle.
+"""Dropping or bundling repeats before a stream's shuffle.
 
-Spark combines rows before it shuffles for an aggregate, but not for `dropDuplicates` or a state
-function. A flood of copies would otherwise all travel to the one task that holds their state.
+Spark combines rows before it shuffles for an aggregate, but not for `dropDuplicates`, a join or a
+state function. A flood of copies would otherwise reach the task that holds their state one by one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def thinned(rows: DataFrame, identity: Sequence[str], lowest: str | None = None) -> DataFrame:
@@ -20,8 +21,26 @@ def thinned(rows: DataFrame, identity: Sequence[str], lowest: str | None = None)
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ordered = batch.sort_by(lowest) if lowest else batch
-            numbered = pa.table(ordered).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
-            yield ordered.take(firsts["row_min"].combine_chunks())
+            yield ordered.take(_row_numbers(ordered, identity, "min"))
 
     return rows.mapInArrow(thin, rows.schema)
+
+
+def bundled(rows: DataFrame, identity: Sequence[str], member: str) -> DataFrame:
+    """Like `thinned`, but nothing is lost: `member` becomes an array with every repeat's value."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = _row_numbers(batch, identity, "list")
+            members = pa.ListArray.from_arrays(groups.offsets, batch[member].take(groups.values))
+            firsts = groups.values.take(groups.offsets[:-1])
+            yield batch.select(identity).take(firsts).append_column(member, members)
+
+    return rows.mapInArrow(bundle, rows.select(*identity, F.array(member).alias(member)).schema)
+
+
+def _row_numbers(batch: pa.RecordBatch, identity: Sequence[str], aggregate: str) -> pa.Array:
+    """For each `identity`, an Arrow aggregate over the positions of its rows."""
+    numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
+    groups = numbered.group_by(identity, use_threads=False).aggregate([("row", aggregate)])
+    return groups[f"row_{aggregate}"].combine_chunks()

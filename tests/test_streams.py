@@ -9,7 +9,7 @@ from sensorloom.sources.inputs import read_registry
 from sensorloom.sources.tables import AppendTable
 from sensorloom.streaming import outputs, replay
 from sensorloom.streaming.intake import decode_once
-from sensorloom.streaming.thinning import thinned
+from sensorloom.streaming.thinning import bundled, thinned
 from sensorloom.streaming.watermarks import LateRowAlarm
 from tests import models
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -159,3 +159,10 @@ def test_thinning_leaves_few_copies_and_always_the_lowest(spark):
     left = thinned(copies, ["key"], lowest="id")
     assert left.count() < 30
     assert_same_rows(left.groupBy("key").min("id"), copies.groupBy("key").min("id"))
+
+
+def test_bundling_leaves_few_rows_and_loses_none(spark):
+    copies = spark.range(60_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "id")
+    bundles = bundled(copies, ["key"], "id")
+    assert bundles.count() < 30
+    assert_same_rows(bundles.selectExpr("key", "explode(id)"), copies)
