@@ -14,6 +14,12 @@ def is_mounted(spark: SparkSession, location: str) -> bool:
     return _resolve(spark, location)[0].getUri().getScheme() == "file"
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """`location` with its scheme and host, so that it means the same to any process."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names inside `folder`; none if it does not exist."""
     system, path = _resolve(spark, folder)
