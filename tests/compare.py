@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from sensorloom.schemas import INPUTS
-
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows of a DataFrame as plain tuples."""
@@ -18,10 +16,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
