@@ -74,7 +74,8 @@ class _Memory(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(_CLOSING_MARKS)
-        if len(word) < len(piece) and word[-1:].isalpha():
+        # Beyond Latin-1, normalising can end a letter in a combining mark that joins what follows.
+        if len(word) < len(piece) and word[-1:].isalpha() and word[-1] <= "\xff":
             ids = self[word] + self[piece[len(word) :]]
         else:
             ids = self.encode(piece)
