@@ -41,12 +41,14 @@ def repetition_rates(docs: DataFrame, weight: Column, scale: float = 1.0) -> Dat
     return sources.select("source", "size", rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, weight: Column, scale: float = 1.0, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weight: Column, scale: float = 1.0, seed: int = 0, add_columns: bool = True
+) -> DataFrame:
     """Repeat or omit documents so that each source has its expected share of the characters.
 
     A document's number of copies is the Poisson quantile, at its source's repetition rate, of a
-    hash of `seed` and doc_id. Adds copy_no, from 0, and shuffle_key, by which the result is sorted.
-    Both depend on nothing else, so retries and other partitionings give the same mix.
+    hash of `seed` and doc_id. The result is sorted by a further hash, so retries and other
+    partitionings give the same mix. `add_columns` adds copy_no, from 0, and that shuffle_key.
 
     A null source is a source like any other. The text stands in for a null doc_id. Repeated rows
     each get the same number of copies. No rows, or no weight at all, give no rows.
@@ -54,13 +56,15 @@ def mix_sources(docs: DataFrame, weight: Column, scale: float = 1.0, seed: int =
     rates = repetition_rates(docs, weight, scale).where("rate > 0")
     distributions = store(_poisson_distributions(rates), weight=F.size("cumulative"))
 
+    # The columns travel under numbers, so that no name of theirs can clash with one used here.
+    carried = {f"_{n}": name for n, name in enumerate(docs.columns)}
     doc_hash = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.col("text")))
-    packed = docs.select(F.struct("*").alias("doc"), doc_hash.alias("hash"))
+    numbered = docs.select("*", "source", doc_hash).toDF(*carried, "own_source", "hash")
     uniform = F.shiftrightunsigned("hash", 64 - _UNIFORM_BITS) / float(1 << _UNIFORM_BITS)
     n_copies = F.col("fewest") + F.size(F.filter("cumulative", lambda share: share <= uniform))
     drawn = (
-        packed.join(distributions.lookup, F.col("doc.source").eqNullSafe(F.col("source")))
-        .select("doc", "hash", (n_copies - 1).alias("last"))
+        numbered.join(distributions.lookup, F.col("own_source").eqNullSafe(F.col("source")))
+        .select(*carried, "hash", (n_copies - 1).alias("last"))
         .where("last >= 0")
         .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(COPIES_PER_TASK))))
     )
@@ -68,13 +72,15 @@ def mix_sources(docs: DataFrame, weight: Column, scale: float = 1.0, seed: int =
         drawn = drawn.repartition("hash", "first")
 
     numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_TASK - 1, "last"))
-    copy = (
-        F.col("doc")
-        .withField("copy_no", F.col("copy_no"))
-        .withField("shuffle_key", F.xxhash64("hash", "copy_no"))
+    added = ["copy_no", "shuffle_key"] if add_columns else []
+    columns = {name: number for number, name in carried.items()} | {name: name for name in added}
+    return (
+        drawn.withColumn("copy_no", F.explode(numbers))
+        .withColumn("shuffle_key", F.xxhash64("hash", "copy_no"))
+        .orderBy("shuffle_key")
+        .select(*columns.values())
+        .toDF(*columns)
     )
-    copies = drawn.withColumn("copy_no", F.explode(numbers)).select(copy.alias("copy"))
-    return copies.select("copy.*").orderBy("shuffle_key")
 
 
 def _poisson_distributions(rates: DataFrame) -> DataFrame:
