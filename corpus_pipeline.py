@@ -10,7 +10,6 @@ count as empty, and no documents give no rows. Each operator states what it does
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorloom.llm import jobs
 from sensorloom.llm.decontamination import drop_leaks
@@ -40,10 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or omit rows to even out the sources, and shuffle them. Copies keep their doc_id."""
-    packed = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest"))
-    mixed = mix_sources(packed, tempered_weights(jobs.MIX_EXPONENT))
-    columns = (F.col(name) if name == "text" else F.col("rest")[name] for name in docs.columns)
-    return mixed.select(*columns).toDF(*docs.columns)
+    return mix_sources(docs, tempered_weights(jobs.MIX_EXPONENT), add_columns=False)
 
 
 def encode(
