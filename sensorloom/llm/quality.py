@@ -20,6 +20,7 @@ _N_STEPS = 1_500
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-3
+_INPUT_L1_PENALTY = 3e-4
 _TEMPERATURES = np.geomspace(0.125, 8, 121)
 
 
@@ -67,7 +68,7 @@ class Network:
         errors = (sigmoid(logits) - labels) / len(labels)
         hidden_errors = np.outer(errors, self.output_weights) * (hidden > 0)
         return [
-            inputs.T @ hidden_errors + _WEIGHT_DECAY * self.hidden_weights,
+            inputs.T @ hidden_errors + _INPUT_L1_PENALTY * np.sign(self.hidden_weights),
             hidden_errors.sum(axis=0),
             hidden.T @ errors + _WEIGHT_DECAY * self.output_weights,
             errors.sum(keepdims=True),

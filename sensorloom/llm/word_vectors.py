@@ -2,26 +2,38 @@
 
 Every word has a sparse random index vector, read off its hash. Its word vector is the sum of the
 index vectors of its neighbours throughout the corpus. Words keep their case and punctuation, and
-are hashed into a table of fixed size, in which a slot takes after its most frequent word.
+are hashed into a table of fixed size, in which a slot takes after its most frequent word. A second
+part of the vector is the index vector of the word's shape, which carries over to unseen words.
 """
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import owners_of
+from sensorloom.llm.arrays import offsets_of, owners_of
 from sensorloom.llm.texts import Words, chunks, whole_text
 
 N_SLOTS = 1 << 15
 N_DIMENSIONS = 64
-N_POOLED = 2 * N_DIMENSIONS + 1
+N_SHAPE_DIMENSIONS = 24
+N_POOLED = N_DIMENSIONS + N_SHAPE_DIMENSIONS + 3
 
 # Each of these bytes of a word's hash gives its index vector one entry: a sign and a dimension.
 _INDEX_BYTES = (4, 5, 6, 7)
 _WORDS_AT_ONCE = 4_096
+# A shape is the class of a word's first byte and that of its last. Class 0 is any other letter.
+_CLASSES = (string.ascii_uppercase, string.digits, ".,;:'\"()", "!?", "#$%&*+-/<=>@[\\]^_`{|}~")
+_CLASS_OF_BYTE = np.array(
+    [sum(n for n, members in enumerate(_CLASSES, 1) if chr(byte) in members) for byte in range(256)]
+)
+_SHAPE_VECTORS = np.random.default_rng(0).choice(
+    [-1, 0, 0, 0, 0, 1], ((len(_CLASSES) + 1) ** 2, N_SHAPE_DIMENSIONS)
+)
 _COLUMNS = [f"d{dimension}" for dimension in range(N_DIMENSIONS)]
 
 
@@ -41,20 +53,25 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text: its mean word vector, the mean product of adjacent ones, and its log length.
+    """Per text: the means of both parts of its word vectors, their monotony, and its log length.
 
-    The products tell how alike neighbouring words are, which exposes lists and repetition.
+    Monotony is the length of the mean, and how alike adjacent words are, as a power of the cosine.
     """
     words = Words.split(texts)
     slots, lengths = _slots(words.hashes()), np.diff(words.offsets)
-    sums = np.zeros((len(texts), 2, N_DIMENSIONS), np.float32)
+    sums = np.zeros((len(texts), N_DIMENSIONS + 1))
     for total, start, length in zip(sums, words.offsets.tolist(), lengths.tolist()):
         for first in range(start, start + length, _WORDS_AT_ONCE):
-            found = vectors[slots[first : min(first + _WORDS_AT_ONCE + 1, start + length)]]
-            total[0] += np.einsum("ij->j", found[:_WORDS_AT_ONCE])
-            total[1] += np.einsum("ij,ij->j", found[1:], found[:-1])
-    means = sums.reshape(len(texts), 2 * N_DIMENSIONS) / np.maximum(lengths, 1)[:, None]
-    return np.column_stack([means, np.log1p(lengths)]).astype(np.float32)
+            found = vectors.take(slots[first : min(first + _WORDS_AT_ONCE + 1, start + length)], 0)
+            squared_cosines = np.einsum("ij,ij->i", found[1:], found[:-1]) ** 2
+            total[:-1] += np.einsum("ij->j", found[:_WORDS_AT_ONCE])
+            total[-1] += squared_cosines @ squared_cosines
+
+    cells = owners_of(words.offsets) * len(_SHAPE_VECTORS) + _shapes(words.vocabulary)[words.codes]
+    shapes = np.bincount(cells, minlength=len(texts) * len(_SHAPE_VECTORS)).reshape(len(texts), -1)
+    means = np.hstack([sums, shapes @ _SHAPE_VECTORS]) / np.maximum(lengths, 1)[:, None]
+    features = [means, np.linalg.norm(means[:, :N_DIMENSIONS], axis=1), np.log1p(lengths)]
+    return np.column_stack(features).astype(np.float32)
 
 
 def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,6 +90,13 @@ def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([used, *np.ascontiguousarray(sums[used].T)], ["slot", *_COLUMNS])
 
 
+def _shapes(words: pa.Array) -> np.ndarray:
+    offsets = offsets_of(pc.binary_length(words).to_numpy())
+    data = np.frombuffer(words.buffers()[2].to_pybytes() + b" ", np.uint8)
+    first, last = _CLASS_OF_BYTE[data[offsets[:-1]]], _CLASS_OF_BYTE[data[offsets[1:] - 1]]
+    return first * (len(_CLASSES) + 1) + last
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (N_SLOTS - 1)
 
