@@ -1,46 +1,24 @@
-"""The Theil-Sen slope: the median slope between pairs of points, without forming the pairs."""
+"""The Theil-Sen slope: the median slope between the points of a short series."""
 
-from bisect import bisect_left
-from fractions import Fraction
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def median_slope(xs: Column, ys: Column) -> Column:
-    """The exact lower median slope of integer points with rising `xs`; null for a single point."""
-
-    def slopes(all_xs: pa.Array, all_ys: pa.Array) -> pa.Array:
-        return pa.array(map(_select_slope, all_xs.to_pylist(), all_ys.to_pylist()), pa.float64())
-
-    return F.arrow_udf(slopes, "double")(xs, ys)
-
-
-def _select_slope(xs: list[int], ys: list[int]) -> float | None:
-    """Bisect on a grid so fine that one step holds a single fraction with a possible divisor."""
-    if len(xs) < 2:
-        return None
-    rank = (len(xs) * (len(xs) - 1) // 2 + 1) // 2
-    span = xs[-1] - xs[0]
-    grid = 2 * span * span
-    high = (max(ys) - min(ys)) * grid
-    low = -high
-    while low < high:
-        middle = (low + high) // 2
-        # Tilted by this slope, the points descend over exactly the pairs that are no steeper.
-        if _count_descents([y * grid - x * middle for x, y in zip(xs, ys)]) >= rank:
-            high = middle
-        else:
-            low = middle + 1
-    return float(Fraction(low, grid).limit_denominator(span))
-
-
-def _count_descents(heights: list[int]) -> int:
-    earlier: list[int] = []
-    descents = 0
-    for height in heights:
-        place = bisect_left(earlier, height)
-        descents += len(earlier) - place
-        earlier.insert(place, height)
-    return descents
+    """The lower median slope of integer points with rising `xs`; null for a single point.
+
+    The slopes are sorted within the row, which suits series of one point per calendar day.
+    """
+
+    def slopes_to(x: Column, n_earlier: Column) -> Column:
+        y, earlier = F.get(ys, n_earlier), (F.slice(values, 1, n_earlier) for values in (xs, ys))
+        return F.zip_with(*earlier, lambda old_x, old_y: _rise(old_y, y) / (x - old_x))
+
+    n_points = F.array_size(xs).cast("long")
+    middle = F.shiftright(F.shiftright(n_points * (n_points - 1), 1) - 1, 1).cast("int")
+    return F.get(F.sort_array(F.flatten(F.transform(xs, slopes_to))), middle)
+
+
+def _rise(old: Column, new: Column) -> Column:
+    """Exact where the difference fits a bigint, and never an error."""
+    return F.coalesce(F.try_subtract(new, old).cast("double"), new.cast("double") - old)

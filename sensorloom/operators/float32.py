@@ -6,7 +6,6 @@ arrival times of a burst, at most two for each millisecond, and a burst longer t
 walked leg by leg with a checkpoint in between. The rows themselves stay spread over their slices.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,10 +19,10 @@ from sensorloom.functions.times import HOUR_MS, floor_div
 from sensorloom.operators.counters import USER_SLICE, Counting
 from sensorloom.operators.ordered import PART, SLICE
 from sensorloom.session import checkpointed
+from sensorloom.sources.tables import job_folder, save
 
-# Below this total, single precision errs by far less than a millisecond. That can only tip the
-# rounding of a gap that lies halfway between two hundredths.
-_PRECISE_BELOW_CS = 100_000
+# How many steps of a burst are guessed and checked at a time.
+_LOOKAHEAD = 128
 
 
 def with_float32_counters(readings: DataFrame, leg_ms: int = 6 * HOUR_MS) -> DataFrame:
@@ -89,8 +88,12 @@ def _walk_by_leg(slices: DataFrame, leg_ms: int) -> DataFrame:
         leg_no.alias("leg_no"),
         F.when(opens_burst, F.array("first_ms", F.lit(0))).alias("origin"),
     )
+    last_leg = steps.agg(F.max("leg_no")).first()[0] or 0
+    if last_leg:
+        # With a folder per leg, none of them scans the others.
+        steps = save(steps, job_folder(steps.sparkSession), ["leg_no"])
     legs = [_walk(steps.where(F.col("leg_no") == 0))]
-    for number in range(1, (steps.agg(F.max("leg_no")).first()[0] or 0) + 1):
+    for number in range(1, last_leg + 1):
         legs[-1] = checkpointed(legs[-1])
         end = F.array(F.element_at("arrivals", -1), F.element_at("totals", -1))
         # These rows have no slice, so each sorts before the rest of its burst.
@@ -116,22 +119,48 @@ def _walk(steps: DataFrame) -> DataFrame:
 
 
 def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before_ms = total_cs = 0
+    carried = np.zeros(2, np.int64)
     for batch in batches:
-        totals = []
-        for origin, arrivals in zip(batch["origin"].to_pylist(), batch["arrivals"], strict=True):
-            if origin:
-                before_ms, total_cs = origin
-            totals.append([])
-            for arrival_ms in arrivals.values.to_numpy().tolist() if arrivals.is_valid else ():
-                before_ms, total_cs = arrival_ms, _advance(total_cs, arrival_ms - before_ms)
-                totals[-1].append(total_cs)
-        yield batch.append_column("totals", pa.array(totals, pa.list_(pa.int64())))
-
-
-def _advance(total_cs: int, gap_ms: int) -> int:
-    if total_cs < _PRECISE_BELOW_CS and gap_ms % 10 != 5:
-        return total_cs + (gap_ms + 5) // 10
-    seconds = np.float32(total_cs / 100) + np.float32(gap_ms / 1000)
-    nearest = min(math.floor(float(seconds * np.float32(100)) + 0.5), INT32_MAX)
-    return round(float(np.float32(nearest) / np.float32(100)) * 100)
+        arrivals = batch["arrivals"].flatten().to_numpy()
+        offsets = np.append(0, np.cumsum(batch["arrivals"].value_lengths().fill_null(0)))
+        # The first walk goes on from the batch before, and each origin starts another.
+        origins = np.append(carried, batch["origin"].flatten()).reshape(-1, 2)
+        starts = np.append(0, offsets[np.flatnonzero(batch["origin"].is_valid())])
+        ends = np.append(starts[1:], len(arrivals))
+
+        before = np.roll(arrivals, 1)
+        before[starts[starts < ends]] = origins[starts < ends, 0]
+        totals = _running_totals(arrivals - before, starts, ends, origins[:, 1])
+        carried = np.append(arrivals[-1], totals[-1]) if starts[-1] < ends[-1] else origins[-1]
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), totals)
+        yield batch.append_column("totals", lists)
+
+
+def _running_totals(
+    gaps: np.ndarray, starts: np.ndarray, ends: np.ndarray, reached: np.ndarray
+) -> np.ndarray:
+    """Advance all walks together, each over its range of `gaps` and from its total in `reached`.
+
+    Most steps add what exact arithmetic would. So a cumulative sum guesses the next totals, and all
+    of them are checked at once. They hold up to the first wrong guess, which the check corrects.
+    """
+    steps, totals = (gaps + 5) // 10, np.zeros_like(gaps)
+    while (is_open := starts < ends).any():
+        starts, ends, reached = starts[is_open], ends[is_open], reached[is_open]
+        ahead = starts[:, None] + np.arange(min(_LOOKAHEAD, (ends - starts).max()))
+        inside, places = ahead < ends[:, None], np.minimum(ahead, ends[:, None] - 1)
+        guessed = reached[:, None] + np.cumsum(steps[places], axis=1)
+        checked = _advance(guessed - steps[places], gaps[places])
+        totals[ahead[inside]] = checked[inside]
+        steps[ahead[inside]] += (checked - guessed)[inside]
+        n_right = np.cumprod(checked == guessed, axis=1).sum(axis=1)
+        starts = starts + np.minimum(n_right + 1, inside.sum(axis=1))
+        reached = totals[starts - 1]
+    return totals
+
+
+def _advance(total_cs: np.ndarray, gap_ms: np.ndarray) -> np.ndarray:
+    seconds = (total_cs / 100).astype(np.float32) + (gap_ms / 1000).astype(np.float32)
+    nearest = np.minimum(np.floor((seconds * np.float32(100)).astype(float) + 0.5), INT32_MAX)
+    printed = nearest.astype(np.float32) / np.float32(100)
+    return np.rint(printed.astype(float) * 100).astype(np.int64)

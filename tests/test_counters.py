@@ -71,6 +71,13 @@ def test_single_precision_counters_in_divided_slices(spark, odd_dir, tiny_slices
     assert_same_rows(stats.session_stats_float32(spark, odd_dir), expected)
 
 
+def test_single_precision_counters_across_arrow_batches_and_many_legs(spark, odd_dir):
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        counted = with_float32_counters(read_readings(spark, odd_dir), leg_ms=10_000)
+        columns = "sensor", "seq", "user_id", "record_count", "time_sum_sec", "count_per_second"
+        assert_same_rows(counted.select(*columns), models.float32_stats(load_readings(odd_dir)))
+
+
 def test_the_drift_report_compares_both_kinds_of_counter(spark, data_dir):
     rows, misses = load_readings(data_dir), defaultdict(list)
     for exact, single in zip(models.counters(rows), models.float32_stats(rows), strict=True):
