@@ -54,32 +54,38 @@ def format_unclamped(value: Column) -> Column:
 
 
 def format_hundredths(hundredths: Column) -> Column:
-    """A count of hundredths, not negative, with at least three integer digits: '006.50'."""
-    return _fixed_point(hundredths, 3, 2)
+    """A count of hundredths with at least three integer digits: '006.50' or '-000.51'."""
+    return _signed(hundredths < 0, _fixed_point(F.abs(hundredths), 3, 2))
 
 
 def format_seconds(seconds: Column) -> Column:
-    """Like `format_hundredths`, for a 32-bit float that first goes through `round_float32`."""
-    return format_hundredths(_scaled(round_float32(seconds, 2), 2))
+    """Like `format_hundredths`, for a 32-bit float, not negative, after `round_float32`."""
+    return _fixed_point(_scaled(round_float32(seconds, 2), 2), 3, 2)
 
 
 def parse_hundredths(text: Column) -> Column:
-    """The inverse of `format_hundredths`; null for any other text, such as a decimal comma."""
+    """The inverse of `format_hundredths`; null for a sign, a decimal comma or other text."""
     return F.when(text.rlike(_SECONDS_PATTERN), F.replace(text, F.lit(".")).try_cast("long"))
 
 
 def format_rate(count: Column, elapsed_cs: Column) -> Column:
-    """Records per second as published, rounded half up without floating point."""
+    """Records per second as published, with ties toward plus infinity and no floating point."""
+    size_cs, is_backwards = F.abs(elapsed_cs), elapsed_cs < 0
 
     def hundredths(records: Column) -> Column:
-        return _div(records * 20_000 + elapsed_cs, elapsed_cs * 2)
+        return _div(records * 20_000 + size_cs - is_backwards.cast("long"), size_cs * 2)
 
-    beyond_bigint = _div(count, elapsed_cs).cast("decimal(19,0)") * 10_000
-    return (
+    beyond_bigint = _div(count, size_cs).cast("decimal(19,0)") * 10_000
+    digits = (
         F.when(elapsed_cs == 0, F.when(count == 0, ZERO_RATE).otherwise(SATURATED_RATE))
-        .when(count < 10**14, format_hundredths(hundredths(count)))
-        .otherwise(format_hundredths(beyond_bigint + hundredths(count % elapsed_cs)))
+        .when(count < 10**14, _fixed_point(hundredths(count), 3, 2))
+        .otherwise(_fixed_point(beyond_bigint + hundredths(count % size_cs), 3, 2))
     )
+    return _signed(is_backwards & (count > _div(size_cs, F.lit(20_000))), digits)
+
+
+def _signed(is_negative: Column, digits: Column) -> Column:
+    return F.concat(F.when(is_negative, "-").otherwise(""), digits)
 
 
 def _div(dividend: Column, divisor: Column) -> Column:

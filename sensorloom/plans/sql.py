@@ -23,7 +23,8 @@ def added_cs(gap_ms: str) -> str:
 
 def hundredths(number: str) -> str:
     """Hundredths in the published form, such as '006.50'."""
-    return f"printf('%03d.%02d', ({number}) // 100, ({number}) % 100)"
+    digits = f"printf('%03d.%02d', abs({number}) // 100, abs({number}) % 100)"
+    return f"if(({number}) < 0, '-', '') || {digits}"
 
 
 def counters(rows: str = "records", order: str = "arrival_ms, sensor, seq", start: str = "") -> str:
@@ -112,6 +113,8 @@ known AS (
 PUBLISHED_RATE = f"""CASE
     WHEN elapsed_cs > 0
         THEN {hundredths("(20000::HUGEINT * record_count + elapsed_cs) // (2 * elapsed_cs)")}
+    WHEN elapsed_cs < 0
+        THEN {hundredths("(20000::HUGEINT * record_count - elapsed_cs - 1) // (2 * elapsed_cs)")}
     WHEN record_count > 0 THEN '21474836.00'
     WHEN record_count = 0 THEN '000.00' END"""
 

@@ -43,7 +43,7 @@ def rate_text(count: int, elapsed_cs: int) -> str:
     if elapsed_cs == 0:
         return "21474836.00" if count else "000.00"
     hundredths = math.floor(Fraction(10_000 * count, elapsed_cs) + Fraction(1, 2))
-    return f"{hundredths // 100:03d}.{hundredths % 100:02d}"
+    return "-" * (hundredths < 0) + "{:03d}.{:02d}".format(*divmod(abs(hundredths), 100))
 
 
 def counters(rows: Iterable[Row], gap_ms: int = 5_000) -> Iterator[tuple[Row, int, int]]:
