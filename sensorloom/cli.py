@@ -16,7 +16,6 @@ from sensorloom.session import build_session
 from sensorloom.sources.datasets import DatasetError
 from sensorloom.sources.registry import RegistryError
 from sensorloom.sources.tables import job_folder, save
-from sensorloom.streaming.watermarks import LateRowAlarm
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -67,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--interval", default="5 seconds", help="the time between micro-batches")
     serve.add_argument("--once", action="store_true", help="catch up with the input, then stop")
     serve.add_argument("--flow", action="append", help="run only this flow; may be repeated")
+    add("redrive", _redrive).add_argument("config", help="the service's TOML file")
     return parser
 
 
@@ -104,11 +104,14 @@ def _rebuild(arguments: argparse.Namespace) -> None:
 
 def _serve(arguments: argparse.Namespace) -> None:
     """Run the service's flows until the process is stopped, resuming any that fails."""
-    config, spark = ServiceConfig.load(arguments.config), build_session()
-    live = service.LiveService(spark, config)
-    if config.monitors:
-        spark.streams.addListener(LateRowAlarm())
+    live = service.LiveService(build_session(), ServiceConfig.load(arguments.config))
     if arguments.once:
         live.catch_up(arguments.flow or ())
     else:
         live.serve(arguments.interval, arguments.flow or ())
+
+
+def _redrive(arguments: argparse.Namespace) -> None:
+    """Retry the live service's dead letters, for instance after a schema version was registered."""
+    live = service.LiveService(build_session(), ServiceConfig.load(arguments.config))
+    print(f"Recovered {live.redrive()} messages; {live.dead_letters().count()} remain")

@@ -41,7 +41,7 @@ class ServiceConfig:
     model_dir: the saved activity model, which is needed for the monitor activities.
     gap_ms: the silence after which a user's counters start again.
     zone: the time zone of the clock in stats records.
-    disorder_ms: how far one feed may lag behind another before monitors miss its rows.
+    disorder_ms: how far one feed may lag behind another before its rows are too late for monitors.
     """
 
     feeds: Mapping[str, Dataset]

@@ -22,8 +22,6 @@ from sensorloom.session import cached, concurrently
 WINDOW_MS = 2_000
 WINDOW_KEY = (*SERIES, "window_ms")
 N_FOLDS = 4
-# Labels are free text. A model tells this many apart and pools the rarer ones in one further class.
-MAX_ACTIVITIES = 50
 
 _EXAMPLES_PER_TASK = 200_000
 _MIN_TASKS = 4
@@ -88,8 +86,8 @@ def fit(windows: DataFrame, max_depth: int = 6) -> PipelineModel:
         .sortWithinPartitions("window_ms", *SERIES, "sensor")
         .select("label", array_to_vector(F.col("features")).alias("_vector"))
     )
-    by_frequency = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    activities = sorted(row.label for row in by_frequency.take(MAX_ACTIVITIES))
+    # Every label is a class. The spare one for unseen labels lets a single activity be learned too.
+    activities = sorted(row.label for row in examples.select("label").distinct().collect())
     indexer = StringIndexerModel.from_labels(activities, "label", "_class", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="_vector",

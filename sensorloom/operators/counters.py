@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.formats import format_hundredths, format_rate
 from sensorloom.functions.times import clock_text, floor_div, time_between
 from sensorloom.operators.feeds import keyed_records
-from sensorloom.operators.ordered import PART, SLICE, before_here, cut, divide_crowded, up_to_here
+from sensorloom.operators.ordered import PART, SLICE, cut, divide_crowded, up_to_here
 from sensorloom.schemas import ARRIVAL_ORDER, STATS, USER_STATE
 from sensorloom.session import checkpointed
 
@@ -31,8 +31,8 @@ class Counting:
     """The rule by which records are counted, and the steps that apply it.
 
     `order` begins with the clock that gaps are measured on, and tells any two records apart. A
-    record from before its user's starting state takes time off the counter, unless `forward_only`
-    holds the clock where it was.
+    record from before its user's starting state takes time off the counter. `forward_only` holds
+    the clock instead, if a counted record set it: a state restored from a log has no time_ms.
     """
 
     gap_ms: int = BURST_GAP_MS
@@ -55,6 +55,7 @@ class Counting:
         slice_cs: the elapsed time that its records add.
         record_count, elapsed_cs: the counters after its last record.
         resumed: whether `start` has a record_count, elapsed_cs and prev_ms to continue from.
+        held_ms: the clock below which the user's records do not count as earlier, if any.
         """
         user = Window.partitionBy("user_id").orderBy(SLICE, PART)
         burst = up_to_here(Window.partitionBy("user_id", "burst_no").orderBy(SLICE, PART))
@@ -76,6 +77,7 @@ class Counting:
             "elapsed_cs": elapsed_from + F.sum("slice_cs").over(burst),
             "burst_ms": F.min("first_ms").over(burst),
             "resumed": F.col("_start").isNotNull(),
+            "held_ms": F.col("_start.held_ms"),
         }
         slices = self._summarise(rows, start, extras)
         return slices.withColumns(neighbours).withColumns(steps).withColumns(totals).drop("_start")
@@ -93,6 +95,7 @@ class Counting:
             *USER_SLICE,
             "burst_no",
             "resumed",
+            "held_ms",
             F.col("before_ms").alias("_at"),
             (F.col("record_count") - F.col("n_records")).alias("record_count"),
             (F.col("elapsed_cs") - F.col("slice_cs")).alias("elapsed_cs"),
@@ -103,7 +106,7 @@ class Counting:
         so_far = up_to_here(window)
         before, gap = F.lag("_at").over(window), time_between("_before", clock)
         if self.forward_only:
-            before, gap = F.max("_at").over(before_here(window)), F.greatest(gap, F.lit(0))
+            gap = time_between(F.greatest("_before", "held_ms"), F.greatest(clock, "held_ms"))
         step_cs = F.coalesce("elapsed_cs", self._added_cs(F.col("gap_ms")))
         counters = {
             "record_count": F.sum("record_count").over(so_far),
@@ -114,11 +117,11 @@ class Counting:
         return (
             rows.withColumns({"_at": clock, "record_count": F.lit(1).cast("long")})
             .unionByName(openings, allowMissingColumns=True)
-            .withColumn("_before", before)
+            .withColumns({"_before": before, "held_ms": F.first("held_ms").over(so_far)})
             .withColumn("gap_ms", gap)
             .withColumns(counters)
             .where(clock.isNotNull())
-            .drop("_at", "_before")
+            .drop("_at", "_before", "held_ms")
         )
 
     def last_record(self) -> Column:
@@ -140,9 +143,9 @@ class Counting:
             F.sort_array(F.collect_set(self.order[0])).alias("_instants"),
             *extras,
         )
-        slices = _with_start(slices, start)
+        slices = _with_start(slices, start, self.forward_only)
         if self.forward_only:
-            held = F.transform(instants, lambda at: F.greatest(at, "_start.prev_ms"))
+            held = F.transform(instants, lambda at: F.greatest(at, "_start.held_ms"))
             slices = slices.withColumn("_instants", held)
 
         gaps = F.zip_with(instants, F.slice(instants, 2, self.gap_ms), lambda at, later: later - at)
@@ -215,9 +218,10 @@ def records_per_second() -> Column:
     return F.try_divide(F.col("record_count") * 100.0, F.col("elapsed_cs"))
 
 
-def _with_start(slices: DataFrame, start: DataFrame | None) -> DataFrame:
+def _with_start(slices: DataFrame, start: DataFrame | None, holds: bool) -> DataFrame:
     if start is None:
-        layout = "struct<record_count: bigint, elapsed_cs: bigint, prev_ms: bigint>"
+        layout = "struct<record_count: long, elapsed_cs: long, prev_ms: long, held_ms: long>"
         return slices.withColumn("_start", F.lit(None).cast(layout))
-    state = F.struct("record_count", "elapsed_cs", "prev_ms").alias("_start")
-    return slices.join(start.select("user_id", state), "user_id", "left")
+    held = F.when(F.col("time_ms").isNotNull() if holds else F.lit(False), F.col("prev_ms"))
+    state = F.struct("record_count", "elapsed_cs", "prev_ms", held.alias("held_ms"))
+    return slices.join(start.select("user_id", state.alias("_start")), "user_id", "left")

@@ -9,7 +9,7 @@ from sensorloom.functions.times import utc_day
 from sensorloom.operators.feeds import has_strict_values
 from sensorloom.operators.ordered import WIDE_RANGE, with_preceding
 from sensorloom.operators.roster import ROSTER_KEY
-from sensorloom.schemas import LOG_POSITION
+from sensorloom.schemas import LOG_POSITION, READINGS
 from sensorloom.sources import registry as subjects
 from sensorloom.sources.registry import Registry
 
@@ -19,6 +19,14 @@ MESSAGE_COLUMNS = ("msg_key", "msg_value")
 # The schema id reported for a value that does not start like a frame.
 UNFRAMED = -1
 
+# seq packs a message's offset above its shard number, which gets this many bits.
+_SHARD_BITS = 16
+
+
+def once_each(messages: DataFrame) -> DataFrame:
+    """One row per log position. The rows of a position are copies, so no bytes are compared."""
+    return messages.dropDuplicates(list(reversed(LOG_POSITION)))
+
 
 def decode(messages: DataFrame, registry: Registry) -> DataFrame:
     """Add `DECODED_COLUMNS` and a status: 'ok', 'tombstone', 'bad_key' or 'bad_value'.
@@ -62,6 +70,13 @@ def is_intact() -> Column:
     return F.col("status").isin("ok", "tombstone")
 
 
+def as_readings(decoded: DataFrame, *extras: str) -> DataFrame:
+    """Intact messages in the `READINGS` layout, with the topic as their sensor."""
+    seq = F.shiftleft("log_offset", _SHARD_BITS).bitwiseXOR(F.col("shard"))
+    readings = decoded.withColumns({"sensor": F.col("topic"), "seq": seq})
+    return readings.select(*READINGS.names, *extras)
+
+
 def user_id_of(key: Column, registry: Registry) -> Column:
     """The user id in a message key; null unless the key is a well-formed key frame."""
     is_key_frame = frames.schema_id_of(key).isin(registry.ids(subjects.SENSOR_KEY))

@@ -2,7 +2,7 @@
 
 Readings are reduced to one row per user before anything else happens. `first_seen` is that table
 and suits any number of users. The snapshot forms put all ids into one record, because that is the
-message their consumers expect, and refuse a roster that a record cannot hold.
+message their consumers expect.
 """
 
 import math
@@ -17,7 +17,6 @@ from sensorloom.session import checkpointed
 
 # The constant key under which every roster record is published.
 ROSTER_KEY = 0
-MAX_IDS_PER_RECORD = 5_000_000
 
 _FIRST_ORDER = ("first_ms", "first_sensor", "first_seq")
 _SNAPSHOTS_PER_BLOCK = 128
@@ -39,8 +38,8 @@ def first_seen(readings: DataFrame, *extras: Column) -> DataFrame:
 def with_roster_size(newcomers: DataFrame, n_known: int = 0) -> DataFrame:
     """Number `first_seen` rows in order of appearance, counting on from `n_known`.
 
-    `newcomers` is read several times, so pass it checkpointed or cached. Those of one hour are
-    sorted together, and are never more than a roster record holds.
+    `newcomers` is read several times, so pass it checkpointed or cached. Only those of one hour
+    are sorted together.
     """
     earlier = {"roster_size": (F.sum, F.lit(1))}
     ranked = with_preceding(newcomers, [], _FIRST_ORDER, earlier, [HOUR_MS])
@@ -59,7 +58,6 @@ def snapshots_between(members: DataFrame, n_published: int, n_members: int) -> D
     Snapshots are built in parallel blocks. A block gathers the ids of its largest snapshot once
     and filters them for the others, so the shuffle is a small fraction of the output.
     """
-    _check_size(n_members)
     size = F.col("roster_size")
     n_blocks = max(1, math.ceil((n_members - n_published) / _SNAPSHOTS_PER_BLOCK))
 
@@ -82,12 +80,11 @@ def snapshots_between(members: DataFrame, n_published: int, n_members: int) -> D
 
 def whole_roster(sightings: DataFrame) -> DataFrame:
     """One record of all users, stamped with the last arrival_ms of any of them."""
-    users = checkpointed(
+    users = (
         sightings.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.max("arrival_ms").alias("last_ms"))
     )
-    _check_size(users.count())
     return users.agg(
         _roster_key(),
         F.zeroifnull(F.max("last_ms")).alias("time_ms"),
@@ -155,20 +152,5 @@ def saved_users(entry: DataFrame) -> DataFrame:
     return entry.select(F.explode("roster.ids").alias("user_id")).dropna().distinct()
 
 
-def next_entry(entry: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """The changelog entry that follows `entry` and adds the `first_seen` rows `newcomers`."""
-    saved = entry.select(F.explode("roster.ids"), "roster.time_ms")
-    sightings = saved.union(newcomers.select("user_id", "first_ms")).toDF("user_id", "arrival_ms")
-    entry_id = entry.agg(F.zeroifnull(F.max("entry_id")) + 1).scalar()
-    return whole_roster(sightings).select(
-        entry_id.alias("entry_id"), F.struct("time_ms", "ids").alias("roster")
-    )
-
-
 def _roster_key() -> Column:
     return F.lit(ROSTER_KEY).cast("long").alias("roster_key")
-
-
-def _check_size(n_users: int) -> None:
-    if n_users > MAX_IDS_PER_RECORD:
-        raise ValueError(f"{n_users} ids do not fit one roster record; publish first_seen instead")

@@ -25,12 +25,12 @@ def unpack(changelog: DataFrame) -> DataFrame:
 
 def last_states(changelog: DataFrame) -> DataFrame:
     """Each user's newest entry, unpacked, unless that entry deletes the user."""
-    newest = (
-        changelog.groupBy("user_id")
-        .agg(F.max(F.struct("entry_id", "saved")).alias("entry"))
-        .select("user_id", "entry.*")
-    )
-    return unpack(newest.where(F.col("saved").isNotNull()))
+    return unpack(_newest_entries(changelog).where(F.col("saved").isNotNull()))
+
+
+def deleted_users(changelog: DataFrame) -> DataFrame:
+    """The user_id of everyone whose newest entry deletes them."""
+    return _newest_entries(changelog).where(F.col("saved").isNull()).select("user_id")
 
 
 def starting_states(states: DataFrame) -> DataFrame:
@@ -92,3 +92,8 @@ def audit(changelog: DataFrame, gap_ms: int = BURST_GAP_MS) -> DataFrame:
         .otherwise("broken")
     )
     return entries.select("entry_id", "user_id", verdict.alias("verdict"))
+
+
+def _newest_entries(changelog: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("entry_id", "saved")).alias("entry")
+    return changelog.groupBy("user_id").agg(newest).select("user_id", "entry.*")

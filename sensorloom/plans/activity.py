@@ -61,7 +61,8 @@ def stream_activity_recognition(
         model = load_model(spark, out / "model")
 
     replay = replay_feeds(spark, data_dir, out, ["accelerometer"])
-    return replay.run(outputs.activities(replay.readings(), out / "activities", model))
+    flow = outputs.activities(replay.readings(), out / "activities", out / "samples", model)
+    return replay.run(flow)
 
 
 def motion_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

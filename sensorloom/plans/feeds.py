@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from sensorloom.functions.times import utc_day
 from sensorloom.operators import feeds
 from sensorloom.plans import sql
-from sensorloom.schemas import READINGS, SENSORS
-from sensorloom.sources.inputs import check_feed, input_dataset, read_readings
+from sensorloom.schemas import SENSORS, SOURCED_READINGS
+from sensorloom.session import checkpointed
+from sensorloom.sources.inputs import check_feed, input_dataset, read_archive, read_readings
 from sensorloom.sources.tables import SnapshotTable, job_folder, save
 
 # The archive's record, in which no field may be null. Sensor and day are folder names.
@@ -116,7 +117,7 @@ def conform_legacy_readings(
     Rows that name no known sensor go to the table quarantine.
     """
     out = job_folder(spark, out_dir)
-    archive = _read_archive(spark, data_dir)
+    archive = read_archive(spark, data_dir)
     save(archive.where(~feeds.is_known_sensor()), out / "quarantine")
     return save(archive.where(feeds.is_known_sensor()), out / "conformed_readings", ["sensor"])
 
@@ -135,27 +136,25 @@ CONFORMED_ARCHIVE_SQL = f"WITH {_ARCHIVE} SELECT * FROM archive"
 def merge_legacy_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build all_sensors from the feeds, then backfill the archived readings that it lacks.
+    """Backfill the table all_sensors with the archived readings that it lacks.
 
-    The column origin tells 'feed' rows from 'legacy' rows. Archive rows that cannot be matched,
-    for want of a sensor, user or time, go to the table quarantine.
+    If `out_dir` has no such table yet, it is first built from the feeds. Stored rows are never
+    rewritten, and the inserts appear in one step. The column origin tells 'feed' rows from 'legacy'
+    rows. Archive rows that cannot be matched, for want of a sensor, user or time, go to the table
+    quarantine.
     """
     out = job_folder(spark, out_dir)
-    from_feeds = read_readings(spark, data_dir).select(F.lit("feed").alias("origin"), "*")
-    table = SnapshotTable(out / "all_sensors", from_feeds.schema, ["sensor"])
-    table.replace(from_feeds)
+    table = SnapshotTable(out / "all_sensors", SOURCED_READINGS, ["sensor"])
+    if table.version(spark) is None:
+        table.replace(read_readings(spark, data_dir).withColumn("origin", F.lit("feed")))
 
-    archive = _read_archive(spark, data_dir)
+    archive = read_archive(spark, data_dir)
     rejects = archive.withColumn("reason", feeds.backfill_obstacle()).dropna(subset="reason")
     save(rejects, out / "quarantine")
-    backfill(table, archive)
-    return table.read(spark)
-
-
-def backfill(table: SnapshotTable, archive: DataFrame) -> None:
-    """Insert what `table` lacks of a conformed archive. Stored rows are not rewritten."""
-    missing = feeds.missing_readings(table.read(archive.sparkSession), archive)
-    table.insert(missing.withColumn("origin", F.lit("legacy")))
+    missing = feeds.missing_readings(table.read(spark), archive)
+    table.insert(checkpointed(missing.withColumn("origin", F.lit("legacy"))))
+    # A table that `consolidate_sensors` wrote has no origin of its own.
+    return table.read(spark).fillna("feed", "origin")
 
 
 BACKFILLED_READINGS_SQL = f"""
@@ -190,7 +189,3 @@ def avro_archive_roundtrip(
 ARCHIVED_READINGS_SQL = f"""
 WITH {sql.READINGS}
 SELECT *, {sql.day("arrival_ms")} AS day FROM records WHERE list_count(vals) = len(vals)"""
-
-
-def _read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.conform_legacy(input_dataset(data_dir, "legacy_readings").read(spark, READINGS))

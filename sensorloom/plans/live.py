@@ -2,6 +2,8 @@
 
 Each flow is stopped after every delivery and resumed from its checkpoint for the next, and the job
 returns the table that it has built. `sensorloom.service.LiveService` runs flows continuously.
+A flow that forgets old state stands behind a gate, which puts any row that is too late for it into
+the table late_readings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +11,16 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.counters import records_per_second
 from sensorloom.operators.display import round_readings
+from sensorloom.operators.messages import is_encodable
 from sensorloom.plans import sql
 from sensorloom.schemas import ROSTER, STATS
-from sensorloom.sources.inputs import read_input, read_registry
-from sensorloom.sources.tables import AppendTable, job_folder
+from sensorloom.sources.inputs import input_dataset, read_input, read_readings, read_registry
+from sensorloom.sources.tables import AppendTable, SnapshotTable, job_folder, save
 from sensorloom.streaming import outputs
-from sensorloom.streaming.flows import Flow
-from sensorloom.streaming.intake import decode_once
-from sensorloom.streaming.replay import replay_feeds, replay_messages
+from sensorloom.streaming.flows import Flow, catch_up
+from sensorloom.streaming.replay import Replay, replay_feeds, replay_messages
+from sensorloom.streaming.shared_log import LogConsumers, merged_log
+from sensorloom.streaming.watermarks import LateRowGate
 
 
 def stream_consolidate_sensors(
@@ -43,7 +47,7 @@ def stream_session_stats(
 ) -> DataFrame:
     """Append a record to stats for every keyed record, with counters that outlast restarts."""
     out = job_folder(spark, out_dir)
-    replay = replay_feeds(spark, data_dir, out)
+    replay = replay_feeds(spark, data_dir, out, with_values=False)
     flow = outputs.stats(replay.readings(), AppendTable(out / "stats", STATS), out / "counters")
     return replay.run(flow).drop("arrival_ms")
 
@@ -53,10 +57,11 @@ def stream_resume_session_stats(
 ) -> DataFrame:
     """Take over live from a stopped service: append to stats, counting on from its saved state.
 
-    A record from before its user's saved clock is counted, but adds no time and takes none off.
+    The counters are those of `resume_session_stats`. A saved clock that is ahead of the feeds makes
+    elapsed time and rate negative until the user's next silence.
     """
     out = job_folder(spark, out_dir)
-    replay = replay_feeds(spark, data_dir, out)
+    replay = replay_feeds(spark, data_dir, out, with_values=False)
     changelog = read_input(spark, data_dir, "state_changelog")
     table = AppendTable(out / "stats", STATS)
     flow = outputs.stats(replay.readings(), table, out / "counters", changelog)
@@ -64,10 +69,7 @@ def stream_resume_session_stats(
 
 
 TAKEN_OVER_STATS_SQL = f"""
-WITH {sql.SAVED_STATES}, {sql.READINGS}, held AS (
-    SELECT r.*, greatest(arrival_ms, prev_ms) AS held_ms
-    FROM records r LEFT JOIN starts USING (user_id)
-), {sql.counters("held", "held_ms, arrival_ms, sensor, seq", "starts")}
+WITH {sql.SAVED_STATES}, {sql.READINGS}, {sql.counters(start="starts")}
 SELECT sensor, seq, user_id, {sql.PUBLISHED_FIELDS} FROM counters"""
 
 
@@ -76,7 +78,7 @@ def stream_latest_stats(
 ) -> DataFrame:
     """Keep the table latest_stats at one current row per user, for dashboards to query."""
     out = job_folder(spark, out_dir)
-    replay = replay_feeds(spark, data_dir, out)
+    replay = replay_feeds(spark, data_dir, out, with_values=False)
     return replay.run(outputs.latest_stats(replay.readings(), out / "latest_stats")).select(
         "user_id",
         "record_count",
@@ -99,7 +101,7 @@ QUALIFY lead(seq) OVER (PARTITION BY user_id ORDER BY arrival_ms, sensor, seq) I
 def stream_first_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each user to the table first_seen as soon as they appear, and never again."""
     out = job_folder(spark, out_dir)
-    replay = replay_feeds(spark, data_dir, out)
+    replay = replay_feeds(spark, data_dir, out, with_values=False)
     return replay.run(outputs.first_seen(replay.readings(), out / "first_seen"))
 
 
@@ -111,7 +113,7 @@ SELECT user_id, arrival_ms AS first_ms, sensor AS first_sensor, seq AS first_seq
 def stream_user_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the whole roster to user_ids for each new user, also for several in one batch."""
     out = job_folder(spark, out_dir)
-    replay = replay_feeds(spark, data_dir, out)
+    replay = replay_feeds(spark, data_dir, out, with_values=False)
     table = AppendTable(out / "user_ids", ROSTER)
     return replay.run(outputs.user_ids(replay.readings(), table, out / "members"))
 
@@ -124,7 +126,7 @@ def stream_resume_user_roster(
     Every snapshot also lists the users of its last saved roster.
     """
     out = job_folder(spark, out_dir)
-    replay = replay_feeds(spark, data_dir, out)
+    replay = replay_feeds(spark, data_dir, out, with_values=False)
     changelog = read_input(spark, data_dir, "roster_changelog")
     table = AppendTable(out / "user_ids", ROSTER)
     return replay.run(outputs.user_ids(replay.readings(), table, out / "members", changelog))
@@ -148,7 +150,8 @@ def stream_closed_bursts(
     """
     out = job_folder(spark, out_dir)
     replay = replay_feeds(spark, data_dir, out)
-    return replay.run(outputs.closed_bursts(replay.readings(), out / "closed_bursts"))
+    gate = LateRowGate(replay.readings(), out)
+    return replay.run(outputs.closed_bursts(gate.on_time, out / "closed_bursts"), gate.flow)
 
 
 CLOSED_BURSTS_SQL = f"""
@@ -161,7 +164,8 @@ def stream_feed_rates(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep the table feed_rates current: records and users per feed in a minute, every 10 s."""
     out = job_folder(spark, out_dir)
     replay = replay_feeds(spark, data_dir, out)
-    return replay.run(outputs.feed_rates(replay.readings(), out / "feed_rates"))
+    gate = LateRowGate(replay.readings(), out)
+    return replay.run(outputs.feed_rates(gate.on_time, out / "feed_rates"), gate.flow)
 
 
 FEED_RATES_SQL = f"""
@@ -180,7 +184,8 @@ def stream_dedupe_resends(
     """Append records to clean_readings, except those that follow a copy within ten minutes."""
     out = job_folder(spark, out_dir)
     replay = replay_feeds(spark, data_dir, out)
-    return replay.run(outputs.clean_readings(replay.readings(), out / "clean_readings"))
+    gate = LateRowGate(replay.readings(), out)
+    return replay.run(outputs.clean_readings(gate.on_time, out / "clean_readings"), gate.flow)
 
 
 PASSED_READINGS_SQL = f"""
@@ -200,8 +205,10 @@ def stream_motion_windows(
     out = job_folder(spark, out_dir)
     replay = replay_feeds(spark, data_dir, out, ["linear_acceleration"])
     readings = replay.readings()
+    gate = LateRowGate(readings, out)
     return replay.run(
-        outputs.motion_windows(readings, out / "motion_windows"),
+        outputs.motion_windows(gate.on_time, out / "motion_windows"),
+        gate.flow,
         mistimed=outputs.mistimed_readings(readings, out / "mistimed_readings"),
     )
 
@@ -222,10 +229,11 @@ def stream_motion_pairs(
 
     A record waits for partners for 30 seconds of arrival time and is then forgotten.
     """
-    out = job_folder(spark, out_dir)
-    replay = replay_feeds(spark, data_dir, out, ["accelerometer", "gyroscope"])
-    streams = replay.readings("accelerometer"), replay.readings("gyroscope")
-    return replay.run(outputs.motion_pairs(*streams, out / "motion_pairs"))
+    out, sensors = job_folder(spark, out_dir), ["accelerometer", "gyroscope"]
+    replay = replay_feeds(spark, data_dir, out, sensors)
+    gate = LateRowGate(replay.readings(), out, per_feed=True)
+    streams = (gate.on_time.where(F.col("sensor") == sensor) for sensor in sensors)
+    return replay.run(outputs.motion_pairs(*streams, out / "motion_pairs"), gate.flow)
 
 
 MOTION_PAIRS_SQL = f"""
@@ -244,8 +252,8 @@ def stream_ingest_messages(
     """Append each broker message once: decoded to readings, or if damaged to dead_letters."""
     out = job_folder(spark, out_dir)
     replay = replay_messages(spark, data_dir, out)
-    decoded = decode_once(replay.stream("messages"), read_registry(spark, data_dir))
-    return replay.run(outputs.decoded_readings(decoded, out / "readings", out / "dead_letters"))
+    registry = input_dataset(data_dir, "schema_versions")
+    return replay.run(outputs.decoded_readings(replay.stream("messages"), registry, out))
 
 
 def stream_messages_to_stats(
@@ -258,6 +266,29 @@ def stream_messages_to_stats(
     """
     out = job_folder(spark, out_dir)
     replay = replay_messages(spark, data_dir, out)
-    decoded = decode_once(replay.stream("messages"), read_registry(spark, data_dir))
-    flow = outputs.message_stats(decoded, out / "stats", out / "counters", out / "dead_letters")
-    return replay.run(flow)
+    registry = input_dataset(data_dir, "schema_versions")
+    return replay.run(outputs.message_stats(replay.stream("messages"), registry, out))
+
+
+def stream_shared_topic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Derive stats and user_ids from the encoded all-sensors log, other producers included.
+
+    The feeds are encoded into the table all_sensors_log, which the dump joins unchanged. Readings
+    that the schema cannot hold go to quarantine, and damaged messages to dead_letters. Returns what
+    each keyed message did to the counters and the roster.
+    """
+    out, registry = job_folder(spark, out_dir), read_registry(spark, data_dir)
+    readings, fits = read_readings(spark, data_dir), is_encodable()
+    log = merged_log(readings.where(fits), read_input(spark, data_dir, "sensor_messages"), registry)
+    table = SnapshotTable(out / "all_sensors_log", log.schema)
+    if table.version(spark) is None:
+        save(readings.where(~fits), out / "quarantine")
+        table.replace(log)
+
+    replay = Replay({"log": table.read(spark)}, F.unix_millis("arrived_at"), out / "replay")
+    consumers = LogConsumers(replay.stream("log"), registry, out)
+    for _ in replay.deliveries():
+        catch_up(consumers.flows, out / "checkpoints")
+    return consumers.effects(table.read(spark))

@@ -11,28 +11,26 @@ from sensorloom.operators.display import round_readings
 from sensorloom.operators.messages import DECODED_COLUMNS, MESSAGE_COLUMNS
 from sensorloom.operators.roster import real_changes
 from sensorloom.plans import sql
-from sensorloom.schemas import LOG_POSITION
+from sensorloom.schemas import INGESTED, LOG_POSITION
 from sensorloom.sources.inputs import read_input, read_readings, read_registry
 from sensorloom.sources.tables import job_folder, save
 
 
 def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode a broker dump into the table readings, and report the status of every message.
+    """Decode a broker dump into the table messages, and report the status of every message.
 
-    A message that was dumped twice counts once. Damaged messages keep their bytes in the table
-    quarantine. The partition column `feed` repeats the topic, because a folder name cannot tell
-    an empty topic from a missing one.
+    A message that was dumped twice counts once, and each is decoded once. The partition
+    outcome=typed holds readings and tombstones, and outcome=quarantine the damaged messages with
+    their bytes. Below that, `feed` repeats the topic, because a folder name cannot tell an empty
+    topic from a missing one.
     """
-    out = job_folder(spark, out_dir)
     dump, registry = read_input(spark, data_dir, "sensor_messages"), read_registry(spark, data_dir)
-    columns = [*LOG_POSITION, "status", *DECODED_COLUMNS]
-    # Decoding twice costs less than keeping the whole decoded dump for the few damaged messages.
-    damaged = messages.decode(dump, registry).where(~messages.is_intact())
-    quarantine = save(damaged.drop("time_ms", "session_id", "vals").distinct(), out / "quarantine")
-    intact = messages.decode(dump.distinct(), registry).where(messages.is_intact())
-    typed = intact.select(*columns, F.col("topic").alias("feed"))
-    readings = save(typed, out / "readings", ["feed"])
-    return readings.unionByName(quarantine, allowMissingColumns=True).select(columns)
+    decoded, intact = messages.decode(messages.once_each(dump), registry), messages.is_intact()
+    columns = {name: F.when(~intact, F.col(name)) for name in MESSAGE_COLUMNS}
+    folders = {"outcome": F.when(intact, "typed").otherwise("quarantine"), "feed": F.col("topic")}
+    ingested = decoded.withColumns(columns | folders).select(INGESTED.names)
+    stored = save(ingested, job_folder(spark, out_dir) / "messages", list(folders))
+    return stored.select(*LOG_POSITION, "status", *DECODED_COLUMNS)
 
 
 def damaged_message_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def upsert_recording_sessions(
 
     An upload that comes days late extends the row of its recording. A backlog is worked off
     `days_per_load` at a time, and the result does not depend on that number. Days after
-    `last_day`, such as one that is still running, are left for a later run.
+    `last_day` are left for a later run. Without it the newest day counts as still running, and the
+    next run merges it afresh.
     """
     readings = read_readings(spark, data_dir).drop("seq", "vals")
     empty = recordings.catalogue(readings.limit(0))

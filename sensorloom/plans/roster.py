@@ -7,7 +7,7 @@ from sensorloom.operators import roster
 from sensorloom.plans import sql
 from sensorloom.session import checkpointed
 from sensorloom.sources.inputs import read_input, read_readings
-from sensorloom.sources.tables import job_folder, save
+from sensorloom.sources.tables import SnapshotTable, job_folder, save
 
 
 def user_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,20 +91,22 @@ FROM paired WHERE ids <> earlier"""
 def resume_user_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take over from a stopped service: announce only the users that its last roster lacks.
 
-    They go to the table new_users. The grown roster is stored as the next entry of a table
-    roster_changelog, for the next start.
+    They go to the table new_users. The grown roster goes to the table known_users, one row per
+    user, and the next run with the same `out_dir` starts from there.
     """
     out = job_folder(spark, out_dir)
-    entry = checkpointed(roster.last_entry(read_input(spark, data_dir, "roster_changelog")))
-    known = roster.saved_users(entry)
+    known = roster.saved_users(roster.last_entry(read_input(spark, data_dir, "roster_changelog")))
+    table = SnapshotTable(out / "known_users", known.schema)
+    if table.version(spark) is None:
+        table.replace(known)
+    known = table.read(spark)
+
     seen = roster.first_seen(read_readings(spark, data_dir))
     newcomers = checkpointed(seen.join(known, "user_id", "left_anti"))
-    grown = roster.next_entry(entry, newcomers)
-
     numbered = roster.with_roster_size(newcomers, known.count())
     columns = "user_id", F.col("first_ms").alias("time_ms"), "roster_size"
     announced = save(numbered.select(*columns), out / "new_users")
-    save(grown, out / "roster_changelog")
+    table.insert(newcomers)
     return announced
 
 

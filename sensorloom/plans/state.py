@@ -64,7 +64,8 @@ def upsert_user_state(
 
     The first run creates the table from the changelog. A nightly run then merges one day, and a
     backlog is worked off `days_per_load` at a time. The result does not depend on that number.
-    Days after `last_day`, such as one that is still running, are left for a later run.
+    Days after `last_day` are left for a later run. Without it the newest day counts as still
+    running, and the next run merges it afresh.
     """
     restored = saved_state.starting_states(_last_states(spark, data_dir))
     initial = restored.withColumn("origin", F.lit("kept"))

@@ -28,6 +28,8 @@ FEED = layout(
     seq=_LONG, user_id=_TEXT, time_ms=_LONG, session_id=_TEXT, vals=_VECTOR, arrival_ms=_LONG
 )
 READINGS = T.StructType([T.StructField("sensor", _TEXT), *FEED.fields])
+# Readings with where they came from: 'feed', 'message' or 'legacy'.
+SOURCED_READINGS = T.StructType([T.StructField("origin", _TEXT), *READINGS.fields])
 MESSAGES = layout(
     log_offset=_LONG,
     topic=_TEXT,
@@ -36,6 +38,12 @@ MESSAGES = layout(
     msg_key=_BYTES,
     msg_value=_BYTES,
 )
+DECODED_MESSAGES = T.StructType([*(MESSAGES[name] for name in LOG_POSITION), *FEED.fields[1:]])
+DEAD_LETTERS = T.StructType([*MESSAGES.fields, T.StructField("status", _TEXT)])
+# A decoded dump, in which only damaged messages keep their bytes.
+INGESTED = T.StructType(
+    [*DEAD_LETTERS.fields, *FEED.fields[1:], *layout(outcome=_TEXT, feed=_TEXT).fields]
+)
 
 INPUTS = {
     **dict.fromkeys(SENSORS, FEED),

@@ -26,17 +26,18 @@ from sensorloom.operators.counters import stats_records
 from sensorloom.operators.display import round_readings
 from sensorloom.operators.feeds import consolidate, with_default_session
 from sensorloom.operators.roster import roster_snapshots
-from sensorloom.schemas import ARRIVAL_ORDER, FEED, INPUTS, OUTPUTS, READINGS
+from sensorloom.schemas import ARRIVAL_ORDER, DEAD_LETTERS, FEED, INPUTS, OUTPUTS, READINGS
 from sensorloom.session import concurrently
 from sensorloom.sources import files, kafka
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.inputs import check_feed
 from sensorloom.sources.models import load_model
 from sensorloom.sources.registry import Registry
-from sensorloom.sources.tables import AppendTable, save
+from sensorloom.sources.tables import AppendTable, empty_frame, save
 from sensorloom.streaming import outputs
 from sensorloom.streaming.flows import Flow, catch_up
-from sensorloom.streaming.intake import DEAD_LETTERS
+from sensorloom.streaming.intake import MessageTables
+from sensorloom.streaming.watermarks import LateRowGate
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,16 @@ _WIRE_FORMS = {
     "stats": (messages.encode_stats, ARRIVAL_ORDER),
     "user_ids": (messages.encode_rosters, ("roster_size",)),
 }
+# The gate in front of each monitor that has a watermark. Motion is late only within its own feed.
+_GATES = {
+    "clean_readings": "late_readings",
+    "closed_bursts": "late_readings",
+    "feed_rates": "late_readings",
+    "motion_pairs": "late_motion",
+    "motion_windows": "late_motion",
+}
+# The flows that others read from, in the order in which data passes through them.
+_UPSTREAM = ("feed_topics", "all_sensors", "shared_topic", "late_readings", "late_motion")
 
 
 def rebuild(spark: SparkSession, config: ServiceConfig) -> dict[str, DataFrame]:
@@ -93,8 +104,13 @@ def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
 class LiveService:
     """One streaming query per output. Each has its own checkpoint and can be stopped on its own.
 
-    Files are written exactly once and topics at least once. What cannot pass through a topic is
-    kept under `state_dir`: damaged messages in dead_letters, rows with null values in unencodable.
+    Files are written exactly once and topics at least once. Further flows feed the outputs where
+    the configuration needs them, and keep under `state_dir` whatever cannot go on:
+
+    feed_topics, shared_topic: decode the feeds' topics and that of all_sensors, each message once.
+        Damaged messages become `dead_letters`, which `redrive` tries again.
+    late_readings, late_motion: set aside the rows that are too late for monitors with a watermark.
+    unencodable: not a flow, but the folder for rows with null values, which no topic can carry.
     """
 
     def __init__(self, spark: SparkSession, config: ServiceConfig):
@@ -102,15 +118,22 @@ class LiveService:
             raise ConfigError("the live service needs a state_dir that outlasts its restarts")
         self._spark, self._config = spark, config
         self._state = Dataset(config.state_dir)
-        self._topics = [feed for feed in config.feeds.values() if kafka.is_topic(feed)]
-        self._registry = Registry({})
-        if config.registry:
-            self._registry = Registry.load(config.registry.read(spark, INPUTS["schema_versions"]))
+        sources = {
+            "feed_topics": config.feeds,
+            "shared_topic": {"all_sensors": config.outputs["all_sensors"]},
+        }
+        self._topics = {
+            intake: topics
+            for intake, datasets in sources.items()
+            if (topics := {name: d for name, d in datasets.items() if kafka.is_topic(d)})
+        }
 
     @property
     def names(self) -> list[str]:
         """The flows that the configuration asks for."""
-        return [*OUTPUTS, *self._config.monitors, *(["dead_letters"] if self._topics else [])]
+        monitors = self._config.monitors
+        gates = dict.fromkeys(gate for name, gate in _GATES.items() if name in monitors)
+        return [*OUTPUTS, *monitors, *self._topics, *gates]
 
     def start(self, name: str, interval: str) -> StreamingQuery:
         """Start or resume one flow, with a micro-batch every `interval`, such as '5 seconds'."""
@@ -132,14 +155,25 @@ class LiveService:
     def catch_up(self, names: Collection[str] = ()) -> None:
         """Let the named flows, by default all, handle the input that is there now, and return."""
         flows = {name: self.flow(name) for name in names or self.names}
-        if "all_sensors" in flows:
-            catch_up({"all_sensors": flows.pop("all_sensors")}, self._state / "checkpoints")
+        for name in _UPSTREAM:
+            if name in flows:
+                catch_up({name: flows.pop(name)}, self._state / "checkpoints")
         catch_up(flows, self._state / "checkpoints")
 
     def read(self, name: str) -> DataFrame:
         """What a flow has written so far."""
         return self.flow(name).read(self._spark)
 
+    def dead_letters(self) -> DataFrame:
+        """The messages of all topics that could not be decoded so far, with bytes and status."""
+        found = (self._messages(name).dead_letters(self._spark) for name in self._topics)
+        return reduce(DataFrame.unionByName, found, empty_frame(self._spark, DEAD_LETTERS))
+
+    def redrive(self) -> int:
+        """Retry the dead letters under the current registry. Those recovered flow on as usual."""
+        registry = self._config.registry
+        return sum(self._messages(name).redrive(self._spark, registry) for name in self._topics)
+
     def flow(self, name: str) -> Flow:
         """The flow that writes one of `names`."""
         if name not in self.names:
@@ -152,25 +186,33 @@ class LiveService:
                 rounded = round_readings(self._feeds(["linear_acceleration"]))
                 return self._forward(rounded, name, "formatted", [])
             case "stats":
-                route = self._all_sensors(), self._sink(name), state / "counters"
+                route = self._merged_readings(), self._sink(name), state / "counters"
                 changelog = self._changelog("state_changelog")
                 return outputs.stats(*route, changelog, config.gap_ms, config.zone)
             case "user_ids":
-                route = self._all_sensors(), self._sink(name), state / "members"
+                route = self._merged_readings(), self._sink(name), state / "members"
                 return outputs.user_ids(*route, self._changelog("roster_changelog"))
-            case "dead_letters":
-                return Flow.to_files(self._damaged_messages(), state / name)
+            case "feed_topics" | "shared_topic":
+                topics = self._topics[name].items()
+                streams = (kafka.read_messages(self._spark, topic, feed) for feed, topic in topics)
+                raw = reduce(DataFrame.unionByName, streams)
+                return outputs.decoded_readings(raw, config.registry, state / name)
+            case "late_readings" | "late_motion":
+                return self._gate(name).flow
         return self._monitor(name)
 
     def _monitor(self, name: str) -> Flow:
-        readings, target = self._all_sensors(), self._config.monitors[name]
+        readings = self._gate(_GATES[name]).on_time if name in _GATES else self._all_sensors()
+        target = self._config.monitors[name]
         gap_ms, disorder_ms = self._config.gap_ms, self._config.disorder_ms
         accelerometer, gyroscope, linear = (
             readings.where(F.col("sensor") == sensor)
             for sensor in ("accelerometer", "gyroscope", "linear_acceleration")
         )
         builders = {
-            "activities": lambda: outputs.activities(accelerometer, target, self._model()),
+            "activities": lambda: outputs.activities(
+                accelerometer, target, self._state / "samples", self._model()
+            ),
             "clean_readings": lambda: outputs.clean_readings(readings, target, disorder_ms),
             "closed_bursts": lambda: outputs.closed_bursts(readings, target, gap_ms, disorder_ms),
             "feed_rates": lambda: outputs.feed_rates(readings, target, disorder_ms),
@@ -197,12 +239,28 @@ class LiveService:
         return model
 
     def _feeds(self, sensors: Iterable[str]) -> DataFrame:
-        def stream(feed: Dataset) -> DataFrame:
-            if kafka.is_topic(feed):
-                return kafka.read_feed(self._spark, feed, self._registry)
-            return feed.read_stream(self._spark, FEED)
+        def stream(sensor: str) -> DataFrame:
+            feed = self._config.feeds[sensor]
+            if not kafka.is_topic(feed):
+                return feed.read_stream(self._spark, FEED)
+            return self._decoded("feed_topics").where(F.col("sensor") == sensor).drop("sensor")
+
+        return consolidate({sensor: stream(sensor) for sensor in sensors})
+
+    def _messages(self, intake: str) -> MessageTables:
+        return MessageTables(self._state / intake)
 
-        return consolidate({sensor: stream(self._config.feeds[sensor]) for sensor in sensors})
+    def _decoded(self, intake: str) -> DataFrame:
+        return messages.as_readings(self._messages(intake).typed.stream(self._spark))
+
+    def _gate(self, name: str) -> LateRowGate:
+        folder, per_feed = self._state / name, name == "late_motion"
+        return LateRowGate(self._all_sensors(), folder, self._config.disorder_ms, per_feed)
+
+    def _merged_readings(self) -> DataFrame:
+        """All that all_sensors holds. As a topic, that includes what other producers send."""
+        is_shared = "shared_topic" in self._topics
+        return self._decoded("shared_topic") if is_shared else self._all_sensors()
 
     def _all_sensors(self) -> DataFrame:
         dataset = self._config.outputs["all_sensors"]
@@ -213,11 +271,6 @@ class LiveService:
         files.make_folder(self._spark, (dataset / "_spark_metadata").location)
         return dataset.read_stream(self._spark, StructType([*FEED, READINGS["sensor"]]))
 
-    def _damaged_messages(self) -> DataFrame:
-        streams = (kafka.read_messages(self._spark, t, self._registry) for t in self._topics)
-        damaged = reduce(DataFrame.unionByName, streams).where(~messages.is_intact())
-        return damaged.select(DEAD_LETTERS.names)
-
     def _forward(self, rows: DataFrame, name: str, values: str, partition_by: list[str]) -> Flow:
         target = self._config.outputs[name]
         if not kafka.is_topic(target):
@@ -236,4 +289,5 @@ class LiveService:
         if not kafka.is_topic(target):
             return AppendTable(target, OUTPUTS[name])
         encode, order = _WIRE_FORMS[name]
-        return kafka.TopicSink(target, partial(encode, registry=self._registry), order)
+        registry = Registry.read(self._spark, self._config.registry)
+        return kafka.TopicSink(target, partial(encode, registry=registry), order)

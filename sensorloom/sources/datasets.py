@@ -15,6 +15,9 @@ from sensorloom.sources import files
 
 log = logging.getLogger(__name__)
 
+# The hidden folder, beside a dataset, in which it is written before it is published.
+DRAFTS = "_drafts"
+
 # Spark ships the Avro file format in its core, but registers the short name only in an add-on.
 _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 _SELF_DESCRIBING = ("parquet", "orc", "avro")
@@ -64,7 +67,7 @@ class Dataset:
     def drafted(self, spark: SparkSession) -> Iterator["Dataset"]:
         """A hidden folder to write to, which takes this location if the block succeeds."""
         parent = posixpath.dirname(self.location.rstrip("/"))
-        draft = replace(self, location=posixpath.join(parent, "_drafts", uuid.uuid4().hex))
+        draft = replace(self, location=posixpath.join(parent, DRAFTS, uuid.uuid4().hex))
         yield draft
         files.publish(spark, draft.location, self.location)
         log.info("wrote %s", self.location)

@@ -28,6 +28,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)]
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below `folder`."""
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents, unless they exist."""
     system, path = _resolve(spark, folder)
@@ -44,6 +50,13 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not publish {draft} as {target}")
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the running job has created itself."""
+    system, path = _resolve(spark, folder)
+    if not system.delete(path, True):
+        raise OSError(f"could not delete {folder}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

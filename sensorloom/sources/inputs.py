@@ -3,11 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorloom import schemas
-from sensorloom.operators.feeds import consolidate
+from sensorloom.operators.feeds import conform_legacy, consolidate
+from sensorloom.operators.messages import as_readings
+from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.registry import Registry
+from sensorloom.sources.tables import SnapshotTable
+
+STORED_READINGS = ("all_sensors", "deduplicated_readings", "conformed_readings")
 
 
 def input_dataset(data_dir: str, name: str) -> Dataset:
@@ -28,10 +34,30 @@ def check_feed(spark: SparkSession, feed: Dataset) -> None:
 def read_readings(
     spark: SparkSession, data_dir: str, sensors: Sequence[str] = schemas.SENSORS
 ) -> DataFrame:
-    """The feeds of `sensors` as one frame in the `READINGS` layout."""
-    return consolidate({sensor: read_input(spark, data_dir, sensor) for sensor in sensors})
+    """The readings of `sensors` as one frame in the `READINGS` layout.
+
+    They come from the feeds. A folder without any may be the output of another job instead, with
+    one of the `STORED_READINGS` or a decoded dump in the table messages.
+    """
+    names, folder = files.children(spark, data_dir), Dataset(data_dir)
+    stored = [name for name in (*STORED_READINGS, "messages") if name in names]
+    if not stored or any(f"{sensor}.parquet" in names for sensor in schemas.SENSORS):
+        return consolidate({sensor: read_input(spark, data_dir, sensor) for sensor in sensors})
+
+    if stored[0] == "messages":
+        decoded = SnapshotTable(folder / "messages", schemas.INGESTED).read(spark)
+        return as_readings(decoded.where("outcome = 'typed'").where(F.col("feed").isin(*sensors)))
+    table = SnapshotTable(folder / stored[0], schemas.READINGS)
+    is_streamed = table.version(spark) is None
+    readings = table.dataset.read(spark, table.schema) if is_streamed else table.read(spark)
+    return readings.where(F.col("sensor").isin(*sensors))
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table legacy_readings, brought into the `READINGS` layout."""
+    return conform_legacy(input_dataset(data_dir, "legacy_readings").read(spark, schemas.READINGS))
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> Registry:
     """The schema ids listed in the table schema_versions."""
-    return Registry.load(read_input(spark, data_dir, "schema_versions"))
+    return Registry.read(spark, input_dataset(data_dir, "schema_versions"))

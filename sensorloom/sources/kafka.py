@@ -9,16 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.operators import messages
-from sensorloom.schemas import FEED
 from sensorloom.sources.datasets import Dataset
-from sensorloom.sources.registry import Registry
 
 FORMAT = "kafka"
 
-# seq packs a message's offset above its partition number, which gets this many bits.
-_SHARD_BITS = 16
-
 
 def is_topic(dataset: Dataset) -> bool:
     """Whether `dataset` is a topic rather than files."""
@@ -36,24 +30,16 @@ def produce(records: DataFrame, topic: Dataset) -> None:
     records.write.format(FORMAT).options(**topic.options, topic=topic.location).save()
 
 
-def read_messages(spark: SparkSession, topic: Dataset, registry: Registry) -> DataFrame:
-    """A topic as a stream of messages with their raw bytes, decoded fields and status."""
-    raw = subscribe(spark, topic).select(
+def read_messages(spark: SparkSession, topic: Dataset, name: str) -> DataFrame:
+    """A topic as a stream in the `MESSAGES` layout, under the `name` that it has in the service."""
+    return subscribe(spark, topic).select(
         F.col("offset").alias("log_offset"),
-        "topic",
+        F.lit(name).alias("topic"),
         F.col("partition").cast("long").alias("shard"),
         F.col("timestamp").alias("arrived_at"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
-    return messages.decode(raw, registry)
-
-
-def read_feed(spark: SparkSession, topic: Dataset, registry: Registry) -> DataFrame:
-    """The intact messages of a topic as a stream in the `FEED` layout."""
-    intact = read_messages(spark, topic, registry).where(messages.is_intact())
-    seq = F.shiftleft("log_offset", _SHARD_BITS) + F.col("shard")
-    return intact.withColumn("seq", seq).select(FEED.names)
 
 
 @dataclass(frozen=True)
@@ -63,6 +49,7 @@ class TopicSink:
     `encode` adds msg_key and msg_value to the rows of a batch. Consumers take a key's last message
     as current, and only a single producer can keep an order. So one task sends all of a key's
     messages in a batch, in `order`, to the one partition of the topic that holds the key.
+    Messages without a key have no order to keep, and are spread over all tasks.
     """
 
     topic: Dataset
@@ -71,7 +58,9 @@ class TopicSink:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Send the rows of a batch. A batch that is repeated after a failure is sent again."""
-        in_order = self.encode(rows).repartition("msg_key").sortWithinPartitions(*self.order)
+        spread = F.when(F.col("msg_key").isNull(), F.xxhash64(*self.order))
+        by_key = self.encode(rows).repartition("msg_key", spread)
+        in_order = by_key.sortWithinPartitions(*self.order)
         produce(in_order.selectExpr("msg_key AS key", "msg_value AS value"), self.topic)
 
     def read(self, spark: SparkSession) -> DataFrame:

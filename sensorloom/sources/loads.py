@@ -1,4 +1,4 @@
-"""Incremental loading: folding whole days of readings into a stored table, each day once."""
+"""Incremental loading: folding whole days of readings into a stored table."""
 
 from collections.abc import Callable, Iterator
 from datetime import date
@@ -10,6 +10,8 @@ from sensorloom.functions.times import DAY_MS, floor_div, utc_day
 from sensorloom.sources.tables import SnapshotTable, job_folder
 
 _EPOCH = date(1970, 1, 1)
+_REVISIONS = 1_000_000
+_UNFINISHED = -1
 
 
 def load_by_day(
@@ -22,43 +24,55 @@ def load_by_day(
 ) -> DataFrame:
     """Bring `table` up to date with `merge(stored, load)`, oldest days first, and return it.
 
-    A UTC arrival day is loaded only once, so give a `last_day` if `readings` end in an unfinished
-    one. A new table starts as `initial`. Each version is numbered yyyymmdd after the last day that
-    it contains, so the rows and the record of progress appear together. A repeated or interrupted
-    run goes on after that day.
+    UTC arrival days up to `last_day` are finished, and later ones are left out. Without it, the
+    newest day of `readings` may still grow: it is merged provisionally, and the next run merges all
+    of it again into the version before. A finished day is loaded once and never read again.
+
+    A new table starts as `initial`. A version is numbered after its last finished day, as yyyymmdd
+    and six digits that count the provisional merges on top. So the rows and the record of progress
+    appear together, and a repeated or interrupted run goes on after that day.
     """
-    spark = readings.sparkSession
-    arrival = F.col("arrival_ms")
+    spark, arrival = readings.sparkSession, F.col("arrival_ms")
+    if table.version(spark) is None:
+        table.replace(initial, version=0)
+    finished = table.version(spark) // _REVISIONS
+    if finished:
+        readings = readings.where(arrival >= _end_of(date.fromisoformat(f"{finished:08d}")))
     if last_day is not None:
         readings = readings.where(arrival < _end_of(last_day))
-    version = table.version(spark)
-    if version is None:
-        table.replace(initial, version=0)
-    elif version:
-        readings = readings.where(arrival >= _end_of(date.fromisoformat(f"{version:08d}")))
 
-    for day, load in _loads(readings, days_per_load):
-        table.replace(merge(table.read(spark), load), version=int(f"{day:%Y%m%d}"))
+    for day, load in _loads(readings, days_per_load, all_finished=last_day is not None):
+        merged = merge(table.read_version(spark, finished * _REVISIONS), load)
+        if day is None:
+            table.replace(merged)
+        else:
+            finished = day.year * 10_000 + day.month * 100 + day.day
+            table.replace(merged, version=finished * _REVISIONS)
     return table.read(spark)
 
 
-def _loads(readings: DataFrame, days_per_load: int) -> Iterator[tuple[date, DataFrame]]:
-    """The last day and the rows of each load, oldest first.
+def _loads(
+    readings: DataFrame, days_per_load: int, all_finished: bool
+) -> Iterator[tuple[date | None, DataFrame]]:
+    """The last day and the rows of each load, oldest first. An unfinished day is given as None.
 
     A backlog is first sorted into one scratch folder per load. Filtering would scan all of it for
     every load unless the feeds' files happen to be in order of arrival.
     """
     days = sorted(day for (day,) in readings.select(utc_day("arrival_ms")).distinct().collect())
-    last_days = {(day - days[0]).days // days_per_load: day for day in days}
+    finished = days if all_finished else days[:-1]
+    last_days = {(day - days[0]).days // days_per_load: day for day in finished}
+    if finished != days:
+        last_days[_UNFINISHED] = None
     if len(last_days) <= 1:
         yield from ((day, readings) for day in last_days.values())
         return
 
-    spark = readings.sparkSession
-    since_start = F.col("arrival_ms") - (_end_of(days[0]) - DAY_MS)
-    numbered = readings.withColumn("load", floor_div(since_start, days_per_load * DAY_MS))
+    spark, arrival = readings.sparkSession, F.col("arrival_ms")
+    number = floor_div(arrival - (_end_of(days[0]) - DAY_MS), days_per_load * DAY_MS)
+    load = F.when(arrival < _end_of(finished[-1]), number).otherwise(_UNFINISHED)
     backlog = job_folder(spark) / "backlog"
-    backlog.create(numbered, ["load"])
+    backlog.create(readings.withColumn("load", load), ["load"])
     for number, day in last_days.items():
         yield day, (backlog / f"load={number}").read(spark, readings.schema)
 

@@ -3,9 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.schemas import INPUTS
+from sensorloom.sources.datasets import Dataset
+
 SENSOR_KEY = "sensor-key"
 SENSOR_VALUE = "sensor-value"
 ROUNDED_VALUE = "rounded-value"
@@ -29,9 +32,9 @@ class Registry:
     versions: Mapping[str, Mapping[int, int]]
 
     @classmethod
-    def load(cls, schema_versions: DataFrame) -> "Registry":
-        """Read the service's subjects from a table of schema_id, subject and version_no."""
-        ours = schema_versions.where(F.col("subject").isin(*SUBJECTS))
+    def read(cls, spark: SparkSession, table: Dataset) -> "Registry":
+        """The service's subjects, as a table of schema_id, subject and version_no has them now."""
+        ours = table.read(spark, INPUTS["schema_versions"]).where(F.col("subject").isin(*SUBJECTS))
         rows = ours.select("subject", "schema_id", "version_no").take(MAX_VERSIONS + 1)
         if len(rows) > MAX_VERSIONS:
             raise RegistryError(f"the registry table lists more than {MAX_VERSIONS} versions")

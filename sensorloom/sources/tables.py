@@ -7,17 +7,24 @@ and a failed run leaves the last good result in place. A table has one writer at
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sensorloom.session import shared_folder
 from sensorloom.sources import files
-from sensorloom.sources.datasets import Dataset, DatasetError
+from sensorloom.sources.datasets import DRAFTS, Dataset, DatasetError
 
 COMPACTION_STEP = 10
+# Up to this size, a part or a table costs less to process whole than to pick from.
+SMALL_BYTES = 8 << 20
+
+_N_BUCKETS = 1 << 16
+_MAX_PUSHED_BUCKETS = 1_000
+_MAX_BROADCAST_KEYS = 100_000
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -40,12 +47,13 @@ def save(rows: DataFrame, dataset: Dataset, partition_by: Sequence[str] = ()) ->
 
 def read_current(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """What `save` last wrote to `dataset`, for readers who take the schema from the files."""
-    return _current_version(spark, dataset).read_as_stored(spark)
+    parts = (part.read_as_stored(spark) for part in _current_parts(spark, dataset))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table that is rewritten whole. Its content is the subfolder v<N> with the highest N."""
+    """A table whose content is the subfolder v<N> with the highest N, and its inserts v<N>+<K>."""
 
     dataset: Dataset
     schema: StructType
@@ -57,7 +65,19 @@ class SnapshotTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current content. The result stays valid when the table is replaced later."""
-        return _current_version(spark, self.dataset).read(spark, self.schema)
+        parts = _current_parts(spark, self.dataset)
+        return reduce(DataFrame.union, (part.read(spark, self.schema) for part in parts))
+
+    def read_version(self, spark: SparkSession, version: int) -> DataFrame:
+        """An earlier or the current version as it was written, without its inserts."""
+        return (self.dataset / f"v{version}").read(spark, self.schema)
+
+    def retired_folders(self, spark: SparkSession) -> list[Dataset]:
+        """The older versions, and the drafts that were never published."""
+        current, drafts = _current_parts(spark, self.dataset), self.dataset / DRAFTS
+        names = (name for name in files.children(spark, self.dataset.location) if name[0] == "v")
+        older = [self.dataset / name for name in names if self.dataset / name not in current]
+        return older + [drafts / name for name in files.children(spark, drafts.location)]
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Write the next version, or the one with the given, higher, number."""
@@ -66,12 +86,11 @@ class SnapshotTable:
         (self.dataset / f"v{version}").create(rows.select(self.schema.names), self.partition_by)
 
     def insert(self, rows: DataFrame) -> None:
-        """Add files to the current version, which spares rewriting it.
-
-        A failure may leave some of them behind, so pass only rows that the table does not hold yet.
-        """
-        current = _current_version(rows.sparkSession, self.dataset)
-        current.append(rows.select(self.schema.names), self.partition_by)
+        """Add checkpointed `rows` to the current version in one step, without rewriting it."""
+        if not rows.isEmpty():
+            whole, *inserts = _current_parts(rows.sparkSession, self.dataset)
+            part = replace(whole, location=f"{whole.location}+{len(inserts) + 1}")
+            part.create(rows.select(self.schema.names), self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -83,97 +102,152 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless an earlier attempt already has."""
-        _write_once(rows.select(self.schema.names), self.dataset, "batch=", batch_id)
+        if _is_unwritten(rows, self.dataset, "batch=", batch_id):
+            self.batch(batch_id).create(rows.select(self.schema.names))
+
+    def batch(self, batch_id: int | str) -> Dataset:
+        """The folder of one batch, or with '*' those of all."""
+        return self.dataset / f"batch={batch_id}"
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those that precede the batch `before`."""
-        if not files.exists(spark, self.dataset.location):
-            return empty_frame(spark, self.schema)
-        partitioned = StructType([*self.schema, StructField("batch", LongType())])
-        rows = self.dataset.read(spark, partitioned)
+        rows = self.read_numbered(spark)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
+    def read_numbered(self, spark: SparkSession) -> DataFrame:
+        """All rows with the column batch."""
+        partitioned = StructType([*self.schema, StructField("batch", LongType())])
+        if not files.exists(spark, self.dataset.location):
+            return empty_frame(spark, partitioned)
+        return self.dataset.read(spark, partitioned)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The batches that are there or come later, each of them whole."""
+        return self.batch("*").read_stream(spark, self.schema)
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per key, into which consecutive micro-batches upsert.
+    """A table with one row per key, into which micro-batches upsert. Without `keys` they append.
 
-    Batch N stores the rows that it changes in the subfolder b<N>, and `read` takes each key's
-    newest. To keep reads short, every tenth batch also stores the rows of the nine before it, every
-    hundredth those of the 99 before it, and so on. Where the same keys keep returning, set
-    `compact_whole`, and every tenth stores all rows. `initial` is the content before batch 0.
+    Batch N stores the rows that it changes in the part b<N>, which names the part before it, and
+    `read` takes each key's newest. Ten parts of like size are merged into one, so a large part is
+    not rewritten until newer ones add up to half of it. Parts are sorted by a hash of `locality`,
+    by default of the keys, which lets a lookup skip most of them. `initial` is the content before
+    the first batch.
     """
 
     dataset: Dataset
     schema: StructType
     keys: Sequence[str]
-    compact_whole: bool = False
     initial: DataFrame | None = None
+    locality: Column | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, which have distinct keys. A repeated batch changes nothing."""
-        rows = rows.select(self.schema.names)
-        earlier = self._merged(rows.sparkSession, self._first_covered(batch_id), batch_id - 1)
-        if earlier is not None:
-            rows = self._newest(_stamped(earlier, batch_id - 1).union(_stamped(rows, batch_id)))
-        _write_once(_stamped(rows, batch_id), self.dataset, "b", batch_id)
+        if not _is_unwritten(rows, self.dataset, "b", batch_id):
+            return
+        spark = rows.sparkSession
+        parts = self._parts(spark, batch_id)
+        n_merged = _n_to_merge(list(parts.values()))
+        merged, kept = list(parts)[:n_merged], list(parts)[n_merged:]
+        rows = self._stamped(rows, batch_id)
+        if merged or (not parts and self.initial is not None):
+            rows = self._stamped(self._newest(self._stored(spark, merged).union(rows)), batch_id)
+        with (self.dataset / f"b{batch_id}").drafted(spark) as draft:
+            draft.append(rows.sortWithinPartitions("_bucket"))
+            if kept:
+                files.make_folder(spark, (draft / f"_follows{kept[0]}").location)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows, or those that the batch `before` started from."""
-        last = highest_number(spark, self.dataset, "b") if before is None else before - 1
-        rows = self._merged(spark, 0, -1 if last is None else last)
-        return empty_frame(spark, self.schema) if rows is None else rows
-
-    def _first_covered(self, batch_id: int) -> int:
-        """The earliest batch whose rows are in the subfolder of `batch_id`."""
-        span = 1
-        while (batch_id + 1) % (span * COMPACTION_STEP) == 0:
-            span *= COMPACTION_STEP
-        return 0 if self.compact_whole and span > 1 else batch_id + 1 - span
-
-    def _merged(self, spark: SparkSession, first: int, last: int) -> DataFrame | None:
-        """The newest rows from the batches `first` to `last`, if there is anything to read."""
-        if last < 0:
-            return None if self.initial is None else self.initial.select(self.schema.names)
-        parts = []
-        while last >= first:
-            parts.append(f"b{last}")
-            last = self._first_covered(last) - 1
-        if len(parts) <= 1:
-            return self.dataset.read(spark, self.schema, parts) if parts else None
-        stamped = StructType([*self.schema, StructField("_batch_id", LongType())])
-        return self._newest(self.dataset.read(spark, stamped, parts))
+        parts = list(self._parts(spark, before))
+        rows = self._stored(spark, parts)
+        return self._newest(rows) if len(parts) > 1 else rows.select(self.schema.names)
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Like `read`, but rows whose keys are not in `wanted` may be left out, and unshuffled."""
+        spark = wanted.sparkSession
+        parts = self._parts(spark, before)
+        if sum(parts.values()) <= SMALL_BYTES:
+            return self.read(spark, before)
+        rows, keys = self._stored(spark, list(parts)), wanted.select(*self.keys).distinct()
+        counts = dict(keys.groupBy(self._bucket()).count().collect())
+        if len(counts) <= _MAX_PUSHED_BUCKETS:
+            rows = rows.where(F.col("_bucket").isin(list(counts)))
+        if sum(counts.values()) <= _MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        return self._newest(rows.join(keys, list(self.keys), "left_semi"))
+
+    def _parts(self, spark: SparkSession, before: int | None) -> dict[int, int]:
+        """The number and the bytes of each part that counts, newest first."""
+        follows = before is not None and files.exists(spark, self._part(before - 1).location)
+        number = before - 1 if follows else highest_number(spark, self.dataset, "b", before)
+        parts = {}
+        while number is not None:
+            parts[number] = files.size(spark, self._part(number).location)
+            number = highest_number(spark, self._part(number), "_follows")
+        return parts
+
+    def _part(self, number: int) -> Dataset:
+        return self.dataset / f"b{number}"
+
+    def _stored(self, spark: SparkSession, parts: Sequence[int]) -> DataFrame:
+        if parts:
+            extras = (StructField(name, LongType()) for name in ("_batch_id", "_bucket"))
+            names = [f"b{number}" for number in parts]
+            return self.dataset.read(spark, StructType([*self.schema, *extras]), names)
+        start = empty_frame(spark, self.schema) if self.initial is None else self.initial
+        return self._stamped(start, -1)
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stamp = F.lit(batch_id).cast("long").alias("_batch_id")
+        return rows.select(*self.schema.names, stamp, self._bucket().alias("_bucket"))
+
+    def _bucket(self) -> Column:
+        columns = self.keys if self.locality is None else [self.locality]
+        return F.pmod(F.xxhash64(F.lit(0), *columns), F.lit(_N_BUCKETS))
 
     def _newest(self, stamped: DataFrame) -> DataFrame:
-        values = (name for name in self.schema.names if name not in self.keys)
-        newest = (F.max_by(name, "_batch_id").alias(name) for name in values)
-        return stamped.groupBy(*self.keys).agg(*newest).select(self.schema.names)
+        if self.keys:
+            values = (name for name in self.schema.names if name not in self.keys)
+            newest = (F.max_by(name, "_batch_id").alias(name) for name in values)
+            stamped = stamped.groupBy(*self.keys).agg(*newest)
+        return stamped.select(self.schema.names)
 
 
-def highest_number(spark: SparkSession, dataset: Dataset, prefix: str) -> int | None:
+def highest_number(
+    spark: SparkSession, dataset: Dataset, prefix: str, below: int | None = None
+) -> int | None:
     """The highest N among the subfolders named <prefix><N>, if there is one."""
     matches = (re.fullmatch(prefix + r"(\d+)", n) for n in files.children(spark, dataset.location))
-    return max((int(match[1]) for match in matches if match), default=None)
+    numbers = (int(match[1]) for match in matches if match)
+    return max((n for n in numbers if below is None or n < below), default=None)
 
 
-def _current_version(spark: SparkSession, dataset: Dataset) -> Dataset:
+def _current_parts(spark: SparkSession, dataset: Dataset) -> list[Dataset]:
     version = highest_number(spark, dataset, "v")
     if version is None:
         raise DatasetError(f"{dataset.location} has not been written yet")
-    return dataset / f"v{version}"
+    inserts = range(1, (highest_number(spark, dataset, rf"v{version}\+") or 0) + 1)
+    return [dataset / f"v{version}", *(dataset / f"v{version}+{number}" for number in inserts)]
 
 
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
+def _n_to_merge(sizes: Sequence[int]) -> int:
+    """How many of the newest parts to take into the next one."""
+    n_alike = 1
+    while n_alike < len(sizes) and sizes[n_alike] <= max(SMALL_BYTES, 2 * sum(sizes[:n_alike])):
+        n_alike += 1
+    return n_alike if n_alike + 1 >= COMPACTION_STEP else 0
 
 
-def _write_once(rows: DataFrame, table: Dataset, prefix: str, batch_id: int) -> None:
-    spark, folder = rows.sparkSession, table / f"{prefix}{batch_id}"
-    if not files.exists(spark, folder.location):
-        folder.create(rows)
-    elif highest_number(spark, table, prefix) > batch_id:
+def _is_unwritten(rows: DataFrame, table: Dataset, prefix: str, batch_id: int) -> bool:
+    spark = rows.sparkSession
+    if not files.exists(spark, (table / f"{prefix}{batch_id}").location):
+        return True
+    if highest_number(spark, table, prefix) > batch_id:
         # Only the newest batch is ever repeated. Skipping an older one would lose new rows.
         raise DatasetError(f"{table.location} is ahead of the checkpoint of its stream")
-    else:
-        # A stateful stream commits its state only when the rows of the batch have been consumed.
-        rows.write.format("noop").mode("append").save()
+    # A stateful stream commits its state only when the rows of the batch have been consumed.
+    rows.write.format("noop").mode("append").save()
+    return False

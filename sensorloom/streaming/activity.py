@@ -1,62 +1,47 @@
 """Recognising activities on a stream, with no limit on how late a sample may come.
 
-No window is ever final, so the state store keeps every sample, in 28 bytes. A micro-batch looks up
-only the stretches that it touches, and only the windows that it touches are classified again.
+No window is ever final, so samples are kept in a table of one row per window, ordered by phone
+time. The stream itself has no state. A micro-batch looks up only the windows that it touches, and
+classifies only those again.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sensorloom.functions.times import floor_div
+from sensorloom.functions.times import MINUTE_MS, floor_div, floor_to
 from sensorloom.functions.vectors import AXES
-from sensorloom.operators.activity import WINDOW_MS, activity_windows, predict
-from sensorloom.operators.samples import with_axes, with_magnitude
+from sensorloom.operators.activity import WINDOW_KEY, WINDOW_MS, activity_windows, predict
+from sensorloom.operators.samples import one_per_instant, with_axes, with_magnitude
 from sensorloom.schemas import ACTIVITIES, SERIES
-from sensorloom.streaming.thinning import thinned
+from sensorloom.session import cached
+from sensorloom.sources.datasets import Dataset
+from sensorloom.sources.tables import KeyedTable
 
-# One state row covers this much of a recording, and so holds at most this many samples.
-_STRETCH_MS = 15 * WINDOW_MS
 _OWNER = ("sensor", *SERIES)
-_SAMPLE = np.dtype([("time_ms", "<i8"), ("seq", "<i8"), *((axis, "<f4") for axis in AXES)])
-
-
-def revised_samples(readings: DataFrame) -> DataFrame:
-    """In each micro-batch, all samples so far of every window that it touches. For update mode."""
-    vectors = with_axes(readings).select(*_OWNER, *_SAMPLE.names)
-    return (
-        thinned(vectors, [*_OWNER, "time_ms"], lowest="seq")
-        .withColumn("stretch", floor_div("time_ms", _STRETCH_MS))
-        .groupBy("stretch", *_OWNER)
-        .applyInPandasWithState(
-            _revise, vectors.schema, "samples binary", "update", GroupStateTimeout.NoTimeout
-        )
-    )
-
-
-def recognise(model: PipelineModel, samples: DataFrame) -> DataFrame:
-    """The `ACTIVITIES` rows for one micro-batch of `revised_samples`."""
-    predictions = predict(model, activity_windows(with_magnitude(samples)))
-    return predictions.withColumnRenamed("predicted", "activity").select(ACTIVITIES.names)
-
-
-def _revise(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Merge a stretch's new rows into its stored samples, of which the lowest seq per ms stays."""
-    samples = np.frombuffer(state.get[0] if state.exists else b"", _SAMPLE)
-    touched = np.empty(0, np.int64)
-    for chunk in chunks:
-        fresh = np.rec.fromarrays([chunk[name] for name in _SAMPLE.names], dtype=_SAMPLE)
-        touched = np.union1d(touched, fresh["time_ms"] // WINDOW_MS)
-        samples = np.concatenate([samples, fresh])
-        samples = samples[np.argsort(samples["seq"])]
-        samples = samples[np.unique(samples["time_ms"], return_index=True)[1]]
-    state.update((samples.tobytes(),))
-    revised = samples[np.isin(samples["time_ms"] // WINDOW_MS, touched)]
-    owner = dict(zip(_OWNER, key[1:], strict=True))
-    yield pd.DataFrame(owner | {name: revised[name] for name in _SAMPLE.names})
+_SAMPLE = ("time_ms", "seq", *AXES)
+_WINDOWS = """sensor string, user_id string, session_id string, window_ms long,
+    samples array<struct<time_ms: long, seq: long, x: float, y: float, z: float>>"""
+
+
+class LiveActivities:
+    """A handler for micro-batches of readings that keeps the table `activities` in `folder`."""
+
+    def __init__(self, folder: Dataset, state: Dataset, model: PipelineModel):
+        self.activities, self._model = KeyedTable(folder, ACTIVITIES, WINDOW_KEY), model
+        layout, stretch = StructType.fromDDL(_WINDOWS), floor_div("window_ms", 10 * MINUTE_MS)
+        self._windows = KeyedTable(state, layout, ["window_ms", *_OWNER], locality=stretch)
+
+    def __call__(self, readings: DataFrame, batch_id: int) -> None:
+        window = floor_to("time_ms", WINDOW_MS).alias("window_ms")
+        fresh = with_axes(readings).select(*_OWNER, *_SAMPLE)
+        touched = fresh.select(*_OWNER, window).distinct()
+        known = self._windows.lookup(touched, batch_id).join(touched, touched.columns, "left_semi")
+        merged = one_per_instant(fresh.union(known.select(*_OWNER, F.inline("samples"))), AXES)
+        with cached(merged) as samples:
+            # A window has at most one sample per millisecond.
+            gathered = F.collect_list(F.struct(*_SAMPLE)).alias("samples")
+            self._windows.upsert(samples.groupBy(*_OWNER, window).agg(gathered), batch_id)
+            predictions = predict(self._model, activity_windows(with_magnitude(samples)))
+            self.activities.upsert(predictions.withColumnRenamed("predicted", "activity"), batch_id)

@@ -3,7 +3,8 @@
 A state function per user would pull all of a user's rows in a micro-batch into one Python task.
 Instead each micro-batch goes through the sliced batch operator, starting from a table that holds
 one row per user. That table is versioned by batch id, so a repeated batch starts from the same
-state, and it can be queried while the stream runs. It never expires.
+state, and it can be queried while the stream runs. It never expires, and a batch looks up and
+writes only its own users.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,8 @@ class LiveCounters:
 
     If there is an `emit` handler, it gets every record of the batch with its counters. Feeds are
     polled separately, so one can lag a batch behind. Its records then count at the time that their
-    user has already reached, and no clock runs backwards.
+    user has already reached. A `saved` clock that is ahead of the feeds is not held like that: the
+    first gap after it takes time off, as in the batch job, and later gaps are measured as usual.
     """
 
     def __init__(
@@ -34,14 +36,14 @@ class LiveCounters:
         order: Sequence[str] = ARRIVAL_ORDER,
         saved: DataFrame | None = None,
     ):
-        self.states = KeyedTable(folder, USER_STATE, ["user_id"], compact_whole=True, initial=saved)
+        self.states = KeyedTable(folder, USER_STATE, ["user_id"], initial=saved)
         self._emit = emit
         self._counting = Counting(gap_ms, order, forward_only=True)
 
     def __call__(self, readings: DataFrame, batch_id: int) -> None:
         counting = self._counting
-        start = self.states.read(readings.sparkSession, before=batch_id)
         rows = counting.sliced(readings)
+        start = self.states.lookup(rows, before=batch_id)
         slices = counting.chain(rows, start, [counting.last_record()])
         if self._emit is None:
             self.states.upsert(counting.per_user(slices), batch_id)

@@ -1,7 +1,7 @@
 """A stream together with its destination, ready to be started, stopped and resumed."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,10 @@ from sensorloom.sources.datasets import Dataset
 BatchHandler = Callable[[DataFrame, int], None]
 Reader = Callable[[SparkSession], DataFrame]
 
+STATE_PARTITIONS_SETTING = "spark.sensorloom.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CLUSTER_STATE_PARTITIONS = 200
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     # State lives off the heap.
@@ -37,15 +41,11 @@ _MOUNTED_DISK_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Flow:
-    """A streaming query that has not been started. `read` gives what it has written so far.
-
-    `settings` are SQL settings for this query alone. Those that the session has set take priority.
-    """
+    """A streaming query that has not been started. `read` gives what it has written so far."""
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Reader
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def to_files(cls, rows: DataFrame, target: Dataset, partition_by: Sequence[str] = ()) -> "Flow":
@@ -73,11 +73,9 @@ class Flow:
             **_DEFAULTS,
             **(_CONTINUOUS_DEFAULTS if interval else {}),
             **(_MOUNTED_DISK_DEFAULTS if files.is_mounted(self.spark, checkpoint) else {}),
-            # The number of state partitions is fixed by a query's first start.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            **self.settings,
         }
         unset = {key: value for key, value in wanted.items() if not self.spark.conf.get(key, None)}
+        unset[_SHUFFLE_PARTITIONS] = str(state_partitions(self.spark))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A query copies the session's settings when it starts.
         with settings_applied(self.spark, unset):
@@ -85,6 +83,18 @@ class Flow:
             return writer.start(checkpointLocation=checkpoint)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a new query spreads its state, which its first start fixes for good.
+
+    `spark.sensorloom.statePartitions` decides, or else the shuffle partitions if they are set. A
+    cluster may have few executors at that moment, so there it is otherwise at least 200.
+    """
+    chosen = (spark.conf.get(key, None) for key in (STATE_PARTITIONS_SETTING, _SHUFFLE_PARTITIONS))
+    context = spark.sparkContext
+    least = 1 if context.master.partition("[")[0] == "local" else _CLUSTER_STATE_PARTITIONS
+    return int(next(filter(None, chosen), max(context.defaultParallelism, least)))
+
+
 def catch_up(flows: Mapping[str, Flow], checkpoints: Dataset) -> None:
     """Run flows side by side until each has handled the input that is there now.
 

@@ -1,45 +1,117 @@
 """Cleaning a stream on its way in: repeated messages, damaged messages and resent readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType
 
-from sensorloom.functions.times import HOUR_MS, MINUTE_MS
+from sensorloom.functions.times import MINUTE_MS, floor_div
 from sensorloom.operators import messages
 from sensorloom.operators.feeds import keyed_records
-from sensorloom.schemas import LOG_POSITION, MESSAGES, READINGS, SERIES
-from sensorloom.session import cached
+from sensorloom.schemas import (
+    DEAD_LETTERS,
+    DECODED_MESSAGES,
+    LOG_POSITION,
+    READINGS,
+    SERIES,
+    layout,
+)
+from sensorloom.session import cached, checkpointed
+from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.registry import Registry
-from sensorloom.sources.tables import AppendTable
+from sensorloom.sources.tables import AppendTable, KeyedTable, highest_number
 from sensorloom.streaming.flows import BatchHandler
-from sensorloom.streaming.thinning import thinned
-from sensorloom.streaming.watermarks import milliseconds, with_event_time
+from sensorloom.streaming.watermarks import milliseconds, window_start_ms, with_event_time
 
-DEAD_LETTERS = StructType([*MESSAGES, StructField("status", StringType())])
 # The order in which decoded messages are counted. Their clock is arrived_at in whole milliseconds.
 MESSAGE_ORDER = ("arrival_ms", "arrived_at", *LOG_POSITION)
 
+# Which offsets of a log have been seen, in blocks of the size of Spark's bitmaps.
+_BLOCK_OFFSETS = 32_768
+_BLOCK = ["block", "topic", "shard"]
+_SEEN = layout(block=LongType(), topic=StringType(), shard=LongType(), bits=BinaryType())
 
-def decode_once(raw: DataFrame, registry: Registry, disorder_ms: int = HOUR_MS) -> DataFrame:
-    """Each message of a stream, decoded, however often and however late it is delivered again.
 
-    A first delivery must be no more than `disorder_ms` behind the newest arrived_at seen.
+class MessageTables:
+    """Where the messages of a stream end up, inside one folder.
+
+    typed: the intact messages, decoded.
+    set_aside: every message that could not be decoded on arrival, with its bytes and status.
+    seen: one bit per offset, so that neither a first delivery nor a copy is ever too late.
     """
-    timed = thinned(raw, LOG_POSITION).withWatermark("arrived_at", milliseconds(disorder_ms + 1))
-    return messages.decode(timed.dropDuplicates([*LOG_POSITION, "arrived_at"]), registry)
+
+    def __init__(self, folder: Dataset):
+        self.typed = AppendTable(folder / "readings", DECODED_MESSAGES)
+        self.set_aside = AppendTable(folder / "dead_letters", DEAD_LETTERS)
+        self.seen = KeyedTable(folder / "seen_offsets", _SEEN, _BLOCK)
+
+    def dead_letters(self, spark: SparkSession) -> DataFrame:
+        """The messages that were set aside and that `redrive` has not recovered since."""
+        recovered = self.typed.read(spark, before=0)
+        return self.set_aside.read(spark).join(recovered, list(LOG_POSITION), "left_anti")
+
+    def redrive(self, spark: SparkSession, registry: Dataset) -> int:
+        """Decode the dead letters under the registry as it is now, and count those recovered.
+
+        They join the typed table as one batch with a negative number, which a running stream never
+        uses. That step also closes their dead letters, so a repeated retry doubles nothing.
+        """
+        decoded = messages.decode(self.dead_letters(spark), Registry.read(spark, registry))
+        recovered = checkpointed(decoded.where(messages.is_intact()).select(DECODED_MESSAGES.names))
+        if n_recovered := recovered.count():
+            n_retries = highest_number(spark, self.typed.dataset, "batch=-") or 0
+            self.typed.batch(-1 - n_retries).create(recovered)
+        return n_recovered
+
+    def routes(self, spark: SparkSession) -> DataFrame:
+        """Every message with its route: 'live' or 'redriven' into the typed table, or 'dead'."""
+        route = F.when(F.col("batch") < 0, "redriven").otherwise("live")
+        typed = self.typed.read_numbered(spark).withColumn("route", route)
+        undecoded = {"route": F.lit("dead"), "arrival_ms": F.unix_millis("arrived_at")}
+        dead = self.dead_letters(spark).withColumns(undecoded)
+        every = typed.unionByName(dead, allowMissingColumns=True)
+        return every.select(*LOG_POSITION, "route", *messages.DECODED_COLUMNS)
 
 
-def divert_damaged(folder: Dataset, handle_intact: BatchHandler) -> BatchHandler:
-    """A handler for decoded messages that appends the damaged ones to `folder`, bytes and all."""
-    dead_letters = AppendTable(folder, DEAD_LETTERS)
+class MessageIntake:
+    """A handler for micro-batches of raw messages that decodes each log position exactly once.
+
+    Intact messages go to `handle_intact`, by default the typed table. The table `registry` is read
+    anew for every batch, so a new schema version needs no restart.
+    """
+
+    def __init__(
+        self, registry: Dataset, tables: MessageTables, handle_intact: BatchHandler | None = None
+    ):
+        self._registry, self._handle_intact = registry, handle_intact or tables.typed.append
+        self._seen, self._dead_letters = tables.seen, tables.set_aside
+
+    def __call__(self, raw: DataFrame, batch_id: int) -> None:
+        offset, bit = F.col("log_offset"), F.col("bit")
+        placed = raw.withColumns(
+            {"block": floor_div(offset, _BLOCK_OFFSETS), "bit": F.pmod(offset, _BLOCK_OFFSETS)}
+        )
+        marked = placed.groupBy(_BLOCK).agg(F.bitmap_construct_agg(bit).alias("bits"))
+        known = self._seen.lookup(placed, batch_id)
+        byte = F.conv(F.hex(F.substr("bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10)
+        is_new = F.zeroifnull(F.bit_get(byte.cast("int"), (bit % 8).cast("int"))) == 0
+        fresh = messages.once_each(placed.join(known, _BLOCK, "left").where(is_new)[raw.columns])
+        self._route(fresh, batch_id)
 
-    def handle(decoded: DataFrame, batch_id: int) -> None:
-        with cached(decoded):
-            dead_letters.append(decoded.where(~messages.is_intact()), batch_id)
-            handle_intact(decoded.where(messages.is_intact()), batch_id)
+        touched = known.join(marked, _BLOCK, "left_semi").unionByName(marked)
+        updated = touched.groupBy(_BLOCK).agg(F.bitmap_or_agg("bits").alias("bits"))
+        self._seen.upsert(updated, batch_id)
 
-    return handle
+    def _route(self, fresh: DataFrame, batch_id: int) -> None:
+        spark, set_aside = fresh.sparkSession, self._dead_letters.batch(batch_id)
+        with cached(messages.decode(fresh, Registry.read(spark, self._registry))) as decoded:
+            intact = decoded.where(messages.is_intact())
+            if files.exists(spark, set_aside.location):
+                # What an earlier attempt set aside stays there, even if the registry has grown.
+                dead = set_aside.read(spark, DEAD_LETTERS)
+                intact = intact.join(dead, list(LOG_POSITION), "left_anti")
+            self._dead_letters.append(decoded.where(~messages.is_intact()), batch_id)
+            self._handle_intact(intact, batch_id)
 
 
 def drop_resends(
@@ -55,13 +127,14 @@ def drop_resends(
     the time of the micro-batch, which a restart preserves, tells whether its first copy is new.
     """
     arrival, first = F.col("arrival_ms"), F.col("first")
-    records = with_event_time(keyed_records(readings), "arrived", arrival, disorder_ms)
+    records = keyed_records(readings)
+    records = with_event_time(records, "arrived", "arrival_ms", disorder_ms, horizon_ms)
     window = F.window("arrived", milliseconds(2 * horizon_ms), milliseconds(horizon_ms))
     in_period = F.col("_in_period")
     row = F.struct(arrival, "seq", "_batch_time", "vals")
     return (
         records.select("*", window, F.current_timestamp().alias("_batch_time"))
-        .withColumn("_in_period", arrival >= F.unix_millis("window.start") + horizon_ms)
+        .withColumn("_in_period", arrival >= window_start_ms(horizon_ms) + horizon_ms)
         .groupBy("time_ms", "sensor", *SERIES, "window")
         .agg(
             F.min(F.when(in_period, row)).alias("first"),

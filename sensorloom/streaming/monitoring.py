@@ -1,8 +1,7 @@
 """Live views of recording activity, on the broker's clock.
 
 `disorder_ms` is how far a row's arrival_ms may be behind that of rows in earlier micro-batches.
-State is kept that much longer. Spark leaves out a row that is further behind than its state and
-counts it in the query's numRowsDroppedByWatermark.
+State is kept that much longer. A `watermarks.LateRowGate` in front sets aside rows that are later.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from sensorloom.operators.counters import BURST_GAP_MS
 from sensorloom.operators.feeds import keyed_records
 from sensorloom.schemas import ARRIVAL_ORDER
 from sensorloom.streaming.thinning import thinned
-from sensorloom.streaming.watermarks import milliseconds, with_event_time
+from sensorloom.streaming.watermarks import milliseconds, window_start_ms, with_event_time
 
 
 def closed_bursts(
@@ -51,12 +50,12 @@ def feed_rates(
         raise ValueError("the length of a window must be a multiple of its step")
 
     def per_window(rows: DataFrame) -> DataFrame:
-        timed = with_event_time(rows, "step", "step_ms", disorder_ms + step_ms)
+        timed = with_event_time(rows, "step", "step_ms", disorder_ms + step_ms, step_ms)
         window = F.window("step", milliseconds(length_ms), milliseconds(step_ms))
         return timed.select("*", window).drop("step", "step_ms")
 
     steps = readings.select("sensor", "user_id", floor_to("arrival_ms", step_ms).alias("step_ms"))
-    visits = per_window(thinned(steps, steps.columns)).distinct()
+    visits = per_window(thinned(steps)).distinct()
     return (
         per_window(steps.drop("user_id").withColumn("is_record", F.lit(True)))
         .unionByName(visits, allowMissingColumns=True)
@@ -64,7 +63,7 @@ def feed_rates(
         .agg(F.count("is_record").alias("n_records"), F.count("user_id").alias("n_users"))
         .select(
             "sensor",
-            F.unix_millis("window.start").alias("window_ms"),
+            window_start_ms(step_ms).alias("window_ms"),
             "n_records",
             "n_users",
             (F.col("n_records") / (length_ms / SECOND_MS)).alias("per_second"),

@@ -8,7 +8,7 @@ from sensorloom.operators.feeds import keyed_records
 from sensorloom.operators.samples import with_axes, with_magnitude
 from sensorloom.schemas import SERIES
 from sensorloom.streaming.thinning import bundled
-from sensorloom.streaming.watermarks import milliseconds, with_event_time
+from sensorloom.streaming.watermarks import milliseconds, window_start_ms, with_event_time
 
 CLOCK_TOLERANCE_MS = MINUTE_MS
 
@@ -27,14 +27,14 @@ def motion_windows(
     """
     vectors = with_magnitude(with_axes(readings).where(_is_on_time(tolerance_ms)))
     return (
-        with_event_time(vectors, "sampled", "time_ms", 2 * tolerance_ms + disorder_ms)
+        with_event_time(vectors, "sampled", "time_ms", 2 * tolerance_ms + disorder_ms, length_ms)
         .groupBy("user_id", F.window("sampled", milliseconds(length_ms)))
         .agg(
             F.count("*").alias("n_records"),
             F.avg("magnitude").alias("mean_magnitude"),
             F.max("magnitude").alias("max_magnitude"),
         )
-        .withColumn("window", F.unix_millis("window.start"))
+        .withColumn("window", window_start_ms(length_ms))
         .withColumnRenamed("window", "window_ms")
     )
 
@@ -56,6 +56,7 @@ def motion_pairs(
     For append mode. The join key includes a short bucket of phone time. That spreads a busy series
     over all tasks, and a row is compared only with its close neighbours. The rows of a bucket that
     arrive within one second go through the join in bundles, so a flood of copies makes few rows.
+    Their pairs are formed only after a further shuffle has spread them over all tasks.
     """
     bucket_ms = 4 * max_delta_ms + 1
     key = [*SERIES, "bucket"]
@@ -76,6 +77,7 @@ def motion_pairs(
         .join(side(gyroscope, "gyro", F.explode(F.sequence(*near))), key)
         .where(F.col("gyro_at").between(F.col("accel_at") - wait, F.col("accel_at") + wait))
         .withColumn("accel", F.explode(accel))
+        .repartition(accel.seq, gyro[0].seq)
         .withColumn("gyro", F.explode(gyro))
         .where(F.abs(gyro.time_ms - accel.time_ms) <= max_delta_ms)
         .where(F.abs(gyro.arrival_ms - accel.arrival_ms) <= max_wait_ms)

@@ -4,25 +4,24 @@ The live service and the replay jobs both take their flows from here. Unless it
 function reads a stream in the `READINGS` layout. See `monitoring` for the meaning of `disorder_ms`.
 """
 
-from dataclasses import replace
 from typing import Protocol
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sensorloom.operators.activity import WINDOW_KEY
 from sensorloom.operators.counters import BURST_GAP_MS, with_published_fields
-from sensorloom.operators.messages import DECODED_COLUMNS
 from sensorloom.operators.roster import last_entry, saved_users
 from sensorloom.operators.saved_state import last_states, starting_states
-from sensorloom.schemas import ACTIVITIES, LOG_POSITION, USER_STATE
+from sensorloom.schemas import DECODED_MESSAGES, LOG_POSITION, USER_STATE
 from sensorloom.session import checkpointed
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.tables import AppendTable, KeyedTable
-from sensorloom.streaming import activity, intake, monitoring, motion
+from sensorloom.streaming import intake, monitoring, motion
+from sensorloom.streaming.activity import LiveActivities
 from sensorloom.streaming.counters import LiveCounters
-from sensorloom.streaming.flows import BatchHandler, Flow, Reader
+from sensorloom.streaming.flows import Flow
+from sensorloom.streaming.intake import MessageIntake, MessageTables
 from sensorloom.streaming.roster import LiveRoster, new_users
 
 
@@ -121,31 +120,28 @@ def motion_pairs(
     return Flow.to_files(pairs, target)
 
 
-def activities(accelerometer: DataFrame, target: Dataset, model: PipelineModel) -> Flow:
-    """A `KeyedTable` with the activity of every window, which late samples revise."""
-    table = KeyedTable(target, ACTIVITIES, WINDOW_KEY)
-
-    def handle(samples: DataFrame, batch_id: int) -> None:
-        table.upsert(activity.recognise(model, samples), batch_id)
-
-    return Flow.to_handler(activity.revised_samples(accelerometer), handle, table.read, "update")
+def activities(
+    accelerometer: DataFrame, target: Dataset, state: Dataset, model: PipelineModel
+) -> Flow:
+    """A `KeyedTable` with the activity of every window. Their samples are kept in `state`."""
+    handler = LiveActivities(target, state, model)
+    return Flow.to_handler(accelerometer, handler, handler.activities.read)
 
 
-def decoded_readings(decoded: DataFrame, target: Dataset, dead_letters: Dataset) -> Flow:
-    """An `AppendTable` of the intact messages in a stream from `intake.decode_once`."""
-    table = AppendTable(target, decoded.select(*LOG_POSITION, *DECODED_COLUMNS).schema)
-    return _intact_messages(decoded, table.append, table.read, dead_letters)
+def decoded_readings(raw: DataFrame, registry: Dataset, folder: Dataset) -> Flow:
+    """The tables readings and dead_letters in `folder`, from a stream in the `MESSAGES` layout."""
+    tables = MessageTables(folder)
+    return Flow.to_handler(raw, MessageIntake(registry, tables), tables.typed.read)
 
 
-def message_stats(
-    decoded: DataFrame, target: Dataset, state: Dataset, dead_letters: Dataset
-) -> Flow:
-    """An `AppendTable` of the counters after each record in a stream from `intake.decode_once`."""
-    record = decoded.select(*LOG_POSITION, "user_id", "time_ms", "session_id").schema
+def message_stats(raw: DataFrame, registry: Dataset, folder: Dataset) -> Flow:
+    """The tables stats and dead_letters in `folder`, from a stream in the `MESSAGES` layout."""
+    record = map(DECODED_MESSAGES.__getitem__, (*LOG_POSITION, "user_id", "time_ms", "session_id"))
     layout = StructType([*record, USER_STATE["record_count"], USER_STATE["elapsed_cs"]])
-    table = AppendTable(target, layout)
-    counters = LiveCounters(state, table.append, order=intake.MESSAGE_ORDER)
-    return _intact_messages(decoded.drop("vals"), counters, table.read, dead_letters)
+    table = AppendTable(folder / "stats", layout)
+    counters = LiveCounters(folder / "counters", table.append, order=intake.MESSAGE_ORDER)
+    handler = MessageIntake(registry, MessageTables(folder), counters)
+    return Flow.to_handler(raw, handler, table.read)
 
 
 def _saved_counters(changelog: DataFrame | None) -> DataFrame | None:
@@ -160,11 +156,3 @@ def _appending(updates: DataFrame, target: Dataset) -> Flow:
 def _upserting(updates: DataFrame, target: Dataset, keys: list[str]) -> Flow:
     table = KeyedTable(target, updates.schema, keys)
     return Flow.to_handler(updates, table.upsert, table.read, "update")
-
-
-def _intact_messages(
-    decoded: DataFrame, handle: BatchHandler, read: Reader, dead_letters: Dataset
-) -> Flow:
-    flow = Flow.to_handler(decoded, intake.divert_damaged(dead_letters, handle), read)
-    # Old log positions can be forgotten with the next messages, which spares an empty batch.
-    return replace(flow, settings={"spark.sql.streaming.noDataMicroBatches.enabled": "false"})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.feeds import consolidate
-from sensorloom.schemas import SENSORS
+from sensorloom.schemas import FEED, SENSORS
 from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.inputs import read_input
@@ -23,17 +23,24 @@ class Replay:
     """Stored feeds of one layout, delivered unchanged to an inbox in consecutive ranges of a clock.
 
     All feeds advance together, and each delivery becomes one micro-batch. A replay that is
-    created again on the same `folder` goes on where the earlier one stopped.
+    created again on the same `folder` goes on where the earlier one stopped. Deliveries begin at
+    `cuts`, or else hold about equally many rows.
     """
 
-    def __init__(self, feeds: Mapping[str, DataFrame], clock: Column, folder: Dataset):
+    def __init__(
+        self,
+        feeds: Mapping[str, DataFrame],
+        clock: Column,
+        folder: Dataset,
+        cuts: Sequence[int] = (),
+    ):
         first = next(iter(feeds.values()))
         self._spark, self._schema, self._names = first.sparkSession, first.schema, list(feeds)
         self._pending, self._inbox = folder / "pending", folder / "inbox"
         self._checkpoints = folder / "checkpoints"
         if not files.exists(self._spark, self._pending.location):
             named = (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
-            numbered = _with_delivery(reduce(DataFrame.unionByName, named), clock)
+            numbered = _with_delivery(reduce(DataFrame.unionByName, named), clock, cuts)
             self._pending.create(numbered, ["delivery", "feed"])
 
     def inbox(self, feed: str) -> Dataset:
@@ -48,13 +55,15 @@ class Replay:
         """Replayed sensor feeds, by default all, as one stream in the `READINGS` layout."""
         return consolidate({sensor: self.stream(sensor) for sensor in sensors or self._names})
 
-    def deliveries(self) -> Iterator[None]:
+    def deliveries(self, before: float = math.inf) -> Iterator[None]:
         """Make the outstanding deliveries one by one, pausing after each for flows to catch up.
 
-        With none outstanding it pauses once, since the last one may not have been handled yet.
+        They are numbered from 0, and stop short of `before`. With none outstanding it pauses once,
+        since the last one may not have been handled yet.
         """
         names = files.children(self._spark, self._pending.location)
         numbers = sorted(int(n.partition("=")[2]) for n in names if n.startswith("delivery="))
+        numbers = [number for number in numbers if number < before]
         for number in numbers:
             delivery = self._pending / f"delivery={number}"
             files.publish(self._spark, delivery.location, (self._inbox / str(number)).location)
@@ -62,18 +71,31 @@ class Replay:
         if not numbers:
             yield
 
-    def run(self, main: Flow, **others: Flow) -> DataFrame:
-        """Resume the flows for each delivery, and return all that the `main` one has written."""
+    def run(self, main: Flow, upstream: Flow | None = None, **others: Flow) -> DataFrame:
+        """Resume the flows for each delivery, and return all that the `main` one has written.
+
+        An `upstream` flow, whose output they read, goes first.
+        """
         for _ in self.deliveries():
+            if upstream:
+                catch_up({"upstream": upstream}, self._checkpoints)
             catch_up({"main": main, **others}, self._checkpoints)
         return main.read(self._spark)
 
 
 def replay_feeds(
-    spark: SparkSession, data_dir: str, out: Dataset, sensors: Sequence[str] = SENSORS
+    spark: SparkSession,
+    data_dir: str,
+    out: Dataset,
+    sensors: Sequence[str] = SENSORS,
+    with_values: bool = True,
 ) -> Replay:
-    """A replay of the sensor feeds in `data_dir`, in order of arrival, kept in out/replay."""
-    feeds = {sensor: read_input(spark, data_dir, sensor) for sensor in sensors}
+    """A replay of the sensor feeds in `data_dir`, in order of arrival, kept in out/replay.
+
+    Most of a feed's bytes are its values. For flows that do not read them, they are left null.
+    """
+    vals = F.col("vals") if with_values else F.lit(None).cast(FEED["vals"].dataType)
+    feeds = {name: read_input(spark, data_dir, name).withColumn("vals", vals) for name in sensors}
     return Replay(feeds, F.col("arrival_ms"), out / "replay")
 
 
@@ -83,11 +105,11 @@ def replay_messages(spark: SparkSession, data_dir: str, out: Dataset) -> Replay:
     return Replay({"messages": dump}, F.unix_millis("arrived_at"), out / "replay")
 
 
-def _with_delivery(rows: DataFrame, clock: Column) -> DataFrame:
-    """Number ranges of the clock that hold about equally many rows."""
+def _with_delivery(rows: DataFrame, clock: Column, cuts: Sequence[float]) -> DataFrame:
     timed = rows.withColumn("_clock", clock.cast("double"))
-    n = max(MIN_DELIVERIES, math.ceil(rows.count() / ROWS_PER_DELIVERY))
-    cuts = timed.approxQuantile("_clock", [step / n for step in range(1, n)], 0.1 / n) or [0.0]
+    if not cuts:
+        n = max(MIN_DELIVERIES, math.ceil(rows.count() / ROWS_PER_DELIVERY))
+        cuts = timed.approxQuantile("_clock", [step / n for step in range(1, n)], 0.1 / n) or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     numbered = Bucketizer(splits=splits, inputCol="_clock", outputCol="delivery").transform(timed)
     return numbered.select(*rows.columns, F.col("delivery").cast("int"))

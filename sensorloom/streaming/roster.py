@@ -8,11 +8,9 @@ from sensorloom.operators.roster import first_seen, snapshots_between, with_rost
 from sensorloom.schemas import FIRST_SEEN
 from sensorloom.session import cached
 from sensorloom.sources.datasets import Dataset
-from sensorloom.sources.tables import AppendTable
+from sensorloom.sources.tables import KeyedTable, empty_frame
 from sensorloom.streaming.flows import BatchHandler
 
-_MEMBERS = StructType([*FIRST_SEEN, StructField("roster_size", LongType())])
-
 
 def new_users(readings: DataFrame) -> DataFrame:
     """Each user's `FIRST_SEEN` row, once, in the micro-batch that brings them. For update mode.
@@ -30,30 +28,42 @@ class LiveRoster:
     """A handler for micro-batches of `new_users` that passes their snapshots to `emit`.
 
     The known users are kept in `folder`, one row each. The user ids in `saved` are known from the
-    start: they are in every snapshot, and none is made for them.
+    start: they are in every snapshot, and none is made for them. `layout` is that of the batches.
     """
 
-    def __init__(self, folder: Dataset, emit: BatchHandler, saved: DataFrame | None = None):
-        self._members = AppendTable(folder, _MEMBERS)
+    def __init__(
+        self,
+        folder: Dataset,
+        emit: BatchHandler,
+        saved: DataFrame | None = None,
+        layout: StructType = FIRST_SEEN,
+    ):
+        layout = StructType([*layout, StructField("roster_size", LongType())])
+        if saved is not None:
+            founders = saved.withColumn("roster_size", F.lit(0))
+            nobody = empty_frame(saved.sparkSession, layout)
+            saved = nobody.unionByName(founders, allowMissingColumns=True)
+        self.members = KeyedTable(folder, layout, keys=(), initial=saved)
         self._emit, self._saved = emit, saved
+        self._last_batch, self._last_size = None, 0
 
     def __call__(self, newcomers: DataFrame, batch_id: int) -> None:
         spark = newcomers.sparkSession
         if self._saved is not None:
-            newcomers = newcomers.join(self._saved, "user_id", "left_anti")
+            newcomers = newcomers.join(self._saved.select("user_id"), "user_id", "left_anti")
         # Spark 4.1 cannot cache a batch under the sort order that it inherits from the aggregate.
         with cached(newcomers.sortWithinPartitions("first_ms")) as arrivals:
             n_new = arrivals.count()
             if n_new == 0:
                 return
-            n_known = self._known(spark, before=batch_id).count()
-            self._members.append(with_roster_size(arrivals, n_known), batch_id)
-        members = self._known(spark, before=batch_id + 1)
+            n_known = self._size_before(spark, batch_id)
+            self.members.upsert(with_roster_size(arrivals, n_known), batch_id)
+        self._last_batch, self._last_size = batch_id, n_known + n_new
+        members = self.members.read(spark, before=batch_id + 1)
         self._emit(snapshots_between(members, n_known, n_known + n_new), batch_id)
 
-    def _known(self, spark: SparkSession, before: int) -> DataFrame:
-        announced = self._members.read(spark, before)
-        if self._saved is None:
-            return announced
-        founders = self._saved.withColumn("roster_size", F.lit(0))
-        return announced.unionByName(founders, allowMissingColumns=True)
+    def _size_before(self, spark: SparkSession, batch_id: int) -> int:
+        """The members are counted only for a handler's first batch, and for a repeated one."""
+        if self._last_batch is not None and self._last_batch < batch_id:
+            return self._last_size
+        return self.members.read(spark, before=batch_id).count()

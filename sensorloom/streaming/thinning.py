@@ -1,7 +1,7 @@
 """Dropping or bundling repeats before a stream's shuffle.
 
-Spark combines rows before it shuffles for an aggregate, but not for `dropDuplicates`, a join or a
-state function. A flood of copies would otherwise reach the task that holds their state one by one.
+Spark combines rows before it shuffles for an aggregate, but not for `dropDuplicates` or a join.
+A flood of copies would otherwise reach the task that holds their state one by one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def thinned(rows: DataFrame, identity: Sequence[str], lowest: str | None = None) -> DataFrame:
-    """One row per `identity` within each Arrow batch: any, or the one with the least `lowest`.
+def thinned(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each Arrow batch.
 
     Repeats in different Arrow batches remain. Set a watermark after this step, not before it.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by(lowest) if lowest else batch
-            yield ordered.take(_row_numbers(ordered, identity, "min"))
+            yield batch.take(_row_numbers(batch, batch.column_names, "min"))
 
     return rows.mapInArrow(thin, rows.schema)
 
 
 def bundled(rows: DataFrame, identity: Sequence[str], member: str) -> DataFrame:
-    """Like `thinned`, but nothing is lost: `member` becomes an array with every repeat's value."""
+    """One row per `identity` within each Arrow batch, with every repeat's `member` in an array."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

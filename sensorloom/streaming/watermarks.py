@@ -1,41 +1,95 @@
-"""Event time from columns of epoch milliseconds, and a warning for rows that come too late."""
+"""Event time from columns of epoch milliseconds, and a gate for rows that come too late for it."""
 
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener, listener
+from pyspark.sql.types import StructType
+
+from sensorloom.functions.times import DAY_MS
+from sensorloom.schemas import READINGS
+from sensorloom.session import concurrently
+from sensorloom.sources.datasets import Dataset
+from sensorloom.sources.tables import AppendTable, KeyedTable
+from sensorloom.streaming.flows import Flow
 
 log = logging.getLogger(__name__)
 
+# Spark's first watermark is the epoch. Event time runs this far ahead of the real clock, over five
+# thousand years, so that rows from 1970 or before are not late from the start.
+_SHIFT_MS = 2_000_000 * DAY_MS
+_CLOCK_RANGE_MS = _SHIFT_MS // 2
+
 
 def milliseconds(duration_ms: int) -> str:
     """A duration in the form that windows and watermarks take."""
     return f"{duration_ms} milliseconds"
 
 
-def with_event_time(rows: DataFrame, name: str, epoch_ms: Column | str, delay_ms: int) -> DataFrame:
+def with_event_time(
+    rows: DataFrame, name: str, epoch_ms: str, delay_ms: int, step_ms: int = 1
+) -> DataFrame:
     """Add the timestamp `name`, with a watermark that admits rows up to `delay_ms` behind.
 
-    Spark already treats a row that equals the watermark as late, hence the extra millisecond. The
-    first watermark is the epoch, so instants must be positive.
+    Windows that start every `step_ms` on it do so on the real clock too. Spark already treats a row
+    that equals the watermark as late, hence the extra millisecond.
     """
-    stamped = rows.withColumn(name, F.timestamp_millis(epoch_ms))
+    stamped = rows.withColumn(name, F.timestamp_millis(F.col(epoch_ms) + _shift(step_ms)))
     return stamped.withWatermark(name, milliseconds(delay_ms + 1))
 
 
-class LateRowAlarm(StreamingQueryListener):
-    """Logs a warning for each micro-batch in which a watermark made a flow leave rows out."""
+def window_start_ms(step_ms: int) -> Column:
+    """Where the column window starts on the real clock."""
+    return F.unix_millis("window.start") - _shift(step_ms)
+
+
+class LateRowGate:
+    """Splits a stream of readings, so that flows with a watermark never have to drop one.
+
+    A row is late if its arrival is more than `disorder_ms` behind the newest of earlier
+    micro-batches, or thousands of years from now. With `per_feed` only its own feed counts. Late
+    rows go to the table late_readings in `folder`, and every other row goes on to `on_time`.
+    """
+
+    def __init__(
+        self, readings: DataFrame, folder: Dataset, disorder_ms: int = 0, per_feed: bool = False
+    ):
+        self._passed = AppendTable(folder / "on_time_readings", READINGS)
+        self._late = AppendTable(folder / "late_readings", READINGS)
+        clock = StructType([READINGS["sensor"], READINGS["arrival_ms"]])
+        self._clocks = KeyedTable(folder / "feed_clocks", clock, ["sensor"])
+        self._readings, self._disorder_ms, self._per_feed = readings, disorder_ms, per_feed
+
+    @property
+    def flow(self) -> Flow:
+        """The flow that does the splitting. What it has written are the late rows."""
+        return Flow.to_handler(self._readings, self._split, self._late.read)
+
+    @property
+    def on_time(self) -> DataFrame:
+        """The stream of the other rows, for flows that allow the same disorder."""
+        return self._passed.stream(self._readings.sparkSession)
 
-    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
-        """Check the counts of a finished micro-batch."""
-        progress = event.progress
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            message = "%s missed late rows in batch %d; consider a larger disorder_ms"
-            log.warning(message, progress.name, progress.batchId)
+    def _split(self, rows: DataFrame, batch_id: int) -> None:
+        spark, arrival = rows.sparkSession, F.col("arrival_ms")
+        is_timely = arrival.between(-_CLOCK_RANGE_MS, _CLOCK_RANGE_MS)
+        clocks = self._clocks.read(spark, before=batch_id)
+        for sensor, newest_ms in clocks.collect():
+            is_exempt = F.lit(self._per_feed) & (F.col("sensor") != sensor)
+            is_timely &= is_exempt | (arrival >= newest_ms - self._disorder_ms)
+        passed, late = rows.where(is_timely), rows.where(~is_timely | arrival.isNull())
+        arrivals = clocks.union(passed.select(clocks.columns))
+        newest = arrivals.groupBy("sensor").agg(F.max(arrival).alias("arrival_ms"))
+        writes = [
+            lambda: self._late.append(late, batch_id),
+            lambda: self._passed.append(passed, batch_id),
+            lambda: self._clocks.upsert(newest, batch_id),
+        ]
+        concurrently(spark, writes)
+        if not self._late.batch(batch_id).read(spark, READINGS).isEmpty():
+            message = "late rows went to %s; consider a larger disorder_ms"
+            log.warning(message, self._late.batch(batch_id).location)
 
-    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
-        """There is nothing to check yet."""
 
-    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
-        """There is nothing more to check."""
+def _shift(step_ms: int) -> int:
+    return _SHIFT_MS // step_ms * step_ms

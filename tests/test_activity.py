@@ -22,6 +22,7 @@ from sensorloom.sources.inputs import read_input, read_readings
 from sensorloom.sources.models import load_model
 from tests import models
 from tests.compare import assert_same_rows, rows_of
+from tests.faults import crash_at
 from tests.tables import T0, frame, load, load_readings, reading, write_tables
 
 
@@ -82,13 +83,14 @@ def test_a_single_labelled_window_is_enough_to_train(spark, tmp_path):
     assert_same_rows(activity.activity_cross_validation(spark, data_dir), [(1, "resting", 1, 0, 0)])
 
 
-def test_a_model_learns_the_commonest_of_many_activities(spark):
+def test_every_label_is_a_class_however_many_there_are(spark):
     rows = [("light", "a", "s", n, [float(n % 2)], ("even", "odd")[n % 2]) for n in range(80)]
-    rows += [("light", "b", "s", n, [2.0], f"typo {n}") for n in range(300)]
+    rows += [("light", "b", "s", n, [2.0], f"typo {n % 150}") for n in range(1_500)]
+    rows += [("light", "a", "t", n, [3.0], "the rarest") for n in range(9)]
     columns = "sensor string, user_id string, session_id string, window_ms long"
     windows = frame(spark, rows, f"{columns}, features array<double>, label string")
     model = recognition.fit(windows)
-    assert len(recognition.activities_of(model)) == recognition.MAX_ACTIVITIES
+    assert recognition.activities_of(model) == sorted({row[-1] for row in rows})
     predictions = recognition.predict(model, windows).collect()
     assert all(row.predicted for row in predictions)
     assert all(row.predicted == row.label for row in predictions if row.user_id == "a")
@@ -120,11 +122,14 @@ def test_the_stream_ends_with_what_the_model_says_of_complete_windows(spark, dat
     assert_same_rows(streamed, at_once.select(*recognition.WINDOW_KEY, "n_samples", "predicted"))
 
 
-def test_samples_that_come_days_late_revise_their_window(spark, tmp_path):
+def test_samples_that_come_days_late_revise_their_window_across_a_crash(spark, tmp_path):
     rows = [reading(n, "a", 50 * n, arrival_ms=T0 + n * 10**7) for n in range(30)]
     data_dir = write_tables(tmp_path, accelerometer=rows)
-    streamed = activity.stream_activity_recognition(spark, data_dir)
+    with crash_at("activities/b1"):
+        activity.stream_activity_recognition(spark, data_dir, str(tmp_path / "out"))
+    streamed = activity.stream_activity_recognition(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(streamed, [("a", "s", T0, 30, None)])
+    assert not (tmp_path / "out/replay/checkpoints/main/state").exists()
 
 
 def test_clusters_are_a_good_fixed_point_of_k_means(spark, data_dir):

@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorloom.functions.slopes import median_slope
-from sensorloom.operators import roster as roster_operators
 from sensorloom.plans import recordings, roster, signals
 from tests import models
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -23,13 +22,6 @@ def test_a_roster_of_several_blocks(spark, tmp_path):
     assert_matches_sql(roster.user_roster(spark, data_dir), roster.ROSTER_SNAPSHOTS_SQL, data_dir)
 
 
-@pytest.mark.parametrize("job", [roster.user_roster, roster.current_roster])
-def test_a_roster_too_large_for_one_record_is_refused_not_cut(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr(roster_operators, "MAX_IDS_PER_RECORD", 3)
-    with pytest.raises(ValueError, match="do not fit one roster record"):
-        job(spark, odd_dir)
-
-
 def test_long_chains_and_crowded_sessions_link_users(spark, tmp_path):
     chain = random.Random(0).sample([f"c{n:03d}" for n in range(120)], 120)
     visits = [(user, f"s{n + step}") for n, user in enumerate(chain) for step in (0, 1)]

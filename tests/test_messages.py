@@ -9,10 +9,12 @@ from sensorloom.functions import frames
 from sensorloom.operators import messages as operators
 from sensorloom.plans import live, messages, roster
 from sensorloom.session import settings_applied
+from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.inputs import read_registry
 from sensorloom.sources.registry import RegistryError
 from tests import models, wire
 from tests.compare import assert_same_rows, run_sql
+from tests.faults import crash_at
 from tests.tables import evaluate, load, load_readings, many_floats
 
 INTACT = ("ok", "tombstone")
@@ -74,7 +76,22 @@ def test_ingest_quarantines_raw_bytes_and_can_be_rerun(spark, odd_dir, tmp_path)
     first = messages.ingest_messages(spark, odd_dir, str(tmp_path))
     assert_same_rows(messages.ingest_messages(spark, odd_dir, str(tmp_path)), first)
     assert {row[-1] for row in damaged(odd_dir)} == {"bad_key", "bad_value"}
-    assert_same_rows(raw_columns(spark, tmp_path / "quarantine" / "v2"), damaged(odd_dir))
+    quarantine = tmp_path / "messages" / "v2" / "outcome=quarantine"
+    assert_same_rows(raw_columns(spark, quarantine), damaged(odd_dir))
+
+
+def test_ingest_passes_over_the_dump_once(spark, odd_dir, monkeypatch, capsys):
+    append = Dataset.append
+
+    def explain_and_append(dataset, rows, partition_by=()):
+        rows.explain()
+        append(dataset, rows, partition_by)
+
+    monkeypatch.setattr(Dataset, "append", explain_and_append)
+    messages.ingest_messages(spark, odd_dir)
+    plans = capsys.readouterr().out
+    assert plans.count("ArrowEvalPython") == plans.count("FileScan") == 1
+    assert not re.search(r"hashpartitioning\([^)]*msg_", plans)
 
 
 def test_damaged_messages_are_reported_by_cause(spark, data_dir):
@@ -92,18 +109,31 @@ def test_damaged_messages_are_reported_by_cause(spark, data_dir):
     assert_same_rows(messages.damaged_message_report(spark, data_dir), expected)
 
 
-def test_stream_ingest_splits_intact_from_damaged(spark, filled_dir, tmp_path):
+def test_stream_ingest_splits_intact_from_damaged_across_a_crash(spark, filled_dir, tmp_path):
     intact = [m[:3] + m[4:] for m in models.decoded_messages(filled_dir) if m.status in INTACT]
+    with crash_at("readings/batch=1"):
+        live.stream_ingest_messages(spark, filled_dir, str(tmp_path))
     assert_same_rows(live.stream_ingest_messages(spark, filled_dir, str(tmp_path)), intact)
     assert_same_rows(raw_columns(spark, tmp_path / "dead_letters"), damaged(filled_dir))
 
 
-def test_counters_run_straight_on_messages(spark, data_dir):
-    expected = [
+def counted_messages(data_dir):
+    return [
         (*m[:3], m.user_id, m.time_ms, m.session_id, count, elapsed)
         for m, count, elapsed in models.counters(models.decoded_messages(data_dir))
     ]
-    assert_same_rows(live.stream_messages_to_stats(spark, data_dir), expected)
+
+
+def test_counters_run_straight_on_messages(spark, data_dir):
+    assert_same_rows(live.stream_messages_to_stats(spark, data_dir), counted_messages(data_dir))
+
+
+def test_counters_on_messages_survive_a_crash_and_set_the_damaged_aside(spark, odd_dir, tmp_path):
+    with crash_at("stats/batch=1"):
+        live.stream_messages_to_stats(spark, odd_dir, str(tmp_path))
+    counted = live.stream_messages_to_stats(spark, odd_dir, str(tmp_path))
+    assert_same_rows(counted, counted_messages(odd_dir))
+    assert_same_rows(raw_columns(spark, tmp_path / "dead_letters"), damaged(odd_dir))
 
 
 def test_user_keys(spark, data_dir):
@@ -141,17 +171,20 @@ def test_published_readings_decode_to_what_they_were(spark, odd_dir):
     assert_same_rows(decoded.select(*columns), originals)
 
 
-def test_published_rounded_readings(spark, filled_dir):
+def test_published_rounded_readings(spark, filled_dir, tmp_path):
     def value(row):
         texts = wire.array([models.reading_text(v) for v in row.vals], wire.string)
         fields = wire.long(row.time_ms), wire.string(row.session_id), texts
         return wire.framed(wire.ROUNDED_ID, *fields)
 
+    readings = load_readings(filled_dir, ("linear_acceleration",))
     expected = [
         (row.seq, wire.key(row.user_id), None if row.time_ms is None else value(row))
-        for row in filter(fits, load_readings(filled_dir, ("linear_acceleration",)))
+        for row in filter(fits, readings)
     ]
-    assert_same_rows(messages.publish_rounded_messages(spark, filled_dir), expected)
+    assert_same_rows(messages.publish_rounded_messages(spark, filled_dir, str(tmp_path)), expected)
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "v1"))
+    assert_same_rows(quarantine, [row for row in readings if not fits(row)])
 
 
 def test_published_stats(spark, filled_dir, tmp_path):

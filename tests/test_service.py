@@ -6,12 +6,14 @@ from pathlib import Path
 from threading import Thread
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom import service
 from sensorloom.config import MONITORS, ConfigError, ServiceConfig
 from sensorloom.plans import activity, display, feeds, live, roster, stats
-from sensorloom.schemas import FEED, OUTPUTS, SENSORS, layout
+from sensorloom.schemas import FEED, INPUTS, OUTPUTS, SENSORS, layout
+from sensorloom.session import settings_applied
 from sensorloom.sources import kafka
 from sensorloom.sources.datasets import Dataset, DatasetError
 from sensorloom.sources.inputs import input_dataset
@@ -190,29 +192,38 @@ def test_the_live_service_takes_over_and_keeps_every_monitor(spark, odd_config,
     assert min(map(abs, lags)) > 60_000
 
 
-def test_the_live_service_between_topics(spark, config, odd_dir, tmp_path, monkeypatch):
+def test_the_live_service_between_topics(spark, config, tmp_path, monkeypatch):
     # Folders and lists stand in for the broker, so only the connector itself is left out.
     sent = {name: [] for name in OUTPUTS}
     inbox = Dataset(str(tmp_path))
     monkeypatch.setattr(
         kafka, "subscribe", lambda s, t: (inbox / t.location).read_stream(s, CONNECTOR_LAYOUT)
     )
-    monkeypatch.setattr(kafka, "produce", lambda rows, t: sent[t.location].extend(rows_of(rows)))
 
-    # The third value is deliberately damaged, and the gyroscope's file has a null element.
-    values = [wire.value(T0, "s", [1.5]), wire.value(T0 + 7, "s", [-2.0]), b"damaged", None]
+    def produce(rows, topic):
+        """Also makes the messages readable, one second apart."""
+        log = sent.setdefault(topic.location, [])
+        for key, value in rows if isinstance(rows, list) else rows_of(rows):
+            arrived = datetime.fromtimestamp(T0 // 1000 + len(log), UTC)
+            record = key, value, topic.location, 0, len(log), arrived
+            deliver(tmp_path / topic.location, [record], CONNECTOR_LAYOUT)
+            log.append((key, value))
+
+    monkeypatch.setattr(kafka, "produce", produce)
+    (tmp_path / "all_sensors").mkdir()
+
+    # The third value has a schema id that is not registered yet, and the gyroscope a null element.
+    values = [wire.value(T0, "s", [1.5]), wire.value(T0 + 7, "s", [-2.0]), None, None]
+    values[2] = wire.framed(999) + values[0][5:]
     key, topic = wire.key("a"), "linear_acceleration"
-    records = [
-        (key, value, topic, 0, offset, datetime.fromtimestamp(T0 // 1000 + offset, UTC))
-        for offset, value in enumerate(values)
-    ]
-    deliver(tmp_path / topic, records[::-1], CONNECTOR_LAYOUT)
+    produce([(key, value) for value in values], Dataset(topic))
+    deliver(tmp_path / "registry", wire.SCHEMA_VERSIONS, INPUTS["schema_versions"])
     deliver(tmp_path / "gyroscope", [reading(1, None, 0, vals=[None])], FEED)
     topics = replace(
         config,
         feeds={**config.feeds, topic: Dataset(topic, "kafka")},
         outputs={name: Dataset(name, "kafka") for name in OUTPUTS},
-        registry=input_dataset(odd_dir, "schema_versions"),
+        registry=inbox / "registry",
     )
     running = service.LiveService(spark, topics)
     running.catch_up()
@@ -229,5 +240,25 @@ def test_the_live_service_between_topics(spark, config, odd_dir, tmp_path, monke
     assert texts == [b" 01.500000", b"-02.000000", None]
     ids = wire.framed(wire.ROSTER_VALUE_ID, wire.long(T0), wire.array(["a"], wire.string))
     assert sent["user_ids"] == [(wire.framed(wire.ROSTER_KEY_ID, wire.long(0)), ids)]
-    assert_same_rows(running.read("dead_letters").select("msg_value"), [(b"damaged",)])
+    assert_same_rows(running.dead_letters().select("msg_value"), [(values[2],)])
     assert spark.read.parquet(str(tmp_path / "state/unencodable/all_sensors")).count() == 1
+
+    deliver(tmp_path / "registry", [(999, "sensor-value", 4, "{}")], INPUTS["schema_versions"])
+    produce([(wire.key("other producer"), values[0])], Dataset("all_sensors"))
+    assert running.redrive() == 1 and running.dead_letters().isEmpty()
+    running.catch_up()
+    assert {key for key, _ in sent["stats"][2:]} == {key, wire.key("other producer")}
+    assert [len(sent[name]) for name in OUTPUTS] == [5, 4, 4, 2]
+
+
+def test_keyless_messages_are_sent_by_many_tasks_and_a_key_by_one(spark, monkeypatch):
+    def count_tasks(rows, _):
+        tasks = rows.select("key", F.spark_partition_id()).distinct()
+        n_tasks.update(rows_of(tasks.groupBy("key").count()))
+
+    n_tasks = {}
+    monkeypatch.setattr(kafka, "produce", count_tasks)
+    rows = spark.range(999).selectExpr("id", "IF(id % 2 = 0, 'a', NULL) msg_key", "id msg_value")
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kafka.TopicSink(Dataset("topic", "kafka"), lambda rows: rows, ["id"]).append(rows, 0)
+    assert n_tasks == {"a": 1, None: 8}

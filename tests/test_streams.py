@@ -1,21 +1,29 @@
 """What the streaming flows do across crashes, lagging feeds and late copies, and what they keep."""
 
+from datetime import UTC, datetime, timedelta
+from types import SimpleNamespace
+
 import pytest
+from pyspark.sql import functions as F
 
 from sensorloom.plans import feeds, live, roster, stats
-from sensorloom.schemas import MESSAGES, READINGS, STATS
+from sensorloom.schemas import INPUTS, MESSAGES, READINGS, SENSORS, STATS
+from sensorloom.session import settings_applied
 from sensorloom.sources.datasets import Dataset
-from sensorloom.sources.inputs import read_registry
+from sensorloom.sources.inputs import input_dataset
 from sensorloom.sources.tables import AppendTable
 from sensorloom.streaming import outputs, replay
-from sensorloom.streaming.intake import decode_once
+from sensorloom.streaming.flows import STATE_PARTITIONS_SETTING, catch_up, state_partitions
+from sensorloom.streaming.intake import MessageTables
+from sensorloom.streaming.motion import motion_pairs
 from sensorloom.streaming.thinning import bundled, thinned
-from sensorloom.streaming.watermarks import LateRowAlarm
-from tests import models
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.faults import crash_at, wait_until
+from sensorloom.streaming.watermarks import LateRowGate
+from tests import models, wire
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.faults import crash_at
 from tests.odd_data import DAY
-from tests.tables import T0, deliver, load, reading, write_tables
+from tests.tables import T0, deliver, frame, load, reading, write_tables
+from tests.test_jobs_against_sql import STATEMENTS
 
 
 class Bench:
@@ -46,6 +54,11 @@ def row(seq, user_id, after_ms, **fields):
     return "gyroscope", *reading(seq, user_id, after_ms, **fields)
 
 
+def message(offset, topic, at_ms):
+    arrived = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=at_ms)
+    return offset, topic, 0, arrived, wire.key("a"), wire.value(at_ms, "s", [1.0])
+
+
 @pytest.mark.parametrize(
     ("job", "statement", "folder", "published"),
     [
@@ -99,18 +112,73 @@ def test_a_burst_closes_exactly_five_seconds_after_its_end(spark, bench):
     assert_same_rows(flow.read(spark), [("a", T0, T0 + 4_999, 2, "s")])
 
 
-def test_rows_within_the_allowed_disorder_count_and_later_ones_are_reported(spark, bench, caplog):
-    flow, alarm = outputs.feed_rates(bench.stream(), bench.out, disorder_ms=DAY), LateRowAlarm()
-    spark.streams.addListener(alarm)
-    try:
-        bench.feed(flow, [row(1, "a", 2 * DAY)])
-        bench.feed(flow, [row(2, "a", DAY), row(3, "a", 0)])
-        wait_until(lambda: "missed late rows" in caplog.text)
-    finally:
-        spark.streams.removeListener(alarm)
-    assert caplog.text.count("missed late rows") == 1
-    windows = [(T0 + days * DAY - 10_000 * step,) for days in (1, 2) for step in range(6)]
-    assert_same_rows(flow.read(spark).select("window_ms"), windows)
+def test_rows_within_the_allowed_disorder_count_and_later_ones_are_kept(spark, bench, caplog):
+    gate = LateRowGate(bench.stream(), bench.out, disorder_ms=DAY)
+    rates = outputs.feed_rates(gate.on_time, bench.out / "rates", disorder_ms=DAY)
+    absurd = row(4, "a", 0, arrival_ms=2**63 - 1)
+    for rows in ([row(1, "a", 2 * DAY), absurd], [row(2, "a", DAY), row(3, "a", DAY - 1)]):
+        bench.feed(gate.flow, rows)
+        catch_up({"rates": rates}, bench.out / "checkpoints")
+    assert_same_rows(gate.flow.read(spark), [row(3, "a", DAY - 1), absurd])
+    assert caplog.text.count("late rows went to") == 2
+    windows = [(T0 + days * DAY - 10_000 * step, 1) for days in (1, 2) for step in range(6)]
+    assert_same_rows(rates.read(spark).select("window_ms", "n_records"), windows)
+
+
+@pytest.mark.parametrize(("per_feed", "late"), [(False, [(2,), (3,)]), (True, [(3,)])])
+def test_a_lagging_feed_is_late_only_where_feeds_share_a_clock(spark, bench, per_feed, late):
+    gate = LateRowGate(bench.stream(), bench.out, per_feed=per_feed)
+    bench.feed(gate.flow, [row(1, "a", DAY)])
+    bench.feed(gate.flow, [("light", *reading(2, "a", 0)), row(3, "a", 0)])
+    assert_same_rows(gate.flow.read(spark).select("seq"), late)
+
+
+@pytest.fixture(scope="module")
+def epoch_dir(tmp_path_factory):
+    """Readings and messages that arrive before, at and just after the start of 1970."""
+    times = [-700_001, -700_000, -9_000, -1, 0, 500, 900, 30_000]
+    rows = [reading(seq, "a", at - T0, time_ms=at // 2 * 2) for seq, at in enumerate(times)]
+    dump = [message(offset, "light", at) for offset, at in enumerate(times)]
+    tables = {"sensor_messages": dump, "schema_versions": wire.SCHEMA_VERSIONS}
+    return write_tables(tmp_path_factory.mktemp("epoch"), **dict.fromkeys(SENSORS, rows), **tables)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.stream_closed_bursts,
+        live.stream_dedupe_resends,
+        live.stream_feed_rates,
+        live.stream_motion_pairs,
+        live.stream_motion_windows,
+    ],
+)
+def test_rows_around_the_epoch_are_not_late(spark, epoch_dir, job):
+    assert_matches_sql(job(spark, epoch_dir), STATEMENTS[job], epoch_dir)
+
+
+@pytest.mark.parametrize("job", [live.stream_ingest_messages, live.stream_messages_to_stats])
+def test_messages_around_the_epoch_are_not_late(spark, epoch_dir, job):
+    assert_same_rows(job(spark, epoch_dir).select("log_offset"), [(n,) for n in range(8)])
+
+
+def test_a_saved_clock_an_hour_ahead_takes_time_off_and_silences_still_reset(spark, tmp_path):
+    times = [0, 500, 1_000, 600_000, 600_250, 1_200_000]
+    data_dir = write_tables(
+        tmp_path,
+        light=[reading(seq, "a", at) for seq, at in enumerate(times)],
+        state_changelog=[(1, "a", (100, "002.00", "", T0 + 3_600_000, ""))],
+    )
+    expected = [
+        (0, 101, "-3598.00", "-000.03"),
+        (1, 102, "-3597.50", "-000.03"),
+        (2, 103, "-3597.00", "-000.03"),
+        (3, 0, "000.00", "000.00"),
+        (4, 1, "000.25", "004.00"),
+        (5, 0, "000.00", "000.00"),
+    ]
+    columns = "seq", "record_count", "time_sum_sec", "count_per_second"
+    assert_same_rows(live.stream_resume_session_stats(spark, data_dir).select(*columns), expected)
 
 
 def test_a_dropped_copy_renews_the_ten_minutes(spark, bench):
@@ -141,24 +209,64 @@ def test_pairs_wait_for_a_stream_that_is_behind_and_are_then_forgotten(spark, be
     assert_same_rows(pairs, [(n, n, 50) for n in range(21)])
 
 
-def test_messages_repeated_in_a_later_batch_are_written_once(spark, bench, odd_dir):
-    decoded = decode_once(bench.stream(schema=MESSAGES), read_registry(spark, odd_dir))
-    flow = outputs.decoded_readings(decoded, bench.out / "readings", bench.out / "dead")
-    for _ in range(2):
-        bench.feed(flow, load(odd_dir, "sensor_messages"), schema=MESSAGES)
-    dead_letters = spark.read.parquet((bench.out / "dead").location)
-    written = flow.read(spark).unionByName(dead_letters, allowMissingColumns=True)
-    expected = [message[:3] for message in models.decoded_messages(odd_dir)]
-    assert_same_rows(written.select("topic", "shard", "log_offset"), expected)
+def test_a_topic_days_behind_and_repeated_messages_are_written_once(spark, bench, sample_dir):
+    registry = input_dataset(sample_dir, "schema_versions")
+    dump = load(sample_dir, "sensor_messages")
+    flow = outputs.decoded_readings(bench.stream(schema=MESSAGES), registry, bench.out)
+    others = [m for m in dump if m.topic != "gyroscope" and m.log_offset % 5]
+    for delivery in (others, dump, dump[::3]):
+        assert bench.feed(flow, delivery, schema=MESSAGES) == 0
+    written = MessageTables(bench.out).routes(spark).select("topic", "shard", "log_offset")
+    assert_same_rows(written, [decoded[:3] for decoded in models.decoded_messages(sample_dir)])
+
+
+def test_a_new_schema_id_needs_no_restart_and_its_dead_letters_are_redriven(spark, bench, tmp_path):
+    def register(versions):
+        deliver(tmp_path / "registry", versions, INPUTS["schema_versions"])
+
+    def routes():
+        return sorted(rows_of(tables.routes(spark).select("log_offset", "route", "user_id")))
+
+    registry, tables = Dataset(str(tmp_path / "registry")), MessageTables(bench.out)
+    newest = [version for version in wire.SCHEMA_VERSIONS if version[0] == wire.VALUE_IDS[-1]]
+    register([version for version in wire.SCHEMA_VERSIONS if version not in newest])
+    flow = outputs.decoded_readings(bench.stream(schema=MESSAGES), registry, bench.out)
+    # The second value is deliberately damaged.
+    early = [message(-1, "light", T0), (*message(1, "light", T0)[:-1], b"damaged")]
+    with crash_at("readings/batch=0"):
+        bench.feed(flow, early, schema=MESSAGES)
+    register(newest)
+    bench.feed(flow, [message(2, "light", T0)], schema=MESSAGES)
+    assert routes() == [(-1, "dead", None), (1, "dead", None), (2, "live", "a")]
+
+    with crash_at("batch=-1"):
+        tables.redrive(spark, registry)
+    assert [tables.redrive(spark, registry) for _ in range(2)] == [1, 0]
+    bench.feed(flow, early, schema=MESSAGES)
+    assert routes() == [(-1, "redriven", "a"), (1, "dead", None), (2, "live", "a")]
+
+
+def test_the_pairs_of_a_flood_of_copies_spread_over_tasks(spark):
+    copies = frame(spark, [row(seq, "a", 0) for seq in range(300)], READINGS).coalesce(1)
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = motion_pairs(copies, copies).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 300 * 300 > 4 * max(size for _, size in sizes)
+
+
+def test_state_partitions_are_a_setting_with_a_floor_on_clusters(spark, bench, tmp_path):
+    with settings_applied(spark, {STATE_PARTITIONS_SETTING: "3"}):
+        bench.feed(outputs.first_seen(bench.stream(), bench.out), [row(1, "a", 0)])
+    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) == 3
+    starting = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert state_partitions(SimpleNamespace(conf={}, sparkContext=starting)) == 200
 
 
-def test_thinning_leaves_few_copies_and_always_the_lowest(spark):
+def test_thinning_leaves_few_copies_of_every_row(spark):
     # Two of the keys differ only after a zero byte.
     keys = "array('a' || char(0) || 'b', 'a' || char(0) || 'c', NULL)[id % 3] AS key"
-    copies = spark.range(60_000, 0, -1, numPartitions=2).selectExpr(keys, "id")
-    left = thinned(copies, ["key"], lowest="id")
-    assert left.count() < 30
-    assert_same_rows(left.groupBy("key").min("id"), copies.groupBy("key").min("id"))
+    copies = spark.range(60_000, numPartitions=2).selectExpr(keys)
+    assert thinned(copies).count() < 30
+    assert_same_rows(thinned(copies).distinct(), copies.distinct())
 
 
 def test_bundling_leaves_few_rows_and_loses_none(spark):

@@ -1,17 +1,17 @@
 """Stored tables survive reruns, repeated batches and crashes."""
 
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql.types import LongType, StringType
 
-from sensorloom.operators.feeds import conform_legacy
-from sensorloom.plans import feeds, recordings, roster, state
+from sensorloom.plans import feeds, live, messages, recordings, roster, signals, state, stats
 from sensorloom.schemas import FEED, READINGS, SENSORS, layout
 from sensorloom.sources.datasets import Dataset, DatasetError
-from sensorloom.sources.inputs import input_dataset
-from sensorloom.sources.tables import AppendTable, KeyedTable, SnapshotTable, save
+from sensorloom.sources.tables import AppendTable, KeyedTable, save
+from tests import models
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import crash_at
 from tests.odd_data import DAY
@@ -49,22 +49,40 @@ def test_a_batch_is_appended_once(spark, tmp_path):
         table.append(frame(spark, [("b", 0)], PAIRS), 0)
 
 
-@pytest.mark.parametrize("compact_whole", [False, True])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, compact_whole):
-    monkeypatch.setattr("sensorloom.sources.tables.COMPACTION_STEP", 2)
+@pytest.mark.parametrize("small_bytes", [0, 1 << 20])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr("sensorloom.sources.tables.COMPACTION_STEP", 3)
+    monkeypatch.setattr("sensorloom.sources.tables.SMALL_BYTES", small_bytes)
     rng, expected = random.Random(0), {"a": -1, "untouched": -1}
     initial = frame(spark, list(expected.items()), PAIRS)
-    table = KeyedTable(Dataset(str(tmp_path)), PAIRS, ["key"], compact_whole, initial)
-    for batch_id in range(7):
+    table = KeyedTable(Dataset(str(tmp_path)), PAIRS, ["key"], initial)
+    for batch_id in (0, 1, 2, 3, 5, 6):
         keys = rng.sample(["", "a", "b", "c"], (batch_id + 2) % 4)
-        changes = [(key, rng.choice([None, batch_id])) for key in keys]
+        changes = frame(spark, [(key, rng.choice([None, batch_id])) for key in keys], PAIRS)
         for _ in range(2):
-            table.upsert(frame(spark, changes, PAIRS), batch_id)
+            table.upsert(changes, batch_id)
         assert_same_rows(table.read(spark, before=batch_id), expected.items())
-        expected.update(changes)
+        found = set(rows_of(table.lookup(changes, before=batch_id)))
+        assert {item for item in expected.items() if item[0] in keys} <= found <= expected.items()
+        expected.update(rows_of(changes))
         assert_same_rows(table.read(spark), expected.items())
-    needed = {path.split("/")[-2] for path in table.read(spark).inputFiles()}
-    assert needed == ({"b5", "b6"} if compact_whole else {"b3", "b5", "b6"})
+    assert len({path.split("/")[-2] for path in table.read(spark).inputFiles()}) <= 3
+
+
+def test_small_batches_neither_shuffle_nor_rewrite_other_keys(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("sensorloom.sources.tables.COMPACTION_STEP", 3)
+    monkeypatch.setattr("sensorloom.sources.tables.SMALL_BYTES", 100_000)
+    table = KeyedTable(Dataset(str(tmp_path)), PAIRS, ["key"])
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS key", "0L AS value"), 0)
+    for batch_id in range(1, 8):
+        table.upsert(frame(spark, [("7", batch_id)], PAIRS), batch_id)
+        assert spark.read.parquet(str(tmp_path / f"b{batch_id}")).count() == 1
+
+    found = table.lookup(frame(spark, [("7", 0), ("8", 0), ("new", 0)], PAIRS), before=8)
+    found.explain()
+    below_the_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in below_the_shuffle and "In(_bucket" in below_the_shuffle
+    assert_same_rows(found, [("7", 7), ("8", 0)])
 
 
 def test_a_mistyped_feed_is_named_before_anything_is_written(spark, tmp_path):
@@ -112,31 +130,70 @@ def test_archive_rows_of_unknown_sensors_are_quarantined(spark, odd_dir, tmp_pat
     assert_same_rows(both.select("seq"), [(row.seq,) for row in load(odd_dir, "legacy_readings")])
 
 
-def test_a_second_backfill_inserts_nothing(spark, odd_dir, tmp_path):
+def test_a_backfill_appears_in_one_step_and_only_once(spark, odd_dir, tmp_path):
+    feeds.consolidate_sensors(spark, odd_dir, str(tmp_path))
+    with crash_at("all_sensors/v1+1"):
+        feeds.merge_legacy_readings(spark, odd_dir, str(tmp_path))
+    assert stored(spark, tmp_path / "all_sensors").count() == len(load_readings(odd_dir))
+
+    feeds.merge_legacy_readings(spark, odd_dir, str(tmp_path))
+    written = set((tmp_path / "all_sensors").rglob("*"))
     merged = feeds.merge_legacy_readings(spark, odd_dir, str(tmp_path))
-    table = SnapshotTable(Dataset(str(tmp_path / "all_sensors")), merged.schema, ["sensor"])
-    archive = input_dataset(odd_dir, "legacy_readings").read(spark, READINGS)
-    feeds.backfill(table, conform_legacy(archive))
-    assert_matches_sql(table.read(spark), feeds.BACKFILLED_READINGS_SQL, odd_dir)
+    assert set((tmp_path / "all_sensors").rglob("*")) == written
+    assert_matches_sql(merged, feeds.BACKFILLED_READINGS_SQL, odd_dir)
+    assert stored(spark, tmp_path / "all_sensors").count() == merged.count()
+
+
+def test_archive_rows_that_cannot_be_matched_are_quarantined(spark, tmp_path):
+    rows = [("LIGHT", "a", 5), ("sound", "a", 5), ("light", None, 5), ("light", "a", None)]
+    archive = [(seq, *row, [1.0]) for seq, row in enumerate(rows)]
+    data_dir = write_tables(tmp_path / "in", legacy_readings=archive)
+    merged = feeds.merge_legacy_readings(spark, data_dir, str(tmp_path))
+    assert_same_rows(merged, [("legacy", "light", 0, "a", 5, "", [1.0], 5)])
+    rejects = stored(spark, tmp_path / "quarantine").select("seq", "reason")
+    assert_same_rows(rejects, [(1, "unknown_sensor"), (2, "no_key"), (3, "tombstone")])
+
+
+@pytest.mark.parametrize("job", [feeds.consolidate_sensors, live.stream_consolidate_sensors])
+def test_analyses_read_a_stored_all_sensors(spark, odd_dir, tmp_path, job):
+    job(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(stats.latest_stats(spark, str(tmp_path)), stats.LATEST_STATS_SQL, odd_dir)
+    exposure = signals.light_exposure(spark, str(tmp_path))
+    assert_matches_sql(exposure, signals.LIGHT_EXPOSURE_SQL, odd_dir)
+
+
+def test_analyses_read_an_ingested_dump(spark, odd_dir, tmp_path):
+    messages.ingest_messages(spark, odd_dir, str(tmp_path))
+    intact = [m for m in models.decoded_messages(odd_dir) if m.status in ("ok", "tombstone")]
+    expected = Counter(m.user_id for m in intact if m.topic == "light" and m.user_id is not None)
+    users = roster.first_seen_users(spark, str(tmp_path))
+    assert_same_rows(users.select("user_id", "n_records"), expected.items())
 
 
 def test_a_start_from_the_saved_roster_announces_nobody_again(spark, odd_dir, tmp_path):
-    announced = roster.resume_user_roster(spark, odd_dir, str(tmp_path / "out")).collect()
-    entry = stored(spark, tmp_path / "out" / "roster_changelog").first()
-    assert len(entry.roster.ids) == max(row.roster_size for row in announced)
-    tables = {sensor: load(odd_dir, sensor) for sensor in SENSORS}
-    changelog = [*load(odd_dir, "roster_changelog"), (entry.entry_id, entry.roster.asDict())]
-    again = write_tables(tmp_path / "again", roster_changelog=changelog, **tables)
-    assert roster.resume_user_roster(spark, again).isEmpty()
+    out = str(tmp_path / "out")
+    size = max(row.roster_size for row in roster.resume_user_roster(spark, odd_dir, out).collect())
+    assert stored(spark, tmp_path / "out" / "known_users").count() == size
+    assert roster.resume_user_roster(spark, odd_dir, out).isEmpty()
+    later = write_tables(tmp_path / "later", light=[reading(1, "gone", 0), reading(2, "new", 0)])
+    assert_same_rows(roster.resume_user_roster(spark, later, out), [("new", T0, size + 1)])
+
+
+@pytest.mark.parametrize("job", UPSERT_JOBS)
+def test_runs_that_split_a_day_lose_none_of_it(spark, tmp_path, job):
+    rows = [reading(n, "a", at) for n, at in enumerate([-9, 0, 700, 900, DAY - 1, DAY + 50])]
+    for n_arrived in (2, 4, 6):
+        data_dir = write_tables(tmp_path / str(n_arrived), light=rows[:n_arrived])
+        assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), UPSERT_JOBS[job], data_dir)
 
 
 @pytest.mark.parametrize("job", UPSERT_JOBS)
 def test_loads_can_be_postponed_interrupted_and_repeated(spark, odd_dir, tmp_path, job):
     out = tmp_path / "out"
     job(spark, odd_dir, str(out), days_per_load=1, last_day=date(2024, 3, 4))
-    with crash_at("v20240306"):
+    with crash_at("v20240306000000"):
         job(spark, odd_dir, str(out), days_per_load=2)
-    assert max(path.name for path in out.glob("*/v*")) == "v20240304"
+    assert max(path.name for path in out.glob("*/v*")) == "v20240304000000"
 
     # The days that are in the table are no longer needed.
     rest = {s: [r for r in load(odd_dir, s) if r.arrival_ms >= T0 + DAY] for s in SENSORS}
