@@ -113,7 +113,7 @@ class Restorer:
         joined = self._decode_all([span.strip(_PUNCTUATION) for span in spans])
         codes[[run[0] for run in spaced]] = len(vocabulary) + np.arange(len(spaced))
         words = Words(pa.concat_arrays([vocabulary, joined.cast(bare.type)]), codes, words.offsets)
-        words = words.without(np.int64([position for run in spaced for position in run[1:]]))
+        words = words.without(np.array([position for run in spaced for position in run[1:]], int))
         lists = to_lists(words.vocabulary.take(words.codes), words.offsets)
         return pc.binary_join(lists, pa.scalar(" ", bare.type))
 

@@ -108,7 +108,7 @@ class MinHash:
                 groups[np.isin(groups, merged)] = least
                 nodes += merged
                 parents += [least] * len(merged)
-        return pa.table({"node": np.int64(nodes), "parent": np.int64(parents)})
+        return pa.table({"node": np.array(nodes, np.int64), "parent": np.array(parents, np.int64)})
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(pc.ascii_lower(texts))

@@ -66,11 +66,9 @@ def fit_toxicity(
     def find(texts: pa.Array) -> pa.Array:
         owners, found, counts = _find_cues(texts, cues)
         offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        return to_structs(
-            cues=to_lists(np.int32(found), offsets), counts=to_lists(np.int32(counts), offsets)
-        )
+        return to_structs(cues=to_lists(found, offsets), counts=to_lists(counts, offsets))
 
-    found = text_function(find, "struct<cues:array<int>,counts:array<int>>").alias("found")
+    found = text_function(find, "struct<cues:array<long>,counts:array<double>>").alias("found")
     rows = sample.select("doc_id", "label", found).select("doc_id", "label", "found.*")
     return ToxicityModel(restorer, cues, *_fit_weights(rows.toArrow().sort_by("doc_id"), len(cues)))
 
@@ -138,7 +136,7 @@ def _find_cues(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, ...]:
     rows, columns = np.nonzero(word_cues[codes] >= 0)
     keys = owners[rows] << 32 | word_cues[codes[rows], columns]
     keys, same_key = np.unique(keys, return_inverse=True)
-    return keys >> 32, keys & 0xFFFFFFFF, np.bincount(same_key, counts[rows])
+    return keys >> 32, keys & 0xFFFFFFFF, np.bincount(same_key, counts[rows]).astype(float)
 
 
 def _saturated_counts(words: Words, positions: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -82,7 +82,7 @@ def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows, are_adjacent = _slots(hashes) * N_DIMENSIONS, owners[1:] == owners[:-1]
         for byte in _INDEX_BYTES:
             entries = (hashes >> (8 * byte)).astype(np.int8)
-            dimensions, signs = entries & (N_DIMENSIONS - 1), np.int64(entries >> 7 | 1)
+            dimensions, signs = entries & (N_DIMENSIONS - 1), (entries >> 7 | 1).astype(np.int64)
             np.add.at(sums, rows[1:] + dimensions[:-1], signs[:-1] * are_adjacent)
             np.add.at(sums, rows[:-1] + dimensions[1:], signs[1:] * are_adjacent)
     sums = sums.reshape(N_SLOTS, N_DIMENSIONS)
