@@ -93,7 +93,7 @@ def _as_records(pages: DataFrame) -> DataFrame:
     pages = pages.select(
         "page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content")
     )
-    digests = store(pages.select("page_id", "content")).rows
+    digests = store(pages.select("page_id", "content").distinct()).rows
     originals = (
         digests.groupBy("content")
         .agg(F.max("page_id").alias("original"), F.min("page_id").alias("first"))
@@ -102,7 +102,7 @@ def _as_records(pages: DataFrame) -> DataFrame:
     )
     revisits = digests.join(store(originals).lookup, "content").where("page_id < original")
     original = F.col("original")
-    return pages.join(store(revisits.distinct()).lookup, ["page_id", "content"], "left").select(
+    return pages.join(store(revisits).lookup, ["page_id", "content"], "left").select(
         record_id_of(F.col("page_id")).alias("record_id"),
         F.when(original.isNotNull(), record_id_of(original)).alias("refers_to"),
         F.col("url").cast("string").cast("binary").alias("url"),
