@@ -1,12 +1,14 @@
 """Steps and postures from made-up movements whose answers are known."""
 
 import math
+import statistics
+from collections import Counter
 
 import pytest
 
 from sensorloom.plans import signals
 from tests.compare import assert_same_rows
-from tests.tables import reading, write_tables
+from tests.tables import load, reading, write_tables
 
 
 @pytest.mark.parametrize("interval_ms", [20, 200])
@@ -37,3 +39,13 @@ def test_gravity_gives_the_posture(spark, tmp_path):
     rows = [reading(n, "a", 1000 * n, vals=list(vector)) for n, vector in enumerate(vectors)]
     found = signals.phone_postures(spark, write_tables(tmp_path, accelerometer=rows))
     assert_same_rows(found, [("a", "s", name, len(each)) for name, each in seconds.items()])
+
+
+def test_step_counts_follow_the_pedometers(spark, data_root):
+    data_dir, counted = str(data_root / "sf0.01"), Counter()
+    for entry in set(load(data_dir, "pedometer_counts")):
+        counted[entry.user_id, entry.session_id or ""] += max(entry.steps or 0, 0)
+    estimates = signals.step_counts(spark, data_dir).collect()
+    ours, theirs = zip(*((r.n_steps, counted[r[:2]]) for r in estimates if r[:2] in counted))
+    assert statistics.correlation(ours, theirs) > 0.9
+    assert sum(ours) == pytest.approx(sum(theirs), rel=0.3)
