@@ -6,18 +6,24 @@ remembered. Most of any text consists of pieces that were seen before.
 """
 
 import re
+import string
 import struct
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-# Python counts the controls 1C to 1F as white space, but Unicode and the tokenizers do not.
-_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-_CLOSING_MARKS = ".,;:!?"
-_PROBE = "It's  2 o'clock,\n\n  isn't it?! Café\u00a0 ΟΔΟΣ.\n\tend  \n"
+# Unicode's white space. Python's own also has the controls 1C to 1F, but a tokenizer's does not.
+_SPACE = r"\t-\r \x85\xa0  -     　"
+_PIECE = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+# The letters of Latin-1. Normalising never joins them with, or turns them into, anything else.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_PIECE = re.compile(rf"(\n?)( ?[{_PLAIN_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+_PROBE = "It's  2 o'clock,\n\n  isn't it?!\nCafé Über\n alles  ΟΔΟΣ.\n\tend  \n"
 
-_MAX_REMEMBERED_PIECES = 600_000
+# About 200 MB in each Python worker.
+_MAX_REMEMBERED_PIECES = 1_300_000
 _MAX_REMEMBERED_CHARS = 32
 
 
@@ -38,9 +44,9 @@ class PieceEncoder:
         memory = _Memory(self._definition)
         self.width = memory.width
         added = memory.tokenizer.get_added_tokens_decoder().values()
-        takes_space = any(token.rstrip or re.search(r"\S\s", token.content) for token in added)
-        if takes_space or memory.join(pieces_of(_PROBE)) != memory.encode(_PROBE):
-            raise ValueError(f"{tokenizer_file} has tokens that reach beyond the end of a word")
+        differs = memory.join(pieces_of(_PROBE)) != memory.encode(_PROBE)
+        if differs or any(map(_needs_context, added)):
+            raise ValueError(f"{tokenizer_file} cannot be applied word by word")
 
     def encode(self, pieces: list[str]) -> bytes:
         """The ids of consecutive pieces."""
@@ -56,7 +62,11 @@ class PieceEncoder:
 
 
 class _Memory(dict):
-    """The ids of recently seen pieces."""
+    """The ids of recently seen pieces.
+
+    A plain word is one pre-token, spelt letter by letter. A table of those spellings, made by the
+    tokenizer itself, lets a new word go straight to the BPE model, in a third of the time.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -64,23 +74,43 @@ class _Memory(dict):
         self.tokenizer.no_padding()
         self._code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.width = struct.calcsize(f"<{self._code}")
+        self._model = self.tokenizer.model
+        self._spellings = {ord(letter): self._spell(letter) for letter in _PLAIN_LETTERS}
+        self._spellings[ord(" ")] = self._spell(" a").removesuffix(self._spell("a"))
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def join(self, pieces: list[str]) -> bytes:
+    def join(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self.__getitem__, pieces))
 
     def __missing__(self, piece: str) -> bytes:
-        word = piece.rstrip(_CLOSING_MARKS)
-        # Beyond Latin-1, normalising can end a letter in a combining mark that joins what follows.
-        if len(word) < len(piece) and word[-1:].isalpha() and word[-1] <= "\xff":
-            ids = self[word] + self[piece[len(word) :]]
-        else:
+        plain = _PLAIN_PIECE.fullmatch(piece)
+        if not plain:
             ids = self.encode(piece)
+        elif plain[2] != piece:
+            ids = self.join(plain.groups())
+        else:
+            tokens = self._model.tokenize(piece.translate(self._spellings))
+            ids = self._pack([token.id for token in tokens])
         if len(self) >= _MAX_REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= _MAX_REMEMBERED_CHARS:
             self[piece] = ids
         return ids
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+
+    def _spell(self, text: str) -> str:
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        if self.tokenizer.pre_tokenizer is not None:
+            text = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return text
+
+
+def _needs_context(token: AddedToken) -> bool:
+    """Whether an added token can reach into the next piece, or hide inside a plain one."""
+    content = token.content
+    return bool(token.rstrip or re.search(r"\S\s", content) or _PLAIN_PIECE.fullmatch(content))

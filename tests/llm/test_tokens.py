@@ -71,6 +71,12 @@ def test_pieces_give_the_ids_of_the_whole_text(any_tokenizer, text):
     assert encoder_of(any_tokenizer).encode(pieces_of(text)) == expected
 
 
+def test_plain_words_with_any_latin_character_give_the_ids_of_the_tokenizer(any_tokenizer):
+    text = "".join(f" a{chr(point)}B{chr(point)}.\n{chr(point)}" for point in range(0x250))
+    expected = packed(ids_of(any_tokenizer, text), "H")
+    assert encoder_of(any_tokenizer).encode(pieces_of(text)) == expected
+
+
 def test_forgetting_pieces_changes_no_ids(monkeypatch):
     monkeypatch.setattr(pretokens, "_MAX_REMEMBERED_PIECES", 5)
     path, text = jobs.tokenizer_file(), prose(random.Random(0), 300)
@@ -79,7 +85,7 @@ def test_forgetting_pieces_changes_no_ids(monkeypatch):
 
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     Tokenizer(models.BPE({"2": 0, " ": 1, "2 ": 2}, [("2", " ")])).save(str(tmp_path / "t.json"))
-    with pytest.raises(ValueError, match="beyond the end of a word"):
+    with pytest.raises(ValueError, match="cannot be applied word by word"):
         PieceEncoder(str(tmp_path / "t.json"))
 
 
