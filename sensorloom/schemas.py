@@ -97,6 +97,9 @@ ROUNDED = layout(
 )
 FIRST_SEEN = layout(user_id=_TEXT, first_ms=_LONG, first_sensor=_TEXT, first_seq=_LONG)
 ROSTER = layout(roster_size=_LONG, roster_key=_LONG, time_ms=_LONG, ids=_TEXTS)
+FEED_RATES = layout(
+    sensor=_TEXT, window_ms=_LONG, n_records=_LONG, n_users=_LONG, per_second=T.DoubleType()
+)
 ACTIVITIES = layout(
     user_id=_TEXT, session_id=_TEXT, window_ms=_LONG, n_samples=_LONG, activity=_TEXT
 )

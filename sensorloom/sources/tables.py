@@ -235,7 +235,7 @@ def _current_parts(spark: SparkSession, dataset: Dataset) -> list[Dataset]:
 
 def _n_to_merge(sizes: Sequence[int]) -> int:
     """How many of the newest parts to take into the next one."""
-    n_alike = 1
+    n_alike = min(len(sizes), 1)
     while n_alike < len(sizes) and sizes[n_alike] <= max(SMALL_BYTES, 2 * sum(sizes[:n_alike])):
         n_alike += 1
     return n_alike if n_alike + 1 >= COMPACTION_STEP else 0

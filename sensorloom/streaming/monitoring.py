@@ -7,13 +7,14 @@ State is kept that much longer. A `watermarks.LateRowGate` in front sets aside r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_to
+from sensorloom.functions.times import MINUTE_MS, SECOND_MS
 from sensorloom.operators.counters import BURST_GAP_MS
 from sensorloom.operators.feeds import keyed_records
-from sensorloom.schemas import ARRIVAL_ORDER
-from sensorloom.streaming.thinning import thinned
+from sensorloom.schemas import ARRIVAL_ORDER, FEED_RATES
 from sensorloom.streaming.watermarks import milliseconds, window_start_ms, with_event_time
 
+RATE_KEY = ("sensor", "window_ms")
+
 
 def closed_bursts(
     readings: DataFrame, gap_ms: int = BURST_GAP_MS, disorder_ms: int = 0
@@ -35,37 +36,45 @@ def closed_bursts(
     )
 
 
-def feed_rates(
+def feed_visits(
     readings: DataFrame,
     length_ms: int = MINUTE_MS,
     step_ms: int = 10 * SECOND_MS,
     disorder_ms: int = 0,
 ) -> DataFrame:
-    """Records and exact distinct users per sensor and sliding window. For update mode.
+    """The records so far per sensor, sliding window and user. For update mode.
 
-    A stream cannot count distinct values directly, so each user's first row in a window is counted
-    beside the rows. A busy user is thinned out before rows are repeated per window.
+    The row without a user_id counts all records of its window. is_new marks a user's first
+    micro-batch in a window: all their rows carry its time, which a restart preserves.
     """
     if length_ms % step_ms:
         raise ValueError("the length of a window must be a multiple of its step")
-
-    def per_window(rows: DataFrame) -> DataFrame:
-        timed = with_event_time(rows, "step", "step_ms", disorder_ms + step_ms, step_ms)
-        window = F.window("step", milliseconds(length_ms), milliseconds(step_ms))
-        return timed.select("*", window).drop("step", "step_ms")
-
-    steps = readings.select("sensor", "user_id", floor_to("arrival_ms", step_ms).alias("step_ms"))
-    visits = per_window(thinned(steps)).distinct()
+    window = F.window("arrived", milliseconds(length_ms), milliseconds(step_ms))
+    user_or_all = F.explode(F.array_distinct(F.array(F.lit(None), "user_id")))
     return (
-        per_window(steps.drop("user_id").withColumn("is_record", F.lit(True)))
-        .unionByName(visits, allowMissingColumns=True)
-        .groupBy("sensor", "window")
-        .agg(F.count("is_record").alias("n_records"), F.count("user_id").alias("n_users"))
-        .select(
-            "sensor",
-            window_start_ms(step_ms).alias("window_ms"),
-            "n_records",
-            "n_users",
-            (F.col("n_records") / (length_ms / SECOND_MS)).alias("per_second"),
+        with_event_time(readings, "arrived", "arrival_ms", disorder_ms, step_ms)
+        .withColumns({"user_id": user_or_all, "_batch_time": F.current_timestamp()})
+        .groupBy("sensor", window, "user_id")
+        .agg(
+            F.count("*").alias("n_records"),
+            (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
         )
+        .withColumn("window_ms", window_start_ms(step_ms))
+        .withColumn("per_second", F.col("n_records") / (length_ms / SECOND_MS))
+        .drop("window")
+    )
+
+
+def feed_rates(visits: DataFrame, rates: DataFrame) -> DataFrame:
+    """The `FEED_RATES` rows that a micro-batch of `feed_visits` makes of the earlier `rates`.
+
+    A stream cannot count distinct values directly, so each batch adds the users that are new.
+    """
+    changes = visits.groupBy(*RATE_KEY).agg(
+        F.max("n_records").alias("n_records"),
+        F.max("per_second").alias("per_second"),
+        F.count(F.when(F.col("is_new"), F.col("user_id"))).alias("n_new"),
     )
+    merged = changes.join(rates.select(*RATE_KEY, "n_users"), list(RATE_KEY), "left")
+    n_users = F.zeroifnull("n_users") + F.col("n_new")
+    return merged.withColumn("n_users", n_users).select(FEED_RATES.names)

@@ -7,7 +7,7 @@ from sensorloom.functions.times import MINUTE_MS, SECOND_MS, floor_div, floor_to
 from sensorloom.operators.feeds import keyed_records
 from sensorloom.operators.samples import with_axes, with_magnitude
 from sensorloom.schemas import SERIES
-from sensorloom.streaming.thinning import bundled
+from sensorloom.streaming.bundles import bundled
 from sensorloom.streaming.watermarks import milliseconds, window_start_ms, with_event_time
 
 CLOCK_TOLERANCE_MS = MINUTE_MS

@@ -10,11 +10,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensorloom.functions.times import HOUR_MS, floor_div
 from sensorloom.operators.counters import BURST_GAP_MS, with_published_fields
 from sensorloom.operators.roster import last_entry, saved_users
 from sensorloom.operators.saved_state import last_states, starting_states
-from sensorloom.schemas import DECODED_MESSAGES, LOG_POSITION, USER_STATE
-from sensorloom.session import checkpointed
+from sensorloom.schemas import DECODED_MESSAGES, FEED_RATES, LOG_POSITION, USER_STATE
+from sensorloom.session import cached, checkpointed
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.tables import AppendTable, KeyedTable
 from sensorloom.streaming import intake, monitoring, motion
@@ -97,14 +98,22 @@ def closed_bursts(
 
 def feed_rates(readings: DataFrame, target: Dataset, disorder_ms: int = 0) -> Flow:
     """A `KeyedTable` of each feed's records and users per sliding minute."""
-    rates = monitoring.feed_rates(readings, disorder_ms=disorder_ms)
-    return _upserting(rates, target, ["sensor", "window_ms"])
+    hour = floor_div("window_ms", HOUR_MS)
+    table = KeyedTable(target, FEED_RATES, monitoring.RATE_KEY, locality=hour)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as visits:
+            table.upsert(monitoring.feed_rates(visits, table.lookup(visits, batch_id)), batch_id)
+
+    updates = monitoring.feed_visits(readings, disorder_ms=disorder_ms)
+    return Flow.to_handler(updates, handle, table.read, "update")
 
 
 def motion_windows(readings: DataFrame, target: Dataset, disorder_ms: int = 0) -> Flow:
     """A `KeyedTable` of each user's movement per ten seconds, from one motion sensor."""
     windows = motion.motion_windows(readings, disorder_ms=disorder_ms)
-    return _upserting(windows, target, ["user_id", "window_ms"])
+    table = KeyedTable(target, windows.schema, ["user_id", "window_ms"])
+    return Flow.to_handler(windows, table.upsert, table.read, "update")
 
 
 def mistimed_readings(readings: DataFrame, target: Dataset) -> Flow:
@@ -136,7 +145,8 @@ def decoded_readings(raw: DataFrame, registry: Dataset, folder: Dataset) -> Flow
 
 def message_stats(raw: DataFrame, registry: Dataset, folder: Dataset) -> Flow:
     """The tables stats and dead_letters in `folder`, from a stream in the `MESSAGES` layout."""
-    record = map(DECODED_MESSAGES.__getitem__, (*LOG_POSITION, "user_id", "time_ms", "session_id"))
+    names = *LOG_POSITION, "user_id", "time_ms", "session_id"
+    record = (DECODED_MESSAGES[name] for name in names)
     layout = StructType([*record, USER_STATE["record_count"], USER_STATE["elapsed_cs"]])
     table = AppendTable(folder / "stats", layout)
     counters = LiveCounters(folder / "counters", table.append, order=intake.MESSAGE_ORDER)
@@ -151,8 +161,3 @@ def _saved_counters(changelog: DataFrame | None) -> DataFrame | None:
 def _appending(updates: DataFrame, target: Dataset) -> Flow:
     table = AppendTable(target, updates.schema)
     return Flow.to_handler(updates, table.append, table.read, "update")
-
-
-def _upserting(updates: DataFrame, target: Dataset, keys: list[str]) -> Flow:
-    table = KeyedTable(target, updates.schema, keys)
-    return Flow.to_handler(updates, table.upsert, table.read, "update")

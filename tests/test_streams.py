@@ -13,10 +13,10 @@ from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.inputs import input_dataset
 from sensorloom.sources.tables import AppendTable
 from sensorloom.streaming import outputs, replay
+from sensorloom.streaming.bundles import bundled
 from sensorloom.streaming.flows import STATE_PARTITIONS_SETTING, catch_up, state_partitions
 from sensorloom.streaming.intake import MessageTables
 from sensorloom.streaming.motion import motion_pairs
-from sensorloom.streaming.thinning import bundled, thinned
 from sensorloom.streaming.watermarks import LateRowGate
 from tests import models, wire
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -181,6 +181,23 @@ def test_a_saved_clock_an_hour_ahead_takes_time_off_and_silences_still_reset(spa
     assert_same_rows(live.stream_resume_session_stats(spark, data_dir).select(*columns), expected)
 
 
+def test_a_user_who_returns_within_a_window_counts_once(spark, bench, monkeypatch):
+    monkeypatch.setattr("sensorloom.sources.tables.SMALL_BYTES", 0)
+    flow = outputs.feed_rates(bench.stream(), bench.out)
+    bench.feed(flow, [row(1, "a", 0), row(2, None, 1)])
+    bench.feed(flow, [row(3, "a", 10_000), row(4, "", 10_001)])
+    expected = [(T0 + 10_000 * step, 4, 2) for step in range(-4, 1)]
+    expected += [(T0 - 50_000, 2, 1), (T0 + 10_000, 2, 2)]
+    assert_same_rows(flow.read(spark).select("window_ms", "n_records", "n_users"), expected)
+
+
+@pytest.mark.parametrize("job", [live.stream_resume_session_stats, live.stream_user_roster])
+def test_looking_up_and_merging_state_changes_nothing(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr("sensorloom.sources.tables.SMALL_BYTES", 0)
+    monkeypatch.setattr("sensorloom.sources.tables.COMPACTION_STEP", 2)
+    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+
+
 def test_a_dropped_copy_renews_the_ten_minutes(spark, bench):
     flow = outputs.clean_readings(bench.stream(), bench.out)
     for seq, after_ms in enumerate([1, 2, 600_002, 1_200_003]):
@@ -261,16 +278,10 @@ def test_state_partitions_are_a_setting_with_a_floor_on_clusters(spark, bench, t
     assert state_partitions(SimpleNamespace(conf={}, sparkContext=starting)) == 200
 
 
-def test_thinning_leaves_few_copies_of_every_row(spark):
+def test_bundling_leaves_few_rows_and_loses_none(spark):
     # Two of the keys differ only after a zero byte.
     keys = "array('a' || char(0) || 'b', 'a' || char(0) || 'c', NULL)[id % 3] AS key"
-    copies = spark.range(60_000, numPartitions=2).selectExpr(keys)
-    assert thinned(copies).count() < 30
-    assert_same_rows(thinned(copies).distinct(), copies.distinct())
-
-
-def test_bundling_leaves_few_rows_and_loses_none(spark):
-    copies = spark.range(60_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "id")
+    copies = spark.range(60_000, numPartitions=2).selectExpr(keys, "id")
     bundles = bundled(copies, ["key"], "id")
     assert bundles.count() < 30
     assert_same_rows(bundles.selectExpr("key", "explode(id)"), copies)
