@@ -19,7 +19,7 @@ from sensorloom.session import checkpointed
 ROSTER_KEY = 0
 
 _FIRST_ORDER = ("first_ms", "first_sensor", "first_seq")
-_SNAPSHOTS_PER_BLOCK = 128
+_LEAST_SNAPSHOTS_PER_BLOCK = 128
 # Every changelog entry holds a whole roster, so its slices are narrow.
 _ENTRY_SLICES = (1_024, 1_024)
 
@@ -56,13 +56,16 @@ def snapshots_between(members: DataFrame, n_published: int, n_members: int) -> D
     """The snapshots that follow the first `n_published`, given all users with their roster_size.
 
     Snapshots are built in parallel blocks. A block gathers the ids of its largest snapshot once
-    and filters them for the others, so the shuffle is a small fraction of the output.
+    and filters them for the others. There are no more blocks than shuffle partitions, so the
+    shuffle grows in proportion to the users, although the output grows with their square.
     """
-    size = F.col("roster_size")
-    n_blocks = max(1, math.ceil((n_members - n_published) / _SNAPSHOTS_PER_BLOCK))
+    size, n_new = F.col("roster_size"), n_members - n_published
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_block = max(_LEAST_SNAPSHOTS_PER_BLOCK, math.ceil(n_new / n_tasks))
+    n_blocks = max(1, math.ceil(n_new / per_block))
 
     def block_of(roster_size: Column) -> Column:
-        return floor_div(roster_size - (n_published + 1), _SNAPSHOTS_PER_BLOCK)
+        return floor_div(roster_size - (n_published + 1), per_block)
 
     blocks = F.sequence(F.greatest(block_of(size), F.lit(0)), F.lit(n_blocks - 1))
     member = F.struct("user_id", "roster_size", F.col("first_ms").alias("time_ms"))
