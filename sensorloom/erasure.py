@@ -10,6 +10,7 @@ from sensorloom.functions.times import utc_day
 from sensorloom.operators.roster import roster_snapshots
 from sensorloom.schemas import OUTPUTS
 from sensorloom.session import checkpointed
+from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.tables import SnapshotTable
 
@@ -41,12 +42,13 @@ class Erasure:
                 table.replace(rows.join(self._users, "user_id", "left_anti"))
 
     def leftovers(self) -> list[Dataset]:
-        """The older versions and unpublished drafts that still hold one of the users."""
+        """The older versions and drafts that still hold one of the users, or cannot be read."""
         return [
             folder
             for table in self.tables.values()
             for folder in table.retired_folders(self._spark)
-            if self._holds_any(folder.read(self._spark, table.schema))
+            if not files.exists(self._spark, (folder / "_SUCCESS").location)
+            or self._holds_any(folder.read(self._spark, table.schema))
         ]
 
     def daily_counts(self) -> DataFrame:
