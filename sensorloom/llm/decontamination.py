@@ -54,7 +54,8 @@ def find_leaks(
     that form. Of equally good alignments the earliest is given.
 
     Null and empty texts match nothing, and an item of one or two words only a text of just those.
-    Rows that repeat an id, null included, are reported once. No items or no documents give no rows.
+    Rows that repeat an id, null included, are reported once. Long texts and items are searched
+    whole, and other columns are ignored. No items or no documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()

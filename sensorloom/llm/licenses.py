@@ -44,8 +44,9 @@ def with_licenses(
     Each match has license, dice, first_word and last_word. Texts are compared in lower case without
     punctuation, and words are counted from 0 in that form. The strongest match comes first: that
     with the most shared bigrams less unshared ones, and then the earlier passage and template.
-    Matches that overlap a stronger one are left out. A null or empty text has none. Rows are
-    independent, so repeated rows give repeated results.
+    Matches that overlap a stronger one are left out. A null or empty text has none, and a long one
+    is scanned whole. There is one row for each row of `docs`, repeated or not, and a `column` that
+    it has is replaced.
     """
     if not 0 < least_dice <= 1:
         raise ValueError("least_dice must be above 0 and at most 1")

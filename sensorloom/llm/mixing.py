@@ -51,7 +51,8 @@ def mix_sources(
     partitionings give the same mix. `add_columns` adds copy_no, from 0, and that shuffle_key.
 
     A null source is a source like any other. The text stands in for a null doc_id. Repeated rows
-    each get the same number of copies. No rows, or no weight at all, give no rows.
+    each get the same number of copies. Texts of any length and all other columns are copied as
+    they are, unless an added column replaces them. No rows, or no weight at all, give no rows.
     """
     rates = repetition_rates(docs, weight, scale).where("rate > 0")
     distributions = store(_poisson_distributions(rates), weight=F.size("cumulative"))

@@ -114,7 +114,8 @@ def fit_quality(
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """Add the probability that each whole text is good, which depends on the text alone.
 
-    Null, empty and blank texts all get the score of a text without words.
+    Null, empty and blank texts all get the score of a text without words. There is one row for
+    each row of `docs`, repeated or not, and a `column` that it has is replaced.
     """
     return docs.withColumn(column, _score(docs, model))
 

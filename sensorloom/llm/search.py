@@ -39,10 +39,11 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: query_id, rank, vec_id, score.
 
-    Both sides have vec_id and vector, an array of integers. Ties go to the smaller vec_id. Rows
-    with a null id, vector or component take no part, and a repeated id counts once, with its
-    greatest vector. A shorter vector ends in zeros. Scores beyond 64 bits stop at ±(2**63 - 1). A
-    shard holds about `shard_values` components.
+    Both sides have vec_id and vector, an array of integers; other columns are ignored. Ties go to
+    the smaller vec_id. Rows with a null id, vector or component take no part, and a repeated id
+    counts once, with its greatest vector. A shorter or empty vector ends in zeros. Scores beyond 64
+    bits stop at ±(2**63 - 1). An empty side gives no rows. A shard holds about `shard_values`
+    components.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

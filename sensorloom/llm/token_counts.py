@@ -35,7 +35,10 @@ Leaf = tuple[int, int]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add n_tokens and token_tree to every row. A null or empty text has no tokens."""
+    """Add or replace n_tokens and token_tree, for whole texts of any length.
+
+    A null or empty text has no tokens. There is one row for each row of `docs`, repeated or not.
+    """
     counted = _counted(docs, tokenizer_file, F.lit(None), F.lit(None))
     return _with_fields(docs, counted, ["token_tree", "n_tokens"])
 
@@ -45,8 +48,8 @@ def apply_edits(docs: DataFrame, edits: Column, tokenizer_file: str) -> DataFram
 
     `edits` has the type `EDITS`. Each one, in turn, replaces n_deleted characters from the 0-based
     start with the inserted text. Positions outside the text are moved to its nearer end. Null edits
-    change nothing, and null fields mean 0 or ''. Adds n_tokens_before, n_tokens and
-    n_chars_reencoded. Rows are independent, so repeated rows give repeated results.
+    change nothing, and null fields and texts mean 0 or ''. Adds or replaces n_tokens_before,
+    n_tokens and n_chars_reencoded. There is one row for each row of `docs`, repeated or not.
 
     A stored tree must come from the same tokenizer and text. A row whose tree is missing, or is for
     a text of another length, gets a new one first.

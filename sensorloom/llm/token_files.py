@@ -32,8 +32,9 @@ def write_tokens(
     """Encode every text, append `end_id` to it and write the ids in ascending order of doc_id.
 
     Without `sort` the rows keep the order that they have, such as that of a shuffled mix. A null or
-    empty text has the end id alone. Null ids sort first, and rows that repeat an id are all
-    written, in the order of their texts. No rows give an archive without documents.
+    empty text has the end id alone, and a very long one makes a frame as large. Null ids sort
+    first, and rows that repeat an id are all written, in the order of their texts. Other columns
+    are ignored, and no rows give an empty archive.
     """
     spark = docs.sparkSession
     archive, encoder = Archive.new(spark, location), PieceEncoder(tokenizer_file)

@@ -76,7 +76,8 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """Add the probability that each whole text is toxic, which depends on the text alone.
 
-    A text without cues, null and empty ones included, gets the model's lowest score.
+    A text without cues, null and empty ones included, gets the model's lowest score. There is one
+    row for each row of `docs`, repeated or not, and a `column` that it has is replaced.
     """
     shared = share(docs.sparkSession, model)
     return docs.withColumn(column, text_function(lambda t: shared.value.scores(t), "double"))

@@ -54,8 +54,8 @@ def write_warc(
     digests are grouped, so the payloads of a much copied page never meet.
 
     A null or empty url is replaced by the record id, and what a URI cannot hold is percent-encoded.
-    Rows that repeat a page_id share a record id. A row without one is always a response. No rows
-    give an archive without records.
+    Rows that repeat a page_id share a record id. A row without one is always a response. A payload
+    of any size stays in one frame. Other columns are ignored, and no rows give an empty archive.
     """
     archive = Archive.new(pages.sparkSession, location)
     uri = archive.bundle_uri
