@@ -5,5 +5,6 @@ one, and bytes that are not UTF-8 as U+FFFD. Texts are processed whole, a few me
 so the memory of a task follows its longest text. An operator that adds columns replaces those of
 the same name; any other ignores the columns that it does not need.
 
+To save memory the operators lower `spark.sql.execution.arrow.maxBytesPerBatch` if it is not set.
 Nothing else in the library depends on this package.
 """

@@ -10,7 +10,7 @@ inside their tasks, which costs two scans of the corpus per shard but no shuffle
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.llm.arrays import HashIndex, offsets_of, owners_of, ranges
 from sensorloom.llm.scratch import share, store
-from sensorloom.llm.texts import Words, chunks, ngrams, normalised, whole_text
+from sensorloom.llm.texts import Batches, Words, map_texts, ngrams, normalised, whole_text
 
 LEAST_SIMILARITY = 0.4
 SHARD_BYTES = 8 << 20
@@ -171,11 +171,11 @@ def _search(texts: DataFrame, items: pa.Table, least_similarity: float) -> DataF
     segments = Segments(items)
     index = share(texts.sparkSession, SeedIndex(segments, _word_chances(texts, segments.words)))
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+    def search(chunks: Batches) -> Batches:
+        for chunk in chunks:
             yield from index.value.leaks(chunk, least_similarity)
 
-    return texts.mapInArrow(search, _LEAK)
+    return map_texts(texts, search, _LEAK)
 
 
 def _word_chances(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
@@ -183,16 +183,16 @@ def _word_chances(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
     vocabulary, codes = np.unique(hashes, return_inverse=True)
     index, any_word = share(texts.sparkSession, HashIndex(vocabulary)), len(vocabulary)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(chunks: Batches) -> Batches:
         counts = np.zeros(any_word + 1, np.int64)
-        for chunk in chunks(batches):
+        for chunk in chunks:
             words = Words.split(normalised(chunk["text"]))
             ours, theirs = index.value.join(words.vocabulary_hashes())
             counts[theirs] += np.bincount(words.codes, minlength=len(words.vocabulary))[ours]
             counts[any_word] += len(words.codes)
         yield pa.record_batch({"word": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = texts.select("text").mapInArrow(count, "word long, n long")
+    partial = map_texts(texts.select("text"), count, "word long, n long")
     words, totals = partial.groupBy("word").sum("n").toArrow().columns
     counts = np.ones(any_word + 1)
     counts[words.to_numpy()] += totals.to_numpy()

@@ -6,7 +6,7 @@ character 4-gram model of the corpus. A word that shows no sign of a disguise re
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sensorloom.llm.arrays import offsets_of, to_lists
-from sensorloom.llm.texts import Words, chunks, whole_text
+from sensorloom.llm.texts import Batches, Words, map_texts, whole_text
 
 ORDER = 4
 # The word boundary, a to z, and five classes for the letters of other alphabets.
@@ -73,13 +73,13 @@ _SYMBOLS = _symbol_table()
 def count_grams(docs: DataFrame) -> np.ndarray:
     """How often each sequence of `ORDER` symbols occurs in all texts, with one axis per symbol."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(chunks: Batches) -> Batches:
         counts = np.zeros(N_SYMBOLS**ORDER, np.int64)
-        for chunk in chunks(batches):
+        for chunk in chunks:
             np.add.at(counts, _grams(_SYMBOLS[_code_points(pc.utf8_lower(chunk["text"]))]), 1)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "gram long, n long")
+    partial = map_texts(docs.select(whole_text().alias("text")), count, "gram long, n long")
     grams, totals = partial.groupBy("gram").sum("n").toArrow().columns
     counts = np.zeros(N_SYMBOLS**ORDER)
     counts[grams.to_numpy()] = totals.to_numpy()

@@ -1,116 +1,171 @@
 """Encoding texts piece by piece, which gives the ids of the whole text at a fraction of the cost.
 
-A piece is a word with the white space before it. BPE tokenizers split their input into pre-tokens
-that never reach from a word into the following space, so pieces can be encoded on their own and
+BPE tokenizers split their input into pre-tokens that never reach from a word into the white space
+or the closing mark after it. So a text can be cut there, and its pieces encoded on their own and
 remembered. Most of any text consists of pieces that were seen before.
 """
 
 import re
-import string
 import struct
-from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
-from tokenizers import AddedToken, Tokenizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+from sensorloom.llm.arrays import offsets_of, to_lists
+from sensorloom.llm.texts import Words, utf8_bytes
+
+MAX_REMEMBERED_PIECES = 1_200_000
 
-# Unicode's white space. Python's own also has the controls 1C to 1F, but a tokenizer's does not.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 # The letters of Latin-1. Normalising never joins them with, or turns them into, anything else.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_PIECE = re.compile(rf"(\n?)( ?[{_PLAIN_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
-_PROBE = "It's  2 o'clock,\n\n  isn't it?!\nCafé Über\n alles  ΟΔΟΣ.\n\tend  \n"
+_PLAIN_PIECE = re.compile(rf"(\n?)( ?[{_PLAIN_LETTERS}]+)")
+_PROBE = "It's  2 o'clock,\n\n  isn't it?!\nCafé Über\n alles  ΟΔΟΣ.\n\te.g.  \n"
+
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_IS_CLOSING_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+# The last byte but one of every white space beyond ASCII, and of some other characters.
+_MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_IS_LETTER = np.isin(np.arange(256), list(_PLAIN_LETTERS.encode("ascii", "ignore")))
+
 
-# About 200 MB in each Python worker.
-_MAX_REMEMBERED_PIECES = 1_300_000
-_MAX_REMEMBERED_CHARS = 32
+def cut(texts: pa.Array) -> Words:
+    """The pieces that each text is a concatenation of. Two adjacent characters decide each cut."""
+    data, offsets = utf8_bytes(texts)
+    places = np.flatnonzero((_IS_SPACE | _IS_CLOSING_MARK).take(data[1:])) + 1
+    last, before_last = data[places - 1], data[places - 2]
+    ends_word = (last > ord(" ")) & ((last < 0x80) | ~_MAY_BE_WIDE_SPACE[before_last])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[places] = np.where(_IS_SPACE[data[places]], ends_word, _IS_LETTER[last])
+    is_cut[offsets] = True
 
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    encoded = pieces.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
-def pieces_of(text: str) -> list[str]:
-    """The pieces that `text` is a concatenation of."""
-    return _PIECE.findall(text)
+
+@dataclass(frozen=True)
+class Encoded:
+    """Texts as `pieces`, and the packed `ids` of each distinct piece."""
+
+    pieces: Words
+    ids: pa.BinaryArray
+
+    def per_text(self) -> list[bytes]:
+        """The packed ids of each whole text."""
+        lists = to_lists(self.ids.take(self.pieces.codes), self.pieces.offsets)
+        return pc.binary_join(lists, b"").to_pylist()
 
 
 class PieceEncoder:
     """A tokenizer file of the `tokenizers` library, read once and then sent to the executors.
 
-    Ids come as little-endian unsigned integers of `width` bytes. No special tokens are added, and
-    the name of one inside a text is read as that token.
+    Ids are packed as little-endian unsigned integers of `width` bytes. No special tokens are added,
+    and the name of one inside a text is read as that token.
     """
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        memory = _Memory(self._definition)
-        self.width = memory.width
-        added = memory.tokenizer.get_added_tokens_decoder().values()
-        differs = memory.join(pieces_of(_PROBE)) != memory.encode(_PROBE)
-        if differs or any(map(_needs_context, added)):
+        packer = _Packer(self._definition)
+        if not packer.works_on_pieces():
             raise ValueError(f"{tokenizer_file} cannot be applied word by word")
-
-    def encode(self, pieces: list[str]) -> bytes:
-        """The ids of consecutive pieces."""
-        return self._memory.join(pieces)
-
-    def count(self, pieces: list[str]) -> int:
-        """The number of ids of consecutive pieces."""
-        return len(self.encode(pieces)) // self.width
+        self.width = packer.width
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """Cut the texts, and apply the tokenizer to the pieces that are not remembered."""
+        (packer, memory), pieces = self._in_worker, cut(texts)
+        hashes, distinct = pieces.vocabulary_hashes(), pieces.vocabulary.cast(pa.binary())
+        ids = memory.recall(distinct, hashes)
+        new = distinct.filter(ids.is_null()).to_numpy(zero_copy_only=False)
+        new_ids = [packer.pack(piece.decode()) for piece in new]
+        memory.remember(new, hashes[ids.is_null().to_numpy(zero_copy_only=False)], new_ids)
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(new_ids, pa.binary()))
+        return Encoded(pieces, ids)
 
     @cached_property
-    def _memory(self) -> "_Memory":
-        return _Memory(self._definition)
+    def _in_worker(self) -> tuple["_Packer", "_Memory"]:
+        return _Packer(self._definition), _Memory(MAX_REMEMBERED_PIECES)
 
 
-class _Memory(dict):
-    """The ids of recently seen pieces.
+class _Packer:
+    """Applies the tokenizer to one piece.
 
     A plain word is one pre-token, spelt letter by letter. A table of those spellings, made by the
-    tokenizer itself, lets a new word go straight to the BPE model, in a third of the time.
+    tokenizer itself, lets it go straight to the BPE model, in less than half the time.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.width = struct.calcsize(f"<{self._code}")
-        self._model = self.tokenizer.model
+        self._model, self._line_break = self._tokenizer.model, self._ids("\n")
         self._spellings = {ord(letter): self._spell(letter) for letter in _PLAIN_LETTERS}
         self._spellings[ord(" ")] = self._spell(" a").removesuffix(self._spell("a"))
 
-    def encode(self, text: str) -> bytes:
-        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def join(self, pieces: Iterable[str]) -> bytes:
-        return b"".join(map(self.__getitem__, pieces))
-
-    def __missing__(self, piece: str) -> bytes:
-        plain = _PLAIN_PIECE.fullmatch(piece)
-        if not plain:
-            ids = self.encode(piece)
-        elif plain[2] != piece:
-            ids = self.join(plain.groups())
+    def pack(self, piece: str) -> bytes:
+        if plain := _PLAIN_PIECE.fullmatch(piece):
+            tokens = self._model.tokenize(plain[2].translate(self._spellings))
+            ids = self._line_break * len(plain[1]) + [token.id for token in tokens]
         else:
-            tokens = self._model.tokenize(piece.translate(self._spellings))
-            ids = self._pack([token.id for token in tokens])
-        if len(self) >= _MAX_REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _MAX_REMEMBERED_CHARS:
-            self[piece] = ids
-        return ids
-
-    def _pack(self, ids: list[int]) -> bytes:
+            ids = self._ids(piece)
         return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
+    def works_on_pieces(self) -> bool:
+        """Whether a sample text does, and no added token is cut, is plain or takes up space."""
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            is_cut = len(cut(pa.array([token.content])).codes) > 1
+            if is_cut or token.rstrip or _PLAIN_PIECE.fullmatch(token.content):
+                return False
+        probe = cut(pa.array([_PROBE]))
+        pieces = probe.vocabulary.take(probe.codes).to_pylist()
+        return b"".join(map(self.pack, pieces)) == self.pack(_PROBE)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _spell(self, text: str) -> str:
-        if self.tokenizer.normalizer is not None:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        if self.tokenizer.pre_tokenizer is not None:
-            text = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if pre_tokenizer is not None:
+            text = "".join(part for part, _ in pre_tokenizer.pre_tokenize_str(text))
         return text
 
 
-def _needs_context(token: AddedToken) -> bool:
-    """Whether an added token can reach into the next piece, or hide inside a plain one."""
-    content = token.content
-    return bool(token.rstrip or re.search(r"\S\s", content) or _PLAIN_PIECE.fullmatch(content))
+class _Memory:
+    """The ids of up to `capacity` recent pieces, in about 50 bytes each: a third of a dictionary.
+
+    Pieces and their ids alternate in one buffer, and a hash leads to the newest piece that has it.
+    The first pair is the empty piece. When the buffer is full, all others are forgotten.
+    """
+
+    def __init__(self, capacity: int):
+        self._data = np.zeros(24 * capacity, np.uint8)
+        self._offsets = np.zeros(2 * capacity + 1, np.int32)
+        self._slots = np.zeros(4 * capacity, np.int32)
+        self._n_entries = 2
+
+    def recall(self, pieces: pa.BinaryArray, hashes: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        entries = pa.Array.from_buffers(pa.binary(), self._n_entries, buffers)
+        found = self._slots[hashes % len(self._slots)]
+        return pc.if_else(pc.equal(entries.take(found), pieces), entries.take(found + 1), None)
+
+    def remember(self, pieces: np.ndarray, hashes: np.ndarray, ids: list[bytes]) -> None:
+        entries = list(chain.from_iterable(zip(pieces, ids, strict=True)))
+        first, end = self._n_entries, self._n_entries + len(entries)
+        offsets = self._offsets[first] + offsets_of(np.fromiter(map(len, entries), np.int64))
+        if end >= len(self._offsets) or offsets[-1] > len(self._data):
+            self._slots[:], self._n_entries = 0, 2
+            return
+        self._data[offsets[0] : offsets[-1]] = np.frombuffer(b"".join(entries), np.uint8)
+        self._offsets[first : end + 1], self._n_entries = offsets, end
+        self._slots[hashes % len(self._slots)] = np.arange(first, end, 2)

@@ -1,19 +1,22 @@
 """Handing texts to vectorised Python code, and splitting them into words there."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.arrays import offsets_of, portions, ranges
 
+Batches = Iterator[pa.RecordBatch]
+
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WIDE_SYMBOL = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SYMBOLS_TO_SPACES = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256))
@@ -31,14 +34,27 @@ def text_function(compute: Callable[..., pa.Array], returns: str, *others: Colum
         results = [compute(*(c[rows] for c in columns)) for rows in _chunk_rows(columns[0])]
         return pa.concat_arrays(results)
 
+    _limit_batch_bytes(SparkSession.active())
     # The optimizer would otherwise evaluate the function once more for a filter on its result.
     return F.arrow_udf(evaluate, returns).asNondeterministic()(whole_text(), *others)
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of a partition, in pieces of about `CHUNK_BYTES` of text."""
-    for batch in batches:
-        yield from (batch[rows] for rows in _chunk_rows(batch["text"]))
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for rows with a `whole_text`, which come in chunks of about `CHUNK_BYTES`."""
+
+    def in_chunks(batches: Batches) -> Batches:
+        return function(batch[part] for batch in batches for part in _chunk_rows(batch["text"]))
+
+    _limit_batch_bytes(rows.sparkSession)
+    return rows.mapInArrow(in_chunks, schema)
+
+
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, one text after the other, and their offsets."""
+    texts = texts.cast(pa.string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def normalised(texts: pa.Array) -> pa.Array:
@@ -99,3 +115,12 @@ def ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
 
 def _chunk_rows(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+
+
+def _limit_batch_bytes(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of about a chunk, unless the session has chosen a size.
+
+    Spark's own 64 MB are buffered on both sides of every task, for no gain in speed here.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)

@@ -6,13 +6,17 @@ the leaves that it touches, encodes only those again, and corrects the sums abov
 """
 
 from dataclasses import dataclass
+from itertools import compress, islice, zip_longest
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sensorloom.llm.pretokens import PieceEncoder, pieces_of
+from sensorloom.llm.arrays import offsets_of, owners_of, ranges
+from sensorloom.llm.pretokens import PieceEncoder
 from sensorloom.llm.scratch import share
 from sensorloom.llm.texts import text_function
 
@@ -105,8 +109,7 @@ def _counted(docs: DataFrame, tokenizer_file: str, trees: Column, edits: Column)
     encoder = share(docs.sparkSession, PieceEncoder(tokenizer_file))
 
     def count(*columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([_edit(encoder.value, *row) for row in rows], _RESULT)
+        return pa.array(_edit_all(encoder.value, *(c.to_pylist() for c in columns)), _RESULT)
 
     arguments = trees.cast(from_arrow_type(_TREE)), edits.cast(EDITS)
     return text_function(count, from_arrow_type(_RESULT).simpleString(), *arguments)
@@ -118,34 +121,69 @@ def _with_fields(docs: DataFrame, result: Column, names: list[str]) -> DataFrame
     return docs.withColumn("token_tree", result).withColumns(fields)
 
 
-def _edit(encoder: PieceEncoder, text: str, saved: dict | None, edits: list[dict] | None) -> tuple:
-    if saved and saved["tokens"] and (saved["chars"] or [])[1:2] == [len(text)]:
-        tree = TokenTree(**saved)
-    else:
-        tree = TokenTree.over(_leaves(encoder, text))
-    n_before, n_reencoded = tree.tokens[1], 0
-
-    for edit in filter(None, edits or []):
-        start = min(max(edit["start"] or 0, 0), len(text))
-        end = min(start + max(edit["n_deleted"] or 0, 0), len(text))
+@dataclass
+class _Document:
+    """A text and its tree, between two edits or in the middle of one."""
+
+    text: str
+    tree: TokenTree
+    n_reencoded: int = 0
+    touched: tuple[int, int] = (1, 1)
+
+    def edit(self, start: int | None, n_deleted: int | None, inserted: str | None) -> str:
+        """Change the text, and return what the leaves `touched` now stand for."""
+        text, tree = self.text, self.tree
+        start = min(max(start or 0, 0), len(text))
+        end = min(start + max(n_deleted or 0, 0), len(text))
         # Two characters decide whether a piece ends between them. With one character of context
         # on each side, the outer boundaries of the region therefore remain boundaries.
         (first, left), (last, last_start) = tree.locate(start - 1), tree.locate(end)
         right = last_start + tree.chars[last]
-        region = text[left:start] + (edit["inserted"] or "") + text[end:right]
-        tree.replace(first, last, _leaves(encoder, region))
-        text = text[:left] + region + text[right:]
-        n_reencoded += len(region)
-    return text, vars(tree), n_before, tree.tokens[1], n_reencoded
-
-
-def _leaves(encoder: PieceEncoder, text: str) -> list[Leaf]:
-    """Even runs of pieces. A leaf is split only when it has grown to twice the usual size."""
-    pieces = pieces_of(text)
-    n_leaves = max(len(pieces) // PIECES_PER_LEAF, 1)
-    cuts = [len(pieces) * number // n_leaves for number in range(n_leaves + 1)]
-    leaves = (pieces[start:end] for start, end in zip(cuts, cuts[1:]))
-    return [(sum(map(len, leaf)), encoder.count(leaf)) for leaf in leaves]
+        region = text[left:start] + (inserted or "") + text[end:right]
+        self.text, self.touched = text[:left] + region + text[right:], (first, last)
+        self.n_reencoded += len(region)
+        return region
+
+
+def _edit_all(encoder: PieceEncoder, texts: list[str], saved: list, edits: list) -> list[tuple]:
+    """The documents take their edits in turns, so that a turn's regions are encoded together."""
+    trees = list(map(_fitting_tree, texts, saved))
+    new = iter(_leaves(encoder, [text for text, tree in zip(texts, trees) if not tree]))
+    docs = [_Document(text, tree or TokenTree.over(next(new))) for text, tree in zip(texts, trees)]
+    counts_before = [doc.tree.tokens[1] for doc in docs]
+
+    for turn in zip_longest(*(each or [] for each in edits)):
+        edited = list(compress(docs, turn))
+        regions = [doc.edit(**edit) for doc, edit in zip(edited, filter(None, turn))]
+        for doc, leaves in zip(edited, _leaves(encoder, regions)):
+            doc.tree.replace(*doc.touched, leaves)
+    return [
+        (doc.text, vars(doc.tree), n_before, doc.tree.tokens[1], doc.n_reencoded)
+        for doc, n_before in zip(docs, counts_before)
+    ]
+
+
+def _fitting_tree(text: str, saved: dict | None) -> TokenTree | None:
+    fits = saved and saved["tokens"] and (saved["chars"] or [])[1:2] == [len(text)]
+    return TokenTree(**saved) if fits else None
+
+
+def _leaves(encoder: PieceEncoder, texts: list[str]) -> list[list[Leaf]]:
+    """Each text in even runs of pieces. A leaf is split only when it has twice the usual size."""
+    encoded = encoder.encode(pa.array(texts, pa.string()))
+    pieces, n_pieces = encoded.pieces, np.diff(encoded.pieces.offsets)
+    n_leaves = np.maximum(n_pieces // PIECES_PER_LEAF, 1)
+    owners, numbers = owners_of(offsets_of(n_leaves)), ranges(0 * n_leaves, n_leaves)
+    firsts = pieces.offsets[owners] + n_pieces[owners] * numbers // n_leaves[owners]
+
+    def per_leaf(sizes: np.ndarray) -> list[int]:
+        running = offsets_of(sizes[pieces.codes])
+        return np.diff(running[firsts], append=running[-1]).tolist()
+
+    chars = per_leaf(pc.utf8_length(pieces.vocabulary).to_numpy())
+    tokens = per_leaf(pc.binary_length(encoded.ids).to_numpy() // encoder.width)
+    leaves = zip(chars, tokens)
+    return [list(islice(leaves, n)) for n in n_leaves.tolist()]
 
 
 def _filled(leaves: list[Leaf], width: int) -> list[Leaf]:

@@ -5,18 +5,16 @@ vocabulary allows it and else four. The index adds each document's doc_id, that
 the number of ids in all documents before it.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorloom.llm.pretokens import PieceEncoder, pieces_of
+from sensorloom.llm.pretokens import PieceEncoder
 from sensorloom.llm.scratch import share, store
 from sensorloom.llm.seekable import ADDRESS, Archive, Layout, write_bundles
-from sensorloom.llm.texts import chunks, whole_text
+from sensorloom.llm.texts import Batches, map_texts, whole_text
 
 TOKEN_LAYOUT = Layout(frame_bytes=64 << 10, level=1)
 
@@ -41,11 +39,11 @@ def write_tokens(
     uri, width, shared = archive.bundle_uri, encoder.width, share(spark, encoder)
     end, key = end_id.to_bytes(width, "little"), pa.field("doc_id", pa.int64())
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(chunks: Batches) -> Batches:
         records = (
-            (doc["doc_id"], shared.value.encode(pieces_of(doc["text"])) + end)
-            for chunk in chunks(batches)
-            for doc in chunk.to_pylist()
+            (doc_id.as_py(), ids + end)
+            for chunk in chunks
+            for doc_id, ids in zip(chunk["doc_id"], shared.value.encode(chunk["text"]).per_text())
         )
         # The bundles of a task follow each other, and the tasks do so in partition order.
         first_place = TaskContext.get().partitionId() << 32
@@ -56,7 +54,7 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     if sort:
         texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    addresses = store(texts.mapInArrow(write, f"doc_id long, {ADDRESS}, place long")).rows
+    addresses = store(map_texts(texts, write, f"doc_id long, {ADDRESS}, place long")).rows
     archive.index.create(_with_starts(addresses, width))
 
 

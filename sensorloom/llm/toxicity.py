@@ -5,7 +5,6 @@ them over the labelled texts and picks those that lean most to the toxic ones. A
 with an L1 penalty weighs them. No weight is negative, so harmless padding cannot hide an insult.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ from sensorloom.llm.arrays import flattened, offsets_of, owners_of, to_lists, to
 from sensorloom.llm.deobfuscation import Restorer, count_grams
 from sensorloom.llm.fitting import MAX_LABELS, Adam, labelled_sample, sigmoid
 from sensorloom.llm.scratch import share, store
-from sensorloom.llm.texts import Words, chunks, normalised, text_function
+from sensorloom.llm.texts import Batches, Words, map_texts, normalised, text_function
 
 N_CUES = 2_000
 # A cue is this many characters of a word with a space after it, so the longest is the whole word.
@@ -92,7 +91,7 @@ def with_restored_text(docs: DataFrame, restorer: Restorer, column: str = "resto
 def _choose_cues(sample: DataFrame, n_cues: int) -> pa.Array:
     """Those with the greatest excess in toxic texts over what the clean ones lead one to expect."""
     totals = F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean")
-    counts = sample.mapInArrow(_count_words, "word string, n_toxic double, n_clean double")
+    counts = map_texts(sample, _count_words, "word string, n_toxic double, n_clean double")
     words = store(counts.groupBy("word").agg(*totals)).rows
     all_toxic, all_clean = (n or 1.0 for n in words.agg(*totals).first())
 
@@ -110,8 +109,8 @@ def _choose_cues(sample: DataFrame, n_cues: int) -> pa.Array:
     return pa.array([row.cue for row in best.collect()], pa.string())
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+def _count_words(chunks: Batches) -> Batches:
+    for chunk in chunks:
         words = Words.split(chunk["text"])
         owners, codes, counts = _saturated_counts(words, np.arange(len(words.codes)))
         is_toxic, n_words = chunk["label"].to_numpy()[owners], len(words.vocabulary)

@@ -7,16 +7,14 @@ part of the vector is the index vector of the word's shape, which carries over t
 """
 
 import string
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import offsets_of, owners_of
-from sensorloom.llm.texts import Words, chunks, whole_text
+from sensorloom.llm.arrays import owners_of
+from sensorloom.llm.texts import Batches, Words, map_texts, utf8_bytes, whole_text
 
 N_SLOTS = 1 << 15
 N_DIMENSIONS = 64
@@ -40,7 +38,7 @@ _COLUMNS = [f"d{dimension}" for dimension in range(N_DIMENSIONS)]
 def fit_word_vectors(docs: DataFrame) -> np.ndarray:
     """One centred vector of unit length per slot, from all texts. Unused slots are zero."""
     schema = ", ".join(f"{name} long" for name in ["slot", *_COLUMNS])
-    partial_sums = docs.select(whole_text().alias("text")).mapInArrow(_sum_contexts, schema)
+    partial_sums = map_texts(docs.select(whole_text().alias("text")), _sum_contexts, schema)
     sums = partial_sums.groupBy("slot").agg(*(F.sum(c).alias(c) for c in _COLUMNS)).toArrow()
 
     vectors = np.zeros((N_SLOTS, N_DIMENSIONS), np.float32)
@@ -74,9 +72,9 @@ def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     return np.column_stack(features).astype(np.float32)
 
 
-def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_contexts(chunks: Batches) -> Batches:
     sums = np.zeros(N_SLOTS * N_DIMENSIONS, np.int64)
-    for chunk in chunks(batches):
+    for chunk in chunks:
         words = Words.split(chunk["text"])
         hashes, owners = words.hashes(), owners_of(words.offsets)
         rows, are_adjacent = _slots(hashes) * N_DIMENSIONS, owners[1:] == owners[:-1]
@@ -91,9 +89,9 @@ def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
-    offsets = offsets_of(pc.binary_length(words).to_numpy())
-    data = np.frombuffer(words.buffers()[2].to_pybytes() + b" ", np.uint8)
-    first, last = _CLASS_OF_BYTE[data[offsets[:-1]]], _CLASS_OF_BYTE[data[offsets[1:] - 1]]
+    data, offsets = utf8_bytes(words)
+    # The extra byte is for the empty word, which a vocabulary can hold although no text does.
+    first, last = _CLASS_OF_BYTE[np.pad(data, (0, 1))[[offsets[:-1], offsets[1:] - 1]]]
     return first * (len(_CLASSES) + 1) + last
 
 

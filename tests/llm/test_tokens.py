@@ -6,6 +6,7 @@ import zlib
 from functools import cache
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from sensorloom.llm import jobs, pretokens
-from sensorloom.llm.pretokens import PieceEncoder, pieces_of
+from sensorloom.llm.pretokens import PieceEncoder, cut
 from sensorloom.llm.seekable import Layout
 from sensorloom.llm.token_counts import EDITS, apply_edits, count_tokens
 from sensorloom.llm.token_files import read_tokens, write_tokens
@@ -34,6 +35,11 @@ def packed(ids, code="I"):
     return struct.pack(f"<{len(ids)}{code}", *ids)
 
 
+def assert_encodes(encoder, path, texts):
+    encoded = encoder.encode(pa.array(["sliced off", *texts])[1:])
+    assert encoded.per_text() == [packed(ids_of(path, text), "H") for text in texts]
+
+
 def archived(path, rows):
     """What an archive of `rows`, in their order, holds."""
     ids = [ids_of(path, text) + [1] for _, text in rows]
@@ -64,23 +70,23 @@ def random_edits(rng, text, n):
     derandomize=True,
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
-@given(text=st.text(AWKWARD, max_size=30) | st.text(max_size=30))
-def test_pieces_give_the_ids_of_the_whole_text(any_tokenizer, text):
-    assert "".join(pieces_of(text)) == text
-    expected = packed(ids_of(any_tokenizer, text), "H")
-    assert encoder_of(any_tokenizer).encode(pieces_of(text)) == expected
+@given(texts=st.lists(st.text(AWKWARD, max_size=30) | st.text(max_size=30), max_size=4))
+def test_pieces_give_the_ids_of_the_whole_text(any_tokenizer, texts):
+    pieces = cut(pa.array(texts, pa.string()))
+    assert "".join(pieces.vocabulary.take(pieces.codes).to_pylist()) == "".join(texts)
+    assert_encodes(encoder_of(any_tokenizer), any_tokenizer, texts)
 
 
-def test_plain_words_with_any_latin_character_give_the_ids_of_the_tokenizer(any_tokenizer):
-    text = "".join(f" a{chr(point)}B{chr(point)}.\n{chr(point)}" for point in range(0x250))
-    expected = packed(ids_of(any_tokenizer, text), "H")
-    assert encoder_of(any_tokenizer).encode(pieces_of(text)) == expected
+def test_any_character_around_a_cut_gives_the_ids_of_the_tokenizer(any_tokenizer):
+    texts = [f" a{c}B{c}.\n{c}  {c} x" for c in map(chr, range(0x3100))]
+    assert_encodes(encoder_of(any_tokenizer), any_tokenizer, texts)
 
 
 def test_forgetting_pieces_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(pretokens, "_MAX_REMEMBERED_PIECES", 5)
-    path, text = jobs.tokenizer_file(), prose(random.Random(0), 300)
-    assert PieceEncoder(path).encode(pieces_of(text)) == packed(ids_of(path, text), "H")
+    monkeypatch.setattr(pretokens, "MAX_REMEMBERED_PIECES", 20)
+    encoder, rng = PieceEncoder(jobs.tokenizer_file()), random.Random(0)
+    for n_words in rng.choices([1, 5, 50], k=100):
+        assert_encodes(encoder, jobs.tokenizer_file(), [prose(rng, n_words)])
 
 
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
