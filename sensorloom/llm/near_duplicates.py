@@ -93,7 +93,7 @@ def _link(texts: DataFrame, sketches: DataFrame, minhash: MinHash, block_shingle
     unsettled = _unsettled(open_members.rows, sets, minhash)
     still_open = open_members.rows.join(unsettled.lookup, "doc_id", "left_semi")
     bridges = _with_least(still_open, "bucket", "group").where("least < group")
-    areas = contract(bridges.selectExpr("group AS node", "least AS parent"))
+    areas = contract(bridges.selectExpr("group AS node", "least AS parent").distinct())
     if not areas.size:
         return stars
 

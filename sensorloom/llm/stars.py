@@ -5,20 +5,24 @@ a node to a smaller parent. Both passes need only each node's least parent, a pa
 the neighbours of a hub never meet in one task.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm.scratch import Stored, store
 
+LINKS_PER_TASK = 250_000
+
 
 def contract(links: DataFrame) -> Stored:
     """Turn links (node, parent) with parent < node into one link to the least of each component.
 
     That least node gets no row of its own.
     """
-    current = store(links.select("node", "parent").distinct())
+    current = _store(links.select("node", "parent"))
     while current.size and not _are_stars(current.rows):
-        current = store(_small_star(store(_large_star(current))).distinct())
+        current = _store(_small_star(_store(_large_star(current))).distinct())
     return current
 
 
@@ -28,6 +32,12 @@ def with_roots(rows: DataFrame, stars: Stored, node: str, name: str) -> DataFram
     return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def _store(links: DataFrame) -> Stored:
+    """Links are far fewer than documents, so the many passes over them get fewer tasks."""
+    stored = store(links)
+    return Stored(stored.rows.coalesce(math.ceil(stored.size / LINKS_PER_TASK) or 1), stored.size)
+
+
 def _large_star(links: Stored) -> DataFrame:
     """Hand each node's children over to its least parent, if it has one."""
     least = _least_parents(links).withColumnRenamed("node", "parent")

@@ -108,7 +108,8 @@ def test_minima_and_bands_agree_as_often_as_theory_says():
     assert (bands[::2] == bands[1::2]).mean() == pytest.approx(0.75**4, abs=0.015)
 
 
-def test_stars_contract_a_shuffled_chain_and_a_hub(spark):
+def test_stars_contract_a_shuffled_chain_and_a_hub_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("sensorloom.llm.stars.LINKS_PER_TASK", 100)
     chain = random.Random(0).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] * 2
     links += [(500, spoke) for spoke in range(100, 400)]
