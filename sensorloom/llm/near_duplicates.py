@@ -34,6 +34,7 @@ def near_duplicates(
     Words are split at ASCII white space, with A to Z in lower case. A text that is too short for a
     shingle has all its words as one. One without words, null included, is linked with nothing. A
     repeated doc_id is one document, with the greatest of its texts. Null ids take no part.
+    Long texts are shingled whole, other columns are ignored, and no documents give no rows.
     """
     return _components(_one_row_per_id(docs), minhash, block_shingles)
 
