@@ -5,9 +5,13 @@ vocabulary allows it and else four. The index adds each document's doc_id, that
 the number of ids in all documents before it.
 """
 
+from itertools import count, groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +33,12 @@ def write_tokens(
 ) -> None:
     """Encode every text, append `end_id` to it and write the ids in ascending order of doc_id.
 
-    Without `sort` the rows keep the order that they have, such as that of a shuffled mix. A null or
-    empty text has the end id alone, and a very long one makes a frame as large. Null ids sort
-    first, and rows that repeat an id are all written, in the order of their texts. Other columns
-    are ignored, and no rows give an empty archive.
+    Without `sort` the rows keep the order that they have, such as that of a shuffled mix, and are
+    not shuffled. Those read straight from a table keep the order in which it was written.
+
+    A null or empty text has the end id alone, and a very long one makes a frame as large. Null ids
+    sort first, and rows that repeat an id are all written, in the order of their texts. Other
+    columns are ignored, and no rows give an empty archive.
     """
     spark = docs.sparkSession
     archive, encoder = Archive.new(spark, location), PieceEncoder(tokenizer_file)
@@ -40,21 +46,29 @@ def write_tokens(
     end, key = end_id.to_bytes(width, "little"), pa.field("doc_id", pa.int64())
 
     def write(chunks: Batches) -> Batches:
-        records = (
-            (doc_id.as_py(), ids + end)
+        encoded = (
+            row
             for chunk in chunks
-            for doc_id, ids in zip(chunk["doc_id"], shared.value.encode(chunk["text"]).per_text())
+            for row in zip(
+                chunk["split"].to_pylist(),
+                chunk["doc_id"].to_pylist(),
+                shared.value.encode(chunk["text"]).per_text(),
+            )
         )
-        # The bundles of a task follow each other, and the tasks do so in partition order.
-        first_place = TaskContext.get().partitionId() << 32
-        bundles = write_bundles(records, key, uri, f".u{8 * width}.zst", layout)
-        for place, addresses in enumerate(bundles, first_place):
-            yield addresses.append_column("place", pa.repeat(place, len(addresses)))
+        # Within a split, the bundles of a task follow each other, and tasks go in partition order.
+        places = count(TaskContext.get().partitionId() << 32)
+        for split, rows in groupby(encoded, itemgetter(0)):
+            records = ((doc_id, ids + end) for _, doc_id, ids in rows)
+            for addresses in write_bundles(records, key, uri, f".u{8 * width}.zst", layout):
+                for name, value in (("split", split), ("place", next(places))):
+                    addresses = addresses.append_column(name, pa.repeat(value, len(addresses)))
+                yield addresses
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     if sort:
         texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    addresses = store(map_texts(texts, write, f"doc_id long, {ADDRESS}, place long")).rows
+    schema = f"doc_id long, {ADDRESS}, split string, place long"
+    addresses = store(map_texts(_with_split(texts), write, schema)).rows
     archive.index.create(_with_starts(addresses, width))
 
 
@@ -72,13 +86,30 @@ def read_tokens(spark: SparkSession, location: str, wanted: DataFrame | None = N
     return archive.read(addresses, _widen, schema)
 
 
+def _with_split(rows: DataFrame) -> DataFrame:
+    """Add the part of a file that a row is being read from, as a text that sorts in written order.
+
+    A scan deals these parts to its tasks by size, so partition order says nothing about them. Rows
+    that come from a shuffle or a join all have the same split.
+    """
+    name = F.input_file_name()
+    length, start = (F.lpad(n, 19, "0") for n in (F.length(name), F.input_file_block_start()))
+    try:
+        return rows.withColumn("split", F.concat(length, name, start))
+    except AnalysisException as error:
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        return rows.withColumn("split", F.lit(""))
+
+
 def _with_starts(addresses: DataFrame, width: int) -> DataFrame:
     """Only one total per bundle passes through the running sum."""
     size = F.sum("length")
-    before = F.sum(size).over(Window.orderBy("place")) - size
-    bundles = store(addresses.groupBy("place").agg(before.alias("before")))
+    before = F.sum(size).over(Window.orderBy("split", "place")) - size
+    bundles = store(addresses.groupBy("split", "place").agg(before.alias("before")).drop("split"))
     columns = {"start": F.expr(f"(before + position) div {width}"), "width": F.lit(width)}
-    return addresses.join(bundles.lookup, "place").withColumns(columns).drop("place", "before")
+    placed = addresses.join(bundles.lookup, "place").withColumns(columns)
+    return placed.drop("split", "place", "before")
 
 
 def _widen(addresses: pa.RecordBatch, records: list[bytes]) -> pa.RecordBatch:

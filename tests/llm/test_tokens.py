@@ -4,9 +4,10 @@ import random
 import struct
 import zlib
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -123,6 +124,25 @@ def test_unsorted_rows_keep_their_order(spark, tmp_path, rows):
     assert_same_rows(read_tokens(spark, str(tmp_path)), archived(jobs.tokenizer_file(), rows))
 
 
+@pytest.mark.parametrize("task_bytes", ["4k", "128m"])
+def test_a_stored_table_keeps_its_written_order(spark, tmp_path, task_bytes):
+    rng, tokenizer = random.Random(0), jobs.tokenizer_file()
+    parts = [[(rng.randrange(999), prose(rng, 20)) for _ in range(n)] for n in (5, 120, 30, 60)]
+    (tmp_path / "docs").mkdir()
+    for number, part in enumerate(parts, 99_998):
+        table = pa.table(list(zip(*part)), ["doc_id", "text"])
+        pq.write_table(table, tmp_path / "docs" / f"part-{number}.parquet", row_group_size=10)
+    rows, docs = list(chain(*parts)), spark.read.parquet(str(tmp_path / "docs"))
+
+    joined = docs.join(docs.select("doc_id").distinct(), "doc_id").orderBy("text")
+    cases = {"plain": (docs, rows), "joined": (joined, sorted(rows, key=lambda row: row[1]))}
+    packing = {"maxPartitionBytes": task_bytes, "openCostInBytes": "0", "minPartitionNum": "1"}
+    for name, (source, expected) in cases.items():
+        with settings_applied(spark, {f"spark.sql.files.{k}": v for k, v in packing.items()}):
+            write_tokens(source, str(tmp_path / name), tokenizer, 1, sort=False)
+        assert_same_rows(read_tokens(spark, str(tmp_path / name)), archived(tokenizer, expected))
+
+
 def test_stored_trees_follow_two_series_of_edits(spark, any_tokenizer, tmp_path):
     rng = random.Random(0)
     texts = [*ODD_TEXTS[:-1], *(prose(rng, n) for n in range(1, 900, 30))]
