@@ -5,13 +5,12 @@ with the item by Smith-Waterman, word by word. A trigram is rare when its words,
 frequencies in the whole corpus, would hardly meet by chance. So an item stays findable however
 often it leaked.
 
-The items are dealt into shards of bounded size. Each shard is broadcast and joined to the texts
-inside their tasks, which costs two scans of the corpus per shard but no shuffle of it.
+The items are dealt into shards of bounded size. One shard at a time is broadcast and joined to the
+texts inside their tasks, which costs two scans of the corpus per shard but no shuffle of it.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm.arrays import HashIndex, offsets_of, owners_of, ranges
-from sensorloom.llm.scratch import share, store
+from sensorloom.llm.scratch import lend, store
 from sensorloom.llm.texts import Batches, Words, map_texts, ngrams, normalised, whole_text
+from sensorloom.sources.datasets import Dataset
+from sensorloom.sources.tables import job_folder
 
 LEAST_SIMILARITY = 0.4
 SHARD_BYTES = 8 << 20
@@ -61,9 +62,10 @@ def find_leaks(
     items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     stored = store(items, weight=F.octet_length("text") + SEGMENT_WORDS)
     n_shards = max(math.ceil(stored.size / shard_bytes), 1)
-    shard = F.pmod(F.hash("item_id", "text"), n_shards)
-    shards = (stored.rows.where(shard == number).toArrow() for number in range(n_shards))
-    found = reduce(DataFrame.union, (_search(texts, s, least_similarity) for s in shards))
+    shard, alignments = F.pmod(F.hash("item_id", "text"), n_shards), job_folder(docs.sparkSession)
+    for number in range(n_shards):
+        _search(texts, stored.rows.where(shard == number).toArrow(), least_similarity, alignments)
+    found = alignments.read_as_stored(docs.sparkSession)
 
     rank = F.struct("similarity", "score", -F.col("first_word"), -F.col("last_word"))
     best = F.max_by(F.struct("score", "similarity", "first_word", "last_word"), rank)
@@ -167,21 +169,22 @@ class SeedIndex:
         return np.unique(np.column_stack([texts, self._owners[seeds], starts]), axis=0)
 
 
-def _search(texts: DataFrame, items: pa.Table, least_similarity: float) -> DataFrame:
+def _search(texts: DataFrame, items: pa.Table, least_similarity: float, target: Dataset) -> None:
     segments = Segments(items)
-    index = share(texts.sparkSession, SeedIndex(segments, _word_chances(texts, segments.words)))
+    seeds = SeedIndex(segments, _word_chances(texts, segments.words))
 
     def search(chunks: Batches) -> Batches:
         for chunk in chunks:
             yield from index.value.leaks(chunk, least_similarity)
 
-    return map_texts(texts, search, _LEAK)
+    with lend(texts.sparkSession, seeds) as index:
+        target.append(map_texts(texts, search, _LEAK))
 
 
 def _word_chances(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
     """The share of each of the words `hashes` among all words of the corpus."""
     vocabulary, codes = np.unique(hashes, return_inverse=True)
-    index, any_word = share(texts.sparkSession, HashIndex(vocabulary)), len(vocabulary)
+    any_word = len(vocabulary)
 
     def count(chunks: Batches) -> Batches:
         counts = np.zeros(any_word + 1, np.int64)
@@ -192,8 +195,9 @@ def _word_chances(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
             counts[any_word] += len(words.codes)
         yield pa.record_batch({"word": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = map_texts(texts.select("text"), count, "word long, n long")
-    words, totals = partial.groupBy("word").sum("n").toArrow().columns
+    with lend(texts.sparkSession, HashIndex(vocabulary)) as index:
+        partial = map_texts(texts.select("text"), count, "word long, n long")
+        words, totals = partial.groupBy("word").sum("n").toArrow().columns
     counts = np.ones(any_word + 1)
     counts[words.to_numpy()] += totals.to_numpy()
     return counts[codes] / counts[any_word]

@@ -1,6 +1,8 @@
 """Intermediate results that survive lost executors, and that are broadcast only when small."""
 
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -51,6 +53,16 @@ def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+@contextmanager
+def lend(spark: SparkSession, value: Value) -> Iterator[Broadcast[Value]]:
+    """Like `share`, but only for the actions of one block, after which every copy is freed."""
+    shared = share(spark, value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 @dataclass(frozen=True)
 class _WithCode:
     """Unpickles as `value`, also where this package is not installed."""

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from sensorloom.llm import jobs
 from sensorloom.llm.decontamination import align, drop_leaks, find_leaks
@@ -58,6 +59,17 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark, shard_bytes):
     assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
+def test_only_one_shard_of_items_is_broadcast_at_a_time(spark, monkeypatch):
+    changes, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: changes.append(1) or broadcast(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: changes.append(-1) or destroy(*a))
+    texts = [prose(random.Random(seed), 30) for seed in range(6)]
+    items = frame(spark, list(enumerate(texts)), ITEMS)
+    found = find_leaks(numbered(spark, texts), items, shard_bytes=500)
+    assert_same_rows(found.select("doc_id", "item_id"), [(n, n) for n in range(6)])
+    assert changes == [1, -1] * 6
+
+
 def test_the_sample_leaks_are_its_verbatim_copies(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     items = load(data_dir, "benchmark")
