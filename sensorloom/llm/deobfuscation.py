@@ -7,7 +7,7 @@ character 4-gram model of the corpus. A word that shows no sign of a disguise re
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from sensorloom.llm.arrays import offsets_of, to_lists
 from sensorloom.llm.texts import Batches, Words, map_texts, whole_text
 
+Readings = tuple[tuple[str, float], ...]
+
 ORDER = 4
 # The word boundary, a to z, and five classes for the letters of other alphabets.
 N_SYMBOLS = 32
@@ -44,15 +46,22 @@ LEET = {
 # What the channel does, as negative log probabilities.
 _LEET_COST = 1.0
 _STRETCH_COST = 3.0
+_DOUBLING_COST = 6.0
 _FILLER_COST = 0.5
+_SPACED_BREAK_COST = 3.0
 _UNEXPLAINED_COST = 8.0
 # A doubled letter is suspicious where the language model charges more than this for it.
 _ODD_DOUBLE_COST = 7.0
 
 _SMOOTHING = 32.0
 _LEAST_SPACED_LETTERS = 3
+_MAX_RUN_LETTERS = 3
+_MAX_SPELLINGS = 25
 _MAX_REMEMBERED_CHARS = 2_000_000
-_PUNCTUATION = ".,;:!?*\"'()[]"
+_SPACERS = " ._-"
+# An exclamation mark in front of a word is no punctuation, and may stand for a letter.
+_OPENING = ".,;:?*\"'()[]"
+_CLOSING = _OPENING + "!"
 _SIGNS = re.escape("".join(LEET))
 _MIXED = rf"\pL[{_SIGNS}]|[{_SIGNS}]\pL|\pL[._-]+\pL"
 _SINGLE = rf"^[\"'(]?[\pL{_SIGNS}][.,;:!?\"')]*$"
@@ -102,7 +111,7 @@ class Restorer:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case and with single spaces, with disguised words spelt out."""
         words = Words.split(pc.utf8_lower(texts))
-        bare = pc.ascii_trim(words.vocabulary, _PUNCTUATION)
+        bare = pc.ascii_rtrim(pc.ascii_ltrim(words.vocabulary, _OPENING), _CLOSING)
         disguised = pa.array(self._are_disguised(bare))
         decoded = self._decode_all(bare.filter(disguised).to_pylist())
         vocabulary = pc.replace_with_mask(words.vocabulary, disguised, decoded.cast(bare.type))
@@ -110,7 +119,7 @@ class Restorer:
         # Each run of spaced letters becomes one new word.
         spaced, codes = _spaced_runs(words), words.codes.copy()
         spans = (" ".join(words.vocabulary.take(codes[run]).to_pylist()) for run in spaced)
-        joined = self._decode_all([span.strip(_PUNCTUATION) for span in spans])
+        joined = self._decode_all([span.lstrip(_OPENING).rstrip(_CLOSING) for span in spans])
         codes[[run[0] for run in spaced]] = len(vocabulary) + np.arange(len(spaced))
         words = Words(pa.concat_arrays([vocabulary, joined.cast(bare.type)]), codes, words.offsets)
         words = words.without(np.array([position for run in spaced for position in run[1:]], int))
@@ -169,22 +178,34 @@ class Restorer:
         return pa.array([self._remembered[span] for span in spans], pa.string())
 
 
-def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
+def lattice(span: str) -> Iterator[Readings]:
     """For each run of equal characters, and then for the end: its readings with their costs."""
+    spacers = [sign for sign in _SPACERS if 3 * span.count(sign) > len(span)]
     for character, run in groupby(span):
-        length = len(list(run))
-        if character.isalpha():
-            letters, cost, readings = character, 0.0, []
-        else:
-            # A sign may also be itself, which ends a word, or a filler between two letters.
-            own_cost = _UNEXPLAINED_COST if character.isdigit() or character in "@$" else 0.0
-            letters, cost = LEET.get(character, ""), _LEET_COST
-            readings = [(" ", own_cost), ("", own_cost + _FILLER_COST)]
-        for n_letters in range(1, min(length, 3) + 1):
-            stretch_cost = _STRETCH_COST if n_letters < length else 0.0
-            readings += [(letter * n_letters, cost + stretch_cost) for letter in letters]
-        yield readings
-    yield [(" ", 0.0)]
+        length = min(len(list(run)), _MAX_RUN_LETTERS + 1)
+        yield _readings(character, length, character in spacers)
+    yield ((" ", 0.0),)
+
+
+def _readings(character: str, length: int, is_spacer: bool) -> Readings:
+    if is_spacer:
+        # Where a sign parts all the letters, few of its occurrences also part two words.
+        return (" ", _SPACED_BREAK_COST), ("", 0.0)
+    if character.isalpha():
+        letters, cost, readings = character, 0.0, []
+    else:
+        # A sign may also be itself, which ends a word, or a filler between two letters.
+        own_cost = _UNEXPLAINED_COST if character.isdigit() or character in "@$" else 0.0
+        letters, cost = LEET.get(character, ""), _LEET_COST
+        readings = [(" ", own_cost), ("", own_cost + _FILLER_COST)]
+    shortening_cost = _DOUBLING_COST if length == 2 else _STRETCH_COST
+    for n_letters in range(1, min(length, _MAX_RUN_LETTERS) + 1):
+        spellings = (letter * n_letters for letter in letters)
+        if n_letters == length and len(letters) ** length <= _MAX_SPELLINGS:
+            # Equal signs may stand for different letters, as 11 does for li.
+            spellings = map("".join, product(letters, repeat=length))
+        readings += [(text, cost + shortening_cost * (n_letters < length)) for text in spellings]
+    return tuple(readings)
 
 
 def _spaced_runs(words: Words) -> list[np.ndarray]:

@@ -8,14 +8,14 @@ import pyarrow as pa
 import pytest
 
 from sensorloom.llm import jobs
-from sensorloom.llm.deobfuscation import count_grams, lattice
+from sensorloom.llm.deobfuscation import Restorer, count_grams, lattice
 from sensorloom.llm.toxicity import fit_toxicity, with_restored_text, with_toxicity
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, numbered, prose, with_clashes
 from tests.tables import frame, load
 
 LABELS = "doc_id long, label int"
-INSULTS = ["idiot", "stupid", "loser", "worthless", "fool"]
+INSULTS = ["idiot", "stupid", "loser", "worthless", "fool", "slime"]
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,9 @@ def model(spark):
         ("good l0$3r!", "good loser"),
         ("worth1e$$", "worthless"),
         ("f00l", "fool"),
+    ("511m3", "slime"),
+    ("!diot!", "idiot"),
+    ("! d ! o t", "idiot"),
         ("st*p!d", "stupid"),
         ("stuuuupiiiid", "stupid"),
         ("stuupid", "stupid"),
@@ -51,6 +54,13 @@ def test_disguises_are_undone_and_plain_words_left_alone(model, disguised, resto
     assert model.restorer.restore(texts).to_pylist() == ["a b", restored, "c", ""]
 
 
+def test_real_doubles_and_spaced_words_survive_commoner_look_alikes(spark):
+    texts = ["hopeles pa thetic"] * 300 + ["hopeless"] * 8 + ["pathetic"] * 100
+    restorer = Restorer(count_grams(numbered(spark, texts)))
+    restored = restorer.restore(pa.array(["h0peless", "p a t h e t i c", "p.a.t.h.e.t.i.c"]))
+    assert restored.to_pylist() == ["hopeless", "pathetic", "pathetic"]
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     rng, restorer = random.Random(0), model.restorer
     for span in ("".join(rng.choices("ffool1d0$ .", k=6)) for _ in range(60)):
