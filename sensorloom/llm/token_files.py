@@ -67,8 +67,9 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     if sort:
         texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = texts.withColumn("split", F.lit("")) if sort else _with_split(texts)
     schema = f"doc_id long, {ADDRESS}, split string, place long"
-    addresses = store(map_texts(_with_split(texts), write, schema)).rows
+    addresses = store(map_texts(texts, write, schema)).rows
     archive.index.create(_with_starts(addresses, width))
 
 
