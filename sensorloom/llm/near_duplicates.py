@@ -6,10 +6,11 @@
 3. A bucket that still spans several groups is open. A document in one can have a further link only
    if enough of its shingles occur in other groups, which rules out mere shared passages.
 4. The remaining documents are compared exactly, in pairs of bounded blocks, within the areas that
-   open buckets connect. The largest group of an area is not compared with itself.
+   open buckets connect. The largest group of an area is not compared with itself. Nor are aloof
+   documents, which like form letters have too much of their own to be linked with each other.
 
 So two documents that share a band, pass the signature test and are similar always end in one group.
-Only step 4 can be quadratic, in documents that nearly match each other yet stay apart.
+Only step 4 can be quadratic, and only where many documents have next to no shingles of their own.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -99,8 +100,9 @@ def _link(texts: DataFrame, sketches: DataFrame, minhash: MinHash, block_shingle
         return stars
 
     blocks = store(_in_blocks(with_roots(unsettled.rows, areas, "group", "area"), block_shingles))
-    links = _block_links(blocks, sketches, sets, minhash)
-    return contract(stars.rows.union(links))
+    if not blocks.size:
+        return stars
+    return contract(stars.rows.union(_block_links(blocks, sketches, sets, minhash)))
 
 
 def _with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -137,7 +139,9 @@ def _hub_links(
 def _unsettled(open_members: DataFrame, sets: DataFrame, minhash: MinHash) -> Stored:
     """The doc_id, group and n_shingles of documents that may have a link to another group.
 
-    Such a link needs `percent` of the document's shingles to occur outside its own group.
+    Such a link needs `percent` of the document's shingles to occur outside its own group. It
+    is_aloof if sharing all of those would not link it with a document of its own size. Two
+    documents share at most the mean of their counts, so two aloof ones are never linked.
     """
     docs = sets.join(store(open_members.select("doc_id", "group").distinct()).lookup, "doc_id")
     held = docs.select("group", F.explode("shingles").alias("shingle")).distinct()
@@ -145,36 +149,40 @@ def _unsettled(open_members: DataFrame, sets: DataFrame, minhash: MinHash) -> St
     private = holders.where("n = 1").selectExpr("group", "-1 AS n")
     counted = held.selectExpr("group", "1 AS n").union(private)
     groups = counted.groupBy("group").agg(F.sum("n").alias("n_elsewhere"))
+    size, n_elsewhere = F.col("n_shingles"), F.col("n_elsewhere")
     return store(
         docs.select("doc_id", "group", F.size("shingles").cast("long").alias("n_shingles"))
         .join(store(groups).lookup, "group")
-        .where(100 * F.col("n_elsewhere") >= minhash.percent * F.col("n_shingles"))
+        .where(100 * n_elsewhere >= minhash.percent * size)
+        .withColumn("is_aloof", ~minhash.links(n_elsewhere, size, size))
         .drop("n_elsewhere")
     )
 
 
 def _in_blocks(docs: DataFrame, block_shingles: int) -> DataFrame:
-    """Give each document a block of its area, and the number of blocks that it has to meet.
+    """Give each document a block of its area, and the range of blocks that it has to meet.
 
-    The blocks of the area's largest group come last, and meet only the others.
+    The core, an area's largest group that is not wholly aloof, has the first blocks, and the aloof
+    documents outside it the last. Neither kind meets its own. An area without a core has no links.
     """
-    load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD))).alias("load")
-    areas = (
-        docs.groupBy("area", "group")
-        .agg(load)
-        .groupBy("area")
-        .agg(
-            F.max_by("group", "load").alias("core"),
-            F.ceil(F.max("load") / block_shingles).alias("n_core"),
-            F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("n_rest"),
-        )
+    load = F.greatest("n_shingles", F.lit(_LEAST_LOAD))
+    groups = docs.groupBy("area", "group").agg(
+        F.sum(load).alias("load"), F.sum(load * F.col("is_aloof").cast("int")).alias("aloof")
     )
-    return docs.join(store(areas.where("n_rest > 0")).lookup, "area").selectExpr(
+    core = F.max(F.when(F.col("aloof") < F.col("load"), F.struct("load", "aloof", "group")))
+    aloof = F.sum("aloof") - core.aloof
+    loads = {"n_core": core.load, "n_rest": F.sum("load") - core.load - aloof, "n_aloof": aloof}
+    counts = (F.ceil(total / block_shingles).alias(name) for name, total in loads.items())
+    areas = groups.groupBy("area").agg(core.group.alias("core"), *counts)
+    return docs.join(store(areas.where("n_rest + n_aloof > 0")).lookup, "area").selectExpr(
         "doc_id",
         "group",
         "area",
-        "IF(group = core, n_rest + pmod(hash(doc_id), n_core), pmod(hash(doc_id), n_rest)) block",
-        "IF(group = core, n_rest, n_rest + n_core) AS n_partners",
+        """CASE WHEN group = core THEN pmod(hash(doc_id), n_core)
+                WHEN is_aloof THEN n_core + n_rest + pmod(hash(doc_id), n_aloof)
+                ELSE n_core + pmod(hash(doc_id), n_rest) END AS block""",
+        "IF(group = core, n_core, 0) AS first_partner",
+        "n_core + n_rest + IF(is_aloof AND group != core, 0, n_aloof) - 1 AS last_partner",
     )
 
 
@@ -185,7 +193,7 @@ def _block_links(
         sets.join(blocks.lookup, "doc_id", "left_semi"), "doc_id"
     )
     return (
-        docs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+        docs.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("area", "low", "high")
         .applyInArrow(lambda pair: minhash.compare_blocks(pair), "node long, parent long")

@@ -50,6 +50,11 @@ def tangled_texts():
     return rng.sample(texts, len(texts))
 
 
+def form_letters(rng, form, n_own_words):
+    """The same text with an ending of its own for each of `n_own_words`."""
+    return [" ".join([form, *(f"own{rng.random()}" for _ in range(n))]) for n in n_own_words]
+
+
 def test_the_sample_matches_its_sql(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     groups = jobs.group_near_duplicates(spark, data_dir)
@@ -84,6 +89,34 @@ def test_large_groups_and_shared_passages_need_no_comparison_of_blocks(spark, mo
     assert_same_rows(roots, [(n, 0 if n < 2_000 else n) for n in range(3_000)])
 
 
+def test_form_letters_meet_only_their_blank_form_and_never_each_other(spark, monkeypatch):
+    rng, sent, block_links = random.Random(0), [], operator._block_links
+
+    def recording(blocks, *others):
+        sent.extend(blocks.rows.collect())
+        return block_links(blocks, *others)
+
+    monkeypatch.setattr(operator, "_block_links", recording)
+    # A letter has 83% in common with its form, and 71% with another letter.
+    absent, present = prose(rng, 104), prose(rng, 104)
+    texts = form_letters(rng, absent, [20] * 300) + form_letters(rng, present, [20] * 300 + [0])
+    found = near_duplicates(numbered(spark, texts), block_shingles=10_000)
+    assert_same_rows(found.select("doc_id", "component_id"), [(n, min(n, 300)) for n in range(601)])
+    assert min(row.doc_id for row in sent) >= 300
+    assert sum(row.last_partner - row.first_partner + 1 for row in sent) < 2 * len(sent)
+
+
+def test_form_letters_on_both_sides_of_the_threshold_lose_no_link(spark):
+    rng = random.Random(0)
+    # With 100 shingles in common, two letters are linked up to 33 words of their own between them.
+    families = [(30, 18, 17, 16), (18, 17, 17), (33, 24, 23, 10, 10), (34, 29, 28, 16, 5)]
+    texts = []
+    for *common, shortest in families:
+        texts += form_letters(rng, prose(rng, 104), [*common * 12, shortest])
+    found = near_duplicates(numbered(spark, texts), block_shingles=3_000)
+    assert_same_rows(found, brute_force(texts))
+
+
 def test_dropping_keeps_one_whole_row_per_group(spark):
     rows = [(3, "x y"), (2, "X Y"), (2, "X Y"), (4, "a"), (4, "b"), (5, None), (6, None)]
     docs = with_clashes(frame(spark, [*rows, (None, "x y")], DOCS), "doc rank count kept")
