@@ -77,10 +77,23 @@ class HashIndex:
 
     def join(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions, among `probes` and among the indexed hashes, of every equal pair."""
+        likely, firsts, counts = self._find(probes)
+        return np.repeat(likely, counts), self._entries[ranges(firsts, counts)]
+
+    def join_in_portions(
+        self, probes: np.ndarray, limit: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of `join`, at most `limit` and those of one more probe at a time."""
+        likely, firsts, counts = self._find(probes)
+        for part in portions(counts, limit):
+            entries = self._entries[ranges(firsts[part], counts[part])]
+            yield np.repeat(likely[part], counts[part]), entries
+
+    def _find(self, probes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The probes that pass the filter, with the first and the number of their equal hashes."""
         likely = np.flatnonzero(self._filter[self._slots(probes)])
         firsts = np.searchsorted(self._hashes, probes[likely])
-        counts = np.searchsorted(self._hashes, probes[likely], "right") - firsts
-        return np.repeat(likely, counts), self._entries[ranges(firsts, counts)]
+        return likely, firsts, np.searchsorted(self._hashes, probes[likely], "right") - firsts
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - self._FILTER_BITS)).view(np.int64)

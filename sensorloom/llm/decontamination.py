@@ -6,7 +6,8 @@ frequencies in the whole corpus, would hardly meet by chance. So an item stays f
 often it leaked.
 
 The items are dealt into shards of bounded size. One shard at a time is broadcast and joined to the
-texts inside their tasks, which costs two scans of the corpus per shard but no shuffle of it.
+texts inside their tasks. The corpus is scanned once to count its words and once per shard, and is
+never shuffled.
 """
 
 import math
@@ -36,8 +37,11 @@ LEAST_WORDS = 8
 _MAX_SEED_CHANCE = 1e-7
 _MAX_SEED_SEGMENTS = 16
 _LEAST_SEEDS = 8
+# Words are counted by hash. Sharing a slot can only make a word seem more common than it is.
+_WORD_SLOTS = 1 << 16
 _STRIDE = SEGMENT_WORDS // 2
 _PASSAGE_WORDS = SEGMENT_WORDS + 3 * _STRIDE
+_HITS_AT_ONCE = 1 << 18
 _PASSAGES_AT_ONCE = 1_024
 _LEAK = "doc_id long, item_id long, score int, similarity double, first_word long, last_word long"
 
@@ -63,8 +67,10 @@ def find_leaks(
     stored = store(items, weight=F.octet_length("text") + SEGMENT_WORDS)
     n_shards = max(math.ceil(stored.size / shard_bytes), 1)
     shard, alignments = F.pmod(F.hash("item_id", "text"), n_shards), job_folder(docs.sparkSession)
+    word_chances = _word_chances(texts)
     for number in range(n_shards):
-        _search(texts, stored.rows.where(shard == number).toArrow(), least_similarity, alignments)
+        segments = Segments(stored.rows.where(shard == number).toArrow())
+        _search(texts, SeedIndex(segments, word_chances), least_similarity, alignments)
     found = alignments.read_as_stored(docs.sparkSession)
 
     rank = F.struct("similarity", "score", -F.col("first_word"), -F.col("last_word"))
@@ -120,13 +126,16 @@ class SeedIndex:
         owners = owners_of(offsets)
         places = np.arange(len(grams)) - offsets[owners]
         firsts = segments.offsets[owners] + places
-        chances = word_chances.take(firsts[:, None] + np.arange(SEED_WORDS), mode="clip").prod(1)
+        words = segments.words.take(firsts[:, None] + np.arange(SEED_WORDS), mode="clip")
+        chances = word_chances[words % len(word_chances)].prod(1)
         _, same_gram, counts = np.unique(grams, return_inverse=True, return_counts=True)
         crowding = np.maximum(counts[same_gram], _MAX_SEED_SEGMENTS)
 
         is_seed = (chances <= _MAX_SEED_CHANCE) & (crowding == _MAX_SEED_SEGMENTS)
         rarest_first = np.lexsort((chances, crowding, owners))
-        is_seed[rarest_first[places < _LEAST_SEEDS]] = True
+        # A short item counts only verbatim, so its rarest trigram alone finds every copy.
+        n_least = np.where(segments.lengths > LEAST_WORDS, _LEAST_SEEDS, 1)
+        is_seed[rarest_first[places < n_least[owners]]] = True
         self._segments, self._index = segments, HashIndex(grams[is_seed])
         self._owners, self._places = owners[is_seed], places[is_seed]
 
@@ -134,9 +143,7 @@ class SeedIndex:
         """The good enough alignments of a chunk of documents."""
         words, segments = Words.split(normalised(docs["text"])), self._segments
         hashes = words.hashes()
-        seeded = self._passages(hashes, words.offsets)
-        for first in range(0, len(seeded), _PASSAGES_AT_ONCE):
-            doc, segment, start = seeded[first : first + _PASSAGES_AT_ONCE].T
+        for doc, segment, start in self._passages(hashes, words.offsets):
             lengths = segments.lengths[segment]
             wanted = _windows(segments.words, segments.offsets, segment, 0, lengths.max(), fill=0)
             passages = _windows(hashes, words.offsets, doc, start, _PASSAGE_WORDS, fill=1)
@@ -159,20 +166,22 @@ class SeedIndex:
                 }
             )
 
-    def _passages(self, hashes: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
-        """Rows of text, segment and first word. Seeds on nearby diagonals share one passage."""
-        grams, offsets = ngrams(hashes, word_offsets, SEED_WORDS)
-        positions, seeds = self._index.join(grams)
-        texts = np.searchsorted(offsets, positions, "right") - 1
-        diagonals = positions - offsets[texts] - self._places[seeds]
-        starts = (diagonals // _STRIDE - 1) * _STRIDE
-        return np.unique(np.column_stack([texts, self._owners[seeds], starts]), axis=0)
+    def _passages(self, hashes: np.ndarray, word_offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of texts, segments and first words. Seeds on nearby diagonals share one passage.
 
+        A phrase can be in any number of texts and items, so their pairs are never all held at once.
+        """
+        grams, offsets = ngrams(hashes, word_offsets, SEED_WORDS)
+        for positions, seeds in self._index.join_in_portions(grams, _HITS_AT_ONCE):
+            texts = np.searchsorted(offsets, positions, "right") - 1
+            diagonals = positions - offsets[texts] - self._places[seeds]
+            starts = (diagonals // _STRIDE - 1) * _STRIDE
+            seeded = np.unique(np.column_stack([texts, self._owners[seeds], starts]), axis=0)
+            for first in range(0, len(seeded), _PASSAGES_AT_ONCE):
+                yield seeded[first : first + _PASSAGES_AT_ONCE].T
 
-def _search(texts: DataFrame, items: pa.Table, least_similarity: float, target: Dataset) -> None:
-    segments = Segments(items)
-    seeds = SeedIndex(segments, _word_chances(texts, segments.words))
 
+def _search(texts: DataFrame, seeds: SeedIndex, least_similarity: float, target: Dataset) -> None:
     def search(chunks: Batches) -> Batches:
         for chunk in chunks:
             yield from index.value.leaks(chunk, least_similarity)
@@ -181,26 +190,22 @@ def _search(texts: DataFrame, items: pa.Table, least_similarity: float, target:
         target.append(map_texts(texts, search, _LEAK))
 
 
-def _word_chances(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
-    """The share of each of the words `hashes` among all words of the corpus."""
-    vocabulary, codes = np.unique(hashes, return_inverse=True)
-    any_word = len(vocabulary)
+def _word_chances(texts: DataFrame) -> np.ndarray:
+    """Each slot's share of all words of the corpus."""
 
     def count(chunks: Batches) -> Batches:
-        counts = np.zeros(any_word + 1, np.int64)
+        counts = np.zeros(_WORD_SLOTS, np.int64)
         for chunk in chunks:
             words = Words.split(normalised(chunk["text"]))
-            ours, theirs = index.value.join(words.vocabulary_hashes())
-            counts[theirs] += np.bincount(words.codes, minlength=len(words.vocabulary))[ours]
-            counts[any_word] += len(words.codes)
-        yield pa.record_batch({"word": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    with lend(texts.sparkSession, HashIndex(vocabulary)) as index:
-        partial = map_texts(texts.select("text"), count, "word long, n long")
-        words, totals = partial.groupBy("word").sum("n").toArrow().columns
-    counts = np.ones(any_word + 1)
-    counts[words.to_numpy()] += totals.to_numpy()
-    return counts[codes] / counts[any_word]
+            occurrences = np.bincount(words.codes, minlength=len(words.vocabulary))
+            np.add.at(counts, words.vocabulary_hashes() % _WORD_SLOTS, occurrences)
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    partial = map_texts(texts.select("text"), count, "slot long, n long")
+    slots, totals = partial.groupBy("slot").sum("n").toArrow().columns
+    counts = np.zeros(_WORD_SLOTS)
+    counts[slots.to_numpy()] = totals.to_numpy()
+    return (counts + 1) / (counts.sum() + 1)
 
 
 def _windows(

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import Broadcast, SparkContext
 
-from sensorloom.llm import jobs
-from sensorloom.llm.decontamination import align, drop_leaks, find_leaks
+from sensorloom.llm import decontamination, jobs
+from sensorloom.llm.arrays import HashIndex
+from sensorloom.llm.decontamination import SeedIndex, Segments, align, drop_leaks, find_leaks
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, numbered, prose, with_clashes, words
 from tests.tables import frame, load
@@ -33,6 +35,14 @@ def paraphrased(rng, item):
     return [word for edit in edits for word in edit]
 
 
+def leaks_of_one_chunk(texts, items):
+    """Pairs of a text's and an item's position, where every word is rare."""
+    segments = Segments(pa.table({"item_id": range(len(items)), "text": items}))
+    chunk = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    found = SeedIndex(segments, np.zeros(1)).leaks(chunk, 0.4)
+    return {(row["doc_id"], row["item_id"]) for batch in found for row in batch.to_pylist()}
+
+
 def test_vectorised_alignment_equals_the_textbook_recurrence():
     rng = np.random.default_rng(0)
     items, passages = rng.integers(0, 5, (200, 12)), rng.integers(0, 5, (200, 30))
@@ -67,7 +77,29 @@ def test_only_one_shard_of_items_is_broadcast_at_a_time(spark, monkeypatch):
     items = frame(spark, list(enumerate(texts)), ITEMS)
     found = find_leaks(numbered(spark, texts), items, shard_bytes=500)
     assert_same_rows(found.select("doc_id", "item_id"), [(n, n) for n in range(6)])
-    assert changes == [1, -1] * 6
+    assert changes == [1, -1] * 3
+
+
+def test_a_phrase_of_many_texts_and_items_is_joined_in_bounded_portions(monkeypatch):
+    index, probes = HashIndex(np.ones(40, np.uint64)), np.arange(60, dtype=np.uint64) % 2
+    portions = [np.array(pairs) for pairs in index.join_in_portions(probes, 100)]
+    assert max(portion.shape[1] for portion in portions) < 100 + 40
+    assert (np.hstack(portions) == index.join(probes)).all()
+
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 100)
+    phrase = prose(random.Random(0), 12)
+    found = leaks_of_one_chunk([phrase, ""] * 15, [f"{phrase} n{n}" for n in range(40)])
+    assert found == {(text, item) for text in range(0, 30, 2) for item in range(40)}
+
+
+def test_short_items_of_one_pattern_are_aligned_only_with_their_own_copies(monkeypatch):
+    aligned = []
+    monkeypatch.setattr(decontamination, "align", lambda a, b: aligned.extend(a) or align(a, b))
+    items = [f"ba ke mi no su n{n}" for n in range(500)]
+    texts = [f"ta ba ke mi no su n{n} ri" for n in range(490, 600)]
+    assert leaks_of_one_chunk(texts, items) == {(n, 490 + n) for n in range(10)}
+    # Each copy is aligned forwards and backwards.
+    assert len(aligned) == 2 * 10
 
 
 def test_the_sample_leaks_are_its_verbatim_copies(spark, data_root):
