@@ -13,9 +13,11 @@ So two documents that share a band, pass the signature test and are similar alwa
 Only step 4 can be quadratic, and only where many documents have next to no shingles of their own.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorloom.llm.memory import memory_returned
 from sensorloom.llm.minhash import SKETCH, MinHash
 from sensorloom.llm.scratch import Stored, store
 from sensorloom.llm.stars import contract, with_roots
@@ -189,6 +191,10 @@ def _in_blocks(docs: DataFrame, block_shingles: int) -> DataFrame:
 def _block_links(
     blocks: Stored, sketches: DataFrame, sets: DataFrame, minhash: MinHash
 ) -> DataFrame:
+    def compare(pair: pa.Table) -> pa.Table:
+        with memory_returned():
+            return minhash.compare_blocks(pair)
+
     docs = sketches.join(blocks.lookup, "doc_id").join(
         sets.join(blocks.lookup, "doc_id", "left_semi"), "doc_id"
     )
@@ -196,5 +202,5 @@ def _block_links(
         docs.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("area", "low", "high")
-        .applyInArrow(lambda pair: minhash.compare_blocks(pair), "node long, parent long")
+        .applyInArrow(compare, "node long, parent long")
     )

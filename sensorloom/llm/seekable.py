@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.arrays import offsets_of, portions, runs
+from sensorloom.llm.memory import memory_returned
 from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset
 
@@ -95,7 +96,8 @@ class Archive:
             for batch in batches:
                 for same_bundle in runs(batch["bundle"].to_numpy(zero_copy_only=False)):
                     wanted = batch[same_bundle]
-                    with system.open_input_file(f"{folder}/{wanted['bundle'][0]}") as file:
+                    path = f"{folder}/{wanted['bundle'][0]}"
+                    with memory_returned(), system.open_input_file(path) as file:
                         bundle = BundleReader(file)
                         for rows in portions(wanted["length"].to_numpy(), _BATCH_BYTES):
                             yield decode(wanted[rows], bundle.records(wanted[rows]))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.arrays import offsets_of, portions, ranges
+from sensorloom.llm.memory import memory_returned
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,9 +31,12 @@ def whole_text(column: str = "text") -> Column:
 def text_function(compute: Callable[..., pa.Array], returns: str, *others: Column) -> Column:
     """`compute(texts, *others)` as a column. It is called with one chunk of rows at a time."""
 
-    def evaluate(*columns: pa.Array) -> pa.Array:
-        results = [compute(*(c[rows] for c in columns)) for rows in _chunk_rows(columns[0])]
-        return pa.concat_arrays(results)
+    def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        with memory_returned():
+            for batch in batches:
+                columns = batch if isinstance(batch, tuple) else (batch,)
+                results = [compute(*(c[rows] for c in columns)) for rows in _chunk_rows(columns[0])]
+                yield pa.concat_arrays(results)
 
     _limit_batch_bytes(SparkSession.active())
     # The optimizer would otherwise evaluate the function once more for a filter on its result.
@@ -43,7 +47,9 @@ def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: s
     """`mapInArrow` for rows with a `whole_text`, which come in chunks of about `CHUNK_BYTES`."""
 
     def in_chunks(batches: Batches) -> Batches:
-        return function(batch[part] for batch in batches for part in _chunk_rows(batch["text"]))
+        chunks = (batch[part] for batch in batches for part in _chunk_rows(batch["text"]))
+        with memory_returned():
+            yield from function(chunks)
 
     _limit_batch_bytes(rows.sparkSession)
     return rows.mapInArrow(in_chunks, schema)
