@@ -1,11 +1,12 @@
 """A toxicity classifier that reads texts after their disguised words have been restored.
 
 Its cues are whole words and word beginnings, so that one stem covers its inflections. Spark counts
-them over the labelled texts and picks those that lean most to the toxic ones. A logistic regression
+them over the labelled texts and keeps all that lean to the toxic ones. A logistic regression
 with an L1 penalty weighs them. No weight is negative, so harmless padding cannot hide an insult.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 from sensorloom.llm.arrays import flattened, offsets_of, owners_of, to_lists, to_structs
 from sensorloom.llm.deobfuscation import Restorer, count_grams
 from sensorloom.llm.fitting import MAX_LABELS, Adam, labelled_sample, sigmoid
-from sensorloom.llm.scratch import share, store
+from sensorloom.llm.scratch import Stored, lend, share, store
 from sensorloom.llm.texts import Batches, Words, map_texts, normalised, text_function
 
-N_CUES = 2_000
 # A cue is this many characters of a word with a space after it, so the longest is the whole word.
 CUE_LENGTHS = (3, 4, 5, 6, 7, 32)
 # Further occurrences of one word in a text are no further evidence.
@@ -30,11 +30,13 @@ _L1_PENALTY = 0.5
 _PRIOR_SHARE = 0.1
 _N_STEPS = 400
 _LEARNING_RATE = 0.3
+# More cue counts than this stay in Spark, which then sums the gradient of every step.
+_MAX_COLLECTED_COUNTS = 4_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Everything that scoring needs: about 5 MB, whatever the corpus."""
+    """Everything that scoring needs: a character model of about 5 MB, and the weighted cues."""
 
     restorer: Restorer
     cues: pa.Array
@@ -48,28 +50,21 @@ class ToxicityModel:
         return pa.array(sigmoid(self.bias + evidence))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, n_cues: int = N_CUES
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:
     """Learn spelling from all `docs`, and cues from `labels` (doc_id, label; 1 is toxic).
 
-    At most `max_labels` labelled documents are used, and only their counts of the `n_cues` best
-    cues are collected. Null labels are ignored. Without any, every text scores about 0.1.
+    At most `max_labels` labelled documents are used. Texts that read the same count once, with the
+    mean of their labels. Null labels are ignored. Without any, every text scores about 0.1.
     """
     restorer = Restorer(count_grams(docs))
     shared = share(docs.sparkSession, restorer)
     restored = text_function(lambda texts: normalised(shared.value.restore(texts)), "string")
-    sample = store(labelled_sample(docs, labels, max_labels).withColumn("text", restored)).rows
-    cues = _choose_cues(sample, n_cues)
-
-    def find(texts: pa.Array) -> pa.Array:
-        owners, found, counts = _find_cues(texts, cues)
-        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        return to_structs(cues=to_lists(found, offsets), counts=to_lists(counts, offsets))
-
-    found = text_function(find, "struct<cues:array<long>,counts:array<double>>").alias("found")
-    rows = sample.select("doc_id", "label", found).select("doc_id", "label", "found.*")
-    return ToxicityModel(restorer, cues, *_fit_weights(rows.toArrow().sort_by("doc_id"), len(cues)))
+    labelled = labelled_sample(docs, labels, max_labels).withColumn("text", restored)
+    merged = F.min("doc_id").alias("doc_id"), F.avg("label").alias("label")
+    sample = store(labelled.groupBy("text").agg(*merged)).rows
+    cues = _choose_cues(sample)
+    weights, bias = _fit_weights(_count_cues(sample, cues), len(cues))
+    return ToxicityModel(restorer, cues.filter(pa.array(weights > 0)), weights[weights > 0], bias)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -88,8 +83,8 @@ def with_restored_text(docs: DataFrame, restorer: Restorer, column: str = "resto
     return docs.withColumn(column, text_function(lambda t: shared.value.restore(t), "string"))
 
 
-def _choose_cues(sample: DataFrame, n_cues: int) -> pa.Array:
-    """Those with the greatest excess in toxic texts over what the clean ones lead one to expect."""
+def _choose_cues(sample: DataFrame) -> pa.Array:
+    """All that toxic texts have far more often than the clean ones lead one to expect."""
     totals = F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean")
     counts = map_texts(sample, _count_words, "word string, n_toxic double, n_clean double")
     words = store(counts.groupBy("word").agg(*totals)).rows
@@ -98,15 +93,27 @@ def _choose_cues(sample: DataFrame, n_cues: int) -> pa.Array:
     ended = F.concat("word", F.lit(" "))
     cue = F.explode(F.array_distinct(F.array(*(F.substring(ended, 1, n) for n in CUE_LENGTHS))))
     lift = F.col("n_toxic") / (F.col("n_clean") + 1) * (all_clean / all_toxic)
-    best = (
+    leaning = (
         words.withColumn("cue", cue)
         .groupBy("cue")
         .agg(*totals)
         .where((F.col("n_toxic") > 1) & (lift >= _LEAST_LIFT))
-        .orderBy(F.desc(F.col("n_toxic") * F.log(lift)), "cue")
-        .limit(n_cues)
     )
-    return pa.array([row.cue for row in best.collect()], pa.string())
+    return leaning.select("cue").toArrow()["cue"].combine_chunks().cast(pa.string()).sort()
+
+
+def _count_cues(sample: DataFrame, cues: pa.Array) -> Stored:
+    """The doc_id, label, cues and counts of each text. The size is the number of counts."""
+
+    def find(texts: pa.Array) -> pa.Array:
+        owners, found, counts = _find_cues(texts, shared.value)
+        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+        return to_structs(cues=to_lists(found, offsets), counts=to_lists(counts, offsets))
+
+    with lend(sample.sparkSession, cues) as shared:
+        found = text_function(find, "struct<cues:array<long>,counts:array<double>>").alias("found")
+        rows = sample.select("doc_id", "label", found).select("doc_id", "label", "found.*")
+        return store(rows, weight=F.size("cues"))
 
 
 def _count_words(chunks: Batches) -> Batches:
@@ -146,14 +153,42 @@ def _saturated_counts(words: Words, positions: np.ndarray) -> tuple[np.ndarray,
     return keys >> 32, keys & 0xFFFFFFFF, np.minimum(counts, SATURATION)
 
 
-def _fit_weights(rows: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
-    (cues, offsets), (counts, _) = flattened(rows["cues"]), flattened(rows["counts"])
-    owners, labels = owners_of(offsets), rows["label"].to_numpy()
+def _fit_weights(counted: Stored, n_cues: int) -> tuple[np.ndarray, float]:
+    if counted.size <= _MAX_COLLECTED_COUNTS:
+        gradient_at = partial(_gradient, counted.rows.toArrow().sort_by("doc_id"))
+    else:
+        gradient_at = partial(_summed_gradient, counted.rows)
     weights, bias = np.zeros(n_cues), np.zeros(1)
     optimiser = Adam([weights, bias])
     for rate in np.linspace(_LEARNING_RATE, 0, _N_STEPS):
-        errors = sigmoid(bias + np.bincount(owners, counts * weights[cues], len(rows))) - labels
-        weight_gradient = np.bincount(cues, counts * errors[owners], n_cues) + _L1_PENALTY
-        optimiser.step([weight_gradient, errors.sum() + sigmoid(bias) - _PRIOR_SHARE], rate)
+        gradient = gradient_at(weights, bias)
+        bias_gradient = gradient[-1] + sigmoid(bias) - _PRIOR_SHARE
+        optimiser.step([gradient[:-1] + _L1_PENALTY, bias_gradient], rate)
         np.maximum(weights, 0, out=weights)
     return weights, bias.item()
+
+
+def _gradient(rows: pa.Table, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The slope of the rows' log loss along each weight, and last along the bias."""
+    (cues, offsets), (counts, _) = flattened(rows["cues"]), flattened(rows["counts"])
+    owners, labels = owners_of(offsets), rows["label"].to_numpy()
+    errors = sigmoid(bias + np.bincount(owners, counts * weights[cues], len(rows))) - labels
+    return np.append(np.bincount(cues, counts * errors[owners], len(weights)), errors.sum())
+
+
+def _summed_gradient(rows: DataFrame, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """`_gradient` of rows that stay in their tasks."""
+
+    def add_up(batches: Batches) -> Batches:
+        total = np.zeros(n_slopes)
+        for batch in batches:
+            total += _gradient(pa.Table.from_batches([batch]), *shared.value)
+        yield pa.record_batch({"place": np.flatnonzero(total), "slope": total[total != 0]})
+
+    n_slopes = len(weights) + 1
+    with lend(rows.sparkSession, (weights, bias)) as shared:
+        parts = rows.mapInArrow(add_up, "place long, slope double")
+        places, slopes = parts.groupBy("place").sum("slope").toArrow().columns
+    gradient = np.zeros(n_slopes)
+    gradient[places.to_numpy()] = slopes.to_numpy()
+    return gradient

@@ -7,7 +7,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from sensorloom.llm import jobs
+from sensorloom.llm import jobs, toxicity
 from sensorloom.llm.deobfuscation import Restorer, count_grams, lattice
 from sensorloom.llm.toxicity import fit_toxicity, with_restored_text, with_toxicity
 from tests.compare import assert_same_rows
@@ -93,6 +93,43 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark, model):
     assert_same_rows(restored.select("doc_id", "restored"), [(0, ""), (1, "loser")])
 
 
+def fitted_with_a_rant(spark, n_copies):
+    """A model of short texts and of copies of a toxic one that has 2,197 words of its own."""
+    rng = random.Random(0)
+    texts = [f"{prose(rng, 200)} {INSULTS[n % 6] * (n < 60)}" for n in range(600)]
+    rant = " ".join(["q" + "".join(word) for word in product("bcdfghjklmnpr", repeat=3)] * 3)
+    labels = [(n, int(not 60 <= n < 600)) for n in range(600 + n_copies)]
+    return fit_toxicity(numbered(spark, texts + [rant] * n_copies), frame(spark, labels, LABELS))
+
+
+def test_copies_of_a_long_toxic_text_count_once_and_displace_no_insult(spark):
+    texts = pa.array([f"ba {word} ke" for word in [*INSULTS, "mi"]])
+    scores = fitted_with_a_rant(spark, 300).scores(texts).to_pylist()
+    assert sum(score > 0.5 for score in scores[:-1]) == len(INSULTS) and scores[-1] < 0.05
+    assert scores == pytest.approx(fitted_with_a_rant(spark, 1).scores(texts).to_pylist())
+
+
+def test_thousands_of_different_insults_are_all_learnt(spark):
+    rng = random.Random(0)
+    insults = ["".join(word) for word in product("bcdfghjklmnprs", repeat=3)]
+    texts = [f"{word} {word} {word}" for word in insults] + [prose(rng, 20) for _ in range(6_000)]
+    labels = frame(spark, [(n, int(n < len(insults))) for n in range(len(texts))], LABELS)
+    scores = fit_toxicity(numbered(spark, texts), labels).scores(pa.array(texts)).to_numpy()
+    assert (scores[: len(insults)] > 0.5).sum() == len(insults)
+    assert scores[len(insults) :].max() < 0.3
+
+
+def test_gradients_summed_in_spark_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_N_STEPS", 6)
+    texts = ["ba fool fool", "fool loser loser", "ba " * 3, prose(random.Random(0), 200), ""]
+    labels = frame(spark, [(n, int(n < 2)) for n in range(5)], LABELS)
+    collected = fit_toxicity(numbered(spark, texts), labels)
+    monkeypatch.setattr(toxicity, "_MAX_COLLECTED_COUNTS", 0)
+    summed = fit_toxicity(numbered(spark, texts), labels)
+    assert len(summed.cues) and summed.cues == collected.cues
+    assert [*summed.weights, summed.bias] == pytest.approx([*collected.weights, collected.bias])
+
+
 def test_nothing_is_toxic_without_documents_or_labels(spark):
     untrained = fit_toxicity(frame(spark, [], DOCS), frame(spark, [], LABELS))
     assert untrained.scores(pa.array(["", "1d10t"])).to_pylist() == pytest.approx([0.1] * 2, 0.01)
