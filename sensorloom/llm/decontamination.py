@@ -3,7 +3,7 @@
 Rare word trigrams of the items are seeds. Wherever a text has one, the passage around it is aligned
 with the item by Smith-Waterman, word by word. A trigram is rare when its words, at their
 frequencies in the whole corpus, would hardly meet by chance. So an item stays findable however
-often it leaked.
+often it leaked, and however many other items share its words.
 
 The items are dealt into shards of bounded size. One shard at a time is broadcast and joined to the
 texts inside their tasks. The corpus is scanned once to count its words and once per shard, and is
@@ -35,7 +35,6 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_WORDS = 8
 
 _MAX_SEED_CHANCE = 1e-7
-_MAX_SEED_SEGMENTS = 16
 _LEAST_SEEDS = 8
 # Words are counted by hash. Sharing a slot can only make a word seem more common than it is.
 _WORD_SLOTS = 1 << 16
@@ -129,13 +128,15 @@ class SeedIndex:
         words = segments.words.take(firsts[:, None] + np.arange(SEED_WORDS), mode="clip")
         chances = word_chances[words % len(word_chances)].prod(1)
         _, same_gram, counts = np.unique(grams, return_inverse=True, return_counts=True)
-        crowding = np.maximum(counts[same_gram], _MAX_SEED_SEGMENTS)
 
-        is_seed = (chances <= _MAX_SEED_CHANCE) & (crowding == _MAX_SEED_SEGMENTS)
-        rarest_first = np.lexsort((chances, crowding, owners))
-        # A short item counts only verbatim, so its rarest trigram alone finds every copy.
-        n_least = np.where(segments.lengths > LEAST_WORDS, _LEAST_SEEDS, 1)
-        is_seed[rarest_first[places < n_least[owners]]] = True
+        is_seed = chances <= _MAX_SEED_CHANCE
+        is_seed[np.lexsort((chances, owners))[places < _LEAST_SEEDS]] = True
+        # A short item counts only verbatim, so any one of its trigrams finds every copy.
+        is_long = segments.lengths[owners] > LEAST_WORDS
+        is_seed &= is_long
+        # What sets an item apart from the others gets seeds too, however common its words are.
+        least_shared_first = np.lexsort((chances, counts[same_gram], owners))
+        is_seed[least_shared_first[places < np.where(is_long, _LEAST_SEEDS, 1)]] = True
         self._segments, self._index = segments, HashIndex(grams[is_seed])
         self._owners, self._places = owners[is_seed], places[is_seed]
 

@@ -69,6 +69,52 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark, shard_bytes):
     assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
+def items_of_one_template(rng, n_items):
+    """Items that differ in three scattered words, and a text with three others in their place."""
+    template = words(rng, 40)
+    filled = [
+        [f"n{n}x{place}" if place in (8, 20, 31) else word for place, word in enumerate(template)]
+        for n in range(n_items + 1)
+    ]
+    return filled[1:], filled[0]
+
+
+def items_of_one_passage(rng, n_items):
+    """Items that add a question each to one passage, and that passage."""
+    passage = words(rng, 52)
+    return [passage + [f"n{n}x{place}" for place in range(10)] for n in range(n_items)], passage
+
+
+@pytest.mark.parametrize("n_items", [17, 60])
+@pytest.mark.parametrize("family", [items_of_one_template, items_of_one_passage])
+def test_text_that_many_items_share_is_found_for_each_of_them(spark, family, n_items):
+    rng = random.Random(0)
+    items, copy = family(rng, n_items)
+    text = words(rng, 45) + copy + words(rng, 20)
+    docs = numbered(spark, [" ".join(text), *(prose(rng, 200) for _ in range(50))])
+    benchmark = frame(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    found = find_leaks(docs, benchmark).select("doc_id", "item_id", "score")
+    assert found.count() == n_items
+    assert_same_rows(found, [(0, n, smith_waterman(item, text)) for n, item in enumerate(items)])
+
+
+def test_shared_text_of_common_words_is_seeded_as_for_an_item_alone():
+    items, passage = items_of_one_passage(random.Random(0), 17)
+    segments = Segments(pa.table({"item_id": range(17), "text": list(map(" ".join, items))}))
+    chunk = pa.record_batch({"doc_id": [0], "text": [" ".join(passage)]})
+    found = SeedIndex(segments, np.ones(1)).leaks(chunk, 0.4)
+    assert {item for batch in found for item in batch["item_id"].to_pylist()} == set(range(17))
+
+
+def test_a_question_of_common_words_is_found_without_its_rare_preamble(spark):
+    rng = random.Random(0)
+    preamble = " ".join(f"n{n}" for n in range(15))
+    questions = [" ".join(rng.choices("abcdefghijklmnopqrst", k=30)) for _ in range(20)]
+    items = frame(spark, [(n, f"{preamble} {text}") for n, text in enumerate(questions)], ITEMS)
+    found = find_leaks(numbered(spark, questions), items).select("doc_id", "item_id", "score")
+    assert_same_rows(found, [(n, n, 60) for n in range(20)])
+
+
 def test_only_one_shard_of_items_is_broadcast_at_a_time(spark, monkeypatch):
     changes, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
     monkeypatch.setattr(SparkContext, "broadcast", lambda *a: changes.append(1) or broadcast(*a))
