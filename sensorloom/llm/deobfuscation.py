@@ -2,9 +2,11 @@
 
 The disguise is a noisy channel. Each run of equal characters offers a few readings at a cost, which
 makes a lattice, and Viterbi decoding finds the reading that is likeliest under those costs and a
-character 4-gram model of the corpus. A word that shows no sign of a disguise reads as itself.
+character 4-gram model of the corpus. A word that shows no sign of a disguise reads as itself, unless
+it is a short fragment that reads better when joined to its neighbours.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import groupby, product
@@ -49,21 +51,25 @@ _STRETCH_COST = 3.0
 _DOUBLING_COST = 6.0
 _FILLER_COST = 0.5
 _SPACED_BREAK_COST = 3.0
+_CHUNKING_COST = 6.0
 _UNEXPLAINED_COST = 8.0
+# What a number that means itself costs per digit.
+_DIGIT_COST = math.log(10)
 # A doubled letter is suspicious where the language model charges more than this for it.
 _ODD_DOUBLE_COST = 7.0
 
 _SMOOTHING = 32.0
 _LEAST_SPACED_LETTERS = 3
+_FRAGMENT_LETTERS = 3
 _MAX_RUN_LETTERS = 3
 _MAX_SPELLINGS = 25
 _MAX_REMEMBERED_CHARS = 2_000_000
-_SPACERS = " ._-"
 # An exclamation mark in front of a word is no punctuation, and may stand for a letter.
 _OPENING = ".,;:?*\"'()[]"
 _CLOSING = _OPENING + "!"
 _SIGNS = re.escape("".join(LEET))
-_MIXED = rf"\pL[{_SIGNS}]|[{_SIGNS}]\pL|\pL[._-]+\pL"
+_MIXED = rf"\pL[{_SIGNS}]|[{_SIGNS}]\pL|[\pL{_SIGNS}][^\pL\pM{_SIGNS}]+[\pL{_SIGNS}]|^[{_SIGNS}]+$"
+_FRAGMENT = rf"^[\pL{_SIGNS}]{{1,{_FRAGMENT_LETTERS}}}$"
 _SINGLE = rf"^[\"'(]?[\pL{_SIGNS}][.,;:!?\"')]*$"
 
 
@@ -105,32 +111,31 @@ class Restorer:
             counts = gram_counts.sum(axis=tuple(range(ORDER - 1 - n_context)))
             shorter = (counts + _SMOOTHING * shorter) / (counts.sum(-1, keepdims=True) + _SMOOTHING)
             self._costs.append(-np.log(shorter).astype(np.float32))
-        self._remembered: dict[str, str] = {}
+        self._remembered: dict[tuple[str, bool], str] = {}
         self._n_remembered_chars = 0
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case and with single spaces, with disguised words spelt out."""
         words = Words.split(pc.utf8_lower(texts))
-        bare = pc.ascii_rtrim(pc.ascii_ltrim(words.vocabulary, _OPENING), _CLOSING)
+        bare = _bare(words.vocabulary)
         disguised = pa.array(self._are_disguised(bare))
-        decoded = self._decode_all(bare.filter(disguised).to_pylist())
+        decoded = self._read_all(words.vocabulary.filter(disguised).to_pylist())
         vocabulary = pc.replace_with_mask(words.vocabulary, disguised, decoded.cast(bare.type))
 
-        # Each run of spaced letters becomes one new word.
-        spaced, codes = _spaced_runs(words), words.codes.copy()
-        spans = (" ".join(words.vocabulary.take(codes[run]).to_pylist()) for run in spaced)
-        joined = self._decode_all([span.lstrip(_OPENING).rstrip(_CLOSING) for span in spans])
-        codes[[run[0] for run in spaced]] = len(vocabulary) + np.arange(len(spaced))
-        words = Words(pa.concat_arrays([vocabulary, joined.cast(bare.type)]), codes, words.offsets)
-        words = words.without(np.array([position for run in spaced for position in run[1:]], int))
-        lists = to_lists(words.vocabulary.take(words.codes), words.offsets)
+        words = self._joined(words, _spaced_runs(words), is_chunked=False)
+        words = self._joined(words, self._chunked_runs(words), is_chunked=True)
+        vocabulary = pa.concat_arrays([vocabulary, words.vocabulary[len(vocabulary) :]])
+        lists = to_lists(vocabulary.take(words.codes), words.offsets)
         return pc.binary_join(lists, pa.scalar(" ", bare.type))
 
-    def decode(self, span: str) -> str:
+    def decode(self, span: str, is_chunked: bool = False) -> str:
         """The cheapest path through the lattice of a lower-case span."""
+        return self._cheapest(span, is_chunked)[0]
+
+    def _cheapest(self, span: str, is_chunked: bool) -> tuple[str, float]:
         # For each context of the model: the least cost of reaching it, and that path, last first.
         paths = {(0,): (0.0, None)}
-        for readings in lattice(span):
+        for readings in lattice(span, is_chunked):
             reached = {}
             for context, (cost_so_far, path) in paths.items():
                 for reading, channel_cost in readings:
@@ -139,11 +144,11 @@ class Restorer:
                     if next_context not in reached or cost < reached[next_context][0]:
                         reached[next_context] = cost, (reading, path)
             paths = reached
-        (_, path), backwards = paths[0,], []
+        (cost, path), backwards = paths[0,], []
         while path:
             reading, path = path
             backwards.append(reading)
-        return " ".join("".join(reversed(backwards)).split())
+        return " ".join("".join(reversed(backwards)).split()), cost
 
     def extend(self, context: tuple[int, ...], letters: str) -> tuple[tuple[int, ...], float]:
         """The context after `letters`, and what they cost. A boundary starts the context anew."""
@@ -168,22 +173,102 @@ class Restorer:
         disguised[np.searchsorted(starts, doubles[is_odd & (letter > 0)], "right") - 1] = True
         return disguised
 
-    def _decode_all(self, spans: list[str]) -> pa.Array:
+    def _chunked_runs(self, words: Words) -> list[np.ndarray]:
+        """The positions of each run of short fragments in which the lattice might join some."""
+        bare = _bare(words.vocabulary)
+        is_fragment = pc.and_not(pc.match_substring_regex(bare, _FRAGMENT), pc.utf8_is_digit(bare))
+        positions, is_first = _runs_of(words, is_fragment)
+        has_neighbour = ~(is_first & np.append(is_first[1:], True))
+        positions, is_first = positions[has_neighbour], is_first[has_neighbour]
+
+        codes, same_code = np.unique(words.codes[positions], return_inverse=True)
+        fragments = np.array(bare.take(codes).to_pylist(), f"U{_FRAGMENT_LETTERS}")
+        points = fragments.view(np.uint32).reshape(-1, _FRAGMENT_LETTERS)
+        symbols = _SYMBOLS[np.minimum(points, 0xFFFF)]
+        has_sign = ((symbols == 0) & (points > 0)).any(axis=1)
+        is_open = has_sign[same_code] | (~is_first & self._might_join(symbols[same_code]))
+        cuts = np.append(np.flatnonzero(is_first), len(positions))
+        open_runs = np.unique(np.cumsum(is_first)[is_open]) - 1
+        return [positions[cuts[run] : cuts[run + 1]] for run in open_runs]
+
+    def _might_join(self, fragments: np.ndarray) -> np.ndarray:
+        """Whether joining each row of symbols to the rows before it can save what a join costs.
+
+        A joined word beats its pieces only if one of its joins does. Plain prose is full of short
+        words, and this bound spares Viterbi the runs that it would leave as they are.
+        """
+        start, boundary = np.zeros((ORDER - 1, len(fragments)), np.uint8), 0 * fragments[:, 0]
+        contexts, alone = self._extend_all(start, fragments)
+        ending, saving = self._next_costs(contexts, boundary), -np.inf
+        # Each pass joins one more fragment in front, until the model sees no further back.
+        for _ in range(ORDER - 1):
+            contexts, joined = self._extend_all(np.roll(contexts, 1, axis=1), fragments)
+            if_last = np.maximum(ending - self._next_costs(contexts, boundary), 0)
+            saving = np.maximum(saving, alone - joined + if_last)
+        return saving + np.roll(ending, 1) >= _CHUNKING_COST
+
+    def _extend_all(self, contexts: np.ndarray, fragments: np.ndarray) -> tuple[np.ndarray, ...]:
+        """`extend` for columns of contexts and rows of symbols, both filled up with zeros."""
+        costs = np.zeros(len(fragments))
+        for symbols in fragments.T:
+            costs += self._next_costs(contexts, symbols) * (symbols > 0)
+            contexts = np.where(symbols > 0, np.vstack([contexts[1:], symbols]), contexts)
+        return contexts, costs
+
+    def _next_costs(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        costs = self._costs[1][0, symbols]
+        for n in range(2, ORDER):
+            costs = np.where(contexts[1 - n] > 0, self._costs[n][(*contexts[-n:], symbols)], costs)
+        return costs
+
+    def _joined(self, words: Words, runs: list[np.ndarray], is_chunked: bool) -> Words:
+        """The same texts with the reading of each run as one new word."""
+        if not runs:
+            return words
+        codes, offsets = words.codes.copy(), offsets_of([len(run) for run in runs])
+        positions, kind = np.concatenate(runs), words.vocabulary.type
+        pieces = to_lists(words.vocabulary.take(codes[positions]), offsets)
+        spans = pc.binary_join(pieces, pa.scalar(" ", kind)).to_pylist()
+        readings = self._read_all(spans, is_chunked).cast(kind)
+        codes[positions[offsets[:-1]]] = len(words.vocabulary) + np.arange(len(runs))
+        joined = Words(pa.concat_arrays([words.vocabulary, readings]), codes, words.offsets)
+        return joined.without(np.delete(positions, offsets[:-1]))
+
+    def _read_all(self, spans: list[str], is_chunked: bool = False) -> pa.Array:
         if self._n_remembered_chars > _MAX_REMEMBERED_CHARS:
             self._remembered, self._n_remembered_chars = {}, 0
         for span in spans:
-            if span not in self._remembered:
-                self._remembered[span] = self.decode(span)
+            if (span, is_chunked) not in self._remembered:
+                self._remembered[span, is_chunked] = self._read(span, is_chunked)
                 self._n_remembered_chars += len(span)
-        return pa.array([self._remembered[span] for span in spans], pa.string())
-
-
-def lattice(span: str) -> Iterator[Readings]:
-    """For each run of equal characters, and then for the end: its readings with their costs."""
-    spacers = [sign for sign in _SPACERS if 3 * span.count(sign) > len(span)]
+        return pa.array([self._remembered[span, is_chunked] for span in spans], pa.string())
+
+    def _read(self, span: str, is_chunked: bool) -> str:
+        """The decoded span. A word without letters stays if it is likelier to mean itself."""
+        bare = span.lstrip(_OPENING).rstrip(_CLOSING)
+        if " " in bare or any(map(str.isalpha, bare)):
+            return self.decode(bare, is_chunked)
+        text, cost = self._cheapest(bare, is_chunked)
+        own_cost = sum(_DIGIT_COST * c.isdigit() + _UNEXPLAINED_COST * (c in "@$") for c in bare)
+        if re.fullmatch(r"\$[\d.,]+", bare):
+            # The amount after it explains a dollar sign.
+            own_cost -= _UNEXPLAINED_COST
+        return text if cost < own_cost else span
+
+
+def lattice(span: str, is_chunked: bool = False) -> Iterator[Readings]:
+    """For each run of equal characters, and then for the end: its readings with their costs.
+
+    A chunked span is a run of short fragments, most of which are words of their own.
+    """
+    signs = (sign for sign in set(span) if not sign.isalpha() and sign not in LEET)
+    spacers = [sign for sign in signs if 3 * span.count(sign) > len(span)]
     for character, run in groupby(span):
         length = min(len(list(run)), _MAX_RUN_LETTERS + 1)
-        yield _readings(character, length, character in spacers)
+        if is_chunked and character == " ":
+            yield (" ", 0.0), ("", _CHUNKING_COST)
+        else:
+            yield _readings(character, length, character in spacers)
     yield ((" ", 0.0),)
 
 
@@ -210,14 +295,22 @@ def _readings(character: str, length: int, is_spacer: bool) -> Readings:
 
 def _spaced_runs(words: Words) -> list[np.ndarray]:
     """The positions of each long enough run of one-character words within a text."""
-    is_single = pc.match_substring_regex(words.vocabulary, _SINGLE).to_numpy(zero_copy_only=False)
-    positions = np.flatnonzero(is_single[words.codes])
-    is_first = (np.diff(positions, prepend=-2) > 1) | np.isin(positions, words.offsets)
+    positions, is_first = _runs_of(words, pc.match_substring_regex(words.vocabulary, _SINGLE))
     cuts = np.append(np.flatnonzero(is_first), len(positions))
     long_runs = np.flatnonzero(np.diff(cuts) >= _LEAST_SPACED_LETTERS)
     return [positions[cuts[run] : cuts[run + 1]] for run in long_runs]
 
 
+def _runs_of(words: Words, is_member: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where some words of the vocabulary stand, and whether each opens a run within its text."""
+    positions = np.flatnonzero(is_member.to_numpy(zero_copy_only=False)[words.codes])
+    return positions, (np.diff(positions, prepend=-2) > 1) | np.isin(positions, words.offsets)
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    return pc.ascii_rtrim(pc.ascii_ltrim(words, _OPENING), _CLOSING)
+
+
 def _code_points(texts: pa.Array) -> np.ndarray:
     """All texts with a full context of spaces around each. Code points stop at U+FFFF."""
     joined = (" " * (ORDER - 1)).join(["", *texts.to_numpy(zero_copy_only=False), ""])

@@ -45,6 +45,16 @@ def model(spark):
         ("good i d i o t, good", "good idiot good"),
         ("s.t.u.p.i.d", "stupid"),
         ("id-iot", "idiot"),
+        ("i/d/i/o/t", "idiot"),
+        ("i,d,i,o,t", "idiot"),
+        ("i~d~i~o~t", "idiot"),
+        ("1·d·1·0·t", "idiot"),
+        ("!0$3r $|!m3", "loser slime"),
+        ("id iot", "idiot"),
+        ("1d 10t", "idiot"),
+        ("ba st u pid, ke", "ba stupid ke"),
+        ("wor thl ess", "worthless"),
+        ("ba ke, mi no 12 $5", "ba ke, mi no 12 $5"),
         ("s t u p 1 d l 0 s e r", "stupid loser"),
         ("Good  fool, 2024 at 3.50!", "good fool, 2024 at 3.50!"),
     ],
@@ -61,6 +71,21 @@ def test_real_doubles_and_spaced_words_survive_commoner_look_alikes(spark):
     assert restored.to_pylist() == ["hopeless", "pathetic", "pathetic"]
 
 
+def test_words_of_signs_alone_are_decoded_and_numbers_kept(spark):
+    restorer = Restorer(count_grams(numbered(spark, ["you ass, you moron, so it is"] * 100)))
+    restored = restorer.restore(pa.array(["you @$$!", "mo r on", "2024 $50 3.50 + ***"]))
+    assert restored.to_pylist() == ["you ass", "moron", "2024 $50 3.50 + ***"]
+
+
+def test_no_run_of_fragments_that_viterbi_would_join_is_passed_over(model):
+    rng, restorer = random.Random(0), model.restorer
+    pieces = "id iot i ot st u pid lo s er wor th les sl ime ba ke mi no r on".split()
+    runs = [rng.choices(pieces, k=rng.randint(2, 5)) for _ in range(3_000)]
+    spans = [" ".join(run) for run in runs if sum(len(piece) == 1 for piece in run) < 3]
+    expected = [restorer.decode(span, is_chunked=True) for span in spans]
+    assert restorer.restore(pa.array(spans)).to_pylist() == expected != spans
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     rng, restorer = random.Random(0), model.restorer
     for span in ("".join(rng.choices("ffool1d0$ .", k=6)) for _ in range(60)):
