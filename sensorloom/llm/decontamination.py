@@ -5,9 +5,9 @@ with the item by Smith-Waterman, word by word. A trigram is rare when its words,
 frequencies in the whole corpus, would hardly meet by chance. So an item stays findable however
 often it leaked, and however many other items share its words.
 
-The items are dealt into shards of bounded size. One shard at a time is broadcast and joined to the
-texts inside their tasks. The corpus is scanned once to count its words and once per shard, and is
-never shuffled.
+Tasks cut the items into segments and choose their seeds. Where those are few, the items are
+broadcast, one shard of bounded size at a time, and the corpus is never shuffled. Otherwise the table
+of seeds is joined to the trigrams of the texts, and no item is ever collected.
 """
 
 import math
@@ -18,7 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import HashIndex, offsets_of, owners_of, ranges
+from sensorloom.llm.arrays import (
+    HashIndex,
+    flattened,
+    from_matrix,
+    offsets_of,
+    owners_of,
+    ranges,
+    to_lists,
+    to_matrix,
+    to_structs,
+)
 from sensorloom.llm.scratch import lend, store
 from sensorloom.llm.texts import Batches, Words, map_texts, ngrams, normalised, whole_text
 from sensorloom.sources.datasets import Dataset
@@ -38,6 +48,8 @@ _MAX_SEED_CHANCE = 1e-7
 _LEAST_SEEDS = 8
 # Words are counted by hash. Sharing a slot can only make a word seem more common than it is.
 _WORD_SLOTS = 1 << 16
+# One bit per slot tells whether a seed has it, so that few other trigrams are shuffled.
+_SEED_SLOTS = 1 << 26
 _STRIDE = SEGMENT_WORDS // 2
 _PASSAGE_WORDS = SEGMENT_WORDS + 3 * _STRIDE
 _HITS_AT_ONCE = 1 << 18
@@ -63,14 +75,12 @@ def find_leaks(
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    stored = store(items, weight=F.octet_length("text") + SEGMENT_WORDS)
-    n_shards = max(math.ceil(stored.size / shard_bytes), 1)
-    shard, alignments = F.pmod(F.hash("item_id", "text"), n_shards), job_folder(docs.sparkSession)
     word_chances = _word_chances(texts)
-    for number in range(n_shards):
-        segments = Segments(stored.rows.where(shard == number).toArrow())
-        _search(texts, SeedIndex(segments, word_chances), least_similarity, alignments)
-    found = alignments.read_as_stored(docs.sparkSession)
+    segments = store(_segment_table(items, word_chances), weight=F.size("words"))
+    if segments.is_small:
+        found = _search_by_broadcast(texts, items, word_chances, least_similarity, shard_bytes)
+    else:
+        found = _search_by_join(texts, segments.rows, least_similarity)
 
     rank = F.struct("similarity", "score", -F.col("first_word"), -F.col("last_word"))
     best = F.max_by(F.struct("score", "similarity", "first_word", "last_word"), rank)
@@ -116,29 +126,33 @@ class Segments:
         self.offsets = offsets_of(self.lengths)
         self.item_ids = items["item_id"].combine_chunks().take(owners)
 
-
-class SeedIndex:
-    """The rare trigrams of segments. Each segment has some, even if all its words are common."""
-
-    def __init__(self, segments: Segments, word_chances: np.ndarray):
-        grams, offsets = ngrams(segments.words, segments.offsets, SEED_WORDS)
+    def seeds(self, word_chances: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hash, the segment and the place in it of each seed, in the order of the segments."""
+        grams, offsets = ngrams(self.words, self.offsets, SEED_WORDS)
         owners = owners_of(offsets)
         places = np.arange(len(grams)) - offsets[owners]
-        firsts = segments.offsets[owners] + places
-        words = segments.words.take(firsts[:, None] + np.arange(SEED_WORDS), mode="clip")
+        firsts = self.offsets[owners] + places
+        words = self.words.take(firsts[:, None] + np.arange(SEED_WORDS), mode="clip")
         chances = word_chances[words % len(word_chances)].prod(1)
         _, same_gram, counts = np.unique(grams, return_inverse=True, return_counts=True)
 
         is_seed = chances <= _MAX_SEED_CHANCE
         is_seed[np.lexsort((chances, owners))[places < _LEAST_SEEDS]] = True
         # A short item counts only verbatim, so any one of its trigrams finds every copy.
-        is_long = segments.lengths[owners] > LEAST_WORDS
+        is_long = self.lengths[owners] > LEAST_WORDS
         is_seed &= is_long
         # What sets an item apart from the others gets seeds too, however common its words are.
         least_shared_first = np.lexsort((chances, counts[same_gram], owners))
         is_seed[least_shared_first[places < np.where(is_long, _LEAST_SEEDS, 1)]] = True
-        self._segments, self._index = segments, HashIndex(grams[is_seed])
-        self._owners, self._places = owners[is_seed], places[is_seed]
+        return grams[is_seed], owners[is_seed], places[is_seed]
+
+
+class SeedIndex:
+    """The rare trigrams of segments. Each segment has some, even if all its words are common."""
+
+    def __init__(self, segments: Segments, word_chances: np.ndarray):
+        grams, self._owners, self._places = segments.seeds(word_chances)
+        self._segments, self._index = segments, HashIndex(grams)
 
     def leaks(self, docs: pa.RecordBatch, least_similarity: float) -> Iterator[pa.RecordBatch]:
         """The good enough alignments of a chunk of documents."""
@@ -148,24 +162,8 @@ class SeedIndex:
             lengths = segments.lengths[segment]
             wanted = _windows(segments.words, segments.offsets, segment, 0, lengths.max(), fill=0)
             passages = _windows(hashes, words.offsets, doc, start, _PASSAGE_WORDS, fill=1)
-            scores, lasts = align(wanted, passages)
-            similarities = scores / (MATCH * lengths)
-            is_long = scores >= MATCH * np.minimum(lengths, LEAST_WORDS)
-            good = np.flatnonzero(is_long & (similarities >= least_similarity))
-
-            # Aligning backwards from the end finds the beginning.
-            heads = np.where(np.arange(_PASSAGE_WORDS) <= lasts[good, None], passages[good], 1)
-            firsts = _PASSAGE_WORDS - 1 - align(wanted[good, ::-1], heads[:, ::-1])[1]
-            yield pa.record_batch(
-                {
-                    "doc_id": docs["doc_id"].take(doc[good]),
-                    "item_id": segments.item_ids.take(segment[good]),
-                    "score": scores[good].astype(np.int32),
-                    "similarity": similarities[good],
-                    "first_word": start[good] + firsts,
-                    "last_word": start[good] + lasts[good],
-                }
-            )
+            ids = {"doc_id": docs["doc_id"].take(doc), "item_id": segments.item_ids.take(segment)}
+            yield _good_alignments(ids, wanted, lengths, passages, start, least_similarity)
 
     def _passages(self, hashes: np.ndarray, word_offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Batches of texts, segments and first words. Seeds on nearby diagonals share one passage.
@@ -182,6 +180,50 @@ class SeedIndex:
                 yield seeded[first : first + _PASSAGES_AT_ONCE].T
 
 
+def _good_alignments(
+    ids: dict[str, pa.Array],
+    wanted: np.ndarray,
+    lengths: np.ndarray,
+    passages: np.ndarray,
+    starts: np.ndarray,
+    least_similarity: float,
+) -> pa.RecordBatch:
+    """The leaks among pairs of a segment and a passage."""
+    scores, lasts = align(wanted, passages)
+    similarities = scores / (MATCH * lengths)
+    is_long = scores >= MATCH * np.minimum(lengths, LEAST_WORDS)
+    good = np.flatnonzero(is_long & (similarities >= least_similarity))
+
+    # Aligning backwards from the end finds the beginning.
+    heads = np.where(np.arange(_PASSAGE_WORDS) <= lasts[good, None], passages[good], 1)
+    firsts = _PASSAGE_WORDS - 1 - align(wanted[good, ::-1], heads[:, ::-1])[1]
+    return pa.record_batch(
+        {
+            **{name: values.take(good) for name, values in ids.items()},
+            "score": scores[good].astype(np.int32),
+            "similarity": similarities[good],
+            "first_word": starts[good] + firsts,
+            "last_word": starts[good] + lasts[good],
+        }
+    )
+
+
+def _search_by_broadcast(
+    texts: DataFrame,
+    items: DataFrame,
+    word_chances: np.ndarray,
+    least_similarity: float,
+    shard_bytes: int,
+) -> DataFrame:
+    stored = store(items, weight=F.octet_length("text") + SEGMENT_WORDS)
+    n_shards = max(math.ceil(stored.size / shard_bytes), 1)
+    shard, alignments = F.pmod(F.hash("item_id", "text"), n_shards), job_folder(texts.sparkSession)
+    for number in range(n_shards):
+        segments = Segments(stored.rows.where(shard == number).toArrow())
+        _search(texts, SeedIndex(segments, word_chances), least_similarity, alignments)
+    return alignments.read_as_stored(texts.sparkSession)
+
+
 def _search(texts: DataFrame, seeds: SeedIndex, least_similarity: float, target: Dataset) -> None:
     def search(chunks: Batches) -> Batches:
         for chunk in chunks:
@@ -191,6 +233,87 @@ def _search(texts: DataFrame, seeds: SeedIndex, least_similarity: float, target:
         target.append(map_texts(texts, search, _LEAK))
 
 
+def _segment_table(items: DataFrame, word_chances: np.ndarray) -> DataFrame:
+    """The item_id, words and seeds of each segment, and a number that is stable once stored."""
+
+    def cut(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            segments = Segments(pa.Table.from_batches([chunk]))
+            grams, owners, places = segments.seeds(word_chances)
+            offsets = offsets_of(np.bincount(owners, minlength=len(segments.lengths)))
+            yield pa.record_batch(
+                {
+                    "item_id": segments.item_ids,
+                    "words": to_lists(segments.words.view(np.int64), segments.offsets),
+                    "seeds": to_lists(to_structs(gram=grams.view(np.int64), place=places), offsets),
+                }
+            )
+
+    schema = "item_id long, words array<long>, seeds array<struct<gram:long,place:long>>"
+    return map_texts(items, cut, schema).withColumn("segment", F.monotonically_increasing_id())
+
+
+def _search_by_join(texts: DataFrame, segments: DataFrame, least_similarity: float) -> DataFrame:
+    """Like `SeedIndex.leaks`, for a stored `_segment_table` of any size."""
+
+    def cut(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            words = Words.split(normalised(chunk["text"]))
+            starts, offsets = flattened(pa.chunked_array([chunk["starts"]]))
+            hashes, places = words.hashes(), np.stack([owners_of(offsets), starts])
+            for first in range(0, len(starts), _PASSAGES_AT_ONCE):
+                doc, start = places[:, first : first + _PASSAGES_AT_ONCE]
+                passages = _windows(hashes, words.offsets, doc, start, _PASSAGE_WORDS, fill=1)
+                ids = {name: chunk[name].take(doc) for name in ("doc_id", "key")}
+                passages = from_matrix(passages.view(np.int64))
+                yield pa.record_batch({**ids, "start": start, "passage": passages})
+
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            for first in range(0, len(batch), _PASSAGES_AT_ONCE):
+                part = pa.Table.from_batches([batch.slice(first, _PASSAGES_AT_ONCE)])
+                ids = {name: part[name].combine_chunks() for name in ("doc_id", "item_id")}
+                wanted, passages = to_matrix(part["words"]), to_matrix(part["passage"])
+                lengths, starts = part["length"].to_numpy(), part["start"].to_numpy()
+                yield _good_alignments(ids, wanted, lengths, passages, starts, least_similarity)
+
+    # Passages are cut from each row's own text, so a clash of keys only adds alignments.
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    seeded = _seeded_passages(keyed, segments.select("segment", F.inline("seeds")))
+    needed = seeded.groupBy("key").agg(F.collect_set("start").alias("starts"))
+    schema = "doc_id long, key long, start long, passage array<long>"
+    cut_out = map_texts(keyed.join(needed, "key"), cut, schema)
+    sized = segments.select("segment", "item_id", "words", F.size("words").alias("length"))
+    with_words = seeded.join(sized.hint("merge"), "segment")
+    return with_words.join(cut_out.hint("merge"), ["key", "start"]).mapInArrow(compare, _LEAK)
+
+
+def _seeded_passages(keyed: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The key of the text, the segment and the start of each passage that holds a seed."""
+
+    def probe(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            words = Words.split(normalised(chunk["text"]))
+            grams, offsets = ngrams(words.hashes(), words.offsets, SEED_WORDS)
+            grams = grams.view(np.int64)
+            likely = np.flatnonzero(shared.value[grams % _SEED_SLOTS // 64] >> grams % 64 & 1)
+            doc = np.searchsorted(offsets, likely, "right") - 1
+            keys, positions = chunk["key"].take(doc), likely - offsets[doc]
+            yield pa.record_batch({"key": keys, "gram": grams[likely], "position": positions})
+
+    cell = F.floor(F.pmod("gram", F.lit(_SEED_SLOTS)) / 64)
+    bit = F.expr("shiftleft(1L, int(pmod(gram, 64)))")
+    cells, bits = seeds.groupBy(cell).agg(F.bit_or(bit)).toArrow().columns
+    taken = np.zeros(_SEED_SLOTS // 64, np.int64)
+    taken[cells.to_numpy()] = bits.to_numpy()
+
+    start = (F.floor((F.col("position") - F.col("place")) / _STRIDE) - 1) * _STRIDE
+    with lend(keyed.sparkSession, taken) as shared:
+        probes = map_texts(keyed, probe, "key long, gram long, position long")
+        hits = probes.join(seeds.hint("merge"), "gram")
+        return store(hits.select("key", "segment", start.alias("start")).distinct()).rows
+
+
 def _word_chances(texts: DataFrame) -> np.ndarray:
     """Each slot's share of all words of the corpus."""
 

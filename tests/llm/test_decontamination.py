@@ -10,6 +10,8 @@ from pyspark import Broadcast, SparkContext
 from sensorloom.llm import decontamination, jobs
 from sensorloom.llm.arrays import HashIndex
 from sensorloom.llm.decontamination import SeedIndex, Segments, align, drop_leaks, find_leaks
+from sensorloom.llm.scratch import MAX_BROADCAST_ROWS_SETTING
+from sensorloom.session import settings_applied
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, numbered, prose, with_clashes, words
 from tests.tables import frame, load
@@ -126,6 +128,25 @@ def test_only_one_shard_of_items_is_broadcast_at_a_time(spark, monkeypatch):
     assert changes == [1, -1] * 3
 
 
+def test_a_large_benchmark_is_joined_without_being_collected(spark, monkeypatch):
+    rng = random.Random(0)
+    items, copy = items_of_one_template(rng, 17)
+    items += [words(rng, n) for n in (1, 6, 30, 500)]
+    texts = [" ".join(words(rng, 70) + paraphrased(rng, item)) for item in items[-4:]]
+    texts += [*map(" ".join, [copy, copy, *items[-4:]]), *ODD_TEXTS]
+    docs = frame(spark, [*enumerate(texts), (None, texts[2]), (3, texts[3])], DOCS).coalesce(2)
+    rows = [*enumerate(map(" ".join, items)), (None, " ".join(copy)), (30, None), (31, "?!")]
+    benchmark = frame(spark, rows, ITEMS)
+    expected = rows_of(find_leaks(docs, benchmark))
+
+    collected, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda f: collected.extend(f.columns) or to_arrow(f))
+    with settings_applied(spark, {MAX_BROADCAST_ROWS_SETTING: "100"}):
+        found = find_leaks(docs, benchmark)
+    assert len(expected) > 36 and not {"item_id", "text", "words"} & set(collected)
+    assert_same_rows(found, expected)
+
+
 def test_a_phrase_of_many_texts_and_items_is_joined_in_bounded_portions(monkeypatch):
     index, probes = HashIndex(np.ones(40, np.uint64)), np.arange(60, dtype=np.uint64) % 2
     portions = [np.array(pairs) for pairs in index.join_in_portions(probes, 100)]
