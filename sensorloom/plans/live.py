@@ -18,6 +18,7 @@ from sensorloom.sources.inputs import input_dataset, read_input, read_readings,
 from sensorloom.sources.tables import AppendTable, SnapshotTable, job_folder, save
 from sensorloom.streaming import outputs
 from sensorloom.streaming.flows import Flow, catch_up
+from sensorloom.streaming.intake import ResendGate
 from sensorloom.streaming.replay import Replay, replay_feeds, replay_messages
 from sensorloom.streaming.shared_log import LogConsumers, merged_log
 from sensorloom.streaming.watermarks import LateRowGate
@@ -184,7 +185,7 @@ def stream_dedupe_resends(
     """Append records to clean_readings, except those that follow a copy within ten minutes."""
     out = job_folder(spark, out_dir)
     replay = replay_feeds(spark, data_dir, out)
-    gate = LateRowGate(replay.readings(), out)
+    gate = ResendGate(replay.readings(), out)
     return replay.run(outputs.clean_readings(gate.on_time, out / "clean_readings"), gate.flow)
 
 

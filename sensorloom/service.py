@@ -36,7 +36,7 @@ from sensorloom.sources.registry import Registry
 from sensorloom.sources.tables import AppendTable, empty_frame, save
 from sensorloom.streaming import outputs
 from sensorloom.streaming.flows import Flow, catch_up
-from sensorloom.streaming.intake import MessageTables
+from sensorloom.streaming.intake import MessageTables, ResendGate
 from sensorloom.streaming.watermarks import LateRowGate
 
 log = logging.getLogger(__name__)
@@ -255,6 +255,8 @@ class LiveService:
 
     def _gate(self, name: str) -> LateRowGate:
         folder, per_feed = self._state / name, name == "late_motion"
+        if name == _GATES["clean_readings"] and "clean_readings" in self._config.monitors:
+            return ResendGate(self._all_sensors(), folder, self._config.disorder_ms)
         return LateRowGate(self._all_sensors(), folder, self._config.disorder_ms, per_feed)
 
     def _merged_readings(self) -> DataFrame:

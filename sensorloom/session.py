@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A task that writes to a few partition folders keeps a file open in each, instead of sorting.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -1,12 +1,15 @@
 """Cleaning a stream on its way in: repeated messages, damaged messages and resent readings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
 from sensorloom.functions.times import MINUTE_MS, floor_div
 from sensorloom.operators import messages
 from sensorloom.operators.feeds import keyed_records
+from sensorloom.operators.repeats import IS_LONE, with_lone_flag
 from sensorloom.schemas import (
     DEAD_LETTERS,
     DECODED_MESSAGES,
@@ -21,11 +24,19 @@ from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.registry import Registry
 from sensorloom.sources.tables import AppendTable, KeyedTable, highest_number
 from sensorloom.streaming.flows import BatchHandler
-from sensorloom.streaming.watermarks import milliseconds, window_start_ms, with_event_time
+from sensorloom.streaming.watermarks import (
+    LateRowGate,
+    milliseconds,
+    window_start_ms,
+    with_event_time,
+)
 
 # The order in which decoded messages are counted. Their clock is arrived_at in whole milliseconds.
 MESSAGE_ORDER = ("arrival_ms", "arrived_at", *LOG_POSITION)
 
+RESEND_HORIZON_MS = 10 * MINUTE_MS
+_IDENTITY = ("time_ms", "sensor", *SERIES)
+
 # Which offsets of a log have been seen, in blocks of the size of Spark's bitmaps.
 _BLOCK_OFFSETS = 32_768
 _BLOCK = ["block", "topic", "shard"]
@@ -114,8 +125,32 @@ class MessageIntake:
             self._handle_intact(intact, batch_id)
 
 
+class ResendGate(LateRowGate):
+    """A gate that also flags as `IS_LONE` the records that `drop_resends` need not remember.
+
+    Such a record has no copy in its micro-batch, and arrived over `RESEND_HORIZON_MS` after all
+    earlier batches and before anything that the gate will still admit. In a backlog of hours or
+    days that is nearly every record. A short batch has none, and is not searched for them.
+    """
+
+    _ON_TIME_LAYOUT = StructType([*READINGS, StructField(IS_LONE, BooleanType())])
+
+    def __init__(self, readings: DataFrame, folder: Dataset, disorder_ms: int = 0):
+        super().__init__(readings, folder, disorder_ms, per_feed=False)
+
+    def _annotated(self, passed: DataFrame, seen_until: Mapping[str, int]) -> DataFrame:
+        arrival = F.col("arrival_ms")
+        oldest_ms, newest_ms = passed.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+        from_ms = max([oldest_ms, *(ms + RESEND_HORIZON_MS + 1 for ms in seen_until.values())])
+        to_ms = newest_ms - self._disorder_ms - RESEND_HORIZON_MS - 1
+        if from_ms > to_ms:
+            return passed.withColumn(IS_LONE, F.lit(False))
+        is_lone = F.col(IS_LONE) & arrival.between(from_ms, to_ms)
+        return with_lone_flag(passed, _IDENTITY).withColumn(IS_LONE, is_lone)
+
+
 def drop_resends(
-    readings: DataFrame, horizon_ms: int = 10 * MINUTE_MS, disorder_ms: int = 0
+    readings: DataFrame, horizon_ms: int = RESEND_HORIZON_MS, disorder_ms: int = 0
 ) -> DataFrame:
     """The keyed records that follow no copy within `horizon_ms`. For update mode.
 
@@ -125,17 +160,22 @@ def drop_resends(
     the period before, so a window over both decides it. Its state is one row, combined before
     the shuffle and dropped when the period ends. It is reported whenever a copy touches it, and
     the time of the micro-batch, which a restart preserves, tells whether its first copy is new.
+
+    Records that a `ResendGate` has flagged neither are nor cause a drop, and pass without state.
     """
     arrival, first = F.col("arrival_ms"), F.col("first")
-    records = keyed_records(readings)
+    is_flagged = IS_LONE in readings.columns and horizon_ms <= RESEND_HORIZON_MS
+    is_lone = F.col(IS_LONE).eqNullSafe(True) if is_flagged else F.lit(False)
+    lone = keyed_records(readings).where(is_lone).select(READINGS.names)
+    records = keyed_records(readings).where(~is_lone)
     records = with_event_time(records, "arrived", "arrival_ms", disorder_ms, horizon_ms)
     window = F.window("arrived", milliseconds(2 * horizon_ms), milliseconds(horizon_ms))
     in_period = F.col("_in_period")
     row = F.struct(arrival, "seq", "_batch_time", "vals")
-    return (
+    firsts = (
         records.select("*", window, F.current_timestamp().alias("_batch_time"))
         .withColumn("_in_period", arrival >= window_start_ms(horizon_ms) + horizon_ms)
-        .groupBy("time_ms", "sensor", *SERIES, "window")
+        .groupBy(*_IDENTITY, "window")
         .agg(
             F.min(F.when(in_period, row)).alias("first"),
             F.max(F.when(~in_period, arrival)).alias("before_ms"),
@@ -145,3 +185,4 @@ def drop_resends(
         .select("*", "first.*")
         .select(READINGS.names)
     )
+    return firsts.union(lone) if is_flagged else firsts

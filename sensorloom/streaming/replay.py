@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.feeds import consolidate
 from sensorloom.schemas import FEED, SENSORS
+from sensorloom.session import UNSORTED_WRITES, settings_applied
 from sensorloom.sources import files
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.inputs import read_input
@@ -41,7 +42,8 @@ class Replay:
         if not files.exists(self._spark, self._pending.location):
             named = (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
             numbered = _with_delivery(reduce(DataFrame.unionByName, named), clock, cuts)
-            self._pending.create(numbered, ["delivery", "feed"])
+            with settings_applied(self._spark, UNSORTED_WRITES):
+                self._pending.create(numbered, ["delivery", "feed"])
 
     def inbox(self, feed: str) -> Dataset:
         """Where the delivered rows of one feed appear."""

@@ -1,6 +1,7 @@
 """Event time from columns of epoch milliseconds, and a gate for rows that come too late for it."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +52,12 @@ class LateRowGate:
     rows go to the table late_readings in `folder`, and every other row goes on to `on_time`.
     """
 
+    _ON_TIME_LAYOUT = READINGS
+
     def __init__(
         self, readings: DataFrame, folder: Dataset, disorder_ms: int = 0, per_feed: bool = False
     ):
-        self._passed = AppendTable(folder / "on_time_readings", READINGS)
+        self._passed = AppendTable(folder / "on_time_readings", self._ON_TIME_LAYOUT)
         self._late = AppendTable(folder / "late_readings", READINGS)
         clock = StructType([READINGS["sensor"], READINGS["arrival_ms"]])
         self._clocks = KeyedTable(folder / "feed_clocks", clock, ["sensor"])
@@ -74,7 +77,8 @@ class LateRowGate:
         spark, arrival = rows.sparkSession, F.col("arrival_ms")
         is_timely = arrival.between(-_CLOCK_RANGE_MS, _CLOCK_RANGE_MS)
         clocks = self._clocks.read(spark, before=batch_id)
-        for sensor, newest_ms in clocks.collect():
+        seen_until = dict(clocks.collect())
+        for sensor, newest_ms in seen_until.items():
             is_exempt = F.lit(self._per_feed) & (F.col("sensor") != sensor)
             is_timely &= is_exempt | (arrival >= newest_ms - self._disorder_ms)
         passed, late = rows.where(is_timely), rows.where(~is_timely | arrival.isNull())
@@ -82,7 +86,7 @@ class LateRowGate:
         newest = arrivals.groupBy("sensor").agg(F.max(arrival).alias("arrival_ms"))
         writes = [
             lambda: self._late.append(late, batch_id),
-            lambda: self._passed.append(passed, batch_id),
+            lambda: self._passed.append(self._annotated(passed, seen_until), batch_id),
             lambda: self._clocks.upsert(newest, batch_id),
         ]
         concurrently(spark, writes)
@@ -90,6 +94,10 @@ class LateRowGate:
             message = "late rows went to %s; consider a larger disorder_ms"
             log.warning(message, self._late.batch(batch_id).location)
 
+    def _annotated(self, passed: DataFrame, seen_until: Mapping[str, int]) -> DataFrame:
+        """A batch as `on_time` shows it, given each feed's newest arrival in earlier batches."""
+        return passed
+
 
 def _shift(step_ms: int) -> int:
     return _SHIFT_MS // step_ms * step_ms

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorloom.functions.slopes import median_slope
+from sensorloom.operators import repeats
 from sensorloom.plans import recordings, roster, signals
 from tests import models
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -47,6 +48,16 @@ def test_one_session_overlaps_hundreds(spark, tmp_path):
     assert_matches_sql(pairs, recordings.OVERLAPPING_SESSIONS_SQL, data_dir)
 
 
+@pytest.mark.parametrize(("n_slots", "least"), [(1, 0), (64, 1_000), (1 << 20, 2_000)])
+def test_no_repeat_is_flagged_as_lone_however_full_the_slots(spark, monkeypatch, n_slots, least):
+    monkeypatch.setattr(repeats, "_SLOTS", n_slots)
+    rows = spark.range(4_000).selectExpr("id", "nullif(id % 3000, 0) AS key")
+    flagged = repeats.with_lone_flag(rows, ["key"])
+    assert_same_rows(flagged.drop(repeats.IS_LONE), rows)
+    lone = {row.id for row in flagged.where(repeats.IS_LONE).collect()}
+    assert lone <= set(range(1_000, 3_000)) and len(lone) >= least
+
+
 def test_gravity_matches_the_recurrence(spark, data_dir):
     assert_same_rows(signals.gravity_separation(spark, data_dir), models.gravity(data_dir))
 

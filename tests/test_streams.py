@@ -14,8 +14,8 @@ from sensorloom.sources.inputs import input_dataset
 from sensorloom.sources.tables import AppendTable
 from sensorloom.streaming import outputs, replay
 from sensorloom.streaming.bundles import bundled
-from sensorloom.streaming.flows import STATE_PARTITIONS_SETTING, catch_up, state_partitions
-from sensorloom.streaming.intake import MessageTables
+from sensorloom.streaming.flows import STATE_PARTITIONS_SETTING, Flow, catch_up, state_partitions
+from sensorloom.streaming.intake import MessageTables, ResendGate
 from sensorloom.streaming.motion import motion_pairs
 from sensorloom.streaming.watermarks import LateRowGate
 from tests import models, wire
@@ -205,6 +205,38 @@ def test_a_dropped_copy_renews_the_ten_minutes(spark, bench):
     assert_same_rows(flow.read(spark).select("seq"), [(0,), (3,)])
 
 
+def test_a_backlog_puts_only_copies_and_the_ends_of_batches_into_state(
+    spark, tmp_path, monkeypatch
+):
+    queries, start = [], Flow.start
+
+    def start_and_keep(flow, checkpoint):
+        queries.append(start(flow, checkpoint))
+        return queries[-1]
+
+    monkeypatch.setattr(Flow, "start", start_and_keep)
+    rows = [reading(seq, "a", 300_000 * seq) for seq in range(900)]
+    rows += [reading(900, "a", 30_600_000, time_ms=T0 + 30_000_000)]
+    data_dir = write_tables(tmp_path, light=rows)
+    passed = live.stream_dedupe_resends(spark, data_dir)
+    assert_same_rows(passed, [("light", *fields) for fields in rows[:-1]])
+    batches = [progress for query in queries for progress in query.recentProgress]
+    assert 0 < sum(state.numRowsUpdated for b in batches for state in b.stateOperators) < 50
+
+
+def test_copies_are_dropped_across_batches_up_to_the_last_millisecond(spark, bench):
+    gate = ResendGate(bench.stream(), bench.out, disorder_ms=DAY)
+    clean = outputs.clean_readings(gate.on_time, bench.out / "clean", disorder_ms=DAY)
+    first = [(1, "lone", 0), (2, None, 0), (3, "a", DAY - 600_001), (4, "b", DAY - 600_000)]
+    first += [(5, "c", 2 * DAY), (6, "d", 2 * DAY)]
+    second = [(7, "a", DAY), (8, "b", DAY), (9, "c", 2 * DAY + 600_000)]
+    second += [(10, "d", 2 * DAY + 600_001), (11, "e", 9 * DAY)]
+    for batch in (first, second):
+        bench.feed(gate.flow, [row(*fields, time_ms=0) for fields in batch])
+        catch_up({"clean": clean}, bench.out / "checkpoints")
+    assert_same_rows(clean.read(spark).select("seq"), [(n,) for n in (1, 3, 4, 5, 6, 7, 10, 11)])
+
+
 @pytest.mark.parametrize(
     "output", [outputs.clean_readings, outputs.feed_rates, outputs.motion_windows]
 )
