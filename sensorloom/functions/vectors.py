@@ -18,6 +18,18 @@ def has_null(values: Column) -> Column:
     return F.exists(values, lambda value: value.isNull())
 
 
+def has_non_finite(values: Column) -> Column:
+    """Whether a float array holds a null, a NaN or an infinity. False for a null array.
+
+    A search that finds nothing gives null if it has met a null. Unlike a lambda, it is compiled.
+    """
+    nan, high, low = (
+        F.array_contains(values, F.lit(float(text)).cast("float"))
+        for text in ("nan", "inf", "-inf")
+    )
+    return F.coalesce(nan | high | low, values.isNotNull())
+
+
 def map_values(values: Column, function: Callable[[Column], Column]) -> Column:
     """`function` applied to each element of an array of any length.
 

@@ -6,11 +6,12 @@ A row without user_id is keyless, and a row without time_ms is a tombstone.
 import string
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.vectors import expected_length, has_null, is_finite
+from sensorloom.functions.vectors import expected_length, has_non_finite, has_null
 from sensorloom.schemas import READINGS, SENSORS
 
 _LEGACY_IDENTITY = ["time_ms", "sensor", "user_id"]
@@ -46,10 +47,12 @@ def with_failure_reasons(readings: DataFrame) -> DataFrame:
         "no_key": F.col("user_id").isNull(),
         "tombstone": ~is_record,
         "bad_length": is_record & ~F.array_size(vals).eqNullSafe(expected_length(F.col("sensor"))),
-        "not_finite": is_record & F.exists(vals, lambda value: value.isNull() | ~is_finite(value)),
+        "not_finite": is_record & has_non_finite(vals),
     }
     reasons = F.array(*(F.when(failed, reason) for reason, failed in checks.items()))
-    return readings.withColumn("reasons", F.array_compact(reasons))
+    # Most readings are clean, and are spared the building of a list.
+    listed = F.when(reduce(or_, checks.values()), F.array_compact(reasons)).otherwise(F.array())
+    return readings.withColumn("reasons", listed)
 
 
 def count_reasons(failures: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from sensorloom.functions.times import SECOND_MS, floor_div
 from sensorloom.functions.vectors import AXES, euclidean_length
 from sensorloom.operators import feeds, messages
+from sensorloom.operators.repeats import IS_LONE, with_lone_flag
 from sensorloom.schemas import SERIES, SOURCED_READINGS
+from sensorloom.session import checkpointed
 
 ORIGINS = ("feed", "message", "legacy")
 
@@ -38,13 +40,21 @@ def one_per_identity(valid: DataFrame) -> DataFrame:
     """One `SOURCED_READINGS` row per sensor, recording and time: the first of the best origin.
 
     Feeds come before messages. The archive has no sessions, so it only fills in times that no
-    recording of the user has.
+    recording of the user has. A reading that is alone with its sensor, user and time has no rival
+    under either rule, and is kept without being shuffled.
     """
+    rows = valid.select(*SOURCED_READINGS.names, "shard", "log_offset")
+    flagged = with_lone_flag(rows, ["time_ms", "sensor", "user_id"])
+    rivals = checkpointed(flagged.where(~F.col(IS_LONE)).drop(IS_LONE))
+    return flagged.where(IS_LONE).select(SOURCED_READINGS.names).unionByName(_winners(rivals))
+
+
+def _winners(rivals: DataFrame) -> DataFrame:
     is_legacy = F.col("origin") == "legacy"
     precedence = F.struct("origin", "shard", "log_offset", "seq", "vals", "arrival_ms")
-    current = valid.where(~is_legacy)
+    current = rivals.where(~is_legacy)
     firsts = current.groupBy(*_IDENTITY).agg(F.min(precedence).alias("first"))
-    missing = feeds.missing_readings(current, valid.where(is_legacy))
+    missing = feeds.missing_readings(current, rivals.where(is_legacy))
     filled_in = missing.withColumn("origin", F.lit("legacy"))
     kept = firsts.select(*_IDENTITY, "first.*").select(SOURCED_READINGS.names)
     return kept.unionByName(filled_in)

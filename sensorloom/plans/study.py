@@ -9,7 +9,13 @@ from sensorloom.erasure import Erasure
 from sensorloom.operators import messages, saved_state, study
 from sensorloom.plans import service, signals
 from sensorloom.schemas import OUTPUTS
-from sensorloom.session import checkpointed, concurrently
+from sensorloom.session import (
+    UNSORTED_WRITES,
+    checkpointed,
+    concurrently,
+    settings_applied,
+    small_tasks,
+)
 from sensorloom.sources import files
 from sensorloom.sources.inputs import read_archive, read_input, read_readings, read_registry
 from sensorloom.sources.tables import job_folder, save
@@ -27,19 +33,21 @@ def build_study_dataset(
     readings alone. Any other analysis job can take `out_dir` as its data folder in the same way.
     """
     out = job_folder(spark, out_dir)
-    dump = messages.once_each(read_input(spark, data_dir, "sensor_messages"))
-    decoded = checkpointed(messages.decode(dump, read_registry(spark, data_dir)))
+    dump, registry = read_input(spark, data_dir, "sensor_messages"), read_registry(spark, data_dir)
     readings, archive = read_readings(spark, data_dir), read_archive(spark, data_dir)
-    candidates = study.checked_candidates(readings, decoded, archive)
-    clean = study.one_per_identity(candidates.where("reason IS NULL"))
-    stored = save(clean, out / "all_sensors", ["sensor"])
-    writes = [
-        lambda: save(candidates.where("reason IS NOT NULL"), out / "quarantine"),
-        lambda: save(signals.movement_episodes(spark, out.location), out / "movement_episodes"),
-        lambda: signals.motion_window_features(spark, out.location, out.location),
-        lambda: save(signals.light_exposure(spark, out.location), out / "light_exposure"),
-    ]
-    concurrently(spark, writes)
+    n_rows = sum(rows.count() for rows in (readings, dump, archive))
+    with settings_applied(spark, small_tasks(spark, n_rows) | UNSORTED_WRITES):
+        decoded = checkpointed(messages.decode(messages.once_each(dump), registry))
+        candidates = study.checked_candidates(readings, decoded, archive)
+        clean = study.one_per_identity(candidates.where("reason IS NULL"))
+        stored = save(clean, out / "all_sensors", ["sensor"])
+        writes = [
+            lambda: save(candidates.where("reason IS NOT NULL"), out / "quarantine"),
+            lambda: save(signals.movement_episodes(spark, out.location), out / "movement_episodes"),
+            lambda: signals.motion_window_features(spark, out.location, out.location),
+            lambda: save(signals.light_exposure(spark, out.location), out / "light_exposure"),
+        ]
+        concurrently(spark, writes)
     return study.describe_recordings(stored)
 
 

@@ -15,6 +15,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A task that writes to a few partition folders keeps a file open in each, instead of sorting.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
+_ROWS_PER_TASK = 500_000
+# Readings take about ten times their compressed size in a task that sorts or groups them.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,6 +54,16 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def small_tasks(spark: SparkSession, n_rows: int) -> dict[str, str]:
+    """Settings under which more readings make more tasks, rather than larger ones that spill.
+
+    `n_rows` is the most that one shuffle moves. What the session has set itself is left out.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = {**_TASK_BYTES, _INITIAL_PARTITIONS: str(max(usual, n_rows // _ROWS_PER_TASK))}
+    return {key: value for key, value in wanted.items() if not spark.conf.get(key, None)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

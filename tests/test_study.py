@@ -5,11 +5,13 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
 from sensorloom.plans import live, service, study
 from sensorloom.schemas import OUTPUTS, SENSORS
+from sensorloom.session import settings_applied, small_tasks
 from tests import models, wire
 from tests.compare import assert_same_rows
 from tests.faults import crash_at
@@ -80,6 +82,27 @@ def test_origins_take_precedence_in_order_and_analyses_see_them_all(spark, tmp_p
         assert stored(spark, tmp_path / name).isEmpty()
 
 
+def test_readings_without_a_rival_are_stored_unshuffled(spark, tmp_path):
+    rows = [reading(seq, f"u{seq % 7}", seq * 37 % 200) for seq in range(200)]
+    resend = (200, *rows[50][1:])
+    data_dir = write_tables(
+        tmp_path / "in", gyroscope=[resend, *rows], schema_versions=wire.SCHEMA_VERSIONS
+    )
+    study.build_study_dataset(spark, data_dir, str(tmp_path))
+    parts = (tmp_path / "all_sensors").rglob("*.parquet")
+    in_files = sorted(pq.ParquetFile(part).read()["seq"].to_pylist() for part in parts)
+    assert in_files == [[seq for seq in range(200) if seq != 50], [50]]
+
+
+def test_tasks_multiply_with_the_rows_and_chosen_sizes_are_respected(spark):
+    partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert [small_tasks(spark, n)[partitions] for n in (0, 10**8, 10**9)] == ["8", "200", "2000"]
+    split = "spark.sql.files.maxPartitionBytes"
+    assert split in small_tasks(spark, 0)
+    with settings_applied(spark, {split: "1g"}):
+        assert split not in small_tasks(spark, 0)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_two_producers_share_counters_and_roster_across_a_crash(spark, tmp_path, request, tables):
     data_dir = request.getfixturevalue(tables)
