@@ -99,7 +99,8 @@ def fit(windows: DataFrame, max_depth: int = 6) -> PipelineModel:
         seed=1,
     )
     with cached(arranged):
-        return Pipeline(stages=[indexer, forest]).fit(arranged)
+        # A copy has no training summary, which holds the session and so cannot be sent to tasks.
+        return Pipeline(stages=[indexer, forest]).fit(arranged).copy()
 
 
 def activities_of(model: PipelineModel) -> list[str]:

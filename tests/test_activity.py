@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sensorloom.operators import activity as recognition
@@ -83,6 +84,15 @@ def test_a_single_labelled_window_is_enough_to_train(spark, tmp_path):
     assert_same_rows(activity.activity_cross_validation(spark, data_dir), [(1, "resting", 1, 0, 0)])
 
 
+def test_a_fresh_model_predicts_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    columns = "sensor string, user_id string, session_id string, window_ms long"
+    rows = [("light", "a", "s", 0, [1.0], "resting")]
+    windows = frame(spark, rows, f"{columns}, features array<double>, label string")
+    predictions = recognition.predict(recognition.fit(windows), windows.repartition(2))
+    assert_same_rows(predictions.select("predicted"), [("resting",)])
+
+
 def test_every_label_is_a_class_however_many_there_are(spark):
     rows = [("light", "a", "s", n, [float(n % 2)], ("even", "odd")[n % 2]) for n in range(80)]
     rows += [("light", "b", "s", n, [2.0], f"typo {n % 150}") for n in range(1_500)]
