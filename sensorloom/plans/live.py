stream_shared_topic: decode each message once

Symptom: Every message of the log was decoded four times (twice for stats, once each for user_ids and dead_letters), and the whole log was scanned again for its tombstones.
Evidence: Two runs over a log of 4.5 million messages each read 49.6 million rows, 22.7 million of them in those five passes. Tasks took 763 and 646 s, with 553 and 491 s of JVM CPU.
Fix: One flow decodes the log into the table decoded_log, partitioned by status. The three outputs follow it, each with its own checkpoint, and dead letters and tombstones read only their own partitions. An output folder begun without that table is refused, since resuming it would double rows.
Effect: at 1 GB of input CPU 3411 -> 2820 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 7.11 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14446 -> 10669 s, shuffle 11.35 -> 11.36 GB, spill 2.57 -> 2.27 GB, read 66.63 -> 42.95 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3439 -> 2651 s, shuffle 2.07 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 7.58 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -17,7 +17,7 @@ from sensorloom.schemas import ROSTER, STATS
 from sensorloom.sources.inputs import input_dataset, read_input, read_readings, read_registry
 from sensorloom.sources.tables import AppendTable, SnapshotTable, job_folder, save
 from sensorloom.streaming import outputs
-from sensorloom.streaming.flows import Flow, catch_up
+from sensorloom.streaming.flows import Flow
 from sensorloom.streaming.intake import ResendGate
 from sensorloom.streaming.replay import Replay, replay_feeds, replay_messages
 from sensorloom.streaming.shared_log import LogConsumers, merged_log
@@ -276,9 +276,10 @@ def stream_shared_topic(
 ) -> DataFrame:
     """Derive stats and user_ids from the encoded all-sensors log, other producers included.
 
-    The feeds are encoded into the table all_sensors_log, which the dump joins unchanged. Readings
-    that the schema cannot hold go to quarantine, and damaged messages to dead_letters. Returns what
-    each keyed message did to the counters and the roster.
+    The feeds are encoded into the table all_sensors_log, which the dump joins unchanged, and which
+    is decoded once into decoded_log. Readings that the schema cannot hold go to quarantine, and
+    damaged messages to dead_letters. Returns what each keyed message did to the counters and the
+    roster.
     """
     out, registry = job_folder(spark, out_dir), read_registry(spark, data_dir)
     readings, fits = read_readings(spark, data_dir), is_encodable()
@@ -291,5 +292,5 @@ def stream_shared_topic(
     replay = Replay({"log": table.read(spark)}, F.unix_millis("arrived_at"), out / "replay")
     consumers = LogConsumers(replay.stream("log"), registry, out)
     for _ in replay.deliveries():
-        catch_up(consumers.flows, out / "checkpoints")
-    return consumers.effects(table.read(spark))
+        consumers.catch_up(out / "checkpoints")
+    return consumers.effects()

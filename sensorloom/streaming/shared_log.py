@@ -7,17 +7,20 @@ from pyspark.sql.types import StructType
 from sensorloom.operators import messages
 from sensorloom.operators.counters import with_published_fields
 from sensorloom.schemas import DEAD_LETTERS, ROSTER, STATS, USER_STATE
-from sensorloom.sources.datasets import Dataset
+from sensorloom.session import UNSORTED_WRITES, settings_applied
+from sensorloom.sources import files
+from sensorloom.sources.datasets import Dataset, DatasetError
 from sensorloom.sources.registry import Registry
 from sensorloom.sources.tables import AppendTable
 from sensorloom.streaming.counters import LiveCounters
-from sensorloom.streaming.flows import Flow
+from sensorloom.streaming.flows import Flow, catch_up
 from sensorloom.streaming.roster import LiveRoster, new_users
 
 # What identifies a message of the log, and orders those that arrive in the same millisecond.
 SOURCE = ("producer", "sensor", "shard", "source_no")
 
 _AS_SOURCE = {"topic": "sensor", "log_offset": "source_no"}
+_DECODED = "decoded_log"
 
 
 def merged_log(readings: DataFrame, dump: DataFrame, registry: Registry) -> DataFrame:
@@ -34,17 +37,22 @@ def merged_log(readings: DataFrame, dump: DataFrame, registry: Registry) -> Data
 
 
 class LogConsumers:
-    """Three independent `flows` on a stream of a `merged_log`, with their tables in `folder`."""
+    """Three independent `flows` on a stream of a `merged_log`, with their tables in `folder`.
+
+    A further flow decodes each message once for all of them, into the table decoded_log. That is
+    partitioned by status, so damaged messages and tombstones are found without reading the rest.
+    """
 
     def __init__(self, log: DataFrame, registry: Registry, folder: Dataset):
-        decoded = messages.decode(log, registry)
+        self._spark = log.sparkSession
+        self._decoding, decoded = _decoded_once(log, registry, folder / _DECODED)
         damaged = decoded.where(~messages.is_intact()).select("producer", *DEAD_LETTERS.names)
         intact = decoded.where(messages.is_intact()).withColumnsRenamed(_AS_SOURCE)
         readings = intact.select(*SOURCE, "user_id", "time_ms", "session_id", "arrival_ms")
 
         published = [*STATS.fields[2:], USER_STATE["elapsed_cs"]]
         layout = StructType([*readings.select(*SOURCE).schema, *published])
-        self._stats, self._registry = AppendTable(folder / "stats", layout), registry
+        self._stats = AppendTable(folder / "stats", layout)
         counters = LiveCounters(folder / "counters", self._publish, order=("arrival_ms", *SOURCE))
 
         # The roster orders sightings by arrival, sensor and seq.
@@ -58,14 +66,24 @@ class LogConsumers:
             "dead_letters": Flow.to_files(damaged, folder / "dead_letters"),
         }
 
-    def effects(self, stored_log: DataFrame) -> DataFrame:
+    def catch_up(self, checkpoints: Dataset) -> None:
+        """Decode the messages that are there now, and let each of the `flows` handle them."""
+        spark = self._spark
+        started = files.children(spark, checkpoints.location)
+        if _DECODED not in started and any(name in started for name in self.flows):
+            # Flows that have followed the log itself would take every decoded message for new.
+            raise DatasetError(f"{checkpoints.location} lacks {_DECODED}; use a new output folder")
+        with settings_applied(spark, UNSORTED_WRITES):
+            catch_up({_DECODED: self._decoding}, checkpoints)
+        # Decoded rows are narrow. Packed by size, their files would give a task more rows to sort.
+        split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        with settings_applied(spark, {"spark.sql.files.openCostInBytes": split_size}):
+            catch_up(self.flows, checkpoints)
+
+    def effects(self) -> DataFrame:
         """Each keyed message with the counters after it and, for a new user, the roster's size."""
-        spark = stored_log.sparkSession
-        keys_only = {
-            "user_id": messages.user_id_of(F.col("msg_key"), self._registry),
-            "arrival_ms": F.unix_millis("arrived_at"),
-        }
-        tombstones = stored_log.where("msg_value IS NULL").withColumns(keys_only)
+        spark = self._spark
+        tombstones = self._decoding.read(spark).where(F.col("status") == "tombstone")
         tombstones = tombstones.withColumnsRenamed(_AS_SOURCE).dropna(subset="user_id")
         keyed = self._stats.read(spark).unionByName(tombstones, allowMissingColumns=True)
         members = self._roster.members.read(spark)
@@ -75,3 +93,17 @@ class LogConsumers:
 
     def _publish(self, counted: DataFrame, batch_id: int) -> None:
         self._stats.append(with_published_fields(counted), batch_id)
+
+
+def _decoded_once(log: DataFrame, registry: Registry, table: Dataset) -> tuple[Flow, DataFrame]:
+    """The flow that decodes `log` into `table`, and the stream of what it has written.
+
+    No consumer needs the values of a reading, and only damaged messages keep their raw form.
+    """
+    raw = ("arrived_at", *messages.MESSAGE_COLUMNS)
+    if_damaged = {name: F.when(~messages.is_intact(), F.col(name)) for name in raw}
+    decoded = messages.decode(log, registry).withColumns(if_damaged)
+    rows = decoded.select(*decoded.drop("vals", "status").columns, "status")
+    # Seeing the sink's log folder makes a reader that starts first skip uncommitted files.
+    files.make_folder(log.sparkSession, (table / "_spark_metadata").location)
+    return Flow.to_files(rows, table, ["status"]), table.read_stream(log.sparkSession, rows.schema)

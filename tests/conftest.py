@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.operators.ordered import MAX_SLICE_ROWS_SETTING
 from sensorloom.session import build_session, settings_applied
+from sensorloom.streaming.flows import Flow
 from tests.odd_data import odd_tables
 from tests.tables import write_tables
 
@@ -63,3 +65,16 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Treat any slice of more than three rows as crowded, so that small inputs get divided."""
     with settings_applied(spark, {MAX_SLICE_ROWS_SETTING: "3"}):
         yield
+
+
+@pytest.fixture
+def started_queries(monkeypatch: pytest.MonkeyPatch) -> list[StreamingQuery]:
+    """The streaming queries that flows start during the test, for a look at their progress."""
+    queries, start = [], Flow.start
+
+    def start_and_keep(flow: Flow, checkpoint: str) -> StreamingQuery:
+        queries.append(start(flow, checkpoint))
+        return queries[-1]
+
+    monkeypatch.setattr(Flow, "start", start_and_keep)
+    return queries

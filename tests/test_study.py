@@ -12,6 +12,7 @@ from pyspark.sql import Row
 from sensorloom.plans import live, service, study
 from sensorloom.schemas import OUTPUTS, SENSORS
 from sensorloom.session import settings_applied, small_tasks
+from sensorloom.sources.datasets import DatasetError
 from tests import models, wire
 from tests.compare import assert_same_rows
 from tests.faults import crash_at
@@ -128,6 +129,49 @@ def test_two_producers_share_counters_and_roster_across_a_crash(spark, tmp_path,
     assert_same_rows(stored(spark, tmp_path / "quarantine"), unfit)
 
 
+def test_the_shared_log_is_read_once_for_all_its_outputs(spark, tmp_path, started_queries):
+    def message(offset, key, value):
+        return offset, "light", 0, datetime.fromtimestamp(T0 // 1000 + offset, UTC), key, value
+
+    value = wire.value(T0, "s", [1.0])
+    dump = [message(1, wire.key("a"), value)] * 2
+    dump += [message(2, wire.key(""), None), message(3, None, value), message(4, None, None)]
+    # The damaged key and value are made up for the test.
+    dump += [message(5, b"damaged", None), message(6, wire.key("b"), b"damaged")]
+    data_dir = write_tables(
+        tmp_path / "in",
+        light=[reading(1, "a", 0), reading(2, None, 1), reading(3, "a", 2, time_ms=None)],
+        sensor_messages=dump,
+        schema_versions=wire.SCHEMA_VERSIONS,
+    )
+    effects = live.stream_shared_topic(spark, data_dir, str(tmp_path))
+    expected = [
+        ("feeds", "light", 0, 1, "a", T0, 1, 0, 1),
+        ("feeds", "light", 0, 3, "a", T0 + 2, None, None, None),
+        ("other", "light", 0, 1, "a", T0 + 1_000, 2, 100, None),
+        ("other", "light", 0, 2, "", T0 + 2_000, None, None, 2),
+    ]
+    assert_same_rows(effects, expected)
+    assert_same_rows(raw_columns(spark, tmp_path / "dead_letters"), damaged(data_dir))
+
+    sources = [s for q in started_queries for batch in q.recentProgress for s in batch.sources]
+    n_read = sum(source.numInputRows for source in sources if "inbox" in source.description)
+    assert n_read == stored(spark, tmp_path / "all_sensors_log").count() == 9
+    assert not [f for f in effects.inputFiles() if "all_sensors_log" in f]
+
+
+def test_an_empty_shared_log_has_no_effects(spark, tmp_path):
+    data_dir = write_tables(tmp_path, schema_versions=wire.SCHEMA_VERSIONS)
+    assert_same_rows(live.stream_shared_topic(spark, data_dir), [])
+
+
+def test_consumers_that_started_without_the_decoded_log_are_not_resumed(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", schema_versions=wire.SCHEMA_VERSIONS)
+    (tmp_path / "checkpoints" / "stats").mkdir(parents=True)
+    with pytest.raises(DatasetError, match="use a new output folder"):
+        live.stream_shared_topic(spark, data_dir, str(tmp_path))
+
+
 def test_erasure_counts_by_day_and_leaves_no_trace(spark, tmp_path):
     saved = (1, "000.00", "", T0, "")
     data_dir = write_tables(
