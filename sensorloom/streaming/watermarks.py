@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorloom.functions.times import DAY_MS
-from sensorloom.schemas import READINGS
+from sensorloom.operators.feeds import is_known_sensor
+from sensorloom.schemas import READINGS, SENSORS
 from sensorloom.session import concurrently
 from sensorloom.sources.datasets import Dataset
 from sensorloom.sources.tables import AppendTable, KeyedTable
@@ -76,21 +78,31 @@ class LateRowGate:
     def _split(self, rows: DataFrame, batch_id: int) -> None:
         spark, arrival = rows.sparkSession, F.col("arrival_ms")
         is_timely = arrival.between(-_CLOCK_RANGE_MS, _CLOCK_RANGE_MS)
-        clocks = self._clocks.read(spark, before=batch_id)
-        seen_until = dict(clocks.collect())
+        seen_until = dict(self._clocks.read(spark, before=batch_id).collect())
         for sensor, newest_ms in seen_until.items():
             is_exempt = F.lit(self._per_feed) & (F.col("sensor") != sensor)
             is_timely &= is_exempt | (arrival >= newest_ms - self._disorder_ms)
-        passed, late = rows.where(is_timely), rows.where(~is_timely | arrival.isNull())
-        arrivals = clocks.union(passed.select(clocks.columns))
-        newest = arrivals.groupBy("sensor").agg(F.max(arrival).alias("arrival_ms"))
+        is_late = ~is_timely | arrival.isNull()
+
+        # Passing the rows on also shows whether there is any reason to read them again.
+        observation = Observation()
+        passed = rows.observe(observation, *_batch_facts(is_timely, is_late)).where(is_timely)
+        self._passed.append(self._annotated(passed, seen_until), batch_id)
+        facts = observation.get
+        newest = {sensor: facts[sensor] for sensor in SENSORS if facts[sensor] is not None}
+        if facts["has_other_feeds"]:
+            newest = dict(rows.where(is_timely).groupBy("sensor").agg(F.max(arrival)).collect())
+
+        reached = {sensor: max(ms, seen_until.get(sensor, ms)) for sensor, ms in newest.items()}
+        columns = {"sensor": list(reached), "arrival_ms": list(reached.values())}
+        clocks = spark.createDataFrame(pa.table(columns), self._clocks.schema).coalesce(1)
+        late = rows.where(is_late) if facts["has_late"] else rows.limit(0)
         writes = [
             lambda: self._late.append(late, batch_id),
-            lambda: self._passed.append(self._annotated(passed, seen_until), batch_id),
-            lambda: self._clocks.upsert(newest, batch_id),
+            lambda: self._clocks.upsert(clocks, batch_id),
         ]
         concurrently(spark, writes)
-        if not self._late.batch(batch_id).read(spark, READINGS).isEmpty():
+        if facts["has_late"]:
             message = "late rows went to %s; consider a larger disorder_ms"
             log.warning(message, self._late.batch(batch_id).location)
 
@@ -99,5 +111,15 @@ class LateRowGate:
         return passed
 
 
+def _batch_facts(is_timely: Column, is_late: Column) -> list[Column]:
+    """Aggregates to observe. They cannot be grouped, so each known feed's clock is a column."""
+    sensor, arrival = F.col("sensor"), F.when(is_timely, F.col("arrival_ms"))
+    return [
+        F.max(is_late).alias("has_late"),
+        F.max(~is_known_sensor()).alias("has_other_feeds"),
+        *(F.max(F.when(sensor == name, arrival)).alias(name) for name in SENSORS),
+    ]
+
+
 def _shift(step_ms: int) -> int:
     return _SHIFT_MS // step_ms * step_ms

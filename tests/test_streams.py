@@ -133,6 +133,30 @@ def test_a_lagging_feed_is_late_only_where_feeds_share_a_clock(spark, bench, per
     assert_same_rows(gate.flow.read(spark).select("seq"), late)
 
 
+def test_the_gate_reads_a_batch_again_only_for_its_late_rows(spark, bench, started_queries):
+    gate = LateRowGate(bench.stream(), bench.out, per_feed=True)
+    bench.feed(gate.flow, [row(1, "a", DAY), row(2, "a", DAY)])
+    assert spark.read.parquet((bench.out / "late_readings").location).isEmpty()
+    bench.feed(gate.flow, [row(3, "a", DAY), row(4, "a", 0)])
+    assert [sum(p.numInputRows for p in q.recentProgress) for q in started_queries] == [2, 4]
+
+
+def test_the_gate_keeps_odd_rows_and_every_clock_across_a_crash(spark, bench):
+    gate = LateRowGate(bench.stream(), bench.out, disorder_ms=10, per_feed=True)
+    odd = [row(1, None, 100), *[row(2, "", 100, time_ms=None, vals=None)] * 2]
+    unknown = ("barometer", *reading(3, "a", 50))
+    behind = row(4, "a", 90)
+    undated = row(5, "a", 0, arrival_ms=None)
+    late = [row(6, "a", 89), ("barometer", *reading(7, "a", 39))]
+    with crash_at("on_time_readings/batch=0", published=True):
+        bench.feed(gate.flow, odd)
+    for rows in ([unknown], [behind], [], [undated], late):
+        bench.feed(gate.flow, rows)
+    passed = AppendTable(bench.out / "on_time_readings", READINGS).read(spark)
+    assert_same_rows(passed, [*odd, unknown, behind])
+    assert_same_rows(gate.flow.read(spark), [undated, *late])
+
+
 @pytest.fixture(scope="module")
 def epoch_dir(tmp_path_factory):
     """Readings and messages that arrive before, at and just after the start of 1970."""
