@@ -31,8 +31,7 @@ def run_service_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
         state_dir=(out / "state").location,
     )
     live = service.LiveService(spark, config)
-    for _ in replay.deliveries():
-        live.catch_up()
+    live.catch_up(deliveries=replay.deliveries())
     return service.control_totals({name: live.read(name) for name in OUTPUTS})
 
 

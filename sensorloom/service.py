@@ -152,13 +152,17 @@ class LiveService:
                     log.error("resuming the flow %s, which failed: %s", name, query.exception())
                     queries[name] = self.start(name, interval)
 
-    def catch_up(self, names: Collection[str] = ()) -> None:
-        """Let the named flows, by default all, handle the input that is there now, and return."""
+    def catch_up(self, names: Collection[str] = (), deliveries: Iterable[None] = (None,)) -> None:
+        """Let the named flows, by default all, handle the input that is there now, and return.
+
+        Given the `deliveries` of a replay, they stop and resume for each. They keep their handlers
+        meanwhile, so the roster need not count its members again.
+        """
         flows = {name: self.flow(name) for name in names or self.names}
-        for name in _UPSTREAM:
-            if name in flows:
-                catch_up({name: flows.pop(name)}, self._state / "checkpoints")
-        catch_up(flows, self._state / "checkpoints")
+        upstream = [{name: flows.pop(name)} for name in _UPSTREAM if name in flows]
+        for _ in deliveries:
+            for together in (*upstream, flows):
+                catch_up(together, self._state / "checkpoints")
 
     def read(self, name: str) -> DataFrame:
         """What a flow has written so far."""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from sensorloom import service
 from sensorloom.config import MONITORS, ConfigError, ServiceConfig
 from sensorloom.plans import activity, display, feeds, live, roster, stats
+from sensorloom.plans.service import CONTROL_TOTALS_SQL, run_service_stream
 from sensorloom.schemas import FEED, INPUTS, OUTPUTS, SENSORS, layout
 from sensorloom.session import settings_applied
 from sensorloom.sources import kafka
@@ -20,7 +21,7 @@ from sensorloom.sources.inputs import input_dataset
 from tests import models, wire
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import crash_at, wait_until
-from tests.tables import T0, deliver, frame, load, reading
+from tests.tables import T0, deliver, frame, load, reading, write_tables
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 PUBLISHED = {
@@ -139,6 +140,27 @@ def test_a_stopped_flow_catches_up_while_the_others_go_on(spark, config, tmp_pat
     assert_same_rows(counted.select("sensor", "time_sum_sec"), expected)
 
 
+def test_a_replay_does_not_count_the_roster_again_for_each_delivery(spark, tmp_path, monkeypatch):
+    kind = type(spark.range(0))
+    counted_files, count = [], kind.count
+
+    def count_and_note(rows):
+        counted_files.extend(rows.inputFiles())
+        return count(rows)
+
+    monkeypatch.setattr(kind, "count", count_and_note)
+    users = ["b", None, "", "b", "a", "c", None, "a", "d"]
+    rows = [reading(seq, user_id, 1_000 * seq) for seq, user_id in enumerate(users)]
+    rows += [rows[0], reading(9, "e", 9_000, time_ms=None, session_id=None, vals=None)]
+    data_dir = write_tables(tmp_path / "in", light=rows)
+    totals = run_service_stream(spark, data_dir, str(tmp_path))
+    assert_matches_sql(totals, CONTROL_TOTALS_SQL, data_dir)
+    snapshots = spark.read.parquet(str(tmp_path / "user_ids"))
+    assert_matches_sql(snapshots.drop("batch"), roster.ROSTER_SNAPSHOTS_SQL, data_dir)
+    assert_same_rows(snapshots.select("batch").distinct(), [(0,), (1,), (2,)])
+    assert not [name for name in counted_files if "/state/members/" in name]
+
+
 def test_a_flow_that_fails_is_resumed(spark, config, tmp_path, caplog):
     # A file where the flow needs a folder makes it fail until the file is gone.
     obstacle = tmp_path / "out" / "stats"
